@@ -242,7 +242,7 @@ INDICATOR_CORRELATION = f"""
 WITH series AS (
     SELECT date, unnest(['eur_rate', 'exports', 'imports', 'inflation', 'policy_rate', 'usd_rate']) AS indicator,
            unnest([eur_rate, exports::DOUBLE, imports::DOUBLE, inflation, policy_rate, usd_rate]) AS value
-    FROM ({MACRO_PANEL})
+    FROM (SELECT * FROM ({MACRO_PANEL}) UNION ALL BY NAME SELECT DATE 'infinity' AS date)
 )
 SELECT a.indicator AS indicator_a, b.indicator AS indicator_b, count(a.value + b.value) AS months,
        {pearson("a.value", "b.value", 2)} AS correlation

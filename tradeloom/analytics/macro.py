@@ -17,6 +17,7 @@ from tradeloom.functions.dates import month_number
 from tradeloom.functions.numbers import correlation, money_sum
 from tradeloom.ingest.indicators import check_inflation_pages, check_policy_pages, monthly_inflation, rate_changes
 from tradeloom.operators.asof import join_asof
+from tradeloom.operators.projection import with_blank_row
 from tradeloom.schemas import MONEY_SUM
 from tradeloom.storage.table import TableSpec
 from tradeloom.vocabulary import DOLLAR, EURO, HOME_AREA
@@ -91,9 +92,8 @@ def correlations(panel: DataFrame, indicators: Sequence[str] = INDICATORS) -> Da
     )
     count = len(indicators) * (len(indicators) - 1) // 2
     # A month without values changes no figure, and keeps every pair in the result of an empty panel.
-    blank_month = panel.sparkSession.range(1, numPartitions=1).drop("id")
     return (
-        panel.unionByName(blank_month, allowMissingColumns=True)
+        with_blank_row(panel)
         .selectExpr(f"stack({count}, {pairs}) AS (indicator_a, indicator_b, a, b)")
         .groupBy("indicator_a", "indicator_b")
         .agg(F.regr_count("a", "b").alias("months"), correlation(F.col("a"), F.col("b")).alias("correlation"))

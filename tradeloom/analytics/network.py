@@ -11,7 +11,7 @@ from __future__ import annotations
 import contextlib
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.session import materialize
@@ -41,23 +41,23 @@ def balance_matrix(yearly: DataFrame, iterations: int = 10) -> DataFrame:
         .selectExpr("year", "country", "product_id", "exports AS actual", "double(exports) AS target", "prior")
     )
     per_country = Window.partitionBy(*country)
-    start = F.expr("prior * factor")
-    fitted_to_countries = start * F.sum("target").over(per_country) / F.sum(start).over(per_country)
-    next_factor = F.expr("first(factor) * sum(target) / sum(estimate) AS factor")
 
+    def fitted_to_countries(product_factor: str) -> Column:
+        start = F.col("prior") * F.col(product_factor)
+        return start * F.sum("target").over(per_country) / F.sum(start).over(per_country)
+
+    halfway = fitted_to_countries("factor")
+    fitted_to_products = [
+        F.expr("first(factor) AS old_factor"),
+        F.expr("first(factor) * sum(target) / sum(estimate) AS factor"),
+    ]
     with _cached_by(continued, country) as cells:
         scaled = cells.withColumn("factor", F.lit(1.0))
-        estimates = scaled.withColumn("estimate", start)
         for _ in range(iterations):
-            fitted = scaled.withColumn("estimate", fitted_to_countries)
-            factors = materialize(fitted.groupBy(*product).agg(next_factor))
-            scaled = cells.join(factors, product)
-            estimates = (
-                fitted.withColumnRenamed("factor", "old_factor")
-                .join(factors, product)
-                .withColumn("estimate", F.expr("estimate / old_factor * factor"))
-            )
-        return materialize(estimates.select("year", "country", "product_id", "actual", "estimate"))
+            factors = scaled.withColumn("estimate", halfway).groupBy(*product).agg(*fitted_to_products)
+            scaled = cells.join(materialize(factors), product)
+        estimate = fitted_to_countries("old_factor") * F.expr("factor / old_factor")
+        return materialize(scaled.select("year", "country", "product_id", "actual", estimate.alias("estimate")))
 
 
 def network_rank(yearly: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -9,8 +9,9 @@ from tradeloom.analytics.countries import by_direction
 from tradeloom.functions.dates import month_number, period_start
 from tradeloom.functions.numbers import money_sum, ratio
 from tradeloom.functions.text import normalize_label
-from tradeloom.models.flows import EXPORT_VALUE, PRODUCT_SERIES, partner_product_lines
+from tradeloom.models.flows import EXPORT_VALUE, last_of_series, partner_product_lines
 from tradeloom.operators.ordered import top_rows, with_running_totals
+from tradeloom.operators.projection import with_blank_row
 from tradeloom.operators.skew import find_hot_keys
 from tradeloom.session import materialize
 
@@ -47,8 +48,7 @@ def line_pareto(trade_raw: DataFrame) -> DataFrame:
     country_year = ["group_label", "year"]
     reported = partner_product_lines(trade_raw)
     lines = (
-        reported.groupBy(*PRODUCT_SERIES)
-        .agg(F.max(F.struct("period", "source_file", EXPORT_VALUE)).alias("last"))
+        last_of_series(reported)
         .groupBy(*country_year, normalize_label("product_name").alias("product_name"))
         .agg(money_sum(f"last.{EXPORT_VALUE}").alias("exports"))
         .where("exports > 0")
@@ -77,14 +77,16 @@ def hierarchy_totals(mart: DataFrame) -> DataFrame:
         F.sum("import_value_month").alias("imports"),
         F.count("*").alias("row_count"),
     )
-    totals = cells.rollup(*levels).agg(
+    # Spark's rollup of nothing has no grand total, so an empty cell is added and its own groups are removed again.
+    drill_down = with_blank_row(cells).rollup(*levels)
+    totals = drill_down.agg(
         F.expr(f"CAST({len(levels)} - bit_count(grouping_id()) AS int) AS level"),
         money_sum("exports").alias("exports"),
         money_sum("imports").alias("imports"),
-        F.sum("row_count").alias("row_count"),
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
         F.count_distinct("country_id").alias("countries"),
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
+    return totals.where("row_count > 0 OR level = 0").selectExpr("level", "* EXCEPT (level)")
 
 
 def market_concentration(yearly: DataFrame) -> DataFrame:

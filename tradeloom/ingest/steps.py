@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from tradeloom.ingest.country_lists import LISTS
 from tradeloom.ingest.dictionary import load_dictionary
 from tradeloom.ingest.indicators import PolicyCalendar, load_inflation, load_policy_rate
@@ -47,5 +49,8 @@ def policy_rate_step(run: Run, landing: Landing, calendar: PolicyCalendar) -> Wr
 
 def list_steps(run: Run, landing: Landing) -> None:
     """Replace both hand-kept lists. A wrong header or a malformed line fails the step and leaves the stored list."""
-    for spec in LISTS:
-        run.step(MODEL_PREFIX + spec.name, lambda spec=spec: run.table(spec).replace(landing.hand_kept_list(spec.name)))
+
+    def store(spec: TableSpec) -> Written:
+        return run.table(spec).replace(landing.hand_kept_list(spec.name))
+
+    run.steps_together({MODEL_PREFIX + spec.name: functools.partial(store, spec) for spec in LISTS})

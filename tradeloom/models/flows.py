@@ -52,7 +52,8 @@ def decumulate(lines: DataFrame, labels: Sequence[str]) -> DataFrame:
     The previous row counts however many months back it lies, and as 0 if it is absent or null. A downward revision
     therefore shows as a negative month, and a series' months always add up to its last total.
     """
-    return with_previous_totals(lines, [*labels, "year"]).selectExpr(*labels, *_FLOW_COLUMNS)
+    # With the year leading the window's sort, a table partitioned by year is written without another sort.
+    return with_previous_totals(lines, ["year", *labels]).selectExpr(*labels, *_FLOW_COLUMNS)
 
 
 def country_flows(trade_raw: DataFrame, year: int | None = None) -> DataFrame:
@@ -80,6 +81,12 @@ def partner_product_lines(trade_raw: DataFrame, excluded: Sequence[str] = EXCLUD
     return trade_raw.where(IS_PRODUCT_LINE).where(is_none_of("group_label", excluded))
 
 
+def last_of_series(product_lines: DataFrame) -> DataFrame:
+    """Each product series' ``last`` period, file and export total, which is what its monthly exports add up to."""
+    last = F.max(F.struct("period", "source_file", EXPORT_VALUE))
+    return product_lines.groupBy(*PRODUCT_SERIES).agg(last.alias("last"))
+
+
 def totals_by_code(trade_raw: DataFrame) -> DataFrame:
     """Year-to-date totals per country, product code and month, counting only the latest report of each line."""
     latest = (

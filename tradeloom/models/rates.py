@@ -9,6 +9,7 @@ from tradeloom.functions.numbers import finite
 from tradeloom.operators.medians import exact_medians
 from tradeloom.operators.ordered import with_previous
 from tradeloom.operators.skew import HotKeys, find_hot_keys
+from tradeloom.session import materialize
 
 # A currency that is renamed within a month has two rows for that month, in the order of their names.
 MONTH_ORDER = ["month_date", "currency_name"]
@@ -42,4 +43,6 @@ def with_movement(medians: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 def monthly_rates(fx_daily: DataFrame) -> DataFrame:
     """The monthly rate table: a ratio above 1 means that local money has weakened against the currency."""
     hot = find_hot_keys(fx_daily, ["currency_code"])
-    return with_movement(monthly_medians(fx_daily, hot), hot)
+    medians = monthly_medians(fx_daily, hot)
+    # A currency with very many rates seldom has very many medians, so its medians are sampled afresh.
+    return with_movement(materialize(medians)) if hot.found else with_movement(medians, hot)

@@ -63,11 +63,8 @@ def with_previous(
 
     def sliced(frame: DataFrame) -> DataFrame:
         slices = materialize(_partition_by_range(frame, [*keys, *order], hot.slices))
-        closing = (
-            slices.where(value.isNotNull())
-            .groupBy(*keys, _SLICE)
-            .agg(F.max_by(value, F.struct(*order)).alias("_closing"))
-        )
+        last_value = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+        closing = slices.groupBy(*keys, _SLICE).agg(last_value.alias("_closing"))
         within = slices.withColumn(name, latest_before(value, [*keys, _SLICE], order))
         carried = _with_carry(within, closing, keys, {"_carried": latest_before("_closing", keys, [_SLICE])})
         return carried.select(*frame.columns, F.coalesce(name, "_carried").alias(name))
@@ -83,32 +80,22 @@ def with_running_totals(
     Rows are ordered by the columns ``order``, ascending with nulls first. Measures must not be null.
     """
     hot = hot or find_hot_keys(rows, keys)
+    sources = {f"{measure}_{suffix}": measure for measure in measures for suffix in ("so_far", "total")}
 
-    def totals(group: Sequence[str], by: Sequence[str]) -> dict[str, tuple[str, Column]]:
-        ordered = Window.partitionBy(*group).orderBy(*by)
-        frames = {
-            "so_far": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-            "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-        }
-        return {
-            f"{measure}_{suffix}": (measure, F.sum(measure).over(frame))
-            for measure in measures
-            for suffix, frame in frames.items()
-        }
-
-    def plain(frame: DataFrame, group: Sequence[str] = keys) -> DataFrame:
-        return frame.withColumns({name: total for name, (_, total) in totals(group, order).items()})
+    def totals(group: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
+        so_far = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return dict(zip(sources, (F.sum(measure).over(frame) for measure in measures for frame in (so_far, whole))))
+
+    def plain(frame: DataFrame) -> DataFrame:
+        return frame.withColumns(totals(keys, order))
 
     def sliced(frame: DataFrame) -> DataFrame:
         slices = materialize(_partition_by_range(frame, [*keys, *order], hot.slices))
         sums = slices.groupBy(*keys, _SLICE).agg(*(F.sum(measure).alias(measure) for measure in measures))
-        elsewhere = {name: total - F.col(own) for name, (own, total) in totals(keys, [_SLICE]).items()}
-        carried = _with_carry(
-            plain(slices, [*keys, _SLICE]), sums, keys, {f"_{name}": part for name, part in elsewhere.items()}
-        )
-        return carried.select(
-            *frame.columns, *((F.col(name) + F.zeroifnull(f"_{name}")).alias(name) for name in elsewhere)
-        )
+        other_slices = {f"_{name}": total - F.col(sources[name]) for name, total in totals(keys, [_SLICE]).items()}
+        carried = _with_carry(slices.withColumns(totals([*keys, _SLICE], order)), sums, keys, other_slices)
+        return carried.selectExpr(*frame.columns, *(f"{name} + coalesce(_{name}, 0) AS {name}" for name in sources))
 
     return hot.route(rows, plain, sliced)
 

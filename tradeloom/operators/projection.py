@@ -1,4 +1,4 @@
-"""Projections that must not be inlined."""
+"""Adding a costly column or a blank row to a frame."""
 
 from __future__ import annotations
 
@@ -13,3 +13,8 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     several times. It does not look through a generator, so the columns are emitted by one that yields a single row.
     """
     return rows.select("*", F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that a grouped report has its fixed rows even if there is no data."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.tradeloom.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 50_000
 
 MAX_LISTED_KEYS = 1_000
 MAX_SLICES = 20_000
-_SAMPLES_PER_SLICE = 100
+_SAMPLES_PER_SLICE = 50
+
+# A group that did not make the list of the largest may fill this many slices and still go to one task.
+_TOLERATED_SLICES = 40
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -41,13 +44,18 @@ class HotKeys:
     hashes: tuple[int, ...] | None
     slices: int
 
+    @property
+    def found(self) -> bool:
+        """Whether any group is hot."""
+        return self.slices > 0
+
     def route(self, rows: DataFrame, plain: Plan, sliced: Plan) -> DataFrame:
         """Apply ``plain`` to the ordinary groups and ``sliced`` to the hot ones."""
         if self.hashes is None:
             return sliced(rows)
-        if not self.hashes:
+        if not self.found:
             return plain(rows)
-        is_hot = F.xxhash64(*self.keys).isin(*self.hashes)
+        is_hot = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.hashes))})")
         return plain(rows.where(~is_hot)).unionByName(sliced(rows.where(is_hot)))
 
 
@@ -55,16 +63,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Sample ``rows`` for values of ``keys`` that fill more than a slice. Reads only the key and filter columns."""
     limit = slice_rows(rows.sparkSession)
     samples = min(limit, _SAMPLES_PER_SLICE)
-    found = (
+    largest = (
         rows.select(*keys)
         .sample(fraction=samples / limit, seed=0)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(f"count > {samples}")
-        .orderBy("key_hash")
-        .take(MAX_LISTED_KEYS + 1)
+        .agg(F.expr(f"count(*) / {samples} AS slices"))
+        .where("slices > 1")
+        .orderBy(F.desc("slices"))
+        .take(MAX_LISTED_KEYS)
     )
-    if len(found) > MAX_LISTED_KEYS:
-        return HotKeys(tuple(keys), None, min(MAX_SLICES, math.ceil(rows.count() / limit)))
-    slices = math.ceil(sum(key["count"] for key in found) / samples)
-    return HotKeys(tuple(keys), tuple(key["key_hash"] for key in found), min(MAX_SLICES, slices))
+    if len(largest) == MAX_LISTED_KEYS and largest[-1].slices > _TOLERATED_SLICES:
+        hashes, slices = None, rows.count() / limit
+    else:
+        hashes, slices = tuple(key.key_hash for key in largest), sum(key.slices for key in largest)
+    return HotKeys(tuple(keys), hashes, min(MAX_SLICES, math.ceil(slices)))

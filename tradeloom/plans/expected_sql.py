@@ -35,14 +35,21 @@ INDICATOR_INGEST_COUNTS = _row_counts(
     inflation=ingest.LOAD_INFLATION_MONTHLY, policy_rate=ingest.LOAD_POLICY_RATE_DAILY
 )
 
-MODEL_REFRESH_COUNTS = _row_counts(
-    dbt_country="FROM country",
-    dbt_country_alias="FROM country_alias",
-    dbt_trade_country_monthly=models.TRADE_COUNTRY_MONTHLY,
-    dbt_trade_product_monthly=models.TRADE_PRODUCT_MONTHLY,
-    dbt_fx_monthly_median=models.FX_MONTHLY_MEDIAN,
-    dbt_product_groups=models.PRODUCT_GROUPS,
-    dbt_product_subgroups=models.PRODUCT_SUBGROUPS,
-    dbt_mart_product_location=models.MART_PRODUCT_LOCATION,
-    dbt_mart_trade_summary=models.MART_TRADE_SUMMARY,
-)
+
+def _model_counts(lines: str) -> str:
+    return _row_counts(
+        dbt_country="FROM country",
+        dbt_country_alias="FROM country_alias",
+        dbt_trade_country_monthly=models.country_flows(lines),
+        dbt_trade_product_monthly=models.product_flows(lines),
+        dbt_fx_monthly_median=models.FX_MONTHLY_MEDIAN,
+        dbt_product_groups=models.PRODUCT_GROUPS,
+        dbt_product_subgroups=models.PRODUCT_SUBGROUPS,
+        dbt_mart_product_location=models.product_mart(lines, "product_dict_raw"),
+        dbt_mart_trade_summary=models.summary_mart(lines, "fx_daily"),
+    )
+
+
+MODEL_REFRESH_COUNTS = _model_counts("trade_raw")
+
+RUN_MODEL_UPDATE = _model_counts("(FROM trade_raw WHERE year = 2025)")

@@ -12,7 +12,7 @@ from tradeloom.quality.reconciliation import control_totals
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.tables import read_table
 from tradeloom.storage.audit import Run, append_to_log
-from tradeloom.storage.warehouse import FX_DAILY, PRODUCT_DICT_RAW, TRADE_RAW, Warehouse
+from tradeloom.storage.warehouse import FX_DAILY, PRODUCT_DICT_RAW, RAW_TABLES, TRADE_RAW, Warehouse
 
 _ATTEMPT_COLUMNS = ["source_name", "attempt", "etl_date", "records_loaded", "status", "message", "runtime_seconds"]
 
@@ -44,13 +44,22 @@ def run_dictionary_ingest(spark: SparkSession, data_dir: str, run_date: dt.date
 
 def run_model_refresh(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The audit rows of a model refresh: one per list and model."""
-    run = Run(Warehouse.working_copy(spark, data_dir, FX_DAILY, TRADE_RAW, PRODUCT_DICT_RAW), run_date, retries=0)
-    jobs.model_refresh(run, Landing(spark, data_dir))
+    run = Run(Warehouse.scratch(spark), run_date, retries=0)
+    jobs.model_refresh(run, Landing(spark, data_dir), raw_dir=data_dir)
     return run.audit_rows().select("source_name", "etl_date", "records_loaded", "status", "runtime_seconds")
 
 
+def run_model_update(
+    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, year: int = REPORTING_YEAR
+) -> DataFrame:
+    """The rows that each step writes when the models are brought up to date for one year."""
+    run = Run(Warehouse.working_copy(spark, data_dir, *RAW_TABLES), run_date, retries=0)
+    jobs.model_update(run, Landing(spark, data_dir), year)
+    return run.audit_rows().select("source_name", "records_loaded")
+
+
 def run_landing_to_marts(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Control totals of both marts after the landed deliveries have passed through every layer."""
-    warehouse = Warehouse.working_copy(spark, data_dir, FX_DAILY, TRADE_RAW, PRODUCT_DICT_RAW)
+    warehouse = Warehouse.working_copy(spark, data_dir, *RAW_TABLES)
     jobs.landing_to_marts(Run(warehouse, run_date), Landing(spark, data_dir))
     return control_totals(warehouse.read)

@@ -85,6 +85,30 @@ FROM (SELECT DISTINCT *, {trimmed(_COUNTRY_LABEL)} AS country FROM trade_raw)
 WHERE country NOT IN ('ВСЬОГО:', 'Різне') GROUP BY source_file, country
 """
 
+RECONCILE_FILE_TOTALS = f"""
+SELECT source_file,
+       sum(export_value_th_dol_usa) FILTER (is_total) AS reported_export,
+       sum(export_value_th_dol_usa) FILTER (NOT is_total) AS country_export,
+       coalesce(reported_export, 0) - coalesce(country_export, 0) AS export_gap,
+       sum(import_value_th_dol_usa) FILTER (is_total) AS reported_import,
+       sum(import_value_th_dol_usa) FILTER (NOT is_total) AS country_import,
+       coalesce(reported_import, 0) - coalesce(country_import, 0) AS import_gap,
+       count(*) FILTER (NOT is_total) AS country_rows
+FROM (SELECT DISTINCT *, {trimmed("name_complex")} = 'ВСЬОГО:' AS is_total FROM trade_raw WHERE {COUNTRY_LINE})
+WHERE name_complex IS NOT NULL GROUP BY source_file
+"""
+
+RESPELLED_PRODUCT_LINES = f"""
+WITH lines AS (
+    SELECT group_label, {normalized("trade_raw.product_name")} AS product_name, year,
+           count(DISTINCT trade_raw.product_name) AS spellings,
+           last(export_value_th_dol_usa ORDER BY {SERIES_ORDER}) AS export_runtotal
+    FROM trade_raw WHERE {PRODUCT_LINE} GROUP BY 1, 2, 3 HAVING spellings > 1
+)
+SELECT lines.*, sum(export_value_month) - export_runtotal AS overstated_exports
+FROM lines JOIN ({models.TRADE_PRODUCT_MONTHLY}) USING (group_label, product_name, year) GROUP BY 1, 2, 3, 4, 5
+"""
+
 RECONCILE_PUBLISHED_GROWTH = f"""
 WITH lines AS (
     SELECT group_label, {normalized("trade_raw.product_name")} AS product_name, date,

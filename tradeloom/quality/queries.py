@@ -8,7 +8,9 @@ from tradeloom.ingest.trade_reports import report_lines
 from tradeloom.models.lineup import derive_models
 from tradeloom.quality import checks, reconciliation
 from tradeloom.quality.countries import identity_clusters, match_labels, suggest_countries
+from tradeloom.quality.deliveries import delivery_outcomes
 from tradeloom.quality.dictionary import year_changes
+from tradeloom.sources.landing import Landing
 from tradeloom.sources.pages import file_links
 from tradeloom.sources.tables import read_table
 from tradeloom.storage.warehouse import PRODUCT_GROUPS, PRODUCT_SUBGROUPS
@@ -46,6 +48,21 @@ def reconcile_country_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.country_product_gaps(read_table(spark, data_dir, "trade_raw"))
 
 
+def reconcile_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's total row against the sum of its countries."""
+    return reconciliation.file_total_gaps(read_table(spark, data_dir, "trade_raw"))
+
+
+def respelled_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product lines whose spelling changed within a year, and how much that overstates their exports."""
+    return reconciliation.respelled_lines(read_table(spark, data_dir, "trade_raw"))
+
+
+def landing_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payloads, pages, run reports and trade reports the loaders would accept and reject."""
+    return delivery_outcomes(Landing(spark, data_dir))
+
+
 def reconcile_published_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product line's published percent of last year against the recomputed one."""
     return reconciliation.published_growth_agreement(read_table(spark, data_dir, "trade_raw"))

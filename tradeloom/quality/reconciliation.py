@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import month_number, period_start
@@ -17,6 +17,7 @@ from tradeloom.models.flows import (
     IS_COUNTRY_LINE,
     IS_PRODUCT_LINE,
     PRODUCT_SERIES,
+    last_of_series,
     with_previous_totals,
 )
 from tradeloom.schemas import MONEY_SUM
@@ -31,6 +32,20 @@ COUNTRY_LABEL = f"CASE WHEN {IS_COUNTRY_LINE} THEN name_complex WHEN {IS_PRODUCT
 PERCENT_TOLERANCE = 0.051
 
 
+def _gap_measures(is_total: str, part: str) -> list[Column]:
+    """Aggregates that compare the lines for which ``is_total`` holds with the sum of the others, their ``part`` lines."""
+    measures = []
+    for direction, value in (("export", EXPORT_VALUE), ("import", IMPORT_VALUE)):
+        reported = f"sum({value}) FILTER (WHERE {is_total})"
+        summed = f"sum({value}) FILTER (WHERE NOT ({is_total}))"
+        measures += [
+            f"CAST({reported} AS {MONEY_SUM}) AS reported_{direction}",
+            f"CAST({summed} AS {MONEY_SUM}) AS {part}_{direction}",
+            f"CAST(coalesce({reported}, 0) - coalesce({summed}, 0) AS {MONEY_SUM}) AS {direction}_gap",
+        ]
+    return [*map(F.expr, measures), F.expr(f"count_if(NOT ({is_total})) AS {part}_rows")]
+
+
 def country_product_gaps(trade_raw: DataFrame) -> DataFrame:
     """Per file and country, the reported total against the sum of its products. A file loaded twice counts once."""
     lines = (
@@ -38,17 +53,14 @@ def country_product_gaps(trade_raw: DataFrame) -> DataFrame:
         .withColumn("country", trim_space(F.expr(COUNTRY_LABEL)))
         .where(~F.col("country").isin(TOTAL_LABEL, MISCELLANEOUS_LABEL))
     )
-    measures = []
-    for direction, value in (("export", EXPORT_VALUE), ("import", IMPORT_VALUE)):
-        reported = f"sum({value}) FILTER (WHERE {IS_COUNTRY_LINE})"
-        products = f"sum({value}) FILTER (WHERE {IS_PRODUCT_LINE})"
-        measures += [
-            f"CAST({reported} AS {MONEY_SUM}) AS reported_{direction}",
-            f"CAST({products} AS {MONEY_SUM}) AS product_{direction}",
-            f"CAST(coalesce({reported}, 0) - coalesce({products}, 0) AS {MONEY_SUM}) AS {direction}_gap",
-        ]
-    measures.append(f"count_if({IS_PRODUCT_LINE}) AS product_rows")
-    return lines.groupBy("source_file", "country").agg(*map(F.expr, measures))
+    return lines.groupBy("source_file", "country").agg(*_gap_measures("product_name IS NULL", "product"))
+
+
+def file_total_gaps(trade_raw: DataFrame) -> DataFrame:
+    """Per file, its total row against the sum of its country lines. A gap means that lines were lost or doubled."""
+    lines = trade_raw.where(f"{IS_COUNTRY_LINE} AND name_complex IS NOT NULL").distinct()
+    lines = lines.withColumn("is_total", trim_space("name_complex") == TOTAL_LABEL)
+    return lines.groupBy("source_file").agg(*_gap_measures("is_total", "country"))
 
 
 def published_growth_agreement(trade_raw: DataFrame) -> DataFrame:
@@ -88,6 +100,25 @@ def series_faults(trade_raw: DataFrame) -> DataFrame:
     )
 
 
+def respelled_lines(trade_raw: DataFrame) -> DataFrame:
+    """The product lines reported under several spellings in one year, and the exports that this counts twice.
+
+    The product flows restart with each spelling, so over the year they add up to the last totals of all spellings,
+    where only the very last total is true.
+    """
+    spellings = last_of_series(trade_raw.where(IS_PRODUCT_LINE))
+    true_total = f"max(last).{EXPORT_VALUE}"
+    return (
+        spellings.groupBy("group_label", normalize_label("product_name").alias("product_name"), "year")
+        .agg(
+            F.count("*").alias("spellings"),
+            F.expr(f"{true_total} AS export_runtotal"),
+            F.expr(f"CAST(sum(last.{EXPORT_VALUE}) - {true_total} AS {MONEY_SUM}) AS overstated_exports"),
+        )
+        .where("spellings > 1")
+    )
+
+
 def revised_lines(stored: DataFrame, reissued: DataFrame) -> DataFrame:
     """The lines that a re-issue adds, removes or revises, over the periods that both sides have.
 

@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from tradeloom.session import materialize
+
 SETTING_PREFIX = "spark.tradeloom.jdbc."
 
 # Instants are stored as UTC wall-clock times, so that no time zone of a session, JVM or database can shift them.
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# A task is one transaction, but it runs again if its executor is lost just after the commit. Every row therefore
+# gets a key before it is sent, by which readers tell such a copy from a row that really occurs twice.
+ROW_KEY = "row_key"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -41,7 +47,7 @@ class Database:
         self._write(rows, table, schema, "overwrite")
 
     def append(self, rows: DataFrame, table: str, schema: str) -> None:
-        """Add rows to ``table``. Each task is one transaction, so a task that fails leaves nothing behind."""
+        """Add rows to ``table``."""
         self._write(rows, table, schema, "append")
 
     def read(self, spark: SparkSession, table: str, schema: str, split_by: str) -> DataFrame:
@@ -62,7 +68,7 @@ class Database:
             name: F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, `{name}`))")
             for name in _instant_columns(declared)
         }
-        return stored.withColumns(instants).to(declared)
+        return stored.dropDuplicates([ROW_KEY]).withColumns(instants).to(declared)
 
     def _write(self, rows: DataFrame, table: str, schema: str, mode: str) -> None:
         declared = StructType.fromDDL(schema)
@@ -70,8 +76,10 @@ class Database:
             name: F.expr(f"timestampadd(MICROSECOND, unix_micros(`{name}`), {_EPOCH})")
             for name in _instant_columns(declared)
         }
-        writer = rows.to(declared).withColumns(wall_clock).repartition(self.connections).write
-        writer.option("batchsize", 10_000).jdbc(self.url, table, mode, dict(self.properties))
+        keyed = materialize(rows.to(declared).withColumns({**wall_clock, ROW_KEY: F.expr("uuid()")}))
+        writer = keyed.repartition(self.connections, ROW_KEY).write
+        writer.options(batchsize=10_000, createTableColumnTypes=f"{ROW_KEY} CHAR(36)")
+        writer.jdbc(self.url, table, mode, dict(self.properties))
 
 
 def _instant_columns(schema: StructType) -> list[str]:

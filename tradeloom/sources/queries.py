@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,8 @@ from tradeloom.sources.tables import read_table
 # Headers of the dictionary sheets' columns for exports, imports, the English name and notes.
 DICTIONARY_HEADERS = {"export_text": "Вивіз", "import_text": "Ввіз", "name_eng": "Name", "note": "Примітка"}
 
+EMBEDDED_DATABASE = Database("jdbc:derby:memory:tradeloom;create=true")
+
 
 def scan_workbook_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbook files that the archive pages link to."""
@@ -51,8 +52,7 @@ def database_round_trip(
     The database is the argument, or else the one in the session's settings. Failing both it is an embedded one that
     only this process sees, which serves a local session but not a cluster.
     """
-    embedded = Database(f"jdbc:derby:memory:tradeloom{uuid.uuid4().hex};create=true")
-    database = database or Database.from_settings(spark) or embedded
+    database = database or Database.from_settings(spark) or EMBEDDED_DATABASE
     log = read_table(spark, data_dir, "etl_log")
     is_recent = F.col("etl_date") >= append_from
     database.replace(log.where(~is_recent), table, ETL_LOG)

@@ -50,28 +50,30 @@ def _joined_runs(text: Element, namespace: str) -> str:
     return "".join(run.findtext(f"{namespace}t", "") for run in (text, *text.findall(f"{namespace}r")))
 
 
-def _column_index(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789").upper():
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1
-
-
-def _row_values(row: Element, namespace: str, shared: list[str]) -> list[str | None]:
-    """A row's values by column, up to the rightmost one that is not empty."""
-    values: dict[int, str] = {}
-    column = -1
-    for cell in row.findall(f"{namespace}c"):
-        column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
-        if not 0 <= column < MAX_COLUMNS:
-            raise ValueError(f"column {column + 1} lies outside the sheet")
-        inline = cell.find(f"{namespace}is")
-        value = cell.findtext(f"{namespace}v") if inline is None else _joined_runs(inline, namespace)
-        if value and cell.get("t") == "s":
-            value = shared[int(value)]
-        if value:
-            values[column] = value
-    return [values.get(index) for index in range(max(values, default=-1) + 1)]
+def _position(address: str) -> tuple[int, int]:
+    """The row and column, from 0, of an address such as ``B7``."""
+    letters = address.rstrip("0123456789")
+    column = 0
+    for letter in letters.upper():
+        column = column * 26 + ord(letter) - ord("A") + 1
+    return int(address[len(letters) :]) - 1, column - 1
+
+
+def _cell_values(rows: Iterator[Element], namespace: str, shared: dict[int, str]) -> Iterator[tuple[int, int, str]]:
+    """Row, column and text of each cell with a value. A row or cell without an address follows the one before."""
+    row_idx = -1
+    for row in rows:
+        row_idx, column = int(row.attrib["r"]) - 1 if "r" in row.attrib else row_idx + 1, -1
+        for cell in row.findall(f"{namespace}c"):
+            row_idx, column = _position(cell.attrib["r"]) if "r" in cell.attrib else (row_idx, column + 1)
+            if not (0 <= row_idx < MAX_ROWS and 0 <= column < MAX_COLUMNS):
+                raise ValueError(f"row {row_idx + 1}, column {column + 1} lies outside the sheet")
+            inline = cell.find(f"{namespace}is")
+            value = cell.findtext(f"{namespace}v") if inline is None else _joined_runs(inline, namespace)
+            if value and cell.get("t") == "s":
+                value = shared[int(value)]
+            if value:
+                yield row_idx, column, value
 
 
 def first_sheet(content: bytes) -> dict[int, list[str | None]]:
@@ -85,16 +87,14 @@ def first_sheet(content: bytes) -> dict[int, list[str | None]]:
         sheet_member = next(parts[value] for name, value in sheet.items() if name.endswith("}id"))
 
         strings = _elements(archive, parts["sharedStrings"], f"{namespace}si") if "sharedStrings" in parts else ()
-        shared = [_joined_runs(text, namespace) for text in strings]
-
-        rows, number = {}, 0
-        for row in _elements(archive, sheet_member, f"{namespace}row"):
-            number = int(row.get("r", number + 1))
-            if not 1 <= number <= MAX_ROWS:
-                raise ValueError(f"row {number} lies outside the sheet")
-            if values := _row_values(row, namespace, shared):
-                rows[number - 1] = values
-        return rows
+        shared = {index: _joined_runs(text, namespace) for index, text in enumerate(strings)}
+
+        grid: dict[int, list[str | None]] = {}
+        for row_idx, column, value in _cell_values(_elements(archive, sheet_member, f"{namespace}row"), namespace, shared):
+            cells = grid.setdefault(row_idx, [])
+            cells.extend([None] * (column + 1 - len(cells)))
+            cells[column] = value
+        return grid
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

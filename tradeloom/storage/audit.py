@@ -6,9 +6,11 @@ import datetime as dt
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +85,14 @@ class Run:
                 time.sleep(self.retry_delay_seconds)
         return self._attempt(source_name, load)
 
+    def steps_together(self, loads: Mapping[str, Callable[[], Written]]) -> None:
+        """Run steps that do not depend on one another at the same time. If one fails, the others still finish."""
+        in_session = inheritable_thread_target(self.warehouse.spark)
+        with ThreadPoolExecutor(len(loads)) as pool:
+            started = [pool.submit(in_session(self.step), name, load) for name, load in loads.items()]
+        for step in started:
+            step.result()
+
     def audit_rows(self) -> DataFrame:
         """This run's rows of the audit log."""
         return self.table(AUDIT_LOG).read().where(F.col("run_id") == self.run_id)

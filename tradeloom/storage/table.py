@@ -23,11 +23,15 @@ from tradeloom.session import materialize_measured, observe, path_exists
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column, with the SQL that derives it. Its values must be few, like those of a calendar."""
+    """A partition column, with the SQL that derives it. Its values must be few, like those of a calendar.
+
+    With ``regroup`` rows are gathered by partition before writing, so that not every task opens a file in every one.
+    """
 
     column: str
     type: str
     expression: str
+    regroup: bool = False
 
 
 BY_YEAR = Partitioning("year", "int", "year")
@@ -41,7 +45,12 @@ BY_ENTRY = Partitioning("entry", "string", "entry")
 
 def by_month(date: str) -> Partitioning:
     """Partition by the calendar month of a date expression."""
-    return Partitioning("month_start", "date", f"trunc({date}, 'month')")
+    return Partitioning("month_start", "date", f"trunc({date}, 'month')", regroup=True)
+
+
+def by_day(column: str) -> Partitioning:
+    """Partition by a date column."""
+    return Partitioning(column, "date", column, regroup=True)
 
 
 @dataclass(frozen=True)
@@ -156,7 +165,8 @@ class Table:
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         column, expression = self._partitioning.column, self._partitioning.expression
-        return rows.select(*(name for name in self.columns if name != column), F.expr(expression).alias(column))
+        placed = rows.selectExpr(*(name for name in self.columns if name != column), f"{expression} AS {column}")
+        return placed.hint("rebalance", column) if self._partitioning.regroup else placed
 
     def _metrics(self) -> dict[str, Column]:
         return {

@@ -15,9 +15,12 @@ from tradeloom.storage.table import BY_YEAR, Table, TableSpec, by_month
 COUNTRY = TableSpec("country", schemas.COUNTRY)
 COUNTRY_ALIAS = TableSpec("country_alias", schemas.COUNTRY_ALIAS)
 
+# A day has one rate per currency, too little for a folder of its own. Replacing a day rewrites its month.
 FX_DAILY = TableSpec("fx_daily", schemas.FX_DAILY, by_month("date"))
 TRADE_RAW = TableSpec("trade_raw", schemas.TRADE_RAW, BY_YEAR)
 PRODUCT_DICT_RAW = TableSpec("product_dict_raw", schemas.PRODUCT_DICT_RAW, BY_YEAR)
+RAW_TABLES = (FX_DAILY, TRADE_RAW, PRODUCT_DICT_RAW)
+
 INFLATION_MONTHLY = TableSpec("inflation_monthly", schemas.INFLATION_MONTHLY)
 POLICY_RATE_DAILY = TableSpec("policy_rate_daily", schemas.POLICY_RATE_DAILY)
 

@@ -11,7 +11,7 @@ from tradeloom.functions.dates import seconds_between
 from tradeloom.ingest.run_reports import UNREADABLE_REPORTS, check_reports, result_rows
 from tradeloom.operators.ordered import with_previous
 from tradeloom.session import materialize
-from tradeloom.storage.table import TableSpec, by_month
+from tradeloom.storage.table import TableSpec, by_day, by_month
 from tradeloom.storage.warehouse import Warehouse
 from tradeloom.streaming.runner import maintain
 from tradeloom.vocabulary import MODEL_PREFIX
@@ -24,17 +24,17 @@ HOURLY_HEALTH = TableSpec(
 )
 
 LOAD_OUTCOMES = TableSpec(
-    "load_outcomes", "source_name string, etl_date date, executed_at timestamp, succeeded boolean", by_month("etl_date")
+    "load_outcomes", "source_name string, etl_date date, executed_at timestamp, succeeded boolean", by_day("etl_date")
 )
 FAILURE_REPAIRS = TableSpec(
     "failure_repairs",
     "source_name string, etl_date date, failed_at timestamp, repaired_at timestamp, wait_seconds double",
-    by_month("etl_date"),
+    by_day("etl_date"),
 )
 
 _TOTALS = "etl_date date, source_name string, runs bigint, failures bigint, records_loaded bigint, max_runtime double"
-REPORT_TOTALS = TableSpec("run_report_totals", f"digest string, {_TOTALS}", by_month("etl_date"))
-MODEL_TOTALS = TableSpec("model_run_totals", _TOTALS, by_month("etl_date"))
+REPORT_TOTALS = TableSpec("run_report_totals", f"digest string, {_TOTALS}", by_day("etl_date"))
+MODEL_TOTALS = TableSpec("model_run_totals", _TOTALS, by_day("etl_date"))
 
 
 def track_hourly_health(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -87,8 +87,8 @@ def track_repairs(log: DataFrame, warehouse: Warehouse, within_seconds: float =
     seen = warehouse.table(LOAD_OUTCOMES)
 
     def handle(batch: DataFrame, _: int) -> None:
-        months = seen.merge(batch.distinct(), _distinct_union).partitions
-        warehouse.table(FAILURE_REPAIRS).replace_partitions(match_repairs(seen.read(months), within_seconds))
+        days = seen.merge(batch.distinct(), _distinct_union).partitions
+        warehouse.table(FAILURE_REPAIRS).replace_partitions(match_repairs(seen.read(days), within_seconds))
 
     return maintain(outcomes, warehouse, FAILURE_REPAIRS, handle)
 
@@ -113,8 +113,8 @@ def track_model_totals(documents: DataFrame, warehouse: Warehouse) -> DataStream
                 F.max("runtime_seconds").alias("max_runtime"),
             )
         )
-        months = reports.merge(per_report.drop("doc_id"), _distinct_union).partitions
-        totals = reports.read(months).groupBy("etl_date", "source_name").agg(
+        days = reports.merge(per_report.drop("doc_id"), _distinct_union).partitions
+        totals = reports.read(days).groupBy("etl_date", "source_name").agg(
             *(F.sum(count).alias(count) for count in ("runs", "failures", "records_loaded")),
             F.max("max_runtime").alias("max_runtime"),
         )

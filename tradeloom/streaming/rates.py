@@ -13,12 +13,12 @@ from tradeloom.operators.joins import join_summary
 from tradeloom.operators.medians import exact_medians
 from tradeloom.operators.skew import find_hot_keys
 from tradeloom.session import materialize
-from tradeloom.storage.table import BY_ENTRY, TableSpec, by_month
+from tradeloom.storage.table import BY_ENTRY, TableSpec, by_day, by_month
 from tradeloom.storage.warehouse import Warehouse
 from tradeloom.streaming.runner import maintain
 
 FEED_RATES = TableSpec(
-    "feed_rates", f"feed string, payload_id bigint, {schemas.FX_DAILY}, landed_at timestamp", by_month("date")
+    "feed_rates", f"feed string, payload_id bigint, {schemas.FX_DAILY}, landed_at timestamp", by_day("date")
 )
 RATE_COUNTS = TableSpec(
     "live_rate_counts",
