@@ -38,13 +38,16 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def _arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+    return list(zip(*(column.to_pylist() for column in _arrow(table).columns)))
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is None, str(value)) for value in row if not isinstance(value, float) and value is not None]
+    exact = [str(value) for value in row if not isinstance(value, float) and value is not None]
     return exact, [value is None for value in row], [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
@@ -56,7 +59,7 @@ def _close(a: object, b: object, tolerance: float) -> bool:
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
     """The same rows the same number of times, in any order. Doubles may differ by rounding."""
-    arrow = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    arrow = _arrow(actual)
     typed = pa.array(list(expected), pa.struct([field.with_nullable(True) for field in arrow.schema]))
     found = sorted(tuples(arrow), key=_sort_key)
     wanted = sorted(tuples(pa.Table.from_struct_array(typed)), key=_sort_key)
@@ -65,9 +68,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], toleran
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as the statement gives."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, sql)
+    found, wanted = _arrow(actual), run_sql(data_dir, sql)
     assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in wanted.schema]
     assert_rows(found, tuples(wanted))
 
@@ -81,7 +84,10 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def slices_of(spark: SparkSession, rows: int) -> contextlib.AbstractContextManager[None]:

@@ -1,4 +1,12 @@
-"""Publishing tables to a relational database over JDBC, and reading them back in parallel."""
+"""Publishing tables to a relational database over JDBC, and reading them back in parallel.
+
+Three things would not survive a plain JDBC round trip, and are stored with care:
+
+* Instants go in as UTC wall-clock times, which no time zone of a session, JVM or database can shift.
+* Many databases refuse NaN and the infinities. Such a double is null in its column and named in a column beside it.
+* A task is one transaction, but it runs again if its executor is lost just after the commit. Every row therefore gets
+  a key before it is sent, by which readers tell such a copy from a row that really occurs twice.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +14,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
 
 from tradeloom.session import materialize
 
 SETTING_PREFIX = "spark.tradeloom.jdbc."
 
-# Instants are stored as UTC wall-clock times, so that no time zone of a session, JVM or database can shift them.
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
-# A task is one transaction, but it runs again if its executor is lost just after the commit. Every row therefore
-# gets a key before it is sent, by which readers tell such a copy from a row that really occurs twice.
 ROW_KEY = "row_key"
+NON_FINITE_SUFFIX = "_non_finite"
 
 
 @dataclass(frozen=True)
@@ -63,24 +66,36 @@ class Database:
                 numPartitions=str(self.connections),
             )
         stored = spark.read.format("jdbc").options(**options, dbtable=table).load()
-        declared = StructType.fromDDL(schema)
-        instants = {
-            name: F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, `{name}`))")
-            for name in _instant_columns(declared)
-        }
-        return stored.dropDuplicates([ROW_KEY]).withColumns(instants).to(declared)
+        return stored.dropDuplicates([ROW_KEY]).selectExpr(*map(_restored, StructType.fromDDL(schema)))
 
     def _write(self, rows: DataFrame, table: str, schema: str, mode: str) -> None:
         declared = StructType.fromDDL(schema)
-        wall_clock = {
-            name: F.expr(f"timestampadd(MICROSECOND, unix_micros(`{name}`), {_EPOCH})")
-            for name in _instant_columns(declared)
-        }
-        keyed = materialize(rows.to(declared).withColumns({**wall_clock, ROW_KEY: F.expr("uuid()")}))
-        writer = keyed.repartition(self.connections, ROW_KEY).write
-        writer.options(batchsize=10_000, createTableColumnTypes=f"{ROW_KEY} CHAR(36)")
+        columns = [expression for column in declared for expression in _stored(column)]
+        keyed = materialize(rows.to(declared).selectExpr(*columns, f"uuid() AS {ROW_KEY}"))
+        short_texts = [name for name in keyed.columns if name not in declared.names]
+        writer = keyed.repartition(self.connections, ROW_KEY).write.options(
+            batchsize=10_000, createTableColumnTypes=", ".join(f"{name} VARCHAR(36)" for name in short_texts)
+        )
         writer.jdbc(self.url, table, mode, dict(self.properties))
 
 
-def _instant_columns(schema: StructType) -> list[str]:
-    return [column.name for column in schema if isinstance(column.dataType, TimestampType)]
+def _stored(column: StructField) -> list[str]:
+    name = column.name
+    if isinstance(column.dataType, TimestampType):
+        return [f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01') AS {name}"]
+    if isinstance(column.dataType, DoubleType):
+        non_finite = f"abs({name}) >= double('Infinity')"
+        return [
+            f"if({non_finite}, NULL, {name}) AS {name}",
+            f"if({non_finite}, string({name}), '') AS {name}{NON_FINITE_SUFFIX}",
+        ]
+    return [name]
+
+
+def _restored(column: StructField) -> str:
+    name = value = column.name
+    if isinstance(column.dataType, TimestampType):
+        value = f"concat(string({name}), 'Z')"
+    elif isinstance(column.dataType, DoubleType):
+        value = f"coalesce({name}, try_cast({name}{NON_FINITE_SUFFIX} AS double))"
+    return f"CAST({value} AS {column.dataType.simpleString()}) AS {name}"
