@@ -26,7 +26,11 @@ _ODD_VALUES = {
         "export_percent_to_period_of_prev_year": _DOUBLES,
     },
     "fx_daily": {"currency_code": [None, "", "usd"], "currency_name": [None, "", "інша"], "rate": _DOUBLES},
-    "product_dict_raw": {"name_complex": _LABELS, "name_complex_eng": [None, " x "], "group_name": [None, "", "😀", "￮"]},
+    "product_dict_raw": {
+        "name_complex": _LABELS,
+        "name_complex_eng": [None, " x "],
+        "group_name": [None, "", "😀", "￮"],
+    },
     "etl_log": {
         "records_loaded": [None, 0, -1],
         "runtime_seconds": _DOUBLES,
@@ -62,7 +66,9 @@ def write_odd_copy(source: Path, target: Path, seed: int = 7) -> None:
                 rows.append(row | {key: value for key, value in _HOT_KEYS[name].items() if row[key] is not None})
         rate = 0.3 if name.startswith("country") else 0.04
         for row in rows:
-            row.update({column: chance.choice(values) for column, values in odd_values.items() if chance.random() < rate})
+            for column, values in odd_values.items():
+                if chance.random() < rate:
+                    row[column] = chance.choice(values)
         if name in _HOT_KEYS:
             rows += chance.sample(rows, len(rows) // 20) + [rows[-1]] * 100
         chance.shuffle(rows)

@@ -34,7 +34,9 @@ def test_product_code_is_cut_from_the_untrimmed_label(check):
 
 
 def test_trimming_covers_unicode_white_space(check):
-    check(text.trim_space, {"\xa0\t a b \n": "a b", "​x": "​x", "\x85　": "", None: None})
+    no_space = "\N{ZERO WIDTH SPACE}x"
+    check(text.trim_space, {"\xa0\t a b\N{EM SPACE}\n": "a b", no_space: no_space, "\x85\N{IDEOGRAPHIC SPACE}": ""})
+    check(text.trim_space, {None: None})
     check(text.is_blank, {"\xa0 ": True, "": True, None: True, "-": False})
 
 
@@ -56,7 +58,8 @@ def test_money_is_parsed_strictly_and_rounded_half_up(check):
     numerals = {" 1.5 ": "1.5", "+2": "2", ".5": "0.5", "5.": "5", "1.2E+3": "1200", "-0.0000005": "-0.000001"}
     tiny = {"1e-999999999": "0", "0e99": "0", "5e-7": "0.000001"}
     check(numbers.parse_money, {given: Decimal(value) for given, value in (numerals | tiny).items()})
-    check(numbers.parse_money, dict.fromkeys(["NaN", "1,5", "1d", "-", "", "1 0", "1\n", "1e18", "1e999", "9" * 19, None]))
+    others = ["NaN", "1,5", "1d", "-", "", "1 0", "1\n", "1e18", "1e999", "9" * 19, None]
+    check(numbers.parse_money, dict.fromkeys(others))
 
 
 def test_numbers_must_be_finite_numerals(check):
@@ -90,6 +93,7 @@ def test_month_from_name(check):
 
 def test_references_are_decoded_once(check):
     check(markup.decode_references, {"a&amp;nbsp;": "a&nbsp;", "&#44;&#x44E;&apos;&laquo;": ",ю'«", "R&D": "R&D"})
+    check(markup.decode_references, {"&numero;&nbsp &#x1F600;": "№\xa0 😀", "&#xD800;&#;&no;&lt;": "&#xD800;&#;&no;<"})
 
 
 def test_anchor_targets(check):
@@ -107,18 +111,24 @@ def test_anchor_targets(check):
 
 @pytest.mark.parametrize("base", ["http://a/b/c/d;p?q", "https://a", "https://a/b/?x=/y/z#top"])
 def test_links_resolve_as_in_the_standard_library(check, base):
-    links = "g:h g ./g g/ /g //g ?y g?y g#s . ./ .. ../ ../g ../.. ../../../../g /./g /../g g. ..g ./../g g/./h g/../h g?y/../x"
+    links = "g:h g ./g g/ /g //g ?y g?y g#s . ./ .. ../ ../g ../.. ../../../../g"
+    links += " /./g /../g g. ..g ./../g g/./h g/../h g?y/../x"
     check(lambda href: urls.resolve_url(F.lit(base), href), {link: urljoin(base, link) for link in links.split()})
 
 
 def test_dot_segments_go_from_absolute_links_too_and_empty_segments_stay(check):
-    cases = {"https://x/a/../b.xls": "https://x/b.xls", "//x/./b.xls": "http://x/b.xls", "c//я d.xls": "http://a/c//я d.xls"}
+    cases = {
+        "https://x/a/../b.xls": "https://x/b.xls",
+        "//x/./b.xls": "http://x/b.xls",
+        "c//я d.xls": "http://a/c//я d.xls",
+    }
     check(lambda href: urls.resolve_url(F.lit("http://a/b"), href), cases)
 
 
 def test_a_document_must_be_exactly_one_json_value(check):
     broken = ["", '{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": NaN}', None]
-    check(lambda body: parse_document(body, "struct<a int>")["well_formed"], {' {"a": 1}\n': True} | dict.fromkeys(broken))
+    cases = {' {"a": 1}\n': True} | dict.fromkeys(broken)
+    check(lambda body: parse_document(body, "struct<a int>")["well_formed"], cases)
 
 
 def test_correlation_is_null_for_a_series_that_is_constant_over_the_pairs(spark):

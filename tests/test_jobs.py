@@ -55,7 +55,12 @@ def test_a_stopped_daily_ingest_resumes_with_its_failed_step(spark, tiny_dir, tm
     assert log.count() == history.rows + 4
     assert_rows(
         log.where("run_id = 'night'").select("source_name", "attempt", "status"),
-        [("exchange_rate", 1, "SUCCESS"), ("trade_data", 1, "ERROR"), ("trade_data", 2, "ERROR"), ("trade_data", 3, "SUCCESS")],
+        [
+            ("exchange_rate", 1, "SUCCESS"),
+            ("trade_data", 1, "ERROR"),
+            ("trade_data", 2, "ERROR"),
+            ("trade_data", 3, "SUCCESS"),
+        ],
     )
 
 
@@ -89,7 +94,8 @@ def test_updating_the_delivered_years_gives_the_summary_of_a_full_refresh(spark,
 
 def _land_files(folder: Path) -> None:
     dictionary = [["Товар"], ["I. Тварини"], ["01 коні", *"123456", "horses"], ["10 зерно", *"123456", "grain"]]
-    countries = "country_id;alpha2;alpha3;name_short;name_official;name_en;name_for_stg\r\n8;NA;ALP;;;Alphaland;ALPHA\r\n"
+    countries = "country_id;alpha2;alpha3;name_short;name_official;name_en;name_for_stg\r\n"
+    countries += "8;NA;ALP;;;Alphaland;ALPHA\r\n"
     files = {
         **{f"workbooks/{name}": samples.workbook(sheet) for name, sheet in samples.TWO_REPORTS},
         "dict_workbooks/list.xlsx": samples.workbook(dictionary),
@@ -105,8 +111,9 @@ def _land_files(folder: Path) -> None:
 
 def test_landed_files_reach_the_marts_and_the_checks_report_the_unknown_country(warehouse, tmp_path, capsys):
     _land_files(tmp_path / "landing")
+    command = f"landing-to-marts --run-date 2025-03-01 --retries 0 --landing {tmp_path}/landing".split()
     for _ in range(2):
-        assert main(f"landing-to-marts --run-date 2025-03-01 --landing {tmp_path}/landing --warehouse {warehouse.root}".split()) == 0
+        assert main([*command, "--warehouse", warehouse.root]) == 0
     summary = warehouse.read(tables.MART_TRADE_SUMMARY)
     assert_rows(
         summary.select("name_en", "export_value_month", "median_rate_to_uah", "median_rate_change_ratio"),

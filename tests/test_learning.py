@@ -66,7 +66,8 @@ def test_fits_that_are_not_unique_are_null(spark):
 
     def indicators(rate):
         rows = [(_month(n), _month(n), rate(n), 100.0 + n % 3, 0.1) for n in range(12)]
-        return local_table(spark, rows, "month_date date, date date, usd_rate double, inflation double, policy_rate double")
+        schema = "month_date date, date date, usd_rate double, inflation double, policy_rate double"
+        return local_table(spark, rows, schema)
 
     for rate in (lambda n: 40.1, lambda n: math.exp(n / 10)):
         assert_rows(regression.export_elasticities(balance, indicators(rate).drop("date")), [("A", 12, *[None] * 4)])
@@ -106,7 +107,9 @@ def test_forecasts_depend_neither_on_held_out_months_nor_on_partitioning(spark,
 
 
 def _basket_matrix(data_dir: str) -> pd.DataFrame:
-    sql = f"SELECT country, product_id, sum(exports)::DOUBLE AS value FROM ({YEARLY_FLOWS}) GROUP BY ALL HAVING value > 0"
+    sql = f"""
+        SELECT country, product_id, sum(exports)::DOUBLE AS value FROM ({YEARLY_FLOWS}) GROUP BY ALL HAVING value > 0
+    """
     return run_sql(data_dir, sql).to_pandas().pivot(index="country", columns="product_id", values="value").fillna(0)
 
 
@@ -177,9 +180,11 @@ def test_the_wording_of_a_label_gives_its_code(spark, data_dir):
 
 def test_a_stored_classifier_repairs_damaged_codes(spark, tmp_path):
     products = [("01 живі коні", "01"), ("27 природний газ", "27"), ("99", "99"), (None, None)]
-    labels.train_classifier(local_table(spark, products, "subgroup string, product_id string")).save(f"{tmp_path}/model")
+    model = labels.train_classifier(local_table(spark, products, "subgroup string, product_id string"))
+    model.save(f"{tmp_path}/model")
     # The damaged labels are made up for the test.
-    raw = samples.raw_lines(spark, [("2025-01", "A", label, 1, 1) for label in ("27 ЖИВI KОНI", "7 природнй газ", "27\xa0")])
+    damaged = ["27 ЖИВI KОНI", "7 природнй газ", "27\xa0"]
+    raw = samples.raw_lines(spark, [("2025-01", "A", label, 1, 1) for label in damaged])
     classified = labels.classify_labels(PipelineModel.load(f"{tmp_path}/model"), raw)
     assert_rows(classified.select("stated_id", "predicted_id"), [("27", "01"), ("07", "27")])
 

@@ -72,7 +72,8 @@ def test_a_respelling_restarts_a_line_but_not_its_code(lines):
 
 
 def test_monthly_medians_and_ratios(spark):
-    months = {"01": [39, 40, 41, None], "02": [40, 41, 43, 50, float("nan")], "04": [21], "05": [0], "06": [5], "07": [None]}
+    months = {"01": [39, 40, 41, None], "02": [40, 41, 43, 50, float("nan")]}
+    months |= {"04": [21], "05": [0], "06": [5], "07": [None]}
     days = _days(spark, *(("USD", f"2025-{month}-09", rate) for month, rates in months.items() for rate in rates))
     assert_rows(
         monthly_rates(days).selectExpr("month(month_date)", "median_rate_to_uah", "median_rate_change_ratio"),
@@ -97,7 +98,8 @@ def test_the_summary_keeps_unmatched_rows_and_takes_its_parameters(spark, lines,
 
 
 def test_a_code_with_two_english_names_doubles_its_mart_rows(spark, lines, lists):
-    entries = [(2025, "II", "10 Зерно", " grain "), (2025, "II", "10  зернo", "grain"), (2025, "II", "10 зерно", "corn")]
+    names = [("10 Зерно", " grain "), ("10  зернo", "grain"), ("10 зерно", "corn")]
+    entries = [(2025, "II", *name) for name in names]
     dictionary = _dictionary(spark, *entries, (2024, "I", "01 коні", "horses"), (2025, "I", "01 коні", None))
     groups = number_groups(dictionary)
     mart = product_mart(product_flows(lines), list_subgroups(dictionary, groups), groups, *lists)
@@ -109,7 +111,8 @@ def test_a_code_with_two_english_names_doubles_its_mart_rows(spark, lines, lists
 
 def test_updated_monthly_rates_equal_a_full_build(spark, warehouse):
     history = [("USD", f"2025-0{month}-09", 40 + month) for month in range(1, 6)]
-    history += [(None, "2025-01-09", 2), ("GONE", "2025-01-09", 5), ("GONE", "2025-03-09", 6), ("GONE", "2025-05-09", 7)]
+    history += [(None, "2025-01-09", 2), ("GONE", "2025-01-09", 5)]
+    history += [("GONE", "2025-03-09", 6), ("GONE", "2025-05-09", 7)]
     daily, monthly = warehouse.table(tables.FX_DAILY), warehouse.table(tables.FX_MONTHLY_MEDIAN)
     daily.replace(_days(spark, *history))
     monthly.replace(monthly_rates(daily.read()))
@@ -130,7 +133,8 @@ def test_new_dictionary_years_are_numbered_on_and_stored_ones_stay(spark, wareho
         incremental.append_new_groups(warehouse, delivery)
         incremental.append_new_subgroups(warehouse, delivery)
     assert_rows(warehouse.read(tables.PRODUCT_GROUPS), [("A", 2024, 1), ("B", 2024, 2), ("A", 2025, 3)])
-    assert_rows(warehouse.read(tables.PRODUCT_SUBGROUPS).select("product_id", "id_group"), [("01", 1), ("02", 2), ("01", 3)])
+    products = warehouse.read(tables.PRODUCT_SUBGROUPS).select("product_id", "id_group")
+    assert_rows(products, [("01", 1), ("02", 2), ("01", 3)])
 
 
 def test_export_files_are_sorted_when_read_by_name(spark, data_dir, tmp_path):
@@ -139,4 +143,5 @@ def test_export_files_are_sorted_when_read_by_name(spark, data_dir, tmp_path):
         rows = queries.trade_summary_sorted_export(spark, data_dir, path).count()
     files = sorted(Path(path).glob("*.parquet"))
     assert len(files) > 1
-    assert [position for file in files for position in pq.read_table(file)["position"].to_pylist()] == [*range(1, rows + 1)]
+    positions = [position for file in files for position in pq.read_table(file)["position"].to_pylist()]
+    assert positions == [*range(1, rows + 1)]

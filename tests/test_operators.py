@@ -127,7 +127,8 @@ def test_keep_latest_keeps_all_rows_of_the_greatest_version(spark):
 @pytest.fixture
 def changes(spark):
     steps = [("a", "2025-01-02", 1.0), ("a", "2025-01-04", None), ("a", "2025-01-05", 3.0), ("b", "2025-01-09", 7.0)]
-    return local_table(spark, [(key, day(start), rate) for key, start, rate in steps], "key string, start date, rate double")
+    dated = [(key, day(start), rate) for key, start, rate in steps]
+    return local_table(spark, dated, "key string, start date, rate double")
 
 
 def test_calendar_runs_between_the_first_and_last_change(changes):
@@ -156,7 +157,8 @@ def test_similar_spellings_misses_no_pair(spark):
 
     lengths = [*range(8), *range(8), *range(92, 102), 150, 151, 152]
     known = {"".join(chance.choices(letters, k=length)) for length in lengths}
-    wanted = {""} | {mistype(mistype(word if edits == 2 else mistype(word))) for word in sorted(known) for edits in (2, 2, 2, 3)}
+    wanted = {""} | {mistype(mistype(word)) for word in sorted(known) for _ in range(3)}
+    wanted |= {mistype(mistype(mistype(word))) for word in sorted(known)}
     pairs = ((a, b, edit_distance(a, b)) for a in wanted for b in known if abs(len(a) - len(b)) <= 2)
     found = similar_spellings(
         local_table(spark, zip(wanted), "wanted string"), local_table(spark, zip([*known, *known]), "known string")
@@ -166,6 +168,7 @@ def test_similar_spellings_misses_no_pair(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(5).sample(range(100, 300), 200)
-    links = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 560)), (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
+    links = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 560))]
+    links += [(1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
     expected = [(node, 100) for node in range(101, 300)] + [(node, 500) for node in (*range(501, 560), 999)]
     assert_rows(connected_components(local_table(spark, links, "a bigint, b bigint")), [*expected, (2, 1), (3, 1)])

@@ -73,7 +73,8 @@ def test_joins_are_equi_joins(spark, tiny_dir, query):
 
 
 def _lookup(facts: DataFrame) -> DataFrame:
-    listed = facts.sparkSession.range(5_000).selectExpr("string(id) AS name_for_stg", "id AS country_id", "'x' AS name_en")
+    ids = facts.sparkSession.range(5_000)
+    listed = ids.selectExpr("string(id) AS name_for_stg", "id AS country_id", "'x' AS name_en")
     return with_master_country(facts, "label", listed, listed)
 
 

@@ -53,7 +53,8 @@ def test_a_spelling_shared_by_many_ids_suggests_the_lowest(spark):
 
 def test_dictionary_changes_skip_missing_years(spark):
     groups = [("I", 2021, 1), ("I", 2024, 2), ("II", 2024, 3)]
-    products = [("a", "01", 1), ("a", "01", 2), ("b", "02", 1), ("c", "03", 2), ("d", "04", 1), ("d", "04", 2), ("e", "04", 3)]
+    products = [("a", "01", 1), ("a", "01", 2), ("b", "02", 1), ("c", "03", 2)]
+    products += [("d", "04", 1), ("d", "04", 2), ("e", "04", 3)]
     subgroups = [(name, "english", code, group, groups[group - 1][1]) for name, code, group in products]
     changes = year_changes(
         local_table(spark, subgroups, schemas.PRODUCT_SUBGROUPS), local_table(spark, groups, schemas.PRODUCT_GROUPS)

@@ -23,7 +23,8 @@ def _by_key(rows: list[tuple]) -> dict[tuple, tuple]:
 
 def test_flow_quantiles(spark, any_dir):
     sql = f"SELECT product_id, year, list(export_value_month) FROM ({TRADE_PRODUCT_MONTHLY}) GROUP BY ALL"
-    exact, found = _by_key(tuples(run_sql(any_dir, sql))), _by_key(tuples(queries.approx_flow_quantiles(spark, any_dir)))
+    exact = _by_key(tuples(run_sql(any_dir, sql)))
+    found = _by_key(tuples(queries.approx_flow_quantiles(spark, any_dir)))
     assert found.keys() == exact.keys()
     for key, (count, *estimates) in found.items():
         values = [float(value) for value in exact[key][0]]
@@ -35,7 +36,8 @@ def test_flow_quantiles(spark, any_dir):
 def test_distinct_links(spark, any_dir):
     sql = f"""
         SELECT level, span, count(*), count(DISTINCT (group_label, product_name))
-        FROM (SELECT *, unnest(['month', 'year', 'all']) AS level, unnest([period, year::TEXT, 'all']) AS span FROM trade_raw)
+        FROM (SELECT *, unnest(['month', 'year', 'all']) AS level, unnest([period, year::TEXT, 'all']) AS span
+              FROM trade_raw)
         WHERE {PRODUCT_LINE} GROUP BY ALL
     """
     exact = _by_key(tuples(run_sql(any_dir, sql)))
@@ -46,8 +48,9 @@ def test_distinct_links(spark, any_dir):
 def test_runtime_percentiles(spark, any_dir):
     sql = """
         SELECT if(starts_with(source_name, 'dbt_'), 'model', 'loader') AS kind, etl_date,
-               flatten(list(list(runtime_seconds)) OVER (PARTITION BY kind ORDER BY etl_date RANGE INTERVAL 6 DAY PRECEDING))
+               flatten(list(list(runtime_seconds)) OVER week)
         FROM etl_log WHERE isfinite(runtime_seconds) GROUP BY kind, etl_date
+        WINDOW week AS (PARTITION BY kind ORDER BY etl_date RANGE INTERVAL 6 DAY PRECEDING)
     """
     exact = _by_key(tuples(run_sql(any_dir, sql)))
     found = _by_key(tuples(queries.approx_runtime_percentiles(spark, any_dir)))

@@ -34,7 +34,8 @@ def test_tables_and_links_agree_with_an_html_parser(spark, data_dir):
 def test_odd_table_markup(spark):
     markup = """<!-- <table><tr><td>no</td></tr></table> --><TABLE summary="a > b"><caption>no</caption>
         <thead><Tr><TH colspan=2> a<br/>b </TH></Tr></thead><tr></tr>
-        <tr><td></td><td>1 < 2&nbsp;&nbsp;&lt;b&gt;<!-- </td> --></td></tr></TABLE><table><tr><td>no</td></tr></table>"""
+        <tr><td></td><td>1 < 2&nbsp;&nbsp;&lt;b&gt;<!-- </td> --></td></tr></TABLE>
+        <table><tr><td>no</td></tr></table>"""
     cells = table_cells(samples.pages(spark, "policy", markup, None, "<p>no table</p>"))
     assert_rows(cells, [(0, 0, 0, "ab", True), (0, 2, 0, "", False), (0, 2, 1, "1 < 2 <b>", False)])
 

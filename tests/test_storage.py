@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import RUN_DATE, assert_rows, stored_files
-from tradeloom.session import local_table, materialize, scratch_root
+from tradeloom.session import local_table, materialize, path_exists, scratch_root
 from tradeloom.storage.audit import Run
 from tradeloom.storage.table import BY_ENTRY, BY_YEAR, WHOLE, TableSpec, Written
 
@@ -143,6 +143,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, rows):
     assert all(scratch_root(spark).removeprefix("file:") in path for path in materialize(rows(*HISTORY)).inputFiles())
 
 
+def test_a_step_removes_its_own_scratch_tables_and_no_others(run, rows):
+    outside, inside = materialize(rows(*HISTORY)), []
+
+    def load() -> Written:
+        inside.extend(materialize(outside).inputFiles())
+        return Written(0, [])
+
+    run.step("load", load)
+    assert inside and not any(path_exists(run.warehouse.spark, path) for path in inside)
+    assert_rows(outside, HISTORY)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

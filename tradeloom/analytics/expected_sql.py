@@ -22,12 +22,14 @@ WITH located AS (
     SELECT *, (SELECT min(country_id) FROM country_alias WHERE name_for_stg = months.country) AS country_id
     FROM ({COUNTRY_MONTHLY_BALANCE}) AS months
 ), yearly AS (
-    SELECT year(date)::INT AS year, country_id, sum(exports) AS exports, sum(imports) AS imports FROM located GROUP BY ALL
+    SELECT year(date)::INT AS year, country_id, sum(exports) AS exports, sum(imports) AS imports
+    FROM located GROUP BY ALL
 )
 SELECT year, country_id, alpha2, alpha3, name_en, exports, imports,
        (exports + imports)::DOUBLE / nullif(sum(exports + imports) OVER (PARTITION BY year), 0) AS turnover_share,
        CASE WHEN country_id IS NOT NULL
-            THEN rank() OVER (PARTITION BY year, country_id IS NULL ORDER BY exports + imports DESC) END AS turnover_rank
+            THEN rank() OVER (PARTITION BY year, country_id IS NULL ORDER BY exports + imports DESC)
+       END AS turnover_rank
 FROM yearly LEFT JOIN country USING (country_id)
 """
 
@@ -75,7 +77,8 @@ WITH lines AS (
     SELECT group_label, year, product_name, sum(export_value_month) AS exports FROM ({TRADE_PRODUCT_MONTHLY})
     WHERE {trimmed("group_label")} NOT IN {EXCLUDED} GROUP BY ALL HAVING exports > 0
 )
-SELECT *, row_number() OVER ranked AS rank, (sum(exports) OVER ranked)::DOUBLE / sum(exports) OVER whole AS cumulative_share,
+SELECT *, row_number() OVER ranked AS rank,
+       (sum(exports) OVER ranked)::DOUBLE / sum(exports) OVER whole AS cumulative_share,
        5 * (sum(exports) OVER ranked - exports) < 4 * sum(exports) OVER whole AS is_core
 FROM lines
 WINDOW whole AS (PARTITION BY group_label, year),
@@ -123,9 +126,10 @@ FROM trends
 """
 
 
-def _scaled_to(estimates: str, side: str) -> str:
+def _scaling_step(number: int, side: str) -> str:
     totals = f"OVER (PARTITION BY year, {side})"
-    return f"SELECT * REPLACE (estimate * sum(actual) {totals} / sum(estimate) {totals} AS estimate) FROM {estimates}"
+    scaled = f"estimate * sum(actual) {totals} / sum(estimate) {totals}"
+    return f"step_{number} AS (SELECT * REPLACE ({scaled} AS estimate) FROM step_{number - 1})"
 
 
 TRADE_MATRIX_BALANCING = f"""
@@ -134,7 +138,7 @@ step_0 AS (
     SELECT now.year, country, product_id, now.exports AS actual, earlier.exports::DOUBLE AS estimate
     FROM positive AS now JOIN positive AS earlier USING (country, product_id) WHERE earlier.year = now.year - 1
 ),
-{", ".join(f"step_{n + 1} AS ({_scaled_to(f'step_{n}', side)})" for n, side in enumerate(["country", "product_id"] * 10))}
+{", ".join(_scaling_step(number, side) for number, side in enumerate(["country", "product_id"] * 10, start=1))}
 SELECT * FROM step_20
 """
 
@@ -229,7 +233,9 @@ LEFT JOIN ({INFLATION_CHAINED_INDEX}) USING (area, date)
 _HOME_PRICES = f"SELECT * FROM ({INFLATION_CHAINED_INDEX}) WHERE area = 'national'"
 
 MACRO_PANEL = f"""
-WITH trade AS (SELECT date, sum(exports) AS exports, sum(imports) AS imports FROM ({COUNTRY_MONTHLY_BALANCE}) GROUP BY 1),
+WITH trade AS (
+    SELECT date, sum(exports) AS exports, sum(imports) AS imports FROM ({COUNTRY_MONTHLY_BALANCE}) GROUP BY 1
+),
 home_changes AS MATERIALIZED (SELECT * FROM ({POLICY_RATE_CHANGES}) WHERE area = 'national')
 SELECT trade.*, usd_rate, eur_rate, inflation, rate_pct AS policy_rate
 FROM trade
@@ -251,7 +257,9 @@ FROM series AS a JOIN series AS b ON a.date = b.date AND a.indicator < b.indicat
 
 TRADE_IN_LOCAL_CURRENCY = f"""
 WITH prices AS ({_HOME_PRICES}),
-deflators AS (SELECT date, (SELECT price_index FROM prices WHERE date = '2025-01-01') / price_index AS deflator FROM prices)
+deflators AS (
+    SELECT date, (SELECT price_index FROM prices WHERE date = '2025-01-01') / price_index AS deflator FROM prices
+)
 SELECT country, date, exports * usd_rate AS exports_local, imports * usd_rate AS imports_local,
        exports_local / eur_rate AS exports_eur, imports_local / eur_rate AS imports_eur,
        exports_local * deflator AS exports_real, imports_local * deflator AS imports_real
@@ -260,7 +268,8 @@ FROM ({COUNTRY_MONTHLY_BALANCE}) LEFT JOIN ({BENCHMARK_RATES}) USING (date) LEFT
 
 PRODUCT_FX_LAG_CORRELATION = f"""
 SELECT product_id, lag_months, count(usd_rate) AS months,
-       {pearson("exports", "usd_rate", 3)} AS export_correlation, {pearson("imports", "usd_rate", 3)} AS import_correlation
+       {pearson("exports", "usd_rate", 3)} AS export_correlation,
+       {pearson("imports", "usd_rate", 3)} AS import_correlation
 FROM (SELECT *, unnest(range(7))::INT AS lag_months FROM ({_PRODUCT_MONTHS})) AS trade
 LEFT JOIN ({BENCHMARK_RATES}) AS dollar ON dollar.date = (trade.date - to_months(lag_months))::DATE
 GROUP BY 1, 2

@@ -37,7 +37,7 @@ def with_monthly(rows: DataFrame, monthly: DataFrame, how: str = "left") -> Data
 
 
 def chained_inflation(pages: DataFrame) -> DataFrame:
-    """Each area's monthly inflation, chained into a ``price_index`` and, over twelve full months, an ``annual_index``."""
+    """Monthly inflation per area, chained into a ``price_index`` and, over twelve months, an ``annual_index``."""
     months = (
         monthly_inflation(check_inflation_pages(pages))
         .where("inflation > 0")
@@ -111,11 +111,11 @@ def in_local_currency(balance: DataFrame, fx_daily: DataFrame, pages: DataFrame,
         "eur": "double({}) * usd_rate / eur_rate",
         "real": "try_divide(double({}) * usd_rate * base_index, price_index)",
     }
-    return with_monthly(with_monthly(balance, benchmark_rates(fx_daily, BENCHMARKS)), prices).selectExpr(
-        "country",
-        "date",
-        *(f"{rule.format(flow)} AS {flow}_{unit}" for unit, rule in conversions.items() for flow in ("exports", "imports")),
-    )
+    converted = [
+        f"{rule.format(flow)} AS {flow}_{unit}" for unit, rule in conversions.items() for flow in ("exports", "imports")
+    ]
+    priced = with_monthly(with_monthly(balance, benchmark_rates(fx_daily, BENCHMARKS)), prices)
+    return priced.selectExpr("country", "date", *converted)
 
 
 def dollar_lag_correlations(months: DataFrame, fx_daily: DataFrame, max_lag: int = 6, min_months: int = 3) -> DataFrame:

@@ -84,7 +84,9 @@ def source_freshness(log: DataFrame) -> DataFrame:
 def run_anomalies(log: DataFrame, slow_factor: float = 4.0, thin_factor: float = 0.5) -> DataFrame:
     """The successful runs that were far slower, or loaded far fewer rows, than their source's median run."""
     runs = log.where(IS_SUCCESS).withColumn("finite_runtime", finite(F.col("runtime_seconds")))
-    measures = runs.selectExpr("source_name", "finite_runtime AS median_runtime", "double(records_loaded) AS median_records")
+    measures = runs.selectExpr(
+        "source_name", "finite_runtime AS median_runtime", "double(records_loaded) AS median_records"
+    )
     medians = exact_medians(measures, ["source_name"], ["median_runtime", "median_records"])
     return (
         join_summary(runs, medians, ["source_name"])

@@ -33,7 +33,8 @@ WITH files AS (
     SELECT source_file, file_idx, count(*) AS row_count, count(error) AS errors,
            min(row_idx) FILTER (contains(array_to_string(cells, '|'), ' ВСЬОГО:')) AS marker_row,
            coalesce(max(len(cells)), 0)::INT AS width,
-           regexp_extract(source_file, '\d\d_\d{4}') AS long_form, regexp_extract(source_file, '\d\d_\d\d') AS short_form
+           regexp_extract(source_file, '\d\d_\d{4}') AS long_form,
+           regexp_extract(source_file, '\d\d_\d\d') AS short_form
     FROM trade_sheet_rows GROUP BY source_file, file_idx
 )
 SELECT source_file, file_idx, row_count, marker_row, width,

@@ -20,7 +20,7 @@ from tradeloom.storage.warehouse import Warehouse
 
 SEASONS = TableSpec("export_forecast/seasons", "month int, season double, growth double")
 LEVELS = TableSpec("export_forecast/levels", f"country string, level double, baseline {MONEY_SUM}")
-HOLDOUT_ERRORS = TableSpec("export_forecast/holdout_errors", "months bigint, forecast_error double, baseline_error double")
+HOLDOUT_ERRORS = TableSpec("export_forecast/errors", "months bigint, forecast_error double, baseline_error double")
 
 # A country needs this many training months, and its level is the median of its last so many.
 LEVEL_MONTHS = 12
@@ -70,14 +70,19 @@ def _fit_seasons(history: DataFrame) -> DataFrame:
 
 def train(balance: DataFrame, cutoff: dt.date, warehouse: Warehouse) -> ExportModel:
     """Fit the model to the months before ``cutoff`` and store it."""
-    history = _with_calendar(balance.where(F.col("date") < cutoff), cutoff).withColumn("y", F.expr(_log_scale("exports")))
+    training = balance.where(F.col("date") < cutoff)
+    history = _with_calendar(training, cutoff).withColumn("y", F.expr(_log_scale("exports")))
     seasons = warehouse.publish(SEASONS, _fit_seasons(history))
     levels = (
         _with_common_part(history, seasons)
         .withColumn("age", F.row_number().over(Window.partitionBy("country").orderBy(F.desc("date"))))
         .where(f"age <= {LEVEL_MONTHS}")
         .groupBy("country")
-        .agg(F.count("*").alias("months"), F.expr("median(y - common) AS level"), F.max_by("exports", "date").alias("baseline"))
+        .agg(
+            F.count("*").alias("months"),
+            F.expr("median(y - common) AS level"),
+            F.max_by("exports", "date").alias("baseline"),
+        )
         .where(f"months = {LEVEL_MONTHS}")
     )
     return ExportModel(cutoff, seasons, warehouse.publish(LEVELS, levels))
@@ -85,18 +90,18 @@ def train(balance: DataFrame, cutoff: dt.date, warehouse: Warehouse) -> ExportMo
 
 def forecast(model: ExportModel, balance: DataFrame, months: int = 6) -> DataFrame:
     """Forecast ``months`` months, beside the ``actual`` exports where known and the ``baseline`` of no change."""
-    dates = F.expr(f"explode(sequence(DATE '{model.cutoff}', add_months('{model.cutoff}', {months - 1}), INTERVAL 1 MONTH))")
-    horizon = _with_calendar(model.levels.withColumn("date", dates), model.cutoff)
+    dates = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda ahead: F.add_months(F.lit(model.cutoff), ahead))
+    horizon = _with_calendar(model.levels.withColumn("date", F.explode(dates)), model.cutoff)
     return (
         _with_common_part(horizon, model.seasons)
+        .withColumn("forecast", F.expr("greatest(expm1(level + common), 0)"))
         .join(balance.where(F.col("date") >= model.cutoff), ["country", "date"], "left")
-        .selectExpr("country", "date", "greatest(expm1(level + common), 0) AS forecast", "exports AS actual", "baseline")
+        .selectExpr("country", "date", "forecast", "exports AS actual", "baseline")
     )
 
 
 def holdout_errors(forecasts: DataFrame) -> DataFrame:
     """The mean absolute log error of forecast and baseline over the months whose exports are known."""
-    return forecasts.where("actual IS NOT NULL").selectExpr(
-        "count(*) AS months",
-        *(f"avg(abs({_log_scale(guess)} - {_log_scale('actual')})) AS {guess}_error" for guess in ("forecast", "baseline")),
-    )
+    actual = _log_scale("actual")
+    errors = [f"avg(abs({_log_scale(guess)} - {actual})) AS {guess}_error" for guess in ("forecast", "baseline")]
+    return forecasts.where("actual IS NOT NULL").selectExpr("count(*) AS months", *errors)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import normalize_label, product_code, trim_space
+from tradeloom.operators.projection import with_evaluated
 from tradeloom.session import materialize_measured
 from tradeloom.storage.table import TableSpec
 
@@ -29,14 +30,14 @@ def wording(label: Column | str) -> Column:
     return trim_space(F.translate(normalize_label(label), "0123456789", ""))
 
 
-def _with_pieces(rows: DataFrame) -> DataFrame:
-    return rows.where("wording != ''").withColumn("pieces", F.expr(_PIECES))
+def _with_pieces(rows: DataFrame, label: str) -> DataFrame:
+    return with_evaluated(rows, wording=wording(label)).where("wording != ''").withColumn("pieces", F.expr(_PIECES))
 
 
 def train_classifier(subgroups: DataFrame) -> PipelineModel:
     """Fit a naive Bayes model that predicts ``product_id`` from the wording of the dictionary's products."""
-    distinct = subgroups.select(wording("subgroup").alias("wording"), "product_id").distinct()
-    examples, found = materialize_measured(_with_pieces(distinct), examples=F.count("*"))
+    distinct = _with_pieces(subgroups, "subgroup").select("pieces", "product_id").distinct()
+    examples, found = materialize_measured(distinct, examples=F.count("*"))
     if not found["examples"]:
         raise ValueError("the dictionary has no worded product to learn from")
     stages = [
@@ -54,8 +55,8 @@ def known_codes(model: PipelineModel) -> list[str]:
 
 def classify_labels(model: PipelineModel, trade_raw: DataFrame) -> DataFrame:
     """For each distinct product label: the code that it states, and the one that its wording suggests."""
-    labels = trade_raw.select("product_name").distinct().withColumn("wording", wording("product_name"))
-    return model.transform(_with_pieces(labels)).select(
+    labels = trade_raw.select("product_name").distinct()
+    return model.transform(_with_pieces(labels, "product_name")).select(
         "product_name",
         product_code("product_name").alias("stated_id"),
         F.get(F.lit(known_codes(model)), F.col("prediction").cast("int")).alias("predicted_id"),
@@ -65,7 +66,7 @@ def classify_labels(model: PipelineModel, trade_raw: DataFrame) -> DataFrame:
 
 def code_agreement(model: PipelineModel, classified: DataFrame) -> DataFrame:
     """How often the model agrees with labels that start with a two-digit code that it knows."""
-    checkable = classified.where(F.col("product_name").rlike(r"\A[0-9]{2}") & F.col("stated_id").isin(known_codes(model)))
+    checkable = classified.where("product_name RLIKE '^[0-9]{2}'").where(F.col("stated_id").isin(known_codes(model)))
     return checkable.selectExpr(
         "count(*) AS labels",
         "count_if(predicted_id = stated_id) AS agreeing",

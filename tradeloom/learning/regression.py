@@ -111,8 +111,9 @@ def fit_import_model(balance: DataFrame, panel: DataFrame) -> ImportModel:
     there are.
     """
     columns = [*IMPORT_TERMS, "ln_imports"]
-    indicators = panel.selectExpr("date AS month_date", "ln(usd_rate) AS ln_usd_rate", "inflation", "policy_rate").dropna()
-    points = with_monthly(balance.where("imports > 0"), indicators, "inner").withColumn("ln_imports", F.ln("imports"))
+    indicators = panel.selectExpr("date AS month_date", "ln(usd_rate) AS ln_usd_rate", "inflation", "policy_rate")
+    points = with_monthly(balance.where("imports > 0"), indicators.dropna(), "inner")
+    points = points.withColumn("ln_imports", F.ln("imports"))
     products = centred_products(columns)
     countries, totals = materialize_measured(
         points.groupBy("country").agg(

@@ -55,7 +55,7 @@ def segment_markets(baskets: Baskets, segments: int = 8, starts: int = 2, max_it
             F.count("*").alias("countries"), vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
         )
     )
-    distance = "aggregate(zip_with(basket, mean, (own, typical) -> pow(own - typical, 2)), 0D, (sum, term) -> sum + term)"
+    distance = "aggregate(zip_with(basket, mean, (a, b) -> pow(a - b, 2)), 0D, (sum, term) -> sum + term)"
     return Segments(
         assigned.join(F.broadcast(means), "segment")
         .withColumn("basket", vector_to_array(F.col("features")))

@@ -14,7 +14,8 @@ def _monthly(total_so_far: str) -> str:
 
 
 _FLOWS = f"""
-export_value_th_dol_usa AS export_value_th_dol_usa_runtotal, import_value_th_dol_usa AS import_value_th_dol_usa_runtotal,
+export_value_th_dol_usa AS export_value_th_dol_usa_runtotal,
+import_value_th_dol_usa AS import_value_th_dol_usa_runtotal,
 year, period, date,
 {_monthly("export_value_th_dol_usa")} AS export_value_month, {_monthly("import_value_th_dol_usa")} AS import_value_month
 """

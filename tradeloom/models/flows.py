@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.numbers import money_sum
 from tradeloom.functions.text import is_none_of, normalize_label, product_code
 from tradeloom.operators.ordered import with_previous
+from tradeloom.operators.skew import Plan, in_one_shuffle
 from tradeloom.schemas import MONEY, MONEY_SUM
 from tradeloom.vocabulary import EXCLUDED_LABELS, MISCELLANEOUS_LABEL
 
@@ -24,6 +25,9 @@ REPORT_VERSION = ["source_file", EXPORT_VALUE, IMPORT_VALUE]
 
 PRODUCT_SERIES = ["group_label", "product_name", "year"]
 
+# In the tables with one row per month: each flow, and the running total from which it is derived.
+RUNNING_TOTALS = {"exports": "export_runtotal", "imports": "import_runtotal"}
+
 _FLOW_COLUMNS = [
     f"{EXPORT_VALUE} AS {EXPORT_VALUE}_runtotal",
     f"{IMPORT_VALUE} AS {IMPORT_VALUE}_runtotal",
@@ -87,36 +91,37 @@ def last_of_series(product_lines: DataFrame) -> DataFrame:
     return product_lines.groupBy(*PRODUCT_SERIES).agg(last.alias("last"))
 
 
-def totals_by_code(trade_raw: DataFrame) -> DataFrame:
-    """Year-to-date totals per country, product code and month, counting only the latest report of each line."""
-    latest = (
-        partner_product_lines(trade_raw)
-        .groupBy("group_label", "product_name", "period")
-        .agg(F.max(F.struct(*REPORT_VERSION, "year")).alias("line"))
-    )
-    return latest.groupBy(
-        F.col("group_label").alias("country"), product_code("product_name").alias("product_id"), "line.year", "period"
-    ).agg(
-        money_sum(f"line.{EXPORT_VALUE}").alias("export_runtotal"),
-        money_sum(f"line.{IMPORT_VALUE}").alias("import_runtotal"),
-    )
+def _from_totals_by_code(trade_raw: DataFrame, finish: Plan) -> DataFrame:
+    """Apply ``finish`` to the year-to-date totals per country, code and month, from each line's latest report."""
+    code = ["country", "product_id"]
+
+    def plan(lines: DataFrame) -> DataFrame:
+        latest_report = F.max(F.struct(*REPORT_VERSION, "year")).alias("line")
+        return finish(
+            lines.groupBy(*code, "period", "product_name")
+            .agg(latest_report)
+            .groupBy(*code, "line.year", "period")
+            .agg(
+                money_sum(f"line.{EXPORT_VALUE}").alias("export_runtotal"),
+                money_sum(f"line.{IMPORT_VALUE}").alias("import_runtotal"),
+            )
+        )
+
+    coded = partner_product_lines(trade_raw).withColumn("product_id", product_code("product_name"))
+    return in_one_shuffle(coded.withColumnRenamed("group_label", "country"), code, plan)
 
 
 def flows_by_code(trade_raw: DataFrame) -> DataFrame:
     """One monthly flow per country and product code, which neither respellings nor reloaded files distort."""
     months = Window.partitionBy("country", "product_id", "year").orderBy("period")
-    return totals_by_code(trade_raw).withColumns(
-        {
-            flow: (F.col(total) - F.lag(total, default=0).over(months)).cast(MONEY_SUM)
-            for flow, total in (("exports", "export_runtotal"), ("imports", "import_runtotal"))
-        }
-    )
+    flows = {
+        flow: (F.col(total) - F.lag(total, default=0).over(months)).cast(MONEY_SUM)
+        for flow, total in RUNNING_TOTALS.items()
+    }
+    return _from_totals_by_code(trade_raw, lambda totals: totals.withColumns(flows))
 
 
 def yearly_flows_by_code(trade_raw: DataFrame) -> DataFrame:
     """The yearly sums of :func:`flows_by_code`. They equal the year's last totals, so no window is needed."""
-    return (
-        totals_by_code(trade_raw)
-        .groupBy("year", "country", "product_id")
-        .agg(F.max_by("export_runtotal", "period").alias("exports"), F.max_by("import_runtotal", "period").alias("imports"))
-    )
+    last = [F.max_by(total, "period").alias(flow) for flow, total in RUNNING_TOTALS.items()]
+    return _from_totals_by_code(trade_raw, lambda totals: totals.groupBy("country", "product_id", "year").agg(*last))

@@ -77,3 +77,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     else:
         hashes, slices = tuple(key.key_hash for key in largest), sum(key.slices for key in largest)
     return HotKeys(tuple(keys), hashes, min(MAX_SLICES, math.ceil(slices)))
+
+
+def in_one_shuffle(rows: DataFrame, keys: Sequence[str], plan: Plan) -> DataFrame:
+    """Run a chain of aggregations and windows, all of whose groupings include ``keys``, on one partitioning.
+
+    Hot groups are not gathered like that. They take a shuffle per step, each after a partial aggregation.
+    """
+    return find_hot_keys(rows, keys).route(rows, lambda ordinary: plan(ordinary.repartition(*keys)), plan)

@@ -50,7 +50,8 @@ def match_labels(trade_raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def suggest_countries(matches: DataFrame, aliases: DataFrame, count: int = 3) -> DataFrame:
     """For each unmatched label of :func:`match_labels`, the ``count`` nearest countries within two typing errors."""
-    unknown = materialize(matches.where("match_kind = 'none'").select("label", normalize_label("label").alias("wanted")))
+    unmatched = matches.where("match_kind = 'none'")
+    unknown = materialize(unmatched.select("label", normalize_label("label").alias("wanted")))
     # Ties go to the lowest id, so a spelling's further ids could never be suggested.
     listed = top_rows(_normalized_spellings(aliases), ["spelling"], ["country_id"], count)
     listed = materialize(listed.selectExpr("spelling AS known", "country_id"))

@@ -15,7 +15,7 @@ from tradeloom.sources.landing import Landing
 
 
 def delivery_outcomes(landing: Landing) -> DataFrame:
-    """The number of ``deliveries`` per kind and ``outcome``: ``ok``, or the reason for which a loader would reject them.
+    """The number of ``deliveries`` per kind and ``outcome``: ``ok``, or why a loader would reject them.
 
     A jump in one reason is the first sign that a source has changed its format.
     """
@@ -26,5 +26,7 @@ def delivery_outcomes(landing: Landing) -> DataFrame:
         "run_report": check_reports(landing.run_results()),
         "trade_report": file_verdicts(outline_reports(landing.trade_sheets())).withColumnRenamed("verdict", "reason"),
     }
-    outcomes = (rows.selectExpr(f"'{kind}' AS kind", "coalesce(reason, 'ok') AS outcome") for kind, rows in checked.items())
+    outcomes = (
+        rows.selectExpr(f"'{kind}' AS kind", "coalesce(reason, 'ok') AS outcome") for kind, rows in checked.items()
+    )
     return functools.reduce(DataFrame.union, outcomes).groupBy("kind", "outcome").agg(F.count("*").alias("deliveries"))

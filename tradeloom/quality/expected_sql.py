@@ -173,7 +173,8 @@ WITH codes AS (
     SELECT year, lag(year) OVER (ORDER BY year) AS previous_year FROM codes GROUP BY year
     QUALIFY previous_year IS NOT NULL
 ), earlier AS (
-    SELECT product_id, years.*, names AS old_names, homes AS old_homes FROM codes JOIN years ON codes.year = previous_year
+    SELECT product_id, years.*, names AS old_names, homes AS old_homes
+    FROM codes JOIN years ON codes.year = previous_year
 )
 SELECT * FROM (
     SELECT product_id, year, unnest([

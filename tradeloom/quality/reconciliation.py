@@ -33,7 +33,7 @@ PERCENT_TOLERANCE = 0.051
 
 
 def _gap_measures(is_total: str, part: str) -> list[Column]:
-    """Aggregates that compare the lines for which ``is_total`` holds with the sum of the others, their ``part`` lines."""
+    """Aggregates that compare the lines that satisfy ``is_total`` with the sum of the others, named ``part``."""
     measures = []
     for direction, value in (("export", EXPORT_VALUE), ("import", IMPORT_VALUE)):
         reported = f"sum({value}) FILTER (WHERE {is_total})"
@@ -146,7 +146,7 @@ def revised_lines(stored: DataFrame, reissued: DataFrame) -> DataFrame:
 
 
 def landing_status(links: DataFrame, deliveries: Sequence[DataFrame]) -> DataFrame:
-    """For every linked file name, whether it is ``missing``, has ``landed`` or was ``repeated`` among the deliveries."""
+    """For every linked file name, whether it is ``missing``, has ``landed`` or was ``repeated``."""
     linked = links.groupBy("file_name").agg(
         F.count("*").alias("link_count"), F.count_distinct("page_id").alias("page_count")
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -20,10 +22,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_tables_in_scope: ContextVar[list[str]] = ContextVar("scratch tables")
+
 
 def build_session(name: str = "tradeloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -31,16 +37,21 @@ def build_session(name: str = "tradeloom", settings: Mapping[str, str] | None =
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few rows, such as fitted coefficients, as a frame. Sent through Arrow, they need no Python worker to be read."""
+    """A few rows, such as fitted coefficients, as a frame. Sent through Arrow, they need no Python worker."""
     declared = StructType.fromDDL(schema)
     columns = pa.array(list(rows), pa.struct(to_arrow_schema(declared)))
     return spark.createDataFrame(pa.Table.from_struct_array(columns), declared)
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that the session can read."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -77,10 +88,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     whether to broadcast it.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    _tables_in_scope.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that :func:`materialize` created inside. Nothing else is ever removed."""
+    created: list[str] = []
+    token = _tables_in_scope.set(created)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for path in created:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
 def observe(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next write of ``rows`` computes on the side, without a job of their own."""
     observation = Observation()

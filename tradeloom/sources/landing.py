@@ -18,7 +18,7 @@ from tradeloom.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which each delivery is a table ``<name>.parquet``, or else a folder ``<name>`` of the files as sent."""
+    """A folder in which each delivery is a table ``<name>.parquet``, or else a folder ``<name>`` of files."""
 
     spark: SparkSession
     root: str

@@ -90,7 +90,8 @@ def first_sheet(content: bytes) -> dict[int, list[str | None]]:
         shared = {index: _joined_runs(text, namespace) for index, text in enumerate(strings)}
 
         grid: dict[int, list[str | None]] = {}
-        for row_idx, column, value in _cell_values(_elements(archive, sheet_member, f"{namespace}row"), namespace, shared):
+        rows = _elements(archive, sheet_member, f"{namespace}row")
+        for row_idx, column, value in _cell_values(rows, namespace, shared):
             cells = grid.setdefault(row_idx, [])
             cells.extend([None] * (column + 1 - len(cells)))
             cells[column] = value

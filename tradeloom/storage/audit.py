@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
+from tradeloom.session import scratch_scope
 from tradeloom.storage.table import BY_ENTRY, Table, TableSpec, Written
 from tradeloom.storage.warehouse import Warehouse
 from tradeloom.vocabulary import ERROR, SUCCESS
@@ -101,7 +102,8 @@ class Run:
         self._attempts[source_name] = self._attempts.get(source_name, 0) + 1
         started = time.monotonic()
         try:
-            written = load()
+            with scratch_scope(self.warehouse.spark):
+                written = load()
         except BaseException as error:
             self._record(source_name, started, ERROR, 0, f"{type(error).__name__}: {error}")
             raise

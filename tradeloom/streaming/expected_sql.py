@@ -36,7 +36,10 @@ STREAM_ETL_HEALTH_HOURLY = """
 SELECT interval_start, interval_start + INTERVAL 1 HOUR AS interval_end, count(*) AS runs,
        count(*) FILTER (upper(status) = 'ERROR') AS failures, failures / runs AS failure_rate,
        coalesce(sum(records_loaded), 0)::BIGINT AS records_loaded
-FROM (SELECT *, to_timestamp(900 * (floor(epoch_us(executed_at) / 900e6) - unnest(range(4)))) AS interval_start FROM etl_log)
+FROM (
+    SELECT *, to_timestamp(900 * (floor(epoch_us(executed_at) / 900e6) - unnest(range(4)))) AS interval_start
+    FROM etl_log
+)
 GROUP BY interval_start
 """
 

@@ -49,7 +49,8 @@ def track_hourly_health(log: DataFrame, warehouse: Warehouse) -> DataStreamWrite
             F.expr(f"count_if({IS_ERROR}) AS failures"),
             F.expr("coalesce(sum(records_loaded), 0) AS records_loaded"),
         )
-        .selectExpr("window.start AS interval_start", "window.end AS interval_end", "failures / runs AS failure_rate", "*")
+        .withColumn("failure_rate", F.expr("failures / runs"))
+        .selectExpr("window.start AS interval_start", "window.end AS interval_end", "* EXCEPT (window)")
     )
 
     def handle(changed: DataFrame, _: int) -> None:
@@ -63,7 +64,8 @@ def match_repairs(outcomes: DataFrame, within_seconds: float) -> DataFrame:
     backwards = outcomes.withColumn("latest_first", -F.unix_micros("executed_at"))
     success_time = F.expr("if(succeeded, executed_at, NULL)")
     # At one instant the failure is scanned first, so a simultaneous success does not count as its repair.
-    followed = with_previous(backwards, ["source_name", "etl_date"], ["latest_first", "succeeded"], success_time, "next")
+    order = ["latest_first", "succeeded"]
+    followed = with_previous(backwards, ["source_name", "etl_date"], order, success_time, "next")
     wait = seconds_between("executed_at", "next")
     in_time = wait <= within_seconds
     return followed.where("NOT succeeded").select(

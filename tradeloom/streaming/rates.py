@@ -38,7 +38,8 @@ def ingest_payloads(payloads: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     def handle(batch: DataFrame, number: int) -> None:
         checked = materialize(check_payloads(batch))
         warehouse.table(REJECTED_PAYLOADS).append(checked.where("reason IS NOT NULL"), f"{FEED_RATES.name}-{number}")
-        warehouse.table(FEED_RATES).upsert_newer(delivered_rates(checked), ["feed", "date"], ["landed_at", "payload_id"])
+        quotes = delivered_rates(checked)
+        warehouse.table(FEED_RATES).upsert_newer(quotes, keys=["feed", "date"], version=["landed_at", "payload_id"])
 
     return maintain(payloads, warehouse, FEED_RATES, handle)
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tradeloom.session import scratch_scope
 from tradeloom.storage.table import TableSpec
 from tradeloom.storage.warehouse import Warehouse
 
@@ -18,8 +19,13 @@ def maintain(
 
     Start it with a trigger of your choice, or give it to :func:`catch_up`.
     """
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(batch, number)
+
     progress = warehouse.path(f"_streams/{target.name}")
-    return stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(handle)
+    return stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(handle_and_tidy)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.functions.text import is_none_of
 from tradeloom.ingest import trade_reports
-from tradeloom.models.flows import EXPORT_VALUE, IMPORT_VALUE, IS_COUNTRY_LINE
+from tradeloom.models.flows import EXPORT_VALUE, IMPORT_VALUE, IS_COUNTRY_LINE, RUNNING_TOTALS
 from tradeloom.schemas import MONEY
 from tradeloom.session import materialize
 from tradeloom.sources.sheets import sheet_rows
@@ -52,7 +52,7 @@ def _corrected_flows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return _latest_reports(stored.select(*arrived.columns).union(arrived)).withColumns(
         {
             flow: (F.col(total) - F.zeroifnull(F.lag(total).over(months))).cast(MONEY)
-            for flow, total in (("exports", "export_runtotal"), ("imports", "import_runtotal"))
+            for flow, total in RUNNING_TOTALS.items()
         }
     )
 
@@ -62,7 +62,8 @@ def track_country_flows(trade_raw: DataFrame, warehouse: Warehouse) -> DataStrea
     reports = (
         trade_raw.where(IS_COUNTRY_LINE)
         .where(is_none_of("name_complex", [TOTAL_LABEL, MISCELLANEOUS_LABEL]))
-        .withColumnsRenamed({"name_complex": "country", EXPORT_VALUE: "export_runtotal", IMPORT_VALUE: "import_runtotal"})
+        .withColumnRenamed("name_complex", "country")
+        .withColumnsRenamed({EXPORT_VALUE: "export_runtotal", IMPORT_VALUE: "import_runtotal"})
         .select(*_MONTH, *_VERSION)
     )
 
