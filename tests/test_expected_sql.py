@@ -3,31 +3,52 @@
 from __future__ import annotations
 
 import importlib
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql, settings, slices_of
 
 
-def _stated_queries() -> list:
-    cases = []
+def _stated_queries() -> dict[str, tuple[Callable, str]]:
+    stated = {}
     for package in ("sources", "ingest", "models", "plans", "quality", "analytics", "streaming"):
         queries = importlib.import_module(f"tradeloom.{package}.queries")
         statements = importlib.import_module(f"tradeloom.{package}.expected_sql")
         for name, query in vars(queries).items():
             is_query = getattr(query, "__module__", None) == queries.__name__ and not name.startswith("_")
             if is_query and hasattr(statements, name.upper()):
-                cases.append(pytest.param(query, getattr(statements, name.upper()), id=name))
-    return cases
+                stated[name] = query, getattr(statements, name.upper())
+    return stated
 
 
-@pytest.mark.parametrize(("query", "sql"), _stated_queries())
-def test_on_the_input_tables(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+STATED = _stated_queries()
 
 
-@pytest.mark.parametrize(("query", "sql"), _stated_queries())
-def test_on_odd_rows_with_hot_groups_sliced_and_another_time_zone(spark, odd_dir, query, sql):
+def _run_selected(request, spark, folder: str) -> dict[str, Future]:
+    """Run the queries of the selected tests that use this fixture, a few at a time, since each leaves cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), STATED[name][0]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def plain_results(request, spark, data_dir):
+    return _run_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
     with slices_of(spark, 40), settings(spark, {"spark.sql.session.timeZone": "Europe/Kyiv"}):
-        result = query(spark, odd_dir).toArrow()
-    assert_matches_sql(result, odd_dir, sql)
+        return _run_selected(request, spark, odd_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_input_tables(plain_results, data_dir, name):
+    assert_matches_sql(plain_results[name].result(), data_dir, STATED[name][1])
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows_with_hot_groups_sliced_and_another_time_zone(odd_results, odd_dir, name):
+    assert_matches_sql(odd_results[name].result(), odd_dir, STATED[name][1])

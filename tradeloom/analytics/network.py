@@ -9,17 +9,24 @@ is broadcast if small and shuffled otherwise.
 from __future__ import annotations
 
 import contextlib
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.session import materialize
+from tradeloom.session import materialize, materialize_measured
+
+_CELLS_PER_TASK = 2_000_000
 
 
 @contextlib.contextmanager
 def _cached_by(cells: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    cached = cells.repartition(*keys).sortWithinPartitions(*keys).persist()
+    """Cache cells in partitions that suit their number. A lost partition is rebuilt from a scratch table."""
+    spark = cells.sparkSession
+    stored, size = materialize_measured(cells, cells=F.count("*"))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size["cells"] / _CELLS_PER_TASK))
+    cached = stored.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
     try:
         yield cached
     finally:

@@ -17,7 +17,8 @@ from tradeloom.storage.table import TableSpec
 
 SEGMENT_MEANS = TableSpec("basket_segments", "segment int, countries bigint, product_id string, share double")
 
-_BASKETS_PER_TASK = 20_000
+_BASKETS_PER_TASK = 100_000
+_MIN_TASKS = 8
 
 
 class Segments(NamedTuple):
@@ -36,7 +37,7 @@ def segment_markets(baskets: Baskets, segments: int = 8, starts: int = 2, max_it
     codes = F.lit(baskets.codes).cast("array<string>")
     dense = F.transform(codes, lambda code: F.zeroifnull(F.get("shares", F.array_position("products", code) - 1)))
     points = checkpoint(
-        baskets.rows.repartition(max(1, math.ceil(baskets.countries / _BASKETS_PER_TASK)), "country")
+        baskets.rows.repartition(max(_MIN_TASKS, math.ceil(baskets.countries / _BASKETS_PER_TASK)), "country")
         .sortWithinPartitions("country")
         .withColumn("features", array_to_vector(dense))
         .selectExpr("country", "bigint(size(products)) AS products", "features")

@@ -43,7 +43,7 @@ def similar_spellings(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
     Each argument has one string column, named like the argument. Candidates meet in an equi-join on hashed keys.
     """
-    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = wanted.sparkSession.sparkContext.defaultParallelism
     wanted, known = (texts.distinct().repartition(tasks) for texts in (wanted, known))
     probes = _deletion_keys(wanted.where(f"length(wanted) <= {_SHORT_TEXT + MAX_EDITS}"), "wanted").union(
         _third_keys(wanted.where(f"length(wanted) > {_SHORT_TEXT - MAX_EDITS}"), "wanted", slack=MAX_EDITS)

@@ -23,8 +23,7 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
 
     Decoding costs far more than moving the compressed files, so they are first spread evenly over the tasks.
     """
-    tasks = int(workbooks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return workbooks.select(*FILE, "content").repartition(tasks, "file_idx").mapInArrow(xlsx.decode_batches, SHEET_ROWS)
+    return workbooks.select(*FILE, "content").hint("rebalance", "file_idx").mapInArrow(xlsx.decode_batches, SHEET_ROWS)
 
 
 def sheet_cells(rows: DataFrame) -> DataFrame:
