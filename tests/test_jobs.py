@@ -82,6 +82,13 @@ def test_models_that_depend_on_a_failed_one_are_not_rebuilt(spark, warehouse, ti
     assert not warehouse.table(tables.MART_TRADE_SUMMARY).exists()
 
 
+@pytest.mark.parametrize("command", ["check", "model-refresh", "model-update"])
+def test_a_warehouse_without_tables_is_an_error(warehouse, tiny_dir, command):
+    options = [] if command == "check" else ["--run-date", str(RUN_DATE), "--retries", "0", "--landing", tiny_dir]
+    with pytest.raises(FileNotFoundError, match="has no table"):
+        main([command, "--warehouse", warehouse.root, *options])
+
+
 def test_updating_the_delivered_years_gives_the_summary_of_a_full_refresh(spark, tiny_dir):
     warehouse, landing = Warehouse.working_copy(spark, tiny_dir, *tables.RAW_TABLES), Landing(spark, tiny_dir)
     jobs.model_refresh(Run(warehouse, RUN_DATE), landing)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -68,6 +70,16 @@ def test_upsert_replaces_keys_and_keeps_repeats_within_the_batch(table, rows):
     assert stored_files(f"{table.path}/year=2024") == untouched
 
 
+def test_a_merge_restores_a_partition_that_a_kill_left_between_two_folders(table, rows):
+    finished, unfinished = Path(table.path, ".spark-staging-1"), Path(table.path, ".spark-staging-2")
+    shutil.copytree(f"{table.path}/year=2025", unfinished / "year=2030")
+    shutil.copytree(f"{table.path}/year=2025", finished / "year=2024")
+    Path(table.path, "year=2025").rename(finished / "year=2025")
+    (finished / "_SUCCESS").touch()
+    table.upsert(rows(("c", 2025, 4)), ["key", "year"])
+    assert_rows(table.read(), [*HISTORY, ("c", 2025, 4)])
+
+
 def test_only_newer_versions_replace_stored_ones(table, rows):
     for _ in range(2):
         table.upsert_newer(rows(("a", 2025, 5), ("a", 2025, 5), ("b", 2025, 1)), ["key", "year"], ["value"])

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from tradeloom.ingest.run_reports import log_reports
 from tradeloom.plans import jobs
-from tradeloom.quality.checks import all_checks
+from tradeloom.quality.checks import NOT_NULL, all_checks
 from tradeloom.session import build_session
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.tables import stream_table
@@ -72,6 +72,7 @@ def _run_stream(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
 
 
 def _run_checks(_: argparse.Namespace, warehouse: Warehouse) -> int:
+    warehouse.require(*NOT_NULL)
     results = all_checks(warehouse.read).collect()
     failed = [test for test in results if test.failures]
     for test in failed:

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tradeloom import schemas
 from tradeloom.functions.text import is_none_of
@@ -42,7 +41,7 @@ def product_mart(
         .join(groups, ["id_group", "year"], "left")
     )
     located = with_master_country(classified, "group_label", aliases, countries)
-    return located.select(*StructType.fromDDL(schemas.MART_PRODUCT_LOCATION).names)
+    return located.select(*schemas.column_names(schemas.MART_PRODUCT_LOCATION))
 
 
 def summary_mart(
@@ -58,7 +57,7 @@ def summary_mart(
         "month_date AS date", "median_rate_to_uah", "median_rate_change_ratio"
     )
     located = with_master_country(flows.where(is_none_of("country", excluded)), "country", aliases, countries)
-    return located.join(rates, "date", "left").select(*StructType.fromDDL(schemas.MART_TRADE_SUMMARY).names)
+    return located.join(rates, "date", "left").select(*schemas.column_names(schemas.MART_TRADE_SUMMARY))
 
 
 def export_sorted(summary: DataFrame, path: str) -> DataFrame:

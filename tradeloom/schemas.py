@@ -1,5 +1,9 @@
 """Declared schemas of the landed inputs, raw tables, staged tables and marts. Nothing is ever inferred."""
 
+import functools
+
+from pyspark.sql.types import StructType
+
 # Trade values are thousands of dollars. Decimals keep differences of running totals exact.
 MONEY = "decimal(24,6)"
 MONEY_SUM = "decimal(38,6)"
@@ -75,3 +79,9 @@ INPUT_TABLES = {
     "product_dict_raw": PRODUCT_DICT_RAW,
     "etl_log": ETL_LOG,
 }
+
+
+@functools.cache
+def column_names(schema: str) -> tuple[str, ...]:
+    """The columns of a schema, in order."""
+    return tuple(StructType.fromDDL(schema).names)

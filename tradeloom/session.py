@@ -43,14 +43,15 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_struct_array(columns), declared)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that the session can read."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -103,7 +104,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _tables_in_scope.reset(token)
         for path in created:
-            file_system, location = _locate(spark, path)
+            file_system, location = locate(spark, path)
             file_system.delete(location, True)
 
 

@@ -14,11 +14,11 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tradeloom.operators.joins import join_null_safe
 from tradeloom.operators.ordered import keep_latest
-from tradeloom.session import materialize_measured, observe, path_exists
+from tradeloom.schemas import column_names
+from tradeloom.session import locate, materialize_measured, observe, path_exists
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._partitioning = spec.partitioning
-        self.columns = StructType.fromDDL(spec.schema).names
+        self.columns = column_names(spec.schema)
         derived = spec.partitioning.column not in self.columns
         self._stored_schema = (
             f"{spec.schema}, {spec.partitioning.column} {spec.partitioning.type}" if derived else spec.schema
@@ -128,6 +128,7 @@ class Table:
 
         The batch is computed once. Other partitions are neither read nor written.
         """
+        self._finish_interrupted_swap()
         staged, metrics = materialize_measured(batch, **self._metrics())
         written = Written(**metrics)
         if written.rows:
@@ -157,6 +158,18 @@ class Table:
 
         return self.merge(batch.select(*self.columns), combine)
 
+    def _finish_interrupted_swap(self) -> None:
+        """Move in a partition that a killed job had written in full, and whose old folder it had already dropped.
+
+        A merge would otherwise take that partition for empty, and lose the rows that its batch does not bring again.
+        """
+        files, finished = locate(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS")
+        for marker in files.globStatus(finished) or ():
+            for entry in files.listStatus(marker.getPath().getParent()):
+                _, target = locate(self.spark, f"{self.path}/{entry.getPath().getName()}")
+                if entry.isDirectory() and not files.exists(target) and not files.rename(entry.getPath(), target):
+                    raise OSError(f"cannot restore {target}")
+
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(self.path) if self.exists() else self._empty()
 

@@ -65,9 +65,15 @@ class Warehouse:
         return Table(self.spark, self.path(spec.name), spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The rows of a stored table."""
+        """The rows of a stored table; none if it was never written."""
         return self.table(spec).read()
 
+    def require(self, *specs: TableSpec) -> None:
+        """Fail unless these tables exist, so that a mistyped location does not pass for an empty warehouse."""
+        missing = [spec.name for spec in specs if not self.table(spec).exists()]
+        if missing:
+            raise FileNotFoundError(f"{self.root} has no table {', '.join(missing)}")
+
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return it as stored."""
         table = self.table(spec)
