@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import importlib
-from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql, settings, slices_of
+from tradeloom.catalog import Query, queries_of
 
 
-def _stated_queries() -> dict[str, tuple[Callable, str]]:
+def _stated_queries() -> dict[str, tuple[Query, str]]:
     stated = {}
     for package in ("sources", "ingest", "models", "plans", "quality", "analytics", "streaming"):
-        queries = importlib.import_module(f"tradeloom.{package}.queries")
         statements = importlib.import_module(f"tradeloom.{package}.expected_sql")
-        for name, query in vars(queries).items():
-            is_query = getattr(query, "__module__", None) == queries.__name__ and not name.startswith("_")
-            if is_query and hasattr(statements, name.upper()):
+        for name, query in queries_of(package).items():
+            if hasattr(statements, name.upper()):
                 stated[name] = query, getattr(statements, name.upper())
     return stated
 

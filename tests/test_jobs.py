@@ -138,3 +138,9 @@ def test_landed_files_reach_the_marts_and_the_checks_report_the_unknown_country(
 def test_a_stream_catches_up_from_the_command_line(warehouse, tiny_dir):
     assert main(["stream", "hourly-health", "--landing", tiny_dir, "--warehouse", warehouse.root]) == 0
     assert_matches_sql(warehouse.read(HOURLY_HEALTH), tiny_dir, STREAM_ETL_HEALTH_HOURLY)
+
+
+def test_a_query_reads_a_warehouse_from_the_command_line(spark, tiny_dir, tmp_path):
+    warehouse = Warehouse.working_copy(spark, tiny_dir, *tables.RAW_TABLES, tables.COUNTRY, tables.COUNTRY_ALIAS)
+    assert main(["query", "mart_trade_summary", "--tables", warehouse.root, "--output", f"{tmp_path}/mart"]) == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/mart"), tiny_dir, models_sql.MART_TRADE_SUMMARY)

@@ -102,11 +102,11 @@ def test_exact_medians(rows, hot, weight):
 
 def test_copies_of_one_row_are_spread_over_tasks(spark):
     copies = local_table(spark, [("same", 1, 5.0, 1)] * 2_000, SCHEMA).repartition(4)
-    with slices_of(spark, 50), settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with slices_of(spark, 50):
         result = with_previous(copies, ["key"], ["step"], F.col("value"), "previous")
         placed = tuples(result.select("previous", F.spark_partition_id()))
     assert collections.Counter(previous for previous, _ in placed) == {None: 1, 5.0: 1_999}
-    assert max(collections.Counter(task for _, task in placed).values()) < 2_000 / 3
+    assert max(collections.Counter(task for _, task in placed).values()) <= 2 * 50
 
 
 def test_numbering_runs_across_partitions_and_through_ties(spark, rows):

@@ -5,8 +5,11 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
+from tradeloom.catalog import PACKAGES, queries_of
 from tradeloom.ingest.run_reports import log_reports
 from tradeloom.plans import jobs
 from tradeloom.quality.checks import NOT_NULL, all_checks
@@ -49,7 +52,8 @@ STREAMS = {
 }
 
 
-def _run_job(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, arguments.warehouse)
     policy = {"retries": arguments.retries, "retry_delay_seconds": arguments.retry_delay}
     if arguments.run_id:
         run = Run.resume(warehouse, arguments.run_date, arguments.run_id, **policy)
@@ -57,13 +61,14 @@ def _run_job(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
         run = Run(warehouse, arguments.run_date, **policy)
     logger.info("run id: %s", run.run_id)
     options = {"year": arguments.year} if "year" in arguments else {}
-    arguments.job(run, Landing(warehouse.spark, arguments.landing), **options)
+    arguments.job(run, Landing(spark, arguments.landing), **options)
     return 0
 
 
-def _run_stream(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
+def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, arguments.warehouse)
     table, job = STREAMS[arguments.name]
-    writer = job(stream_table(warehouse.spark, arguments.landing, table), warehouse)
+    writer = job(stream_table(spark, arguments.landing, table), warehouse)
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:
@@ -71,7 +76,8 @@ def _run_stream(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
     return 0
 
 
-def _run_checks(_: argparse.Namespace, warehouse: Warehouse) -> int:
+def _run_checks(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, arguments.warehouse)
     warehouse.require(*NOT_NULL)
     results = all_checks(warehouse.read).collect()
     failed = [test for test in results if test.failures]
@@ -81,6 +87,19 @@ def _run_checks(_: argparse.Namespace, warehouse: Warehouse) -> int:
     return 1 if failed else 0
 
 
+def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    result = arguments.query(spark, arguments.tables)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+    return 0
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("``", "")
+
+
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
@@ -90,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradeloom", description="Foreign-trade and macro-indicator jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, parents=[landed], help=job.__doc__.splitlines()[0].replace("``", ""))
+        command = commands.add_parser(name, parents=[landed], help=_summary(job))
         command.add_argument("--run-date", required=True, type=dt.date.fromisoformat, help="YYYY-MM-DD")
         command.add_argument("--run-id", help="name of the run; steps that already succeeded under it are skipped")
         command.add_argument("--retries", type=int, default=1, help="further attempts at a failed step (default 1)")
@@ -106,6 +125,14 @@ def _parser() -> argparse.ArgumentParser:
 
     check = commands.add_parser("check", parents=[stored], help="Run the data tests; exit with 1 if any fails.")
     check.set_defaults(handler=_run_checks)
+
+    query = commands.add_parser("query", help="Run a ready-made query; 'query --help' lists them.")
+    names = query.add_subparsers(required=True, metavar="name")
+    for name, function in queries_of(*PACKAGES).items():
+        command = names.add_parser(name, help=_summary(function))
+        command.add_argument("--tables", required=True, help="folder of input tables, or a warehouse")
+        command.add_argument("--output", help="new folder for the result as Parquet; default: show the first rows")
+        command.set_defaults(handler=_run_query, query=function)
     return parser
 
 
@@ -114,4 +141,4 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
-    return arguments.handler(arguments, Warehouse(build_session(), arguments.warehouse))
+    return arguments.handler(build_session(), arguments)

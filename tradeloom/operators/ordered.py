@@ -32,6 +32,11 @@ def _partition_by_range(rows: DataFrame, order: Sequence[Column | str], slices:
     return distinct.repartitionByRange(*count, *order, "_copy").withColumn(_SLICE, F.spark_partition_id()).drop("_copy")
 
 
+def _one_per_task(slices: DataFrame, hot: HotKeys) -> DataFrame:
+    """Adaptive execution goes by bytes, and would pack slices of similar, well-compressed rows together again."""
+    return slices.repartitionById(hot.slices, _SLICE)
+
+
 def _with_carry(
     sliced: DataFrame, summaries: DataFrame, keys: Sequence[str], carried: Mapping[str, Column]
 ) -> DataFrame:
@@ -65,7 +70,7 @@ def with_previous(
         slices = materialize(_partition_by_range(frame, [*keys, *order], hot.slices))
         last_value = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
         closing = slices.groupBy(*keys, _SLICE).agg(last_value.alias("_closing"))
-        within = slices.withColumn(name, latest_before(value, [*keys, _SLICE], order))
+        within = _one_per_task(slices, hot).withColumn(name, latest_before(value, [*keys, _SLICE], order))
         carried = _with_carry(within, closing, keys, {"_carried": latest_before("_closing", keys, [_SLICE])})
         return carried.select(*frame.columns, F.coalesce(name, "_carried").alias(name))
 
@@ -94,7 +99,8 @@ def with_running_totals(
         slices = materialize(_partition_by_range(frame, [*keys, *order], hot.slices))
         sums = slices.groupBy(*keys, _SLICE).agg(*(F.sum(measure).alias(measure) for measure in measures))
         other_slices = {f"_{name}": total - F.col(sources[name]) for name, total in totals(keys, [_SLICE]).items()}
-        carried = _with_carry(slices.withColumns(totals([*keys, _SLICE], order)), sums, keys, other_slices)
+        within = _one_per_task(slices, hot).withColumns(totals([*keys, _SLICE], order))
+        carried = _with_carry(within, sums, keys, other_slices)
         return carried.selectExpr(*frame.columns, *(f"{name} + coalesce(_{name}, 0) AS {name}" for name in sources))
 
     return hot.route(rows, plain, sliced)

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.schemas import INPUT_TABLES
+from tradeloom.schemas import INPUT_TABLES, column_names
+from tradeloom.session import path_exists
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table, which may be one file or a folder of files, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table, which may be one file or a folder of files, with its declared schema.
+
+    ``data_dir`` may also be a warehouse, where the table's folder has no suffix.
+    """
+    paths = [f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"]
+    path = next((path for path in paths if path_exists(spark, path)), paths[0])
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path).selectExpr(*column_names(INPUT_TABLES[name]))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:

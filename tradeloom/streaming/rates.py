@@ -9,11 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tradeloom import schemas
 from tradeloom.functions.numbers import is_finite
 from tradeloom.ingest.rates import REJECTED_PAYLOADS, check_payloads, delivered_rates
-from tradeloom.operators.joins import join_summary
 from tradeloom.operators.medians import exact_medians
-from tradeloom.operators.skew import find_hot_keys
 from tradeloom.session import materialize
-from tradeloom.storage.table import BY_ENTRY, TableSpec, by_day, by_month
+from tradeloom.storage.table import TableSpec, by_day, by_month
 from tradeloom.storage.warehouse import Warehouse
 from tradeloom.streaming.runner import maintain
 
@@ -22,8 +20,8 @@ FEED_RATES = TableSpec(
 )
 RATE_COUNTS = TableSpec(
     "live_rate_counts",
-    "currency_code string, month_date date, rate double, rate_count bigint, last_date date",
-    BY_ENTRY,
+    "currency_code string, month_date date, rate double, rate_count bigint, last_date date, batch bigint",
+    by_month("month_date"),
 )
 LIVE_MEDIANS = TableSpec(
     "live_monthly_medians",
@@ -48,22 +46,18 @@ def track_monthly_medians(fx_daily: DataFrame, warehouse: Warehouse) -> DataStre
     """Keep each currency's exact monthly median current.
 
     A median cannot be updated from the last one, so every batch files how often it saw each rate, and the months that
-    it touched are recomputed from all such counts.
+    it touched are recomputed from all such counts. A replayed batch replaces its own counts.
     """
     month = ["currency_code", "month_date"]
     totals = [F.sum("rate_count").alias("rate_count"), F.max("last_date").alias("last_date")]
     filed = warehouse.table(RATE_COUNTS)
 
     def handle(batch: DataFrame, number: int) -> None:
-        entry = f"batch-{number}"
-        if not filed.append(batch.groupBy(*month, "rate").agg(*totals), entry).rows:
-            return
-        touched = filed.read([entry]).select(*month).distinct()
-        first, last = touched.selectExpr("min(month_date)", "max(month_date)").first()
-        nearby = filed.read().where(F.col("month_date").between(first, last))
-        counts = join_summary(nearby, touched, month, "left_semi").withColumnRenamed("rate", "median_rate")
-        medians = exact_medians(counts, month, ["median_rate"], "rate_count", find_hot_keys(nearby, month))
-        warehouse.table(LIVE_MEDIANS).upsert(counts.groupBy(*month).agg(*totals).join(medians, month), month)
+        seen = batch.groupBy(*month, "rate").agg(*totals).withColumn("batch", F.lit(number).cast("bigint"))
+        touched = filed.upsert(seen, ["month_date", "batch"]).partitions
+        counts = filed.read(touched).withColumnRenamed("rate", "median_rate")
+        medians = exact_medians(counts, month, ["median_rate"], weight="rate_count")
+        warehouse.table(LIVE_MEDIANS).replace_partitions(counts.groupBy(*month).agg(*totals).join(medians, month))
 
     rates = fx_daily.where(F.isnotnull("currency_code") & is_finite("rate")).selectExpr(
         "currency_code", "trunc(date, 'month') AS month_date", "rate", "1 AS rate_count", "date AS last_date"
