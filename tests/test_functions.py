@@ -127,8 +127,9 @@ def test_dot_segments_go_from_absolute_links_too_and_empty_segments_stay(check):
 
 def test_a_document_must_be_exactly_one_json_value(check):
     broken = ["", '{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": NaN}', None]
+    broken += ['{"a": [{}{,{}]}', '{"a": [{}, null}]}', '{"a": [{}]0']
     cases = {' {"a": 1}\n': True} | dict.fromkeys(broken)
-    check(lambda body: parse_document(body, "struct<a int>")["well_formed"], cases)
+    check(lambda body: parse_document(body, "struct<a array<struct<b int>>>")["well_formed"], cases)
 
 
 def test_correlation_is_null_for_a_series_that_is_constant_over_the_pairs(spark):

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
-from tests.support import assert_rows, day, settings, stored_files, tuples
+from tests.support import assert_rows, day, settings, slices_of, stored_files, tuples
 from tradeloom import schemas
 from tradeloom.ingest.trade_reports import report_lines
 from tradeloom.models import incremental, queries
@@ -65,6 +68,21 @@ def test_a_series_restarts_each_year_and_lumps_a_gap(spark):
     assert_rows(country_flows(raw).select(*FLOWS), [totals[0], *expected])
 
 
+@pytest.mark.parametrize("slice_rows", [5, 1_000])
+def test_decumulating_running_sums_gives_back_the_flows(spark, slice_rows):
+    chance = random.Random(2)
+    flows, totals = [], []
+    for country, year in itertools.product("ABC", (2024, 2025)):
+        so_far = Decimal(0)
+        for month in sorted(chance.sample(range(1, 13), 9)):
+            flow = Decimal(chance.randint(-(10**15), 10**21)).scaleb(-6)
+            so_far += flow
+            flows.append((country, f"{year}-{month:02}", flow, -flow))
+            totals.append((f"{year}-{month:02}", country, None, so_far, -so_far))
+    with slices_of(spark, slice_rows):
+        assert_rows(country_flows(samples.raw_lines(spark, totals).repartition(7)).select("country", *FLOWS), flows)
+
+
 def test_a_respelling_restarts_a_line_but_not_its_code(lines):
     february = "period = '2025-02' AND product_id = '01'"
     assert_rows(product_flows(lines).where(february).select("product_name", *FLOWS), [("01 коні", "2025-02", 25, 8)])

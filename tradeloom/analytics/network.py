@@ -80,37 +80,33 @@ def network_rank(yearly: DataFrame, iterations: int = 20, damping: float = 0.85)
         .agg(F.expr("double(sum(exports + imports)) AS weight"))
         .where("weight > 0")
     )
-    per_country = "OVER (PARTITION BY country)"
+    per_country = Window.partitionBy("country")
+    degree = F.count("*").alias("degree")
+    country_share, product_share = F.col("country_share"), F.col("weight") / F.col("product_weight")
 
     with _cached_by(turnover, ["country"]) as cached:
         (nodes,) = cached.selectExpr("count(DISTINCT country) + count(DISTINCT product_id)").first()
-        initial = f"{1 / max(nodes, 1)!r}D"
+        initial = 1 / max(nodes, 1)
 
-        def score(received: str) -> str:
-            return f"(1 - {damping}D) * {initial} + {damping}D * {received}"
+        def next_for_product(country_score: Column) -> Column:
+            return (1 - damping) * initial + damping * F.sum(country_score * country_share)
 
-        edges = cached.selectExpr("*", f"weight / sum(weight) {per_country} AS country_share")
-        products = edges.groupBy("product_id").agg(
-            F.count("*").alias("degree"),
-            F.sum("weight").alias("product_weight"),
-            F.expr(f"{initial} AS even"),
-            F.expr(f"{score(f'sum({initial} * country_share)')} AS odd"),
-        )
-        to_products = [
-            F.count("*").alias("degree"),
-            F.sum("weight").alias("product_weight"),
-            F.expr(f"{score('sum(country_odd * country_share)')} AS even"),
-            F.expr(f"{score('sum(country_even * country_share)')} AS odd"),
-        ]
+        def next_for_country(product_score: Column) -> Column:
+            return (1 - damping) * initial + damping * F.sum(product_score * product_share).over(per_country)
+
+        def product_scores(rows: DataFrame, even: Column, odd: Column) -> DataFrame:
+            total = F.sum("weight").alias("product_weight")
+            return rows.groupBy("product_id").agg(degree, total, even.alias("even"), odd.alias("odd"))
+
+        edges = cached.withColumn("country_share", F.col("weight") / F.sum("weight").over(per_country))
+        products = product_scores(edges, even=F.lit(initial), odd=next_for_product(F.lit(initial)))
+        there = {"country_odd": next_for_country(F.col("even")), "country_even": next_for_country(F.col("odd"))}
+        back = {"even": next_for_product(F.col("country_odd")), "odd": next_for_product(F.col("country_even"))}
         for _ in range(iterations // 2):
-            reached = edges.join(materialize(products), "product_id").selectExpr(
-                "*",
-                f"{score(f'sum(even * weight / product_weight) {per_country}')} AS country_odd",
-                f"{score(f'sum(odd * weight / product_weight) {per_country}')} AS country_even",
-            )
-            products = reached.groupBy("product_id").agg(*to_products)
+            reached = edges.join(materialize(products), "product_id").withColumns(there)
+            products = product_scores(reached, **back)
 
-        countries = reached.groupBy("country").agg(F.count("*").alias("degree"), F.first("country_even").alias("score"))
+        countries = reached.groupBy("country").agg(degree, F.first("country_even").alias("score"))
         return materialize(
             countries.selectExpr("'country' AS node_kind", "country AS node", "degree", "score").union(
                 products.selectExpr("'product'", "product_id", "degree", "even")

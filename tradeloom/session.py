@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Row counts of writes arrive through this queue, which a large cluster's task events must not overflow.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
