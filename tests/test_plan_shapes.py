@@ -36,7 +36,7 @@ def _shuffles(plan: str) -> int:
 
 def test_the_product_mart_shuffles_its_flows_once(spark, data_dir):
     plan = _plan(derive_models(spark, data_dir)(MART_PRODUCT_LOCATION))
-    assert (_shuffles(plan), plan.count("BroadcastHashJoin")) == (1, 4)
+    assert (_shuffles(plan), plan.count("BroadcastHashJoin")) == (1, 3)
     assert "percent" not in plan and "name_complex" not in plan
 
 

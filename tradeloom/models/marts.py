@@ -1,8 +1,8 @@
 """The two marts that the dashboards read.
 
 Lookups are left joins: a flow without a match stays, with nulls, and a repeated lookup key multiplies it, which the
-uniqueness checks report. The lists grow with the data, so none is hinted. Spark broadcasts one that measures small,
-and otherwise splits hot countries and products by its skew join.
+uniqueness checks report. The lists grow with the data, so none is hinted. Every lookup is a written table whose size
+Spark knows: it broadcasts a small one, and otherwise splits hot countries and products by its skew join.
 """
 
 from __future__ import annotations
@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 from tradeloom import schemas
 from tradeloom.functions.text import is_none_of
 from tradeloom.operators.ordered import number_rows
+from tradeloom.session import materialize
 from tradeloom.vocabulary import DOLLAR, EXCLUDED_LABELS
 
 EXPORT_ORDER = ["country", "date", "export_value_month", "import_value_month", "country_id"]
 
 
 def with_master_country(flows: DataFrame, label: str, aliases: DataFrame, countries: DataFrame) -> DataFrame:
-    """Resolve the exact spelling in ``label`` to a ``country_id``, and take ``name_en`` from the master list."""
+    """Resolve the exact spelling in ``label`` to a ``country_id``, and take ``name_en`` from the master list.
+
+    The lists are joined to each other first, so that the flows are shuffled at most once however long they are.
+    """
     spellings = aliases.select(F.col("name_for_stg").alias(label), "country_id")
-    return flows.join(spellings, label, "left").join(countries.select("country_id", "name_en"), "country_id", "left")
+    resolved = spellings.join(countries.select("country_id", "name_en"), "country_id", "left")
+    return flows.join(materialize(resolved), label, "left")
 
 
 def product_mart(
@@ -57,7 +62,7 @@ def summary_mart(
         "month_date AS date", "median_rate_to_uah", "median_rate_change_ratio"
     )
     located = with_master_country(flows.where(is_none_of("country", excluded)), "country", aliases, countries)
-    return located.join(rates, "date", "left").select(*schemas.column_names(schemas.MART_TRADE_SUMMARY))
+    return located.join(materialize(rates), "date", "left").select(*schemas.column_names(schemas.MART_TRADE_SUMMARY))
 
 
 def export_sorted(summary: DataFrame, path: str) -> DataFrame:

@@ -72,7 +72,7 @@ def _summary(spark: SparkSession, data_dir: str, currency: str, excluded: Sequen
     daily_rates = read_table(spark, data_dir, "fx_daily").where(F.col("currency_code") == currency)
     return summary_mart(
         country_flows(read_table(spark, data_dir, "trade_raw")),
-        materialize(monthly_rates(daily_rates)),
+        monthly_rates(daily_rates),
         read_table(spark, data_dir, "country_alias"),
         read_table(spark, data_dir, "country"),
         currency,

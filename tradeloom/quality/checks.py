@@ -6,6 +6,7 @@ import functools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeloom.storage import warehouse as tables
 from tradeloom.storage.warehouse import TableReader
@@ -73,7 +74,8 @@ def count_nulls(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFram
 
 def count_repeats(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     """The values of ``key`` that occur more than once, and their ``surplus_rows``. Keys with a null are ignored."""
-    repeated = rows.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
+    # Grouping by the bare columns would rely on an upstream join's partitioning, and keep Spark from splitting it.
+    repeated = rows.dropna(subset=list(key)).groupBy(F.struct(*key)).count().where("count > 1")
     return repeated.selectExpr(
         *_labels(table, ",".join(key), "unique"), "count(*) AS failures", "coalesce(sum(count - 1), 0) AS surplus_rows"
     )

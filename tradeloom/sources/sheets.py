@@ -8,7 +8,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.operators.joins import join_summary
 from tradeloom.schemas import SHEET_ROWS
+from tradeloom.session import materialize
 from tradeloom.sources import xlsx
 
 # A file that was linked twice keeps its name but is a download of its own.
@@ -48,8 +50,8 @@ def unreadable_files(rows: DataFrame) -> DataFrame:
 
 
 def readable_rows(rows: DataFrame) -> DataFrame:
-    """The rows of all other files."""
-    return rows.join(unreadable_files(rows).select(*FILE), FILE, "left_anti")
+    """The rows of all other files. The unreadable ones are listed first, so that a short list spares a shuffle."""
+    return rows.join(materialize(unreadable_files(rows).select(*FILE).distinct()), FILE, "left_anti")
 
 
 def stack_by_header(rows: DataFrame, label: str, headers: Mapping[str, str]) -> DataFrame:
@@ -59,17 +61,17 @@ def stack_by_header(rows: DataFrame, label: str, headers: Mapping[str, str]) ->
     leftmost match counts, and a column is null in sheets that lack it.
     """
     later_headers = F.expr("slice(cells, 2, greatest(size(cells), 0))")
-    positions = rows.where("row_idx = 0").select(
-        *FILE, *(F.nullifzero(F.array_position(later_headers, text)).alias(name) for name, text in headers.items())
+    positions = (F.max(F.array_position(later_headers, text)).alias(name) for name, text in headers.items())
+    layouts = (
+        rows.where("row_idx = 0 OR error IS NOT NULL").groupBy(*FILE).agg(F.count("error").alias("errors"), *positions)
     )
     return (
-        readable_rows(rows)
-        .where("row_idx > 0")
-        .join(positions, FILE, "left")
+        join_summary(rows.where("row_idx > 0"), layouts, FILE, "left")
+        .where("errors IS NULL OR errors = 0")
         .select(
             *FILE,
             "row_idx",
             F.get("cells", 0).alias(label),
-            *(F.get("cells", F.col(name).cast("int")).alias(name) for name in headers),
+            *(F.get("cells", F.nullifzero(name).cast("int")).alias(name) for name in headers),
         )
     )
