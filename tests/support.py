@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.skew import SLICE_ROWS_SETTING
-from tradeloom.schemas import INPUT_TABLES
 
 RUN_DATE = dt.date(2026, 2, 28)
 
@@ -27,14 +26,12 @@ def instant(text: str) -> dt.datetime:
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run a statement in DuckDB with the folder's input tables as views."""
+    """Run a statement in DuckDB with the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
