@@ -73,7 +73,8 @@ def test_query_equals_its_sql_in_one_native_projection(spark, data_dir):
 
 def test_verdicts_agree_with_the_hand_labels(spark, data_dir):
     labelled = quality_verdicts(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
-    kept = dict(labelled.where("n_words >= 50").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    long_enough = labelled.where("n_words >= 50").selectExpr("quality", "int(kept)")
+    kept = dict(long_enough.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.02
 
 

@@ -15,7 +15,8 @@ def or_empty(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII white space; none for a null text."""
-    return F.array_remove(F.split(or_empty(text), r"\s"), "")
+    # Java splits on a single character several times faster than on a pattern.
+    return F.array_remove(F.split(F.regexp_replace(or_empty(text), r"[\t-\r]", " "), " "), "")
 
 
 def word_count(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ in the JVM, with no shuffle and no user function. The cost is n log n in the num
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +47,7 @@ RATIOS = {
     "upper_word_ratio": ("n_upper_words", "n_words"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
+    "doubled_word_ratio": ("n_doubled_words", "n_words"),
     "dup_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
@@ -69,10 +70,11 @@ def _repeat_word_count(tokens: Column) -> Column:
     windows whose hash repeats are then sorted by their words, so a collision cannot change the count.
     """
 
-    def beside_an_equal(ordered: Column, key) -> Column:
-        return F.filter(
-            ordered, lambda item, at: (key(item) == key(F.get(ordered, at + 1))) | (key(item) == key(F.get(ordered, at - 1)))
-        )
+    def beside_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at + 1))) | (key(item) == key(F.get(ordered, at - 1)))
+
+        return F.filter(ordered, has_twin)
 
     def window(start: Column) -> list[Column]:
         return [F.get(tokens, start), F.get(tokens, start + 1), F.get(tokens, start + 2)]
@@ -90,7 +92,7 @@ def _repeat_word_count(tokens: Column) -> Column:
     return F.when(F.size(tokens) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
-def _counts(text: Column) -> Column:
+def _counts(text: Column, names: Sequence[str]) -> Column:
     stop_words = {form for listed in STOP_WORDS.values() for word in listed.split() for form in (word, word.title())}
 
     def matching(items: Column, pattern: str) -> Column:
@@ -105,13 +107,14 @@ def _counts(text: Column) -> Column:
             "n_upper_words": matching(unusual, r"\p{Lu}"),
             "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(*sorted(stop_words)))),
             "n_repeat_words": _repeat_word_count(tokens),
+            "n_doubled_words": F.size(F.filter(tokens, lambda word, at: word == F.get(tokens, at - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": matching(lines, _BULLET_LINE),
             "n_ellipsis_lines": matching(endings, _ELLIPSIS_LINE),
             "n_sentence_lines": matching(endings, _SENTENCE_LINE),
         }
-        return named_struct(**{name: value.cast("long") for name, value in counts.items()})
+        return named_struct(**{name: counts[name].cast("long") for name in names})
 
     def with_parts(tokens: Column, lines: Column) -> Column:
         parts = named_struct(
@@ -124,19 +127,24 @@ def _counts(text: Column) -> Column:
     return let(split, lambda bound: with_parts(bound.tokens, bound.lines))
 
 
-def text_measures(text: Column | str) -> Column:
-    """A struct of a text's ``COUNTS`` and ``RATIOS``. Only lines with a word count; without words, ratios are null."""
+def text_measures(text: Column | str, names: Collection[str]) -> Column:
+    """A struct of the named ``COUNTS`` and ``RATIOS`` of a text, the counts behind those ratios, and ``n_words``.
+
+    Only lines with a word count as lines. Without words, ratios are null.
+    """
+    if unknown := set(names).difference(COUNTS, RATIOS):
+        raise ValueError(f"unknown measures: {', '.join(sorted(unknown))}")
+    ratios = {name: parts for name, parts in RATIOS.items() if name in names}
+    needed = sorted({"n_words", *names}.union(*ratios.values()).intersection(COUNTS))
 
     def with_ratios(counts: Column) -> Column:
-        ratios = {name: F.try_divide(counts[part], counts[whole]) for name, (part, whole) in RATIOS.items()}
-        return named_struct(**{name: counts[name] for name in COUNTS}, **ratios)
+        quotients = {name: F.try_divide(counts[part], counts[whole]) for name, (part, whole) in ratios.items()}
+        return named_struct(**{name: counts[name] for name in needed}, **quotients)
 
-    return let(_counts(or_empty(text)), with_ratios)
+    return let(_counts(or_empty(text), needed), with_ratios)
 
 
 def _broken(rule: Rule, measures: Column) -> Column:
-    if rule.measure not in (*COUNTS, *RATIOS):
-        raise ValueError(f"rule {rule.name} names the unknown measure {rule.measure}")
     value = measures[rule.measure]
     outside = (value < F.lit(rule.minimum)) | (value > F.lit(rule.maximum))
     return outside if rule.languages is None else outside & F.col("lang").isin(*rule.languages)
@@ -145,7 +153,7 @@ def _broken(rule: Rule, measures: Column) -> Column:
 def compile_rules(rules: Iterable[Sequence] = DEFAULT_RULES) -> Column:
     """One expression over ``text`` and ``lang``: a struct of ``measures``, ``failed_rules`` and ``kept``.
 
-    ``rules`` are :class:`Rule` tuples, or the rows of a table with those columns.
+    ``rules`` are :class:`Rule` tuples, or the rows of a table with those columns. Only their measures are taken.
     """
     table = [Rule(*rule) for rule in rules]
 
@@ -154,7 +162,7 @@ def compile_rules(rules: Iterable[Sequence] = DEFAULT_RULES) -> Column:
         failed = F.filter(names, lambda name: name.isNotNull())
         return named_struct(measures=measures, failed_rules=failed, kept=F.size(failed) == 0)
 
-    return let(text_measures("text"), judge)
+    return let(text_measures("text", [rule.measure for rule in table]), judge)
 
 
 def judge_documents(documents: DataFrame, rules: Iterable[Sequence] = DEFAULT_RULES) -> DataFrame:
