@@ -29,35 +29,42 @@ MAX_LABELLERS = 12
 
 
 class Labeller(NamedTuple):
-    """Votes good if the measure is at or beyond ``good``, bad if at or beyond ``bad``, and abstains in between."""
+    """Votes good if a measure is within ``usual``, bad if it is outside ``tolerable``, and abstains in between.
+
+    It also abstains on texts of fewer than ``min_words`` words, for which the measure is mostly chance.
+    """
 
     measure: str
-    good: float
-    bad: float
+    usual: tuple[float, float]
+    tolerable: tuple[float, float]
+    min_words: int = 1
 
 
 DEFAULT_LABELLERS = (
-    Labeller("stop_word_ratio", good=0.1, bad=0.05),
-    Labeller("sentence_line_ratio", good=0.8, bad=0.4),
-    Labeller("symbols_per_word", good=0.02, bad=0.2),
-    Labeller("repeat_word_ratio", good=0.25, bad=0.6),
-    Labeller("upper_word_ratio", good=0.1, bad=0.5),
-    Labeller("letterless_word_ratio", good=0.1, bad=0.3),
-    Labeller("mean_word_length", good=7, bad=8),
+    Labeller("stop_word_ratio", (0.1, 0.6), (0.05, 0.7), min_words=20),
+    Labeller("mean_word_length", (3.5, 7), (3, 8), min_words=20),
+    Labeller("sentence_line_ratio", (0.8, 1), (0.4, 1)),
+    Labeller("symbols_per_word", (0, 0.02), (0, 0.2)),
+    Labeller("repeat_word_ratio", (0, 0.25), (0, 0.5)),
+    Labeller("doubled_word_ratio", (0, 0.05), (0, 0.2)),
+    Labeller("upper_word_ratio", (0, 0.1), (0, 0.5)),
+    Labeller("letterless_word_ratio", (0, 0.1), (0, 0.3)),
 )
 
 
 def _votes(labellers: Sequence[Labeller]) -> Column:
     def vote(measures: Column, labeller: Labeller) -> Column:
-        toward_good = (measures[labeller.measure] - labeller.bad) / (labeller.good - labeller.bad)
-        return F.when(toward_good >= 1, GOOD).when(toward_good <= 0, BAD).otherwise(ABSTAIN)
+        value = F.when(measures.n_words >= labeller.min_words, measures[labeller.measure])
+        is_usual, is_tolerable = value.between(*labeller.usual), value.between(*labeller.tolerable)
+        return F.when(is_usual, GOOD).when(~is_tolerable, BAD).otherwise(ABSTAIN)
 
-    return let(text_measures("text"), lambda measures: F.array(*(vote(measures, each) for each in labellers)))
+    taken = text_measures("text", [labeller.measure for labeller in labellers])
+    return let(taken, lambda measures: F.array(*(vote(measures, each) for each in labellers)))
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of each class, and ``confusion[labeller, class, vote]``: how often a class draws that vote."""
+    """The share of each class, and ``confusion[labeller, class, vote]``: how a labeller votes on it, if it does."""
 
     prior: np.ndarray
     confusion: np.ndarray
@@ -65,12 +72,12 @@ class LabelModel:
     @property
     def accuracies(self) -> np.ndarray:
         """For each labeller, the estimated share of its votes that are right."""
-        cast = self.confusion[:, :, [BAD, GOOD]] * self.prior[:, None]
-        return cast.trace(axis1=1, axis2=2) / cast.sum(axis=(1, 2))
+        return self.confusion.diagonal(axis1=1, axis2=2) @ self.prior
 
     def log_odds(self) -> tuple[float, np.ndarray]:
-        """The log odds of being good before any vote, and what each vote of each labeller adds to them."""
-        return np.log(self.prior[GOOD] / self.prior[BAD]), np.log(self.confusion[:, GOOD] / self.confusion[:, BAD])
+        """The log odds of being good before any vote, and what each vote of each labeller adds. Abstaining adds 0."""
+        added = np.log(self.confusion[:, GOOD] / self.confusion[:, BAD])
+        return np.log(self.prior[GOOD] / self.prior[BAD]), np.pad(added, ((0, 0), (0, 1)))
 
     def posterior(self, votes: Column) -> Column:
         """The probability that a document with these votes is good."""
@@ -82,17 +89,17 @@ class LabelModel:
 def fit_label_model(patterns: Mapping[tuple[int, ...], int], labellers: int, tolerance: float = 1e-9) -> LabelModel:
     """Run expectation-maximisation on the number of documents with each pattern of votes.
 
-    It starts from each pattern's share of good votes. A few imagined votes, most of them right, keep every estimate
-    above zero and settle which class is the good one.
+    A bad document seldom has every flaw, so the start is not the majority: each bad vote halves the chance of being
+    good. A few imagined votes, most of them right, keep every estimate above zero and settle which class is which.
     """
     votes = np.array(sorted(patterns), np.int64).reshape(-1, labellers)
     counts = np.array([patterns[pattern] for pattern in sorted(patterns)], np.float64)
     chosen = np.eye(3)[votes]
-    imagined = np.array([[2.0, 0.5, 0.5], [0.5, 2.0, 0.5]])
-    good = ((votes == GOOD).sum(axis=1) + 1e-6) / ((votes != ABSTAIN).sum(axis=1) + 2e-6)
+    imagined = np.array([[2.0, 0.5], [0.5, 2.0]])
+    good = 0.5 ** (votes == BAD).sum(axis=1)
     for _ in range(1000):
         members = np.stack([1 - good, good], axis=1) * counts[:, None]
-        seen = np.einsum("pc,plv->lcv", members, chosen) + imagined
+        seen = np.einsum("pc,plv->lcv", members, chosen[:, :, :ABSTAIN]) + imagined
         model = LabelModel((members.sum(axis=0) + 0.5) / (counts.sum() + 1), seen / seen.sum(axis=2, keepdims=True))
         before, added = model.log_odds()
         previous, good = good, 1 / (1 + np.exp(-before - np.einsum("plv,lv->p", chosen, added)))
@@ -102,8 +109,15 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], labellers: int, tol
 
 
 def _terms() -> Column:
-    """A text's words, and their last two characters, which show punctuation and case even on rare words."""
-    return let(words("text"), lambda found: F.concat(found, F.transform(found, lambda word: F.substring(word, -2, 2))))
+    """A text's words, and for each a mark that rare words have in common: that it is a repeat, or else its ending."""
+
+    def with_marks(found: Column) -> Column:
+        def mark(word: Column, at: Column) -> Column:
+            return F.when(word == F.get(found, at - 1), "the same word").otherwise(F.substring(word, -2, 2))
+
+        return F.concat(found, F.transform(found, mark))
+
+    return let(words("text"), with_marks)
 
 
 def _with_features(rows: DataFrame, buckets: int) -> DataFrame:
@@ -137,13 +151,13 @@ def train_quality_classifier(
     documents: DataFrame,
     labellers: Sequence[Labeller] = DEFAULT_LABELLERS,
     training_texts: int = 10_000,
-    buckets: int = 1 << 14,
+    buckets: int = 1 << 10,
     regularization: float = 1e-4,
 ) -> QualityClassifier:
     """Fit the label model on the votes of all documents, and the scorer on at most ``training_texts`` of them.
 
     Those are the distinct texts with the smallest hashes, so the sample depends neither on the partitioning nor on
-    how often a text was copied. Null texts abstain and teach nothing.
+    how often a text was copied. Texts without words teach nothing.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"between 1 and {MAX_LABELLERS} labellers are needed")
@@ -162,5 +176,5 @@ def train_quality_classifier(
         named_struct(label=F.lit(float(GOOD)), weight=F.col("good")),
     )
     features = _with_features(sample.select("good", _terms().alias("terms")), buckets)
-    regression = LogisticRegression(weightCol="weight", regParam=regularization, standardization=False, maxIter=40)
+    regression = LogisticRegression(weightCol="weight", regParam=regularization, standardization=False, maxIter=30)
     return QualityClassifier(label_model, regression.fit(features.select("features", F.inline(both_labels))))
