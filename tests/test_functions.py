@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import html.entities
+import json
+import random
 from decimal import Decimal
 from urllib.parse import urljoin
 
@@ -93,7 +96,18 @@ def test_month_from_name(check):
 
 def test_references_are_decoded_once(check):
     check(markup.decode_references, {"a&amp;nbsp;": "a&nbsp;", "&#44;&#x44E;&apos;&laquo;": ",ю'«", "R&D": "R&D"})
-    check(markup.decode_references, {"&numero;&nbsp &#x1F600;": "№\xa0 😀", "&#xD800;&#;&no;&lt;": "&#xD800;&#;&no;<"})
+    check(markup.decode_references, {"&numero;&nbsp &#x1F600;": "№\xa0 😀", "&#xD800;&#;&no;&lt;": "\ufffd&#;&no;<"})
+
+
+def test_references_agree_with_the_standard_library(check):
+    numbers = [*range(260), 0xD800, 0xFDD0, 0xFEFF, 0xFFFE, 0x1FFFF, 0x10FFFD, 0x110000, 10**30]
+    texts = [f"a&{name}{after}" for name in html.entities.html5 for after in ("", "101,2", "=x;")]
+    texts += [form.format(number) for number in numbers for form in ("&#{};", "&#000000000{}z", "&#X{:x} ")]
+    check(markup.decode_references, {text: html.unescape(text) for text in [*texts, "&notit;", "&leq", "&#x;", "&&lt"]})
+
+
+def test_a_bare_name_in_an_address_is_no_reference(check):
+    check(markup.anchor_targets, {"<a href='?a&copy=1&region=2&amp;b&lt/&leq;'>": ["?a&copy=1&region=2&b</≤"]})
 
 
 def test_anchor_targets(check):
@@ -132,6 +146,27 @@ def test_a_document_must_be_exactly_one_json_value(check):
     check(lambda body: parse_document(body, "struct<a array<struct<b int>>>")["well_formed"], cases)
 
 
+def _is_json(text: str) -> bool | None:
+    try:
+        json.loads(text)
+    except ValueError:
+        return None
+    return True
+
+
+def test_mutated_documents_are_judged_as_by_a_strict_parser(check):
+    chance = random.Random(6)
+    bodies = ['[{"cc":"USD","txt":"x\\n","rate":-1.5e2}]', '{"results":[{"unique_id":"a.b"},null,true]}', "3", '"s"']
+    texts = [body + end for body in bodies for end in (',"x":1', ',"content":[]', ',"well_formed":true}', ',"x"]', "]")]
+    for _ in range(3000):
+        text = chance.choice(bodies)
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(["", *'{}[],:"\\ \n0.e-/\0']) + text[at + chance.randint(0, 1) :]
+        texts.append(text)
+    check(lambda body: parse_document(body, "string")["well_formed"], {text: _is_json(text) for text in texts})
+
+
 def test_correlation_is_null_for_a_series_that_is_constant_over_the_pairs(spark):
     rows = [("rises", 1.0, 2.0), ("rises", 2.0, 4.0), ("flat", 0.1, 1.0), ("flat", 0.1, 2.0), ("flat", 9.0, None)]
     pairs = local_table(spark, rows, "series string, a double, b double")
