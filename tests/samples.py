@@ -5,8 +5,9 @@ from __future__ import annotations
 import io
 import json
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,3 +127,22 @@ def workbook(sheet: Sheet) -> bytes:
         return "<c/>" if value is None else f'<c t="inlineStr"><is><t>{escape(value, {chr(13): "&#13;"})}</t></is></c>'
 
     return workbook_from_xml("".join(f"<row>{''.join(map(cell, row or []))}</row>" for row in sheet))
+
+
+_DICTIONARY = [["Товар"], ["I. Тварини"], ["01 коні", *"123456", "horses"], ["10 зерно", *"123456", "grain"]]
+_COUNTRIES = "country_id;alpha2;alpha3;name_short;name_official;name_en;name_for_stg\r\n8;NA;ALP;;;Alphaland;ALPHA\r\n"
+
+LANDED_FILES = {
+    **{f"workbooks/{name}": workbook(sheet) for name, sheet in TWO_REPORTS},
+    "dict_workbooks/list.xlsx": workbook(_DICTIONARY),
+    "rate_payloads/bank/2025-01-09/rates.json": quotes(USD=40.0).encode(),
+    "rate_payloads/bank/2025-02-09/rates.json": quotes(USD=42.0).encode(),
+    "country/list.csv": _COUNTRIES.encode("utf-8-sig"),
+    "country_alias/list.csv": "id_cnt;country_id;name_for_stg;name_en\r\n1;8;ALPHA;\r\n".encode("utf-8-sig"),
+}
+
+
+def land_files(folder: Path, files: Mapping[str, bytes] = LANDED_FILES) -> None:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)

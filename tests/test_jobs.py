@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import shutil
-from pathlib import Path
+import uuid
 
 import pytest
 
 from tests import samples
-from tests.support import RUN_DATE, assert_matches_sql, assert_rows
+from tests.support import RUN_DATE, assert_matches_sql, assert_rows, stored_files, tuples
+from tradeloom import session
 from tradeloom.cli import main
-from tradeloom.ingest.expected_sql import LOAD_FX_DAILY, TRADE_REPLACE_YEAR
+from tradeloom.ingest.errors import UnreadableReports
+from tradeloom.ingest.expected_sql import LOAD_FX_DAILY, LOAD_INFLATION_MONTHLY, TRADE_REPLACE_YEAR
 from tradeloom.models import expected_sql as models_sql
 from tradeloom.plans import expected_sql, jobs, queries
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.tables import read_table
 from tradeloom.storage import warehouse as tables
-from tradeloom.storage.audit import AUDIT_LOG, Run, append_to_log
+from tradeloom.storage.audit import AUDIT_LOG, Run
 from tradeloom.storage.warehouse import Warehouse
 from tradeloom.streaming.expected_sql import STREAM_ETL_HEALTH_HOURLY
 from tradeloom.streaming.monitoring import HOURLY_HEALTH
@@ -38,7 +40,7 @@ def test_every_step_logs_the_rows_that_it_wrote(spark, odd_dir, query, counts):
 
 def test_a_stopped_daily_ingest_resumes_with_its_failed_step(spark, tiny_dir, tmp_path):
     warehouse = Warehouse.working_copy(spark, tiny_dir, tables.FX_DAILY, tables.TRADE_RAW)
-    history = append_to_log(warehouse, read_table(spark, tiny_dir, "etl_log"))
+    history = Run(warehouse, RUN_DATE).import_log_rows(read_table(spark, tiny_dir, "etl_log"), "history")
     command = f"daily-ingest --run-date {RUN_DATE} --run-id night --retry-delay 0 --landing {tmp_path}".split()
     command += ["--warehouse", warehouse.root]
 
@@ -89,35 +91,67 @@ def test_a_warehouse_without_tables_is_an_error(warehouse, tiny_dir, command):
         main([command, "--warehouse", warehouse.root, *options])
 
 
-def test_updating_the_delivered_years_gives_the_summary_of_a_full_refresh(spark, tiny_dir):
-    warehouse, landing = Warehouse.working_copy(spark, tiny_dir, *tables.RAW_TABLES), Landing(spark, tiny_dir)
-    jobs.model_refresh(Run(warehouse, RUN_DATE), landing)
+def test_one_update_follows_the_loads_and_leaves_other_years_alone(spark, tiny_dir):
+    warehouse, landing = jobs.refreshed_copy(spark, tiny_dir, RUN_DATE), Landing(spark, tiny_dir)
+    earlier_years = {path for path in stored_files(warehouse.root) if "=2023" in str(path) or "=2024" in str(path)}
     jobs.daily_ingest(Run(warehouse, RUN_DATE), landing)
-    for year in (2025, None):
-        jobs.model_update(Run(warehouse, RUN_DATE), landing, year)
-    summary = models_sql.summary_mart(f"({TRADE_REPLACE_YEAR})", f"({LOAD_FX_DAILY})")
-    assert_matches_sql(warehouse.read(tables.MART_TRADE_SUMMARY), tiny_dir, summary)
-
-
-def _land_files(folder: Path) -> None:
-    dictionary = [["Товар"], ["I. Тварини"], ["01 коні", *"123456", "horses"], ["10 зерно", *"123456", "grain"]]
-    countries = "country_id;alpha2;alpha3;name_short;name_official;name_en;name_for_stg\r\n"
-    countries += "8;NA;ALP;;;Alphaland;ALPHA\r\n"
-    files = {
-        **{f"workbooks/{name}": samples.workbook(sheet) for name, sheet in samples.TWO_REPORTS},
-        "dict_workbooks/list.xlsx": samples.workbook(dictionary),
-        "rate_payloads/bank/2025-01-09/rates.json": samples.quotes(USD=40.0).encode(),
-        "rate_payloads/bank/2025-02-09/rates.json": samples.quotes(USD=42.0).encode(),
-        "country/list.csv": countries.encode("utf-8-sig"),
-        "country_alias/list.csv": "id_cnt;country_id;name_for_stg;name_en\r\n1;8;ALPHA;\r\n".encode("utf-8-sig"),
+    update = f"model-update --run-date {RUN_DATE} --retries 0 --landing {tiny_dir} --warehouse {warehouse.root}".split()
+    assert main(update) == 0
+
+    lines, days = f"({TRADE_REPLACE_YEAR})", f"({LOAD_FX_DAILY})"
+    full_builds = {
+        tables.TRADE_COUNTRY_MONTHLY: models_sql.country_flows(lines),
+        tables.TRADE_PRODUCT_MONTHLY: models_sql.product_flows(lines),
+        tables.FX_MONTHLY_MEDIAN: models_sql.monthly_rates(days),
+        tables.MART_TRADE_SUMMARY: models_sql.summary_mart(lines, days),
     }
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
+    for spec, sql in full_builds.items():
+        assert_matches_sql(warehouse.read(spec), tiny_dir, sql)
+    updated = stored_files(warehouse.root)
+    assert earlier_years and earlier_years <= updated
+    assert main(update) == 0 and updated <= stored_files(warehouse.root)
+
+
+def test_the_indicator_command_loads_the_last_complete_year(warehouse, tiny_dir):
+    command = f"indicator-ingest --run-date {RUN_DATE} --retries 0 --landing {tiny_dir} --warehouse {warehouse.root}"
+    assert main(command.split()) == 0
+    assert_matches_sql(warehouse.read(tables.INFLATION_MONTHLY), tiny_dir, LOAD_INFLATION_MONTHLY)
+    assert warehouse.read(tables.POLICY_RATE_DAILY).where(f"date > '{RUN_DATE}'").isEmpty()
+
+
+def test_an_unreadable_run_report_is_logged_and_fails_the_command(warehouse, tmp_path, monkeypatch):
+    # The cut report is made up for the test.
+    reports = {"whole.json": b'{"results": [{"unique_id": "a.b", "status": "ok"}]}', "cut.json": b'{"results": ['}
+    samples.land_files(tmp_path, {f"run_results/2026-01-05/{name}": body for name, body in reports.items()})
+    monkeypatch.setattr(session, "scratch_folder", lambda *_: f"{tmp_path}/scratch/{uuid.uuid4()}")
+    with pytest.raises(UnreadableReports):
+        main(f"log-run-results --run-date {RUN_DATE} --landing {tmp_path} --warehouse {warehouse.root}".split())
+    assert_rows(warehouse.read(AUDIT_LOG).select("source_name", "status"), [("dbt_b", "OK"), ("run_results", "ERROR")])
+    assert not list((tmp_path / "scratch").iterdir())
+
+
+def test_an_edited_list_repairs_both_marts_and_a_malformed_one_changes_nothing(spark, warehouse, tmp_path):
+    samples.land_files(tmp_path / "landing")
+    jobs.landing_to_marts(Run(warehouse, RUN_DATE), Landing(spark, f"{tmp_path}/landing"))
+    upstream = {path for path in stored_files(warehouse.root) if "/trade_" in str(path)}
+    edited, header = tmp_path / "edited.csv", "id_cnt;country_id;name_for_stg;name_en\n"
+    command = f"list-update --run-date {RUN_DATE} --retries 0 --list {edited} --warehouse {warehouse.root}".split()
+
+    edited.write_text(header + "1;eight;BETA;\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        main(command)
+    assert tuples(warehouse.read(tables.COUNTRY_ALIAS)) == [(1, 8, "ALPHA", None)]
+    assert_rows(warehouse.read(AUDIT_LOG).where("status = 'ERROR'").select("source_name"), [("dbt_country_alias",)])
+
+    edited.write_text(header + "1;8;ALPHA;\n2;8;BETA;\n")
+    assert main(command) == 0
+    for mart in (tables.MART_TRADE_SUMMARY, tables.MART_PRODUCT_LOCATION):
+        assert_rows(warehouse.read(mart).select("country_id").distinct(), [(8,)])
+    assert upstream and upstream <= stored_files(warehouse.root)
 
 
 def test_landed_files_reach_the_marts_and_the_checks_report_the_unknown_country(warehouse, tmp_path, capsys):
-    _land_files(tmp_path / "landing")
+    samples.land_files(tmp_path / "landing")
     command = f"landing-to-marts --run-date 2025-03-01 --retries 0 --landing {tmp_path}/landing".split()
     for _ in range(2):
         assert main([*command, "--warehouse", warehouse.root]) == 0

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance
 from tests.support import assert_rows, day, settings, slices_of, tuples
-from tradeloom.operators import skew
 from tradeloom.operators.asof import fill_calendar, join_asof
 from tradeloom.operators.components import connected_components
 from tradeloom.operators.medians import exact_medians
 from tradeloom.operators.ordered import keep_latest, number_rows, with_previous, with_running_totals
 from tradeloom.operators.skew import HotKeys, find_hot_keys
-from tradeloom.operators.spelling import similar_spellings
+from tradeloom.operators.spelling import similar_spellings, spelling_keys
 from tradeloom.session import local_table
 
 SCHEMA = "key string, step int, value double, copies bigint"
@@ -51,10 +50,9 @@ def rows(spark):
 
 @pytest.fixture(params=["whole", "hot groups sliced", "all sliced"])
 def hot(request, spark, rows):
-    if request.param == "all sliced":
-        return HotKeys(("key",), None, 17)
-    with slices_of(spark, 10_000 if request.param == "whole" else 25):
-        return find_hot_keys(rows, ["key"])
+    with slices_of(spark, {"whole": 10_000, "hot groups sliced": 25, "all sliced": 1}[request.param]):
+        found = find_hot_keys(rows, ["key"])
+    return HotKeys(found.keys, found.hashes, min(found.slices, 17)) if request.param == "all sliced" else found
 
 
 def test_only_groups_above_the_limit_are_hot(spark, rows):
@@ -64,10 +62,11 @@ def test_only_groups_above_the_limit_are_hot(spark, rows):
     assert (len(found.hashes), found.slices) == (4, 16)
 
 
-def test_with_too_many_hot_keys_to_list_all_rows_are_sliced(spark, rows, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
+def test_slices_grow_with_the_input_so_that_hot_keys_stay_fewer_than_tasks(spark):
+    rows = spark.range(60_000).selectExpr("if(id < 20000, -1, id % 1000) AS key")
     with slices_of(spark, 3):
-        assert find_hot_keys(rows, ["key"]) == HotKeys(("key",), None, len(ROWS) // 3)
+        found = find_hot_keys(rows, ["key"])
+    assert (len(found.hashes), found.slices) == (1, 67)
 
 
 def test_previous_value(rows, hot):
@@ -166,6 +165,13 @@ def test_similar_spellings_misses_no_pair(spark):
     assert_rows(found, [pair for pair in pairs if pair[2] <= 2])
 
 
+def test_spelling_keys_are_distinct_and_a_shared_half_is_no_candidate(spark):
+    chance = random.Random(4)
+    texts = ["-" * 96, *("x" * 100 + "".join(chance.choices("abc", k=100)) for _ in range(20))]
+    keys = tuples(spelling_keys(local_table(spark, zip(texts), "known string"), "known", edited=False))
+    assert len(keys) == len({key for _, key in keys}) == 66 * len(texts)
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(5).sample(range(100, 300), 200)
     links = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 560))]

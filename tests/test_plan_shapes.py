@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import contextlib
 import io
 import re
@@ -10,12 +11,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import settings, slices_of, tuples
 from tradeloom.analytics import queries as analytics
 from tradeloom.ingest.rates import check_payloads, delivered_rates
 from tradeloom.models.flows import product_flows
 from tradeloom.models.lineup import derive_models
-from tradeloom.models.marts import with_master_country
+from tradeloom.models.marts import with_product_lookups
 from tradeloom.operators.joins import join_null_safe, join_summary
 from tradeloom.quality import queries as quality
 from tradeloom.sources import queries as sources
@@ -36,7 +37,7 @@ def _shuffles(plan: str) -> int:
 
 def test_the_product_mart_shuffles_its_flows_once(spark, data_dir):
     plan = _plan(derive_models(spark, data_dir)(MART_PRODUCT_LOCATION))
-    assert (_shuffles(plan), plan.count("BroadcastHashJoin")) == (1, 3)
+    assert (_shuffles(plan), plan.count("BroadcastHashJoin")) == (1, 2)
     assert "percent" not in plan and "name_complex" not in plan
 
 
@@ -47,14 +48,14 @@ def test_one_year_of_flows_reads_one_partition(spark, tiny_dir):
 
 def test_payloads_are_parsed_once_and_superseded_ones_go_before_the_shuffle(spark, tiny_dir):
     plan = _plan(delivered_rates(check_payloads(read_table(spark, tiny_dir, "rate_payloads"))))
-    parses = [plan.count(f"from_json(StructField({field}") for field in ("content", "well_formed")]
+    parses = [plan.count(f"from_json({schema}") for schema in ("StructField(content", "ArrayType(StringType")]
     assert (parses, _shuffles(plan)) == ([1, 1], 1)
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
 @pytest.mark.parametrize("query", [sources.scan_html_tables, sources.scan_workbook_links])
 def test_pages_are_read_without_python_or_a_shuffle(spark, tiny_dir, query):
-    assert not re.search("Exchange|Python|Arrow", _plan(query(spark, tiny_dir)))
+    assert not re.search("Exchange|Python|InArrow|InPandas", _plan(query(spark, tiny_dir)))
 
 
 @pytest.mark.parametrize(
@@ -73,20 +74,33 @@ def test_joins_are_equi_joins(spark, tiny_dir, query):
     assert not re.search("NestedLoop|Cartesian|Python", _plan(query(spark, tiny_dir)))
 
 
-def _lookup(facts: DataFrame) -> DataFrame:
-    ids = facts.sparkSession.range(5_000)
-    listed = ids.selectExpr("string(id) AS name_for_stg", "id AS country_id", "'x' AS name_en")
-    return with_master_country(facts, "label", listed, listed)
+def test_large_lookups_spread_a_hot_country_and_never_shuffle_the_flows_by_group(spark):
+    label, code = "string(if(id % 3 = 0, 0, id % 5000))", "string(if(id % 3 = 1, 0, id % 997))"
+    flows = spark.range(90_000).selectExpr(f"{label} AS group_label", f"{code} AS product_id", "2025 AS year")
+    listed = spark.range(5_000).selectExpr("string(id) AS name_for_stg", "id AS country_id", "'x' AS name_en")
+    subgroups = spark.range(900).selectExpr("string(id) AS product_id", "2025 AS year", "id % 3 AS id_group")
+    groups = spark.range(3).selectExpr("id AS id_group", "2025 AS year", "'g' AS group_name")
+    large_inputs = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 32,
+    }
+    with settings(spark, large_inputs), slices_of(spark, 500):
+        mart = with_product_lookups(flows, subgroups, groups, listed, listed)
+        placed = tuples(mart.select(F.spark_partition_id(), "group_label", "country_id", "product_id", "id_group"))
+        assert not re.search(r"hashpartitioning\([^)]*id_group", _plan(mart))
+    assert len(placed) == 90_000 and max(collections.Counter(row[0] for row in placed).values()) < 2.5 * 90_000 / 32
+    for _, label, country, code, group in placed:
+        assert (country, group) == (int(label), int(code) % 3 if int(code) < 900 else None)
 
 
 @pytest.mark.parametrize(
     "join",
     [
-        _lookup,
         lambda facts: join_summary(facts, facts.groupBy("label").agg(F.max("id").alias("last")), ["label"]),
         lambda facts: join_null_safe(facts, facts.where("id = 1").select("label").distinct(), ["label"], "left_anti"),
     ],
-    ids=["lookup", "summary", "upsert"],
+    ids=["summary", "upsert"],
 )
 def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, join):
     large_inputs = {

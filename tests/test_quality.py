@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests import samples
 from tests.brute_force import edit_distance
 from tests.support import assert_rows, run_sql, tuples
 from tradeloom import schemas
 from tradeloom.functions.expected_sql import normalized
 from tradeloom.ingest.expected_sql import TRADE_FILE_VERDICTS, VALID_PAYLOADS
+from tradeloom.models.lineup import MODELS
 from tradeloom.quality import checks, expected_sql, queries
 from tradeloom.quality.countries import match_labels, suggest_countries
 from tradeloom.quality.dictionary import year_changes
-from tradeloom.quality.reconciliation import respelled_lines, series_faults
+from tradeloom.quality.marts import mart_bridges
+from tradeloom.quality.reconciliation import file_total_gaps, respelled_lines, series_faults
 from tradeloom.session import local_table
 
 
@@ -23,9 +27,73 @@ def test_planted_faults_are_counted(spark):
     assert_rows(checks.count_orphans(rows, "t", "key", parents, "name"), [("t", "key", "relationships", 3)])
 
 
-def test_an_empty_warehouse_passes_all_tests(warehouse):
-    results = checks.all_checks(warehouse.read).groupBy("check_name", "failures").count()
-    assert_rows(results, [("not_null", 0, 42), ("unique", 0, 8), ("relationships", 0, 4)])
+DECLARED = {
+    "not_null": {
+        "country": "country_id alpha2 alpha3",
+        "country_alias": "id_cnt country_id",
+        "trade_country_monthly": "country year period date",
+        "trade_product_monthly": "group_label product_name product_id year period date",
+        "fx_monthly_median": "currency_code month_date period median_rate_to_uah",
+        "product_groups": "id_group group_name year",
+        "product_subgroups": "subgroup subgroup_eng product_id id_group",
+        "mart_product_location": "group_label product_name product_id group_name year period date name_en country_id",
+        "mart_trade_summary": "country year period date name_en country_id median_rate_to_uah",
+    },
+    "unique": {
+        "country": "country_id",
+        "country_alias": "id_cnt name_for_stg",
+        "product_groups": "id_group",
+        "product_subgroups": "product_id,year",
+        "fx_monthly_median": "currency_code,month_date",
+        "trade_country_monthly": "country,period",
+        "mart_product_location": "product_id,group_label,year,period",
+    },
+    "relationships": {
+        "product_subgroups": "id_group",
+        "country_alias": "country_id",
+        "trade_product_monthly": "product_id group_label",
+    },
+}
+
+
+def test_an_empty_warehouse_passes_all_54_tests(warehouse):
+    passed = [
+        (table, column, kind, 0)
+        for kind, tested in DECLARED.items()
+        for table, columns in tested.items()
+        for column in columns.split()
+    ]
+    assert len(passed) == 42 + 8 + 4
+    assert_rows(checks.all_checks(warehouse.read), passed)
+
+
+def test_a_file_total_is_set_against_its_countries(spark):
+    lines = [(" ВСЬОГО:", None, 100, 80), ("A", None, 60, None), ("A", None, 60, None), ("Різне", None, 30, 85)]
+    raw = samples.raw_lines(spark, [("2025-01", *line) for line in [*lines, ("A", "01 коні", 60, 1)]])
+    assert_rows(file_total_gaps(raw), [("trade_2025-01.xlsx", 100, 90, 10, 80, 85, -5, 2)])
+
+
+def test_the_bridge_from_staged_flows_to_the_marts(spark):
+    countries = [("ONCE", 1), ("TWICE", 20), ("UNLISTED", 300), (" ВСЬОГО:", 4000)]
+    stored = {
+        "trade_raw": samples.raw_lines(spark, [("2025-01", name, None, value, None) for name, value in countries]),
+        "country_alias": local_table(
+            spark, [(1, 7, "ONCE", None), (2, 8, "TWICE", None), (3, 9, "TWICE", None)], schemas.COUNTRY_ALIAS
+        ),
+    }
+
+    def read(spec):
+        if spec in MODELS:
+            return MODELS[spec].derive(read)
+        return stored.get(spec.name, local_table(spark, [], spec.schema))
+
+    expected = [("exports", 4321, 4000, 20, 341, 300), ("imports", 0, 0, 0, 0, 0)]
+    assert_rows(mart_bridges(read), [("mart_trade_summary", "2025-01", *row) for row in expected])
+
+
+def test_preflight_of_a_folder_without_deliveries_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        queries.landing_preflight(spark, str(tmp_path))
 
 
 def test_suggestions_agree_with_comparing_all_pairs(spark, any_dir):
@@ -76,6 +144,8 @@ def test_preflight_accounts_for_every_delivery(spark, odd_dir):
         SELECT 'rate_payload', count(*) FROM rate_payloads UNION ALL SELECT 'run_report', count(*) FROM run_results
         UNION ALL SELECT kind || '_page', count(*) FROM source_pages WHERE kind != 'index' GROUP BY kind
         UNION ALL SELECT 'trade_report', count(*) FROM ({TRADE_FILE_VERDICTS})
+        UNION ALL SELECT 'trade_workbook', count(*) FROM workbooks
+        UNION ALL SELECT 'dictionary_file', count(DISTINCT file_idx) FROM dict_sheet_rows
     """
     assert_rows(outcomes.groupBy("kind").sum("deliveries"), tuples(run_sql(odd_dir, sizes)))
     verdicts = f"""

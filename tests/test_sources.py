@@ -13,7 +13,7 @@ from tests.support import assert_rows, day, instant, run_sql, settings, tuples
 from tradeloom import schemas
 from tradeloom.session import local_table
 from tradeloom.sources import queries
-from tradeloom.sources.database import Database
+from tradeloom.sources.database import EMBEDDED_DATABASE, Database
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.lists import read_list
 from tradeloom.sources.pages import file_links, table_cells
@@ -121,6 +121,11 @@ def test_list_values_survive(spark, tmp_path):
     assert_rows(_list_from(spark, tmp_path, text), expected)
 
 
+def test_lists_may_end_their_lines_in_lf(spark, tmp_path):
+    text = 'id;code;name\n1;a;"x\r\ny"\n2;b;\n'
+    assert_rows(_list_from(spark, tmp_path, text), [(1, "a", "x\r\ny"), (2, "b", None)])
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -136,8 +141,8 @@ def test_a_wrong_header_or_malformed_line_fails(spark, tmp_path, text):
         _list_from(spark, tmp_path, text).collect()
 
 
-def test_database_keeps_values_whole_and_hides_rows_of_a_repeated_task(spark):
-    database = queries.EMBEDDED_DATABASE
+def test_database_keeps_values_whole_and_holds_no_rows_of_a_repeated_task(spark, monkeypatch):
+    database, send, repeats = EMBEDDED_DATABASE, Database._send, iter([2, 1, 2, 2, 2])
     entry = (day("2025-10-26"), "s", None, "error", "я" * 50_000, 0.1, instant("2025-10-26T00:30:00.000001"))
     rows = [entry, entry, (day("2025-03-30"), "s", 1, "ok", "", None, instant("2025-03-30T03:30"))]
     log = local_table(spark, rows, schemas.ETL_LOG)
@@ -145,10 +150,13 @@ def test_database_keeps_values_whole_and_hides_rows_of_a_repeated_task(spark):
         database.replace(log, "entries", schemas.ETL_LOG)
         database.replace(log.limit(0), "entries", schemas.ETL_LOG)
         assert database.read(spark, "entries", schemas.ETL_LOG, "etl_date").isEmpty()
-        database.append(log, "entries", schemas.ETL_LOG)
-        sent = spark.read.jdbc(database.url, "entries", properties={"preferTimestampNTZ": "true"})
-        spark.createDataFrame(sent.toArrow(), sent.schema).write.jdbc(database.url, "entries", "append")
+        monkeypatch.setattr(Database, "_send", lambda *given: [send(*given) for _ in range(next(repeats))][0])
+        assert database.append(log, "entries", schemas.ETL_LOG) == 3
+        with pytest.raises(OSError, match="unchanged"):
+            database.replace(log.limit(1), "entries", schemas.ETL_LOG)
         assert_rows(database.read(spark, "entries", schemas.ETL_LOG, "etl_date"), rows)
+    assert spark.read.jdbc(database.url, "entries").columns == log.columns
+    assert spark.read.jdbc(database.url, "sys.systables").where("TABLENAME RLIKE 'ENTRIES_'").isEmpty()
 
 
 def test_database_is_named_by_settings_and_never_shows_its_password(spark):

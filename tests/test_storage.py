@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import RUN_DATE, assert_rows, stored_files
 from tradeloom.session import local_table, materialize, path_exists, scratch_root
-from tradeloom.storage.audit import Run
+from tradeloom.storage.audit import AUDIT_LOG, Run
+from tradeloom.storage.bookmarks import Bookmark
 from tradeloom.storage.table import BY_ENTRY, BY_YEAR, WHOLE, TableSpec, Written
 
 SCHEMA = "key string, year int, value int"
@@ -151,6 +152,29 @@ def test_a_resumed_run_skips_finished_steps_and_a_new_run_does_not(warehouse):
     assert_rows(_attempts(resumed).drop("message"), expected)
 
 
+def test_a_run_keeps_its_rows_in_one_folder_and_reads_no_other(warehouse):
+    run, other = Run(warehouse, RUN_DATE, "night / 1"), Run(warehouse, RUN_DATE)
+    for step in "abc":
+        run.step(step, _load(1))
+        other.step(step, _load(1))
+    assert len(list(Path(warehouse.root).glob(f"etl_log/run_date={RUN_DATE}/*"))) == 2
+    assert len(run.audit_rows().inputFiles()) == 3 and warehouse.read(AUDIT_LOG).count() == 6
+
+
+def test_a_bookmark_reports_changed_partitions_until_they_were_handled(warehouse, table, rows):
+    def changes():
+        return Bookmark(warehouse, "job").changes({"facts": table.versions()})
+
+    with changes() as first:
+        assert first == {"facts": None}
+    table.replace_partitions(rows(("a", 2025, 1), ("b", 2026, 1)))
+    with pytest.raises(OSError), changes():
+        raise OSError("stopped")
+    for expected in (["2025", "2026"], []):
+        with changes() as found:
+            assert found == {"facts": expected}
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, rows):
     assert all(scratch_root(spark).removeprefix("file:") in path for path in materialize(rows(*HISTORY)).inputFiles())
 

@@ -7,16 +7,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
-from tests.support import assert_matches_sql, assert_rows, stored_files
+from tests.support import assert_matches_sql, assert_rows, day, stored_files
 from tradeloom import schemas
-from tradeloom.ingest.expected_sql import VALID_PAYLOADS
+from tradeloom.cli import main
+from tradeloom.ingest.expected_sql import LOAD_FX_DAILY, VALID_PAYLOADS
 from tradeloom.ingest.rates import REJECTED_PAYLOADS
 from tradeloom.ingest.trade_reports import SKIPPED_FILES
+from tradeloom.models import expected_sql as models_sql
+from tradeloom.plans.expected_sql import control_totals
+from tradeloom.plans.jobs import landing_to_marts
 from tradeloom.session import local_table
+from tradeloom.sources.landing import Landing
 from tradeloom.sources.tables import stream_table
+from tradeloom.storage.audit import AUDIT_LOG, Run
 from tradeloom.storage.table import Table
+from tradeloom.storage.warehouse import MART_PRODUCT_LOCATION, MART_TRADE_SUMMARY, TRADE_RAW
 from tradeloom.streaming import expected_sql as sql
-from tradeloom.streaming import monitoring, rates, trade
+from tradeloom.streaming import monitoring, queries, rates, trade
 from tradeloom.streaming.runner import catch_up
 
 STREAMS = {
@@ -87,3 +94,51 @@ def test_only_a_later_usable_workbook_replaces_a_file(spark, warehouse, tmp_path
     land((5, "a_01_2026.xlsx", report(50)), (1, "b_01_2026.xlsx", report(10)), (7, "b_01_2026.xlsx", report("-")))
     assert_rows(warehouse.read(trade.WORKBOOK_LINES).select("file_idx", "export_value_th_dol_usa"), [(5, 50), (3, 30)])
     assert_rows(warehouse.read(SKIPPED_FILES).select("file_idx", "verdict"), [(9, "unreadable")])
+
+
+@pytest.mark.parametrize("name", ["rate_payloads", "fx_daily"])
+def test_a_missing_source_or_a_table_that_gets_rewritten_cannot_be_followed(spark, tmp_path, name):
+    (tmp_path / "fx_daily").mkdir()
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), name)
+
+
+def test_streamed_marts_equal_full_builds(spark, odd_dir, tmp_path):
+    queries.stream_workbook_ingest(spark, odd_dir).drop("file_idx", "row_idx").write.parquet(f"{tmp_path}/lines")
+    landed = f"'{tmp_path}/lines/*.parquet'"
+    lines = f"(FROM trade_raw ANTI JOIN {landed} USING (source_file) UNION ALL BY NAME FROM {landed})"
+    marts = models_sql.summary_mart(lines, f"({LOAD_FX_DAILY})"), models_sql.product_mart(lines, "product_dict_raw")
+    assert_matches_sql(queries.stream_landing_to_marts(spark, odd_dir), odd_dir, control_totals(*marts))
+
+
+def test_late_files_in_landing_folders_correct_the_marts_despite_a_stop(spark, warehouse, tmp_path, monkeypatch):
+    def report(exports: int, product: str = "01 коні") -> bytes:
+        return samples.workbook([samples.line(label, exports) for label in (" ВСЬОГО:", "ALPHA", product)])
+
+    def stream(name: str, source: object) -> None:
+        main(["stream", name, "--landing", str(source), "--warehouse", warehouse.root])
+
+    samples.land_files(tmp_path / "history", {**samples.LANDED_FILES, "workbooks/trade_12_2024.xlsx": report(7)})
+    landing_to_marts(Run(warehouse, day("2025-03-01")), Landing(spark, f"{tmp_path}/history"))
+    untouched = {path for path in stored_files(warehouse.root) if "year=2024" in str(path)}
+
+    live, rates_of_april = tmp_path / "live", "rate_payloads/bank/2025-04-09"
+    first = {"workbooks/trade_04_2025.xlsx": report(200, "99 зайве"), f"{rates_of_april}/a.json": b"["}
+    samples.land_files(live, first)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        _stop_after_writing(patch, warehouse.path(TRADE_RAW.name))
+        stream("marts", live)
+    late = {"workbooks/trade_03_2025.xlsx": report(150), "workbooks/again/trade_04_2025.xlsx": report(210)}
+    samples.land_files(live, {**late, f"{rates_of_april}/b.json": samples.quotes(USD=44.0).encode()})
+    stream("marts", live)
+
+    summary = warehouse.read(MART_TRADE_SUMMARY).where("country = 'ALPHA' AND period > '2025-01'")
+    expected = [("2025-02", 55, 42.0), ("2025-03", 35, None), ("2025-04", 60, 44.0)]
+    assert_rows(summary.select("period", "export_value_month", "median_rate_to_uah"), expected)
+    assert warehouse.read(MART_PRODUCT_LOCATION).where("product_id = '99'").isEmpty()
+    assert_rows(warehouse.read(REJECTED_PAYLOADS).select("feed", "reason"), [("bank", "malformed_json")])
+    assert untouched and untouched <= stored_files(warehouse.root)
+
+    stream("hourly-health", warehouse.root)
+    health = warehouse.read(monitoring.HOURLY_HEALTH).selectExpr("sum(runs)", "sum(failures)")
+    assert_rows(health, [(4 * warehouse.read(AUDIT_LOG).count(), 4)])

@@ -10,25 +10,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tradeloom.catalog import PACKAGES, queries_of
-from tradeloom.ingest.run_reports import log_reports
 from tradeloom.plans import jobs
 from tradeloom.quality.checks import NOT_NULL, all_checks
-from tradeloom.session import build_session
+from tradeloom.quality.marts import country_placement, moved_placements
+from tradeloom.session import build_session, materialize, scratch_scope
+from tradeloom.sources.database import SETTING_PREFIX, Database
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.tables import stream_table
 from tradeloom.storage.audit import Run
 from tradeloom.storage.warehouse import Warehouse
-from tradeloom.streaming import monitoring, rates, trade
+from tradeloom.streaming import marts, monitoring, rates, trade
 from tradeloom.streaming.runner import catch_up
 
 logger = logging.getLogger(__name__)
 
-
-def _log_run_results(run: Run, landing: Landing) -> None:
-    """Append the landed reports of model runs to the audit log."""
-    log_reports(run, landing.run_results())
-
-
+# The jobs that read a landing zone.
 JOBS = {
     "daily-ingest": jobs.daily_ingest,
     "indicator-ingest": jobs.indicator_ingest,
@@ -36,23 +32,23 @@ JOBS = {
     "model-refresh": jobs.model_refresh,
     "model-update": jobs.model_update,
     "landing-to-marts": jobs.landing_to_marts,
-    "log-run-results": _log_run_results,
+    "log-run-results": jobs.run_results_ingest,
 }
-_JOBS_WITH_YEAR = (jobs.indicator_ingest, jobs.model_update)
 
-# Each stream with the landed table that it follows.
+# Each stream with the sources that it follows.
 STREAMS = {
-    "rates": ("rate_payloads", rates.ingest_payloads),
-    "rate-medians": ("fx_daily", rates.track_monthly_medians),
-    "workbooks": ("workbooks", trade.ingest_workbooks),
-    "country-flows": ("trade_raw", trade.track_country_flows),
-    "model-totals": ("run_results", monitoring.track_model_totals),
-    "hourly-health": ("etl_log", monitoring.track_hourly_health),
-    "repairs": ("etl_log", monitoring.track_repairs),
+    "rates": (["rate_payloads"], rates.ingest_payloads),
+    "rate-medians": (["fx_daily"], rates.track_monthly_medians),
+    "workbooks": (["workbooks"], trade.ingest_workbooks),
+    "country-flows": (["trade_raw"], trade.track_country_flows),
+    "marts": (["rate_payloads", "workbooks"], marts.track_marts),
+    "model-totals": (["run_results"], monitoring.track_model_totals),
+    "hourly-health": (["etl_log"], monitoring.track_hourly_health),
+    "repairs": (["etl_log"], monitoring.track_repairs),
 }
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
+def _start_run(spark: SparkSession, arguments: argparse.Namespace) -> Run:
     warehouse = Warehouse(spark, arguments.warehouse)
     policy = {"retries": arguments.retries, "retry_delay_seconds": arguments.retry_delay}
     if arguments.run_id:
@@ -60,15 +56,36 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     else:
         run = Run(warehouse, arguments.run_date, **policy)
     logger.info("run id: %s", run.run_id)
+    return run
+
+
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     options = {"year": arguments.year} if "year" in arguments else {}
-    arguments.job(run, Landing(spark, arguments.landing), **options)
+    arguments.job(_start_run(spark, arguments), Landing(spark, arguments.landing), **options)
+    return 0
+
+
+def _update_list(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    run = _start_run(spark, arguments)
+    with scratch_scope(spark):
+        before = materialize(country_placement(run.warehouse.read))
+        jobs.list_update(run, arguments.list)
+        moved_placements(before, country_placement(run.warehouse.read)).orderBy("label", "year").show(100, False)
+    return 0
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    database = Database.from_settings(spark)
+    if database is None:
+        raise SystemExit(f"name the database in the Spark setting {SETTING_PREFIX}url")
+    jobs.publish(_start_run(spark, arguments), database, arguments.whole)
     return 0
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    warehouse = Warehouse(spark, arguments.warehouse)
-    table, job = STREAMS[arguments.name]
-    writer = job(stream_table(spark, arguments.landing, table), warehouse)
+    names, job = STREAMS[arguments.name]
+    sources = [stream_table(spark, arguments.landing, name) for name in names]
+    writer = job(*sources, Warehouse(spark, arguments.warehouse))
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:
@@ -105,19 +122,28 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     landed = argparse.ArgumentParser(add_help=False, parents=[stored])
     landed.add_argument("--landing", required=True, help="folder of the deliveries")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--run-date", required=True, type=dt.date.fromisoformat, help="YYYY-MM-DD")
+    dated.add_argument("--run-id", help="name of the run; steps that succeeded under it on that date are skipped")
+    dated.add_argument("--retries", type=int, default=1, help="further attempts at a failed step (default 1)")
+    dated.add_argument("--retry-delay", type=float, default=300, help="seconds before a retry (default 300)")
 
     parser = argparse.ArgumentParser(prog="tradeloom", description="Foreign-trade and macro-indicator jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, parents=[landed], help=_summary(job))
-        command.add_argument("--run-date", required=True, type=dt.date.fromisoformat, help="YYYY-MM-DD")
-        command.add_argument("--run-id", help="name of the run; steps that already succeeded under it are skipped")
-        command.add_argument("--retries", type=int, default=1, help="further attempts at a failed step (default 1)")
-        command.add_argument("--retry-delay", type=float, default=300, help="seconds before a retry (default 300)")
-        if job in _JOBS_WITH_YEAR:
-            command.add_argument("--year", type=int, help="default: the run date's year")
+        command = commands.add_parser(name, parents=[landed, dated], help=_summary(job))
+        if job is jobs.indicator_ingest:
+            command.add_argument("--year", type=int, help="default: the year before the run date's")
         command.set_defaults(handler=_run_job, job=job)
 
+    list_update = commands.add_parser("list-update", parents=[stored, dated], help=_summary(jobs.list_update))
+    list_update.add_argument("--list", required=True, help="the edited spelling list, a file or a folder of files")
+    list_update.set_defaults(handler=_update_list)
+
+    publish = commands.add_parser("publish", parents=[stored, dated], help=_summary(jobs.publish))
+    publish.add_argument("--whole", action="store_true", help="send all days and years, not only the changed ones")
+    publish.set_defaults(handler=_publish)
+
     stream = commands.add_parser("stream", parents=[landed], help="Process the files that landed since the last call.")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running, and look for new files at this interval, such as '5 minutes'")

@@ -1,8 +1,12 @@
-"""Dates that the ready-made queries assume. The jobs underneath take theirs as arguments and never read the clock."""
+"""Dates that the ready-made queries assume. The batch jobs underneath take theirs as arguments."""
 
 import datetime as dt
 
-RUN_DATE = dt.date(2026, 2, 28)
 
-# The last complete year as of that date.
-REPORTING_YEAR = RUN_DATE.year - 1
+def reporting_year(run_date: dt.date) -> int:
+    """The year that a run reports on unless it is told another: the last one that is complete on its date."""
+    return run_date.year - 1
+
+
+RUN_DATE = dt.date(2026, 2, 28)
+REPORTING_YEAR = reporting_year(RUN_DATE)

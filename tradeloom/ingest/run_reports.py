@@ -13,12 +13,14 @@ from tradeloom.functions.documents import parse_document
 from tradeloom.functions.text import last_segment
 from tradeloom.operators.projection import with_evaluated
 from tradeloom.session import materialize
-from tradeloom.storage.audit import Run, append_to_log
+from tradeloom.storage.audit import Run
 from tradeloom.storage.table import BY_ENTRY, TableSpec
-from tradeloom.vocabulary import MODEL_PREFIX
+from tradeloom.vocabulary import ERROR, MODEL_PREFIX
 
 logger = logging.getLogger(__name__)
 
+SOURCE_NAME = "run_results"
+
 UNREADABLE_REPORTS = TableSpec("quarantine/run_results", f"{schemas.RUN_RESULTS}, reason string", BY_ENTRY)
 
 _REPORT = """struct<results array<struct<
@@ -68,12 +70,14 @@ def result_rows(checked: DataFrame, document: Sequence[str] = ("doc_id",)) -> Da
 def log_reports(run: Run, documents: DataFrame) -> DataFrame:
     """Append the documents' results to the audit log, stamped with the time of writing, and return them.
 
-    Unreadable documents are quarantined and reported as an error, but do not stop the others.
+    Unreadable documents do not stop the others. They are quarantined, and logged as an error of ``SOURCE_NAME``.
     """
     checked = materialize(check_reports(documents))
     unreadable = run.quarantine(UNREADABLE_REPORTS, checked.where("reason IS NOT NULL"))
-    if unreadable.rows:
-        logger.error("%d run reports are unreadable; see %s", unreadable.rows, run.table(UNREADABLE_REPORTS).path)
     results = result_rows(checked)
-    append_to_log(run.warehouse, results.withColumn("executed_at", F.current_timestamp()), f"reports-{run.run_id}")
+    run.import_log_rows(results.withColumn("executed_at", F.current_timestamp()), "reports")
+    if unreadable.rows:
+        message = f"{unreadable.rows} run reports are unreadable; see {run.table(UNREADABLE_REPORTS).path}"
+        logger.error(message)
+        run.record(SOURCE_NAME, ERROR, 0, message)
     return results

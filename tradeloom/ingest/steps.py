@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
-from tradeloom.ingest.country_lists import LISTS
+from pyspark.sql import DataFrame
+
+from tradeloom.ingest.country_lists import LISTS, store_list
 from tradeloom.ingest.dictionary import load_dictionary
 from tradeloom.ingest.indicators import PolicyCalendar, load_inflation, load_policy_rate
 from tradeloom.ingest.rates import load_rates
 from tradeloom.ingest.trade_reports import load_reports
+from tradeloom.session import side_by_side
 from tradeloom.sources.landing import Landing
 from tradeloom.storage.audit import Run
 from tradeloom.storage.table import TableSpec, Written
@@ -47,10 +51,12 @@ def policy_rate_step(run: Run, landing: Landing, calendar: PolicyCalendar) -> Wr
     return run.step("policy_rate", lambda: load_policy_rate(run, landing.source_pages(), calendar))
 
 
-def list_steps(run: Run, landing: Landing) -> None:
-    """Replace both hand-kept lists. A wrong header or a malformed line fails the step and leaves the stored list."""
+def list_step(run: Run, spec: TableSpec, read: Callable[[], DataFrame]) -> Written | None:
+    """Replace a hand-kept list. A wrong header or a malformed line fails the step and leaves the stored list."""
+    return run.step(MODEL_PREFIX + spec.name, lambda: store_list(run.table(spec), read()))
 
-    def store(spec: TableSpec) -> Written:
-        return run.table(spec).replace(landing.hand_kept_list(spec.name))
 
-    run.steps_together({MODEL_PREFIX + spec.name: functools.partial(store, spec) for spec in LISTS})
+def list_steps(run: Run, landing: Landing) -> None:
+    """Replace both hand-kept lists."""
+    readers = {spec: functools.partial(landing.hand_kept_list, spec.name) for spec in LISTS}
+    side_by_side(landing.spark, [functools.partial(list_step, run, spec, read) for spec, read in readers.items()])

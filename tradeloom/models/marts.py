@@ -2,36 +2,43 @@
 
 Lookups are left joins: a flow without a match stays, with nulls, and a repeated lookup key multiplies it, which the
 uniqueness checks report. The lists grow with the data, so none is hinted. Every lookup is a written table whose size
-Spark knows: it broadcasts a small one, and otherwise splits hot countries and products by its skew join.
+Spark knows: it broadcasts a small one, and for a large one the hot countries, products and months are salted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.functions.text import is_none_of
+from tradeloom.operators.joins import join_salted
 from tradeloom.operators.ordered import number_rows
-from tradeloom.session import materialize
+from tradeloom.session import materialize, side_by_side
 from tradeloom.vocabulary import DOLLAR, EXCLUDED_LABELS
 
 EXPORT_ORDER = ["country", "date", "export_value_month", "import_value_month", "country_id"]
 
 
-def with_master_country(flows: DataFrame, label: str, aliases: DataFrame, countries: DataFrame) -> DataFrame:
-    """Resolve the exact spelling in ``label`` to a ``country_id``, and take ``name_en`` from the master list.
-
-    The lists are joined to each other first, so that the flows are shuffled at most once however long they are.
-    """
+def _master_countries(label: str, aliases: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each exact spelling as ``label``, with its ``country_id`` and the master list's ``name_en``."""
     spellings = aliases.select(F.col("name_for_stg").alias(label), "country_id")
-    resolved = spellings.join(countries.select("country_id", "name_en"), "country_id", "left")
-    return flows.join(materialize(resolved), label, "left")
+    return spellings.join(countries.select("country_id", "name_en"), "country_id", "left")
+
+
+def _looked_up(flows: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """Left-join each lookup on its keys. Lookups are joined among themselves first, so the flows meet only these."""
+    stored = side_by_side(flows.sparkSession, [functools.partial(materialize, rows) for rows in lookups.values()])
+    joined = flows
+    for keys, lookup in zip(lookups, stored):
+        joined = join_salted(joined, lookup, keys, "left", sampled=flows)
+    return joined
 
 
-def product_mart(
+def with_product_lookups(
     flows: DataFrame,
     subgroups: DataFrame,
     groups: DataFrame,
@@ -39,17 +46,15 @@ def product_mart(
     countries: DataFrame,
     excluded: Sequence[str] = EXCLUDED_LABELS,
 ) -> DataFrame:
-    """Monthly product flows with the product hierarchy of their year and their master country."""
-    classified = (
-        flows.where(is_none_of("group_label", excluded))
-        .join(subgroups.drop("subgroup"), ["product_id", "year"], "left")
-        .join(groups, ["id_group", "year"], "left")
-    )
-    located = with_master_country(classified, "group_label", aliases, countries)
-    return located.select(*schemas.column_names(schemas.MART_PRODUCT_LOCATION))
+    """Rows with a ``group_label``, ``product_id`` and ``year``, with their hierarchy and their master country."""
+    lookups = {
+        ("product_id", "year"): subgroups.drop("subgroup").join(groups, ["id_group", "year"], "left"),
+        ("group_label",): _master_countries("group_label", aliases, countries),
+    }
+    return _looked_up(flows.where(is_none_of("group_label", excluded)), lookups)
 
 
-def summary_mart(
+def with_summary_lookups(
     flows: DataFrame,
     monthly_rates: DataFrame,
     aliases: DataFrame,
@@ -57,12 +62,26 @@ def summary_mart(
     currency: str = DOLLAR,
     excluded: Sequence[str] = EXCLUDED_LABELS,
 ) -> DataFrame:
-    """Monthly country flows with their master country and the month's median rate of ``currency``."""
+    """Rows with a ``country`` and a ``date``, with their master country and that month's rate of ``currency``."""
     rates = monthly_rates.where(F.col("currency_code") == currency).selectExpr(
         "month_date AS date", "median_rate_to_uah", "median_rate_change_ratio"
     )
-    located = with_master_country(flows.where(is_none_of("country", excluded)), "country", aliases, countries)
-    return located.join(materialize(rates), "date", "left").select(*schemas.column_names(schemas.MART_TRADE_SUMMARY))
+    lookups = {("country",): _master_countries("country", aliases, countries), ("date",): rates}
+    return _looked_up(flows.where(is_none_of("country", excluded)), lookups)
+
+
+def product_mart(flows: DataFrame, *lookups: DataFrame, excluded: Sequence[str] = EXCLUDED_LABELS) -> DataFrame:
+    """The monthly product flows :func:`with_product_lookups`."""
+    located = with_product_lookups(flows, *lookups, excluded=excluded)
+    return located.select(*schemas.column_names(schemas.MART_PRODUCT_LOCATION))
+
+
+def summary_mart(
+    flows: DataFrame, *lookups: DataFrame, currency: str = DOLLAR, excluded: Sequence[str] = EXCLUDED_LABELS
+) -> DataFrame:
+    """The monthly country flows :func:`with_summary_lookups`."""
+    located = with_summary_lookups(flows, *lookups, currency=currency, excluded=excluded)
+    return located.select(*schemas.column_names(schemas.MART_TRADE_SUMMARY))
 
 
 def export_sorted(summary: DataFrame, path: str) -> DataFrame:

@@ -75,8 +75,8 @@ def _summary(spark: SparkSession, data_dir: str, currency: str, excluded: Sequen
         monthly_rates(daily_rates),
         read_table(spark, data_dir, "country_alias"),
         read_table(spark, data_dir, "country"),
-        currency,
-        excluded,
+        currency=currency,
+        excluded=excluded,
     )
 
 

@@ -1,4 +1,4 @@
-"""Equi-joins whose hot keys adaptive execution is able to split."""
+"""Equi-joins that do not leave a hot key to one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.operators.skew import find_hot_keys
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
@@ -22,3 +24,25 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     both sides come straight from a shuffle. An aggregate on the join keys does not, so it is redistributed first.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def _is_broadcast_size(stored: DataFrame) -> bool:
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sampled: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join to a stored ``lookup``, which Spark broadcasts if its files are small enough.
+
+    Otherwise the rows of hot keys are dealt over slices, and the lookup's rows of those keys are copied to each.
+    Spark's own skew join goes by bytes, and misses keys whose many narrow rows compress well. Pass ``sampled`` if the
+    keys can be read more cheaply upstream of ``rows``.
+    """
+    if _is_broadcast_size(lookup) or not (hot := find_hot_keys(sampled or rows, keys)).found:
+        return rows.join(lookup, list(keys), how)
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(hot.slices)).cast("int")
+    salted = rows.withColumn("_salt", F.when(hot.is_hot, salt).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(hot.is_hot, hot.slices - 1).otherwise(0))
+    return salted.join(lookup.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_salt")

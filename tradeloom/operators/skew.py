@@ -1,8 +1,8 @@
 """Finding the groups that are too large for one task.
 
-A window or an exact median puts each group into a single task. Before running one, an operator samples the key
-columns. Ordinary groups then take the plain one-shuffle plan, and only hot ones pay for being cut into slices. The
-sample decides the route and never the result.
+A window, an exact median or a shuffled join puts each group into a single task. Before running one, an operator samples
+the key columns. Ordinary groups then take the plain one-shuffle plan, and only hot ones pay for being cut into slices.
+The sample decides the route and never the result.
 """
 
 from __future__ import annotations
@@ -11,37 +11,35 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.tradeloom.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 250_000
 
-MAX_LISTED_KEYS = 1_000
-MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 50
 
-# A group that did not make the list of the largest may fill this many slices and still go to one task.
-_TOLERATED_SLICES = 40
+# Spark's default number of shuffle partitions. With fewer, one partition's share would hide even a very hot group.
+_FEWEST_TASKS = 200
 
 Plan = Callable[[DataFrame], DataFrame]
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """How many rows of one group a task should handle."""
+    """Up to how many rows a group is never worth cutting."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the columns ``keys``, and the number of slices that their rows need together.
+    """The hashes of the hot values of the columns ``keys``, and the number of slices that their rows need together.
 
-    ``hashes`` is None if there are too many hot values to list; all rows then count as hot. A finding also holds for
-    any frame filtered or aggregated from the sampled one, and for any grouping that includes ``keys``.
+    A finding also holds for any frame filtered or aggregated from the sampled one, and for any grouping that includes
+    ``keys``.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...] | None
+    hashes: tuple[int, ...]
     slices: int
 
     @property
@@ -49,34 +47,32 @@ class HotKeys:
         """Whether any group is hot."""
         return self.slices > 0
 
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row belongs to a hot group, if any was found."""
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.hashes))})")
+
     def route(self, rows: DataFrame, plain: Plan, sliced: Plan) -> DataFrame:
         """Apply ``plain`` to the ordinary groups and ``sliced`` to the hot ones."""
-        if self.hashes is None:
-            return sliced(rows)
         if not self.found:
             return plain(rows)
-        is_hot = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.hashes))})")
-        return plain(rows.where(~is_hot)).unionByName(sliced(rows.where(is_hot)))
+        return plain(rows.where(~self.is_hot)).unionByName(sliced(rows.where(self.is_hot)))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Sample ``rows`` for values of ``keys`` that fill more than a slice. Reads only the key and filter columns."""
-    limit = slice_rows(rows.sparkSession)
-    samples = min(limit, _SAMPLES_PER_SLICE)
-    largest = (
-        rows.select(*keys)
-        .sample(fraction=samples / limit, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.expr(f"count(*) / {samples} AS slices"))
-        .where("slices > 1")
-        .orderBy(F.desc("slices"))
-        .take(MAX_LISTED_KEYS)
-    )
-    if len(largest) == MAX_LISTED_KEYS and largest[-1].slices > _TOLERATED_SLICES:
-        hashes, slices = None, rows.count() / limit
-    else:
-        hashes, slices = tuple(key.key_hash for key in largest), sum(key.slices for key in largest)
-    return HotKeys(tuple(keys), hashes, min(MAX_SLICES, math.ceil(slices)))
+    """Sample ``rows`` for values of ``keys`` that fill more than a slice. Reads only the key and filter columns.
+
+    A slice is one task's even share of all rows, and at least :func:`slice_rows`. So however large the input is,
+    there are fewer hot values than tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(_FEWEST_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    samples = min(slice_rows(spark), _SAMPLES_PER_SLICE)
+    sampled = rows.select(*keys).sample(fraction=samples / slice_rows(spark), seed=0)
+    counts = dict(sampled.rollup(F.xxhash64(*keys)).count().orderBy(F.desc("count")).take(tasks + 1))
+    per_slice = max(samples, counts.pop(None, 0) / tasks)
+    hot = {key: count for key, count in counts.items() if count > per_slice}
+    return HotKeys(tuple(keys), tuple(hot), math.ceil(sum(hot.values()) / per_slice))
 
 
 def in_one_shuffle(rows: DataFrame, keys: Sequence[str], plan: Plan) -> DataFrame:

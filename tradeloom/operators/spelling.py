@@ -1,56 +1,61 @@
-"""An exact edit-distance join that never compares all pairs."""
+"""An exact edit-distance join that never compares all pairs.
+
+A text is cut into parts. Two edits leave all but two of them whole, so for every choice of two parts the rest is a key,
+and texts within two edits share one. The number of keys is the same for texts of every length, and texts that share a
+key agree in five sixths of their characters.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.operators.joins import join_salted
+from tradeloom.session import materialize
+
 MAX_EDITS = 2
 
-# Up to this length a text is indexed by its deletions, whose number grows with the square of the length.
-_SHORT_TEXT = 96
+_PARTS = 12
 
 
-def _deletion_keys(texts: DataFrame, text: str) -> DataFrame:
-    """A hash of every way to delete up to two characters. Texts within two edits share one, and distant ones do not.
+def spelling_keys(texts: DataFrame, text: str, edited: bool) -> DataFrame:
+    """Each text's hash as ``<text>_id``, with each distinct ``key``.
 
-    Position 0 deletes nothing, and the second deletion lies before the first, so that no pair is made twice.
+    An ``edited`` text gets the keys of all texts that it may have come from: their ``size`` differs by up to two, and
+    the stretch between the edits has moved by up to one.
     """
+    growth, drift = (MAX_EDITS, 1) if edited else (0, 0)
 
-    def without(source: str, position: str) -> str:
-        return f"concat(substr({source}, 1, {position} - 1), substr({source}, {position} + 1))"
-
-    return (
-        texts.selectExpr(text, f"explode(sequence(0, length({text}))) AS first")
-        .selectExpr(text, "first", f"{without(text, 'first')} AS shorter")
-        .selectExpr(text, "shorter", "explode(sequence(0, greatest(first - 1, 0))) AS second")
-        .selectExpr(text, f"xxhash64({without('shorter', 'second')}) AS key")
-    )
-
+    def edge(part: str) -> str:
+        return f"int(({part}) * size DIV {_PARTS})"
 
-def _third_keys(texts: DataFrame, text: str, slack: int) -> DataFrame:
-    """A hash of each third of a text. Two edits leave one third whole, at most ``slack`` characters out of place."""
+    head = f"left({text}, {edge('first')})"
+    middle = f"substr({text}, 1 + {edge('first + 1')} + shift, {edge('second')} - {edge('first + 1')})"
+    tail = f"right({text}, size - {edge('second + 1')})"
     return (
-        texts.selectExpr(text, f"explode(sequence(length({text}) - {slack}, length({text}) + {slack})) AS size")
-        .selectExpr("*", "explode(array(0, 1, 2)) AS third")
-        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
-        .selectExpr(text, f"xxhash64(size, third, substr({text}, 1 + third * (size DIV 3) + shift, size DIV 3)) AS key")
+        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, text)
+        .selectExpr(text, f"xxhash64({text}) AS {text}_id", f"length({text}) AS own_size")
+        .selectExpr("*", f"explode(sequence(greatest(own_size - {growth}, 0), own_size + {growth})) AS size")
+        .selectExpr("*", f"explode(sequence(1, {_PARTS - 1})) AS second")
+        .selectExpr("*", "explode(sequence(0, second - 1)) AS first")
+        .selectExpr("*", f"explode(sequence(-{drift}, {drift})) AS shift")
+        .selectExpr(f"{text}_id", f"xxhash64(size, first, second, {head}, {middle}, {tail}) AS key")
+        .distinct()
     )
 
 
 def similar_spellings(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs of a ``wanted`` and a ``known`` text within two edits, with their ``distance`` in code points.
 
-    Each argument has one string column, named like the argument. Candidates meet in an equi-join on hashed keys.
+    Each argument has one string column, named like the argument. Only hashes meet in the join on keys, which splits
+    crowded ones. The texts are fetched for the candidates alone, so a collision costs a comparison and no pair.
     """
-    tasks = wanted.sparkSession.sparkContext.defaultParallelism
-    wanted, known = (texts.distinct().repartition(tasks) for texts in (wanted, known))
-    probes = _deletion_keys(wanted.where(f"length(wanted) <= {_SHORT_TEXT + MAX_EDITS}"), "wanted").union(
-        _third_keys(wanted.where(f"length(wanted) > {_SHORT_TEXT - MAX_EDITS}"), "wanted", slack=MAX_EDITS)
-    )
-    index = _deletion_keys(known.where(f"length(known) <= {_SHORT_TEXT}"), "known").union(
-        _third_keys(known.where(f"length(known) > {_SHORT_TEXT}"), "known", slack=0)
+    wanted, known = wanted.distinct(), known.distinct()
+    probes = materialize(spelling_keys(wanted, "wanted", edited=True))
+    candidates = join_salted(spelling_keys(known, "known", edited=False), probes, ["key"]).drop("key").distinct()
+    return (
+        candidates.join(wanted.withColumn("wanted_id", F.xxhash64("wanted")), "wanted_id")
+        .join(known.withColumn("known_id", F.xxhash64("known")), "known_id")
+        .select("wanted", "known", F.levenshtein("wanted", "known").alias("distance"))
+        .where(f"distance <= {MAX_EDITS}")
     )
-    # The planner does not see how far the keys multiply a side, so it must not take either for small.
-    candidates = probes.join(index.hint("merge"), "key").select("wanted", "known").distinct()
-    return candidates.withColumn("distance", F.levenshtein("wanted", "known")).where(f"distance <= {MAX_EDITS}")

@@ -6,12 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.defaults import REPORTING_YEAR, RUN_DATE
+from tradeloom.defaults import RUN_DATE
 from tradeloom.plans import jobs
-from tradeloom.quality.reconciliation import control_totals
+from tradeloom.plans.publishing import published_totals
+from tradeloom.quality.marts import control_totals
+from tradeloom.session import materialize
+from tradeloom.sources.database import Database, chosen_database
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.tables import read_table
-from tradeloom.storage.audit import Run, append_to_log
+from tradeloom.storage.audit import Run
 from tradeloom.storage.warehouse import FX_DAILY, PRODUCT_DICT_RAW, RAW_TABLES, TRADE_RAW, Warehouse
 
 _ATTEMPT_COLUMNS = ["source_name", "attempt", "etl_date", "records_loaded", "status", "message", "runtime_seconds"]
@@ -20,18 +23,16 @@ _ATTEMPT_COLUMNS = ["source_name", "attempt", "etl_date", "records_loaded", "sta
 def run_daily_ingest(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The audit rows of a daily ingest: one per attempt at loading the rates and the reports."""
     run = Run(Warehouse.working_copy(spark, data_dir, FX_DAILY, TRADE_RAW), run_date)
-    append_to_log(run.warehouse, read_table(spark, data_dir, "etl_log"))
+    run.import_log_rows(read_table(spark, data_dir, "etl_log"), "history")
     jobs.daily_ingest(run, Landing(spark, data_dir))
     return run.audit_rows().select(*_ATTEMPT_COLUMNS)
 
 
-def run_indicator_ingest(
-    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, year: int = REPORTING_YEAR
-) -> DataFrame:
+def run_indicator_ingest(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The audit rows of an indicator ingest: one per attempt at loading inflation and the policy rate."""
     run = Run(Warehouse.scratch(spark), run_date)
-    append_to_log(run.warehouse, read_table(spark, data_dir, "etl_log"))
-    jobs.indicator_ingest(run, Landing(spark, data_dir), year)
+    run.import_log_rows(read_table(spark, data_dir, "etl_log"), "history")
+    jobs.indicator_ingest(run, Landing(spark, data_dir))
     return run.audit_rows().select(*_ATTEMPT_COLUMNS)
 
 
@@ -49,17 +50,35 @@ def run_model_refresh(spark: SparkSession, data_dir: str, run_date: dt.date = RU
     return run.audit_rows().select("source_name", "etl_date", "records_loaded", "status", "runtime_seconds")
 
 
-def run_model_update(
-    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, year: int = REPORTING_YEAR
-) -> DataFrame:
-    """The rows that each step writes when the models are brought up to date for one year."""
-    run = Run(Warehouse.working_copy(spark, data_dir, *RAW_TABLES), run_date, retries=0)
-    jobs.model_update(run, Landing(spark, data_dir), year)
-    return run.audit_rows().select("source_name", "records_loaded")
+def run_model_update(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Control totals of both marts after a refresh, a load of the landed deliveries and one incremental update."""
+    run, landing = Run(jobs.refreshed_copy(spark, data_dir, run_date), run_date), Landing(spark, data_dir)
+    jobs.daily_ingest(run, landing)
+    jobs.dictionary_ingest(run, landing)
+    jobs.model_update(run, landing)
+    return control_totals(run.warehouse.read)
 
 
 def run_landing_to_marts(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Control totals of both marts after the landed deliveries have passed through every layer."""
     warehouse = Warehouse.working_copy(spark, data_dir, *RAW_TABLES)
     jobs.landing_to_marts(Run(warehouse, run_date), Landing(spark, data_dir))
-    return control_totals(warehouse.read)
+    return control_totals(warehouse.read).drop("usd_rate")
+
+
+def publish_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, run_date: dt.date = RUN_DATE
+) -> DataFrame:
+    """The database's totals per table and date, after publishing the history and then the landed deliveries.
+
+    The database is the argument, or else the one in the session's settings. Failing both it is an embedded one that
+    only this process sees, which serves a local session but not a cluster.
+    """
+    database, landing = chosen_database(spark, database), Landing(spark, data_dir)
+    warehouse = jobs.refreshed_copy(spark, data_dir, run_date)
+    jobs.publish(Run(warehouse, run_date), database)
+    run = Run(warehouse, run_date)
+    jobs.landing_to_marts(run, landing)
+    jobs.indicator_ingest(run, landing)
+    jobs.publish(run, database)
+    return materialize(published_totals(spark, database))

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.models.lineup import MART_LOOKUPS, MODELS
+from tradeloom.session import materialize, side_by_side
 from tradeloom.storage import warehouse as tables
+from tradeloom.storage.table import TableSpec
 from tradeloom.storage.warehouse import TableReader
 
 # Columns that must be filled. On a mart's looked-up columns this tests that the lists cover the data.
@@ -63,21 +67,22 @@ def _stack(results: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, results)
 
 
-def count_nulls(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """The null values in each of ``columns``, from one pass over the table."""
-    results = (
-        f"struct({', '.join(_labels(table, column, 'not_null'))}, count_if({column} IS NULL) AS failures)"
-        for column in columns
-    )
-    return rows.selectExpr(f"inline(array({', '.join(results)}))")
+def count_nulls(rows: DataFrame, table: str, columns: Sequence[str], weight: str = "1") -> DataFrame:
+    """The null values in each of ``columns``, from one pass over the table. A row stands for ``weight`` rows."""
+
+    def result(column: str) -> str:
+        failures = f"coalesce(sum(if({column} IS NULL, {weight}, 0)), 0)"
+        return f"struct({', '.join(_labels(table, column, 'not_null'))}, {failures} AS failures)"
 
+    return rows.selectExpr(f"inline(array({', '.join(map(result, columns))}))")
 
-def count_repeats(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
+
+def count_repeats(rows: DataFrame, table: str, key: Sequence[str], weight: str = "1") -> DataFrame:
     """The values of ``key`` that occur more than once, and their ``surplus_rows``. Keys with a null are ignored."""
     # Grouping by the bare columns would rely on an upstream join's partitioning, and keep Spark from splitting it.
-    repeated = rows.dropna(subset=list(key)).groupBy(F.struct(*key)).count().where("count > 1")
-    return repeated.selectExpr(
-        *_labels(table, ",".join(key), "unique"), "count(*) AS failures", "coalesce(sum(count - 1), 0) AS surplus_rows"
+    copies = rows.dropna(subset=list(key)).groupBy(F.struct(*key)).agg(F.expr(f"sum({weight}) AS copies"))
+    return copies.where("copies > 1").selectExpr(
+        *_labels(table, ",".join(key), "unique"), "count(*) AS failures", "coalesce(sum(copies - 1), 0) AS surplus_rows"
     )
 
 
@@ -88,14 +93,40 @@ def count_orphans(rows: DataFrame, table: str, column: str, parents: DataFrame,
     return orphans.selectExpr(*_labels(table, column, "relationships"), "coalesce(sum(count), 0) AS failures")
 
 
-def not_null_checks(read: TableReader) -> DataFrame:
-    """All declared not-null tests."""
-    return _stack(count_nulls(read(spec), spec.name, columns) for spec, columns in NOT_NULL.items())
+def _with_counted_marts(read: TableReader, columns: Callable[[TableSpec], Mapping[str, str]]) -> TableReader:
+    """A reader whose rows have a ``weight``, for testing marts that are not stored.
+
+    Each mart's flows are counted by their lookup keys and by those of the tested ``columns`` that they have, given as
+    SQL by name. The counts stand in for the flows, and only they are looked up, so no key is hot.
+    """
+
+    def counted(mart: TableSpec) -> dict[TableSpec, DataFrame]:
+        staged, *lookups = MODELS[mart].reads
+        keys, look_up = MART_LOOKUPS[mart]
+        flows, tested = read(staged), {**columns(staged), **columns(mart), **{key: key for key in keys}}
+        groups = (F.expr(value).alias(name) for name, value in tested.items() if name in flows.columns)
+        counts = materialize(flows.groupBy(*groups).agg(F.count("*").alias("weight")))
+        return {staged: counts, mart: look_up(counts, *map(read, lookups))}
+
+    spark = read(tables.COUNTRY).sparkSession
+    weighted = ChainMap(*side_by_side(spark, [functools.partial(counted, mart) for mart in MART_LOOKUPS]))
+    return lambda spec: weighted[spec] if spec in weighted else read(spec).withColumn("weight", F.lit(1))
+
+
+def not_null_checks(read: TableReader, derive_marts: bool = False) -> DataFrame:
+    """All declared not-null tests. With ``derive_marts`` they judge the marts that the flows would give."""
+    if derive_marts:
+        read = _with_counted_marts(read, lambda spec: {name: f"nvl2({name}, true, NULL)" for name in NOT_NULL[spec]})
+    weight = "weight" if derive_marts else "1"
+    return _stack(count_nulls(read(spec), spec.name, columns, weight) for spec, columns in NOT_NULL.items())
 
 
-def unique_checks(read: TableReader) -> DataFrame:
-    """All declared uniqueness tests."""
-    return _stack(count_repeats(read(spec), spec.name, key) for spec, key in UNIQUE)
+def unique_checks(read: TableReader, derive_marts: bool = False) -> DataFrame:
+    """All declared uniqueness tests. With ``derive_marts`` they judge the marts that the flows would give."""
+    if derive_marts:
+        read = _with_counted_marts(read, lambda spec: {name: name for name in dict(UNIQUE).get(spec, ())})
+    weight = "weight" if derive_marts else "1"
+    return _stack(count_repeats(read(spec), spec.name, key, weight) for spec, key in UNIQUE)
 
 
 def relationship_checks(read: TableReader) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 
 from pyspark.sql import DataFrame
@@ -12,20 +13,38 @@ from tradeloom.ingest.rates import check_payloads
 from tradeloom.ingest.run_reports import check_reports
 from tradeloom.ingest.trade_reports import file_verdicts, outline_reports
 from tradeloom.sources.landing import Landing
+from tradeloom.sources.sheets import FILE
+
+
+def _report_verdicts(sheets: DataFrame) -> DataFrame:
+    return file_verdicts(outline_reports(sheets)).withColumnRenamed("verdict", "reason")
+
+
+def _dictionary_verdicts(sheets: DataFrame) -> DataFrame:
+    return sheets.groupBy(*FILE).agg(F.when(F.count("error") > 0, "unreadable").alias("reason"))
 
 
 def delivery_outcomes(landing: Landing) -> DataFrame:
     """The number of ``deliveries`` per kind and ``outcome``: ``ok``, or why a loader would reject them.
 
-    A jump in one reason is the first sign that a source has changed its format.
+    A jump in one reason is the first sign that a source has changed its format. A kind that has not landed has no
+    rows, and a folder in which nothing has is an error.
     """
-    checked = {
-        "rate_payload": check_payloads(landing.rate_payloads()),
-        "inflation_page": check_inflation_pages(landing.source_pages()),
-        "policy_page": check_policy_pages(landing.source_pages()),
-        "run_report": check_reports(landing.run_results()),
-        "trade_report": file_verdicts(outline_reports(landing.trade_sheets())).withColumnRenamed("verdict", "reason"),
+    kinds = {
+        "rate_payload": (["rate_payloads"], lambda: check_payloads(landing.rate_payloads())),
+        "inflation_page": (["source_pages"], lambda: check_inflation_pages(landing.source_pages())),
+        "policy_page": (["source_pages"], lambda: check_policy_pages(landing.source_pages())),
+        "run_report": (["run_results"], lambda: check_reports(landing.run_results())),
+        "trade_report": (["trade_sheet_rows"], lambda: _report_verdicts(landing.trade_sheets())),
+        "trade_workbook": (["workbooks"], lambda: _report_verdicts(landing.workbook_sheets())),
+        "dictionary_file": (
+            ["dict_sheet_rows", "dict_workbooks"],
+            lambda: _dictionary_verdicts(landing.dictionary_sheets(dt.MINYEAR)),
+        ),
     }
+    checked = {kind: check() for kind, (names, check) in kinds.items() if landing.holds(*names)}
+    if not checked:
+        raise FileNotFoundError(f"{landing.root} holds no delivery")
     outcomes = (
         rows.selectExpr(f"'{kind}' AS kind", "coalesce(reason, 'ok') AS outcome") for kind, rows in checked.items()
     )

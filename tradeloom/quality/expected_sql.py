@@ -1,6 +1,6 @@
 """What the data tests and reconciliations return, as DuckDB SQL."""
 
-from tradeloom.functions.expected_sql import normalized, trimmed
+from tradeloom.functions.expected_sql import EXCLUDED, normalized, total, trimmed
 from tradeloom.ingest.expected_sql import LOAD_TRADE_REPORTS
 from tradeloom.models import expected_sql as models
 from tradeloom.models.expected_sql import COUNTRY_LINE, PRODUCT_LINE, SERIES_ORDER
@@ -39,6 +39,27 @@ CHECK_RELATIONSHIPS = _WITH_MODELS + " UNION ALL ".join(
     for child, column, parent, parent_column in RELATIONSHIPS
 )
 
+RECONCILE_MART_TOTALS = f"""{_WITH_MODELS}, lines(mart, period, label, staged, country_id, exports, imports) AS (
+    SELECT 'mart_trade_summary', period, country, true, NULL, export_value_month, import_value_month
+    FROM trade_country_monthly
+    UNION ALL SELECT 'mart_trade_summary', period, country, false, country_id, export_value_month, import_value_month
+    FROM mart_trade_summary
+    UNION ALL SELECT 'mart_product_location', period, group_label, true, NULL, export_value_month, import_value_month
+    FROM trade_product_monthly
+    UNION ALL SELECT 'mart_product_location', period, NULL, false, country_id, export_value_month, import_value_month
+    FROM mart_product_location
+), totals AS (
+    SELECT mart, period, flow, {total("if(staged, value, 0)")} AS staged_total,
+           {total(f"if(staged AND {trimmed('label')} IN {EXCLUDED}, value, 0)")} AS excluded,
+           {total("if(staged, 0, value)")} AS mart_total,
+           {total("if(NOT staged AND country_id IS NULL, value, 0)")} AS unmapped
+    FROM lines UNPIVOT INCLUDE NULLS (value FOR flow IN (exports, imports)) GROUP BY ALL
+)
+SELECT mart, period, flow, staged_total, excluded, mart_total - staged_total + excluded AS multiplied,
+       mart_total, unmapped
+FROM totals
+"""
+
 _LINKED_FILES = f"""
 SELECT file_name, count(*) AS link_count, count(DISTINCT page_id) AS page_count,
        (SELECT count(DISTINCT file_idx) FROM trade_sheet_rows WHERE source_file = file_name)

@@ -10,20 +10,21 @@ from tradeloom.quality import checks, reconciliation
 from tradeloom.quality.countries import identity_clusters, match_labels, suggest_countries
 from tradeloom.quality.deliveries import delivery_outcomes
 from tradeloom.quality.dictionary import year_changes
+from tradeloom.quality.marts import mart_bridges
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.pages import file_links
 from tradeloom.sources.tables import read_table
-from tradeloom.storage.warehouse import PRODUCT_GROUPS, PRODUCT_SUBGROUPS
+from tradeloom.storage.warehouse import PRODUCT_GROUPS, PRODUCT_SUBGROUPS, TRADE_COUNTRY_MONTHLY, TRADE_PRODUCT_MONTHLY
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The not-null tests of the lists, staged tables and marts."""
-    return checks.not_null_checks(derive_models(spark, data_dir))
+    return checks.not_null_checks(derive_models(spark, data_dir), derive_marts=True)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tests for repeated ids and lookup keys."""
-    return checks.unique_checks(derive_models(spark, data_dir))
+    return checks.unique_checks(derive_models(spark, data_dir), derive_marts=True)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +54,18 @@ def reconcile_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.file_total_gaps(read_table(spark, data_dir, "trade_raw"))
 
 
+def reconcile_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each mart's totals differ from the staged flows: exclusions, repeated matches and unknown countries."""
+    return mart_bridges(derive_models(spark, data_dir, reused=(TRADE_COUNTRY_MONTHLY, TRADE_PRODUCT_MONTHLY)))
+
+
 def respelled_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product lines whose spelling changed within a year, and how much that overstates their exports."""
     return reconciliation.respelled_lines(read_table(spark, data_dir, "trade_raw"))
 
 
 def landing_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many payloads, pages, run reports and trade reports the loaders would accept and reject."""
+    """How many payloads, pages, reports, workbooks and dictionary files the loaders would accept and reject."""
     return delivery_outcomes(Landing(spark, data_dir))
 
 

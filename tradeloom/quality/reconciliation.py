@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import month_number, period_start
-from tradeloom.functions.numbers import finite, money_sum, ratio
+from tradeloom.functions.numbers import finite, ratio
 from tradeloom.functions.text import normalize_label, trim_space
 from tradeloom.models.flows import (
     EXPORT_VALUE,
@@ -22,7 +22,6 @@ from tradeloom.models.flows import (
 )
 from tradeloom.schemas import MONEY_SUM
 from tradeloom.session import materialize_measured
-from tradeloom.storage.warehouse import MART_PRODUCT_LOCATION, MART_TRADE_SUMMARY, TableReader
 from tradeloom.vocabulary import MISCELLANEOUS_LABEL, TOTAL_LABEL
 
 # The country that a raw line belongs to; null for lines that are neither a country's nor a product's.
@@ -158,20 +157,3 @@ def landing_status(links: DataFrame, deliveries: Sequence[DataFrame]) -> DataFra
         "coalesce(count, 0) AS deliveries",
         "CASE WHEN count IS NULL THEN 'missing' WHEN count = 1 THEN 'landed' ELSE 'repeated' END AS state",
     )
-
-
-def control_totals(read: TableReader) -> DataFrame:
-    """Rows, sums and unresolved lookups of both marts per master country and month, to sign off a run."""
-    lookups = {MART_TRADE_SUMMARY: "median_rate_to_uah", MART_PRODUCT_LOCATION: "group_name"}
-    summary, products = (
-        read(mart)
-        .groupBy(F.lit(mart.name).alias("mart"), "country_id", "period")
-        .agg(
-            F.count("*").alias("row_count"),
-            money_sum("export_value_month").alias("exports"),
-            money_sum("import_value_month").alias("imports"),
-            F.count_if(F.isnull(looked_up)).alias("unresolved_rows"),
-        )
-        for mart, looked_up in lookups.items()
-    )
-    return summary.unionByName(products)

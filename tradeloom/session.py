@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
 import contextlib
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextvars import ContextVar
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,11 +42,19 @@ def build_session(name: str = "tradeloom", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    """A few rows as an Arrow table with the types that Spark uses for ``schema``."""
+    return pa.Table.from_struct_array(pa.array(list(rows), pa.struct(to_arrow_schema(StructType.fromDDL(schema)))))
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows, such as fitted coefficients, as a frame. Sent through Arrow, they need no Python worker."""
-    declared = StructType.fromDDL(schema)
-    columns = pa.array(list(rows), pa.struct(to_arrow_schema(declared)))
-    return spark.createDataFrame(pa.Table.from_struct_array(columns), declared)
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the planner knows to have no rows."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -57,6 +69,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a file of a few kilobytes."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    with contextlib.closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file of a few kilobytes, in place of any that is there."""
+    file_system, location = locate(spark, path)
+    with contextlib.closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+
+
+def add_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file under a hidden name first, so that readers see all of it or nothing."""
+    folder, _, name = path.rpartition("/")
+    write_small_file(spark, f"{folder}/_{name}", content)
+    file_system, hidden = locate(spark, f"{folder}/_{name}")
+    if not file_system.rename(hidden, locate(spark, path)[1]):
+        raise OSError(f"cannot create {path}")
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
@@ -68,6 +105,7 @@ def scratch_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tradeloom-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -120,3 +158,11 @@ def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFra
     """Like :func:`materialize`, and also return the aggregates ``metrics`` of the rows."""
     observed, observation = observe(rows, **metrics)
     return materialize(observed), observation.get
+
+
+def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent actions at the same time and return their results. If one fails, the others still finish."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        started = [pool.submit(copy_context().run, in_session(action)) for action in actions]
+    return [action.result() for action in started]

@@ -1,27 +1,28 @@
 """Publishing tables to a relational database over JDBC, and reading them back in parallel.
 
-Three things would not survive a plain JDBC round trip, and are stored with care:
-
-* Instants go in as UTC wall-clock times, which no time zone of a session, JVM or database can shift.
-* Many databases refuse NaN and the infinities. Such a double is null in its column and named in a column beside it.
-* A task is one transaction, but it runs again if its executor is lost just after the commit. Every row therefore gets
-  a key before it is sent, by which readers tell such a copy from a row that really occurs twice.
+Executors fill a staging table side by side. One transaction then deletes what is replaced and moves the staged rows
+in, so readers see the old rows or the new ones and never a gap. A task runs again if its executor is lost just after
+its commit. The transaction therefore counts the rows that it moves, and if there are too many they are staged afresh.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import contextlib
+import datetime as dt
+import hashlib
+import uuid
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
 
-from tradeloom.session import materialize
+from tradeloom.session import empty_table
 
 SETTING_PREFIX = "spark.tradeloom.jdbc."
 
-ROW_KEY = "row_key"
-NON_FINITE_SUFFIX = "_non_finite"
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,8 @@ class Database:
     """A database that every executor can reach.
 
     ``properties`` go to the JDBC connection and hold the credentials. ``connections`` limits the parallel sessions.
+    Tables get exactly their declared columns. Instants are stored as UTC wall-clock times, which no time zone can
+    shift. NaN and the infinities, which many databases refuse, become null.
     """
 
     url: str = field(repr=False)
@@ -45,18 +48,41 @@ class Database:
         }
         return cls(properties.pop("url"), properties) if "url" in properties else None
 
-    def replace(self, rows: DataFrame, table: str, schema: str) -> None:
-        """Create ``table`` anew with the column types of ``schema``, and fill it."""
-        self._write(rows, table, schema, "overwrite")
-
-    def append(self, rows: DataFrame, table: str, schema: str) -> None:
-        """Add rows to ``table``."""
-        self._write(rows, table, schema, "append")
+    @property
+    def key(self) -> str:
+        """A name for this database that gives away neither its address nor a credential."""
+        return hashlib.sha256(f"{self.url} {self.properties.get('user')}".encode()).hexdigest()[:12]
+
+    def create(self, spark: SparkSession, table: str, schema: str) -> bool:
+        """Create ``table`` with the column types of ``schema``, unless it exists. Returns whether it is empty."""
+        _as_stored(empty_table(spark, schema), schema).write.jdbc(self.url, table, "ignore", dict(self.properties))
+        with self._session(spark) as statement:
+            statement.setMaxRows(1)
+            return not statement.executeQuery(f"SELECT 1 FROM {table}").next()
+
+    def replace(self, rows: DataFrame, table: str, schema: str) -> int:
+        """Replace all rows of ``table``, which keeps its grants and indexes. Returns the number of new rows."""
+        return self._swap(rows, table, schema, "1 = 1")
+
+    def replace_slices(
+        self, rows: DataFrame, table: str, schema: str, column: str, values: Collection[int | dt.date]
+    ) -> int:
+        """Replace the rows whose ``column`` holds one of these years or days by those of ``rows``."""
+        if not values:
+            return 0
+        literals = ", ".join(f"{{d '{value}'}}" if isinstance(value, dt.date) else str(int(value)) for value in values)
+        replaced = f"{self._quoted(rows.sparkSession, column)} IN ({literals})"
+        return self._swap(rows.where(rows[column].isin(*values)), table, schema, replaced)
+
+    def append(self, rows: DataFrame, table: str, schema: str) -> int:
+        """Add rows to ``table``, all of them or none."""
+        return self._swap(rows, table, schema, "1 = 0")
 
     def read(self, spark: SparkSession, table: str, schema: str, split_by: str) -> DataFrame:
         """Read ``table``, one connection per range of the numeric or date column ``split_by``."""
         options = {**self.properties, "url": self.url, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        extent = f'SELECT MIN("{split_by}") AS lowest, MAX("{split_by}") AS highest FROM {table}'
+        column = self._quoted(spark, split_by)
+        extent = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
         lowest, highest = spark.read.format("jdbc").options(**options, query=extent).load().first()
         if lowest is not None:
             options.update(
@@ -66,36 +92,78 @@ class Database:
                 numPartitions=str(self.connections),
             )
         stored = spark.read.format("jdbc").options(**options, dbtable=table).load()
-        return stored.dropDuplicates([ROW_KEY]).selectExpr(*map(_restored, StructType.fromDDL(schema)))
-
-    def _write(self, rows: DataFrame, table: str, schema: str, mode: str) -> None:
-        declared = StructType.fromDDL(schema)
-        columns = [expression for column in declared for expression in _stored(column)]
-        keyed = materialize(rows.to(declared).selectExpr(*columns, f"uuid() AS {ROW_KEY}"))
-        short_texts = [name for name in keyed.columns if name not in declared.names]
-        writer = keyed.repartition(self.connections, ROW_KEY).write.options(
-            batchsize=10_000, createTableColumnTypes=", ".join(f"{name} VARCHAR(36)" for name in short_texts)
-        )
-        writer.jdbc(self.url, table, mode, dict(self.properties))
-
-
-def _stored(column: StructField) -> list[str]:
-    name = column.name
+        return stored.selectExpr(*map(_restored, StructType.fromDDL(schema)))
+
+    def _swap(self, rows: DataFrame, table: str, schema: str, replaced: str) -> int:
+        spark, stored = rows.sparkSession, _as_stored(rows, schema)
+        self.create(spark, table, schema)
+        columns = ", ".join(self._quoted(spark, name) for name in stored.columns)
+        for _ in range(_STAGING_ATTEMPTS):
+            with self._staged(stored, f"{table}_{uuid.uuid4().hex[:12]}", schema) as (staging, count):
+                with self._session(spark) as statement:
+                    statement.executeLargeUpdate(f"DELETE FROM {table} WHERE {replaced}")
+                    move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+                    if statement.executeLargeUpdate(move) == count:
+                        statement.getConnection().commit()
+                        return count
+        raise OSError(f"repeated tasks kept doubling rows on their way to {table}, which is unchanged")
+
+    @contextlib.contextmanager
+    def _staged(self, stored: DataFrame, staging: str, schema: str) -> Iterator[tuple[str, int]]:
+        """A new table that holds ``stored``, and the number of rows that were meant to reach it."""
+        spark = stored.sparkSession
+        self.create(spark, staging, schema)
+        try:
+            yield staging, self._send(stored, staging)
+        finally:
+            with self._session(spark) as statement:
+                statement.executeUpdate(f"DROP TABLE {staging}")
+                statement.getConnection().commit()
+
+    def _send(self, stored: DataFrame, staging: str) -> int:
+        writer = stored.write.options(batchsize=10_000, numPartitions=self.connections)
+        writer.jdbc(self.url, staging, "append", dict(self.properties))
+        return stored.count()
+
+    @contextlib.contextmanager
+    def _session(self, spark: SparkSession) -> Iterator[Any]:
+        """A statement on a connection of its own. Whatever was not committed is rolled back on leaving."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _quoted(self, spark: SparkSession, name: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
+
+
+# Only the process that opens it sees this database, which serves a local session but not a cluster.
+EMBEDDED_DATABASE = Database("jdbc:derby:memory:tradeloom;create=true")
+
+
+def chosen_database(spark: SparkSession, database: Database | None) -> Database:
+    """``database``, or else the one in the session's settings, or else the embedded one."""
+    return database or Database.from_settings(spark) or EMBEDDED_DATABASE
+
+
+def _as_stored(rows: DataFrame, schema: str) -> DataFrame:
+    declared = StructType.fromDDL(schema)
+    return rows.to(declared).selectExpr(*(f"{_stored(column)} AS {column.name}" for column in declared))
+
+
+def _stored(column: StructField) -> str:
     if isinstance(column.dataType, TimestampType):
-        return [f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01') AS {name}"]
+        return f"timestampadd(MICROSECOND, unix_micros({column.name}), TIMESTAMP_NTZ '1970-01-01')"
     if isinstance(column.dataType, DoubleType):
-        non_finite = f"abs({name}) >= double('Infinity')"
-        return [
-            f"if({non_finite}, NULL, {name}) AS {name}",
-            f"if({non_finite}, string({name}), '') AS {name}{NON_FINITE_SUFFIX}",
-        ]
-    return [name]
+        return f"if(abs({column.name}) >= double('Infinity'), NULL, {column.name})"
+    return column.name
 
 
 def _restored(column: StructField) -> str:
-    name = value = column.name
-    if isinstance(column.dataType, TimestampType):
-        value = f"concat(string({name}), 'Z')"
-    elif isinstance(column.dataType, DoubleType):
-        value = f"coalesce({name}, try_cast({name}{NON_FINITE_SUFFIX} AS double))"
-    return f"CAST({value} AS {column.dataType.simpleString()}) AS {name}"
+    value = f"concat(string({column.name}), 'Z')" if isinstance(column.dataType, TimestampType) else column.name
+    return f"CAST({value} AS {column.dataType.simpleString()}) AS {column.name}"

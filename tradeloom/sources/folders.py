@@ -1,4 +1,7 @@
-"""Folders of downloaded files, read into the same shape as the landed tables."""
+"""Folders of downloaded files, read into the same shape as the landed tables, at once or as a stream.
+
+A delivery is decoded by the task that reads its file. Its number is attached afterwards, from a listing of the paths.
+"""
 
 from __future__ import annotations
 
@@ -6,44 +9,73 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators.ordered import number_rows
-from tradeloom.session import local_table
+from tradeloom.session import materialize
+from tradeloom.sources.sheets import decode_sheets
+
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _plain_path(uri: str) -> Column:
     without_scheme = F.regexp_replace(uri, r"\A[^/]*/+", "/")
-    return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
 def _path_part(levels_up: int) -> Column:
     return F.split_part("path", F.lit("/"), F.lit(-1 - levels_up))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below ``folder``: ``file_idx`` in path order, ``path``, ``landed_at`` and ``content``.
+def _contents(files: DataFrame) -> DataFrame:
+    return files.select(_plain_path("_metadata.file_path"), F.col("modificationTime").alias("landed_at"), "content")
 
-    Spark lists empty files but never reads them. An empty download has to be reported, so the rows come from the
-    listing, and such a file gets empty content and the start of the epoch as its time.
+
+def _scan(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ``path``, ``landed_at`` and ``content`` of the files below ``folder``, and each path's ``file_idx``.
+
+    Spark lists empty files but never reads them. An empty download has to be reported, so it is added from Spark's own
+    listing, which stays in the JVM, with empty content and the start of the epoch as its time.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listing = local_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    numbered = number_rows(listing.select(_plain_path("uri").alias("path")), ["path"], "file_idx")
-    contents = files.select(_plain_path("_metadata.file_path").alias("path"), "modificationTime", "content")
-    return numbered.join(contents, "path", "left").select(
-        "file_idx",
-        "path",
-        F.coalesce("modificationTime", F.timestamp_seconds(F.lit(0))).alias("landed_at"),
-        F.coalesce("content", F.lit(b"")).alias("content"),
-    )
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    paths, contents = DataFrame(listed.toDF(), spark).select(_plain_path("value")), _contents(files)
+    numbers = materialize(number_rows(paths, ["path"], "file_idx"))
+    empty = numbers.join(contents, "path", "left_anti").select("path", F.timestamp_seconds(F.lit(0)), F.lit(b""))
+    return contents.union(empty), numbers
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Workbook files, at any depth, in the shape of the ``workbooks`` table."""
-    return read_files(spark, folder).select("file_idx", _path_part(0).alias("source_file"), "content")
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file below ``folder``: ``path``, ``landed_at``, ``content``, and ``file_idx`` in path order."""
+    contents, numbers = _scan(spark, folder)
+    return contents.join(numbers, "path")
+
+
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The columns of :func:`read_files` for each file as it lands. Empty files are not seen.
+
+    Paths to come are unknown, so ``file_idx`` follows the time of landing: a file that lands later has a higher one.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    number = F.shiftleft(F.unix_millis("landed_at"), 20) + F.pmod(F.xxhash64("path"), F.lit(1 << 20))
+    return _contents(files.load(folder)).withColumn("file_idx", number)
 
 
-def read_payload_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The sheet rows of the workbook files below ``folder``, at any depth."""
+    contents, numbers = _scan(spark, folder)
+    rows = decode_sheets(contents.selectExpr("path AS source_file", "0L AS file_idx", "content"))
+    numbered = rows.drop("file_idx").withColumnRenamed("source_file", "path").join(numbers, "path")
+    return numbered.withColumn("source_file", _path_part(0)).select(*rows.columns)
+
+
+def as_workbooks(files: DataFrame) -> DataFrame:
+    """Workbook files in the shape of the ``workbooks`` table."""
+    return files.select("file_idx", _path_part(0).alias("source_file"), "content")
+
+
+def as_payloads(files: DataFrame) -> DataFrame:
     """Feed answers stored as ``<feed>/<YYYY-MM-DD>/<file>``, in the shape of the ``rate_payloads`` table."""
-    return read_files(spark, folder).select(
+    return files.select(
         F.col("file_idx").alias("payload_id"),
         _path_part(2).alias("feed"),
         F.to_date(_path_part(1)).alias("run_date"),
@@ -52,11 +84,10 @@ def read_payload_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_run_result_folder(spark: SparkSession, folder: str) -> DataFrame:
+def as_run_results(files: DataFrame) -> DataFrame:
     """Run reports stored as ``<YYYY-MM-DD>/<file>``, in the shape of the ``run_results`` table."""
-    return read_files(spark, folder).select(
-        F.col("file_idx").alias("doc_id"),
-        F.to_date(_path_part(1)).alias("run_date"),
-        "landed_at",
-        F.col("content").cast("string").alias("body"),
-    )
+    return as_payloads(files).drop("feed").withColumnRenamed("payload_id", "doc_id")
+
+
+# The deliveries that may come as folders of files.
+FOLDER_SHAPES = {"workbooks": as_workbooks, "rate_payloads": as_payloads, "run_results": as_run_results}

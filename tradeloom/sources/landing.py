@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.schemas import INPUT_TABLES
 from tradeloom.session import materialize, path_exists
-from tradeloom.sources.folders import read_payload_folder, read_run_result_folder, read_workbook_folder
+from tradeloom.sources.folders import as_payloads, as_run_results, read_files, read_sheet_folder
 from tradeloom.sources.lists import read_list
 from tradeloom.sources.sheets import sheet_rows
 from tradeloom.sources.tables import read_table
@@ -25,11 +25,11 @@ class Landing:
 
     def rate_payloads(self) -> DataFrame:
         """Answers of the rate feeds."""
-        return self._read("rate_payloads", read_payload_folder)
+        return self._read("rate_payloads", lambda folder: as_payloads(read_files(self.spark, folder)))
 
     def run_results(self) -> DataFrame:
         """Reports of model runs."""
-        return self._read("run_results", read_run_result_folder)
+        return self._read("run_results", lambda folder: as_run_results(read_files(self.spark, folder)))
 
     def source_pages(self) -> DataFrame:
         """Fetched web pages. They come as a table, since a file would not carry its address."""
@@ -37,11 +37,13 @@ class Landing:
 
     def hand_kept_list(self, name: str) -> DataFrame:
         """The list ``country`` or ``country_alias``."""
-        return self._read(name, lambda spark, folder: read_list(spark, folder, INPUT_TABLES[name]))
+        return self._read(name, lambda folder: read_list(self.spark, folder, INPUT_TABLES[name]))
 
     def workbook_sheets(self) -> DataFrame:
         """The sheet rows of the trade reports in ``workbooks``. Each file is decoded once."""
-        return materialize(sheet_rows(self._read("workbooks", read_workbook_folder)))
+        if self._has_table("workbooks"):
+            return materialize(sheet_rows(read_table(self.spark, self.root, "workbooks")))
+        return materialize(read_sheet_folder(self.spark, f"{self.root}/workbooks"))
 
     def trade_sheets(self) -> DataFrame:
         """The sheet rows of the trade reports: those delivered as rows, or else those of the workbooks."""
@@ -53,13 +55,14 @@ class Landing:
         """The sheet rows of the dictionaries. Files in ``dict_workbooks`` do not state their year, and get ``year``."""
         if self._has_table("dict_sheet_rows"):
             return read_table(self.spark, self.root, "dict_sheet_rows")
-        rows = sheet_rows(read_workbook_folder(self.spark, f"{self.root}/dict_workbooks"))
-        return materialize(rows.withColumn("year", F.lit(year)))
+        return materialize(read_sheet_folder(self.spark, f"{self.root}/dict_workbooks").withColumn("year", F.lit(year)))
+
+    def holds(self, *names: str) -> bool:
+        """Whether one of these deliveries has landed, as a table or as a folder."""
+        return any(self._has_table(name) or path_exists(self.spark, f"{self.root}/{name}") for name in names)
 
     def _has_table(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.root}/{name}.parquet")
 
-    def _read(self, name: str, read_folder: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        if self._has_table(name):
-            return read_table(self.spark, self.root, name)
-        return read_folder(self.spark, f"{self.root}/{name}")
+    def _read(self, name: str, read_folder: Callable[[str], DataFrame]) -> DataFrame:
+        return read_table(self.spark, self.root, name) if self._has_table(name) else read_folder(f"{self.root}/{name}")

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_list(spark: SparkSession, path: str, schema: str, line_end: str = "\r\n") -> DataFrame:
+def read_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read UTF-8 files with a header line, semicolons and doubled quotes; a byte order mark is allowed.
 
     Only an empty field is null, so ``NA`` stays a country code. Reading fails on a header that differs from
-    ``schema`` and on a malformed line. Naming the line end keeps line breaks inside quoted values as they are.
+    ``schema`` and on a malformed line. Lines end in CRLF or LF, as the header does, and alike in all files. Line
+    breaks inside quoted values stay as they are.
     """
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     return spark.read.csv(
         path,
         schema=schema,

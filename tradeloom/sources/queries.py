@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.schemas import ETL_LOG
 from tradeloom.session import materialize
-from tradeloom.sources.database import Database
+from tradeloom.sources.database import Database, chosen_database
 from tradeloom.sources.pages import file_links, table_cells
 from tradeloom.sources.sheets import sheet_cells, sheet_rows, stack_by_header
 from tradeloom.sources.tables import read_table
@@ -17,8 +17,6 @@ from tradeloom.sources.tables import read_table
 # Headers of the dictionary sheets' columns for exports, imports, the English name and notes.
 DICTIONARY_HEADERS = {"export_text": "Вивіз", "import_text": "Ввіз", "name_eng": "Name", "note": "Примітка"}
 
-EMBEDDED_DATABASE = Database("jdbc:derby:memory:tradeloom;create=true")
-
 
 def scan_workbook_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbook files that the archive pages link to."""
@@ -50,11 +48,16 @@ def database_round_trip(
     """Publish the load log to a database, first its history and then the days since ``append_from``, and read it back.
 
     The database is the argument, or else the one in the session's settings. Failing both it is an embedded one that
-    only this process sees, which serves a local session but not a cluster.
+    only this process sees, which serves a local session but not a cluster. A runtime that is NaN or infinite travels
+    as text in a column of its own, since the database would not hold it as a number.
     """
-    database = database or Database.from_settings(spark) or EMBEDDED_DATABASE
-    log = read_table(spark, data_dir, "etl_log")
+    database = chosen_database(spark, database)
+    schema = f"{ETL_LOG}, odd_runtime string"
+    odd_runtime = F.expr("if(abs(runtime_seconds) >= double('Infinity'), string(runtime_seconds), '')")
+    log = read_table(spark, data_dir, "etl_log").withColumn("odd_runtime", odd_runtime)
     is_recent = F.col("etl_date") >= append_from
-    database.replace(log.where(~is_recent), table, ETL_LOG)
-    database.append(log.where(is_recent), table, ETL_LOG)
-    return materialize(database.read(spark, table, ETL_LOG, split_by="etl_date"))
+    database.replace(log.where(~is_recent), table, schema)
+    database.append(log.where(is_recent), table, schema)
+    stored = database.read(spark, table, schema, split_by="etl_date")
+    runtime = F.coalesce("runtime_seconds", F.col("odd_runtime").try_cast("double"))
+    return materialize(stored.withColumn("runtime_seconds", runtime).drop("odd_runtime"))

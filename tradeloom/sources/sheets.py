@@ -20,12 +20,17 @@ FILE = ["source_file", "file_idx"]
 cloudpickle.register_pickle_by_value(xlsx)
 
 
+def decode_sheets(workbooks: DataFrame) -> DataFrame:
+    """Decode each workbook's first sheet into rows of cells; an unreadable file gives one row with an ``error``."""
+    return workbooks.select(*FILE, "content").mapInArrow(xlsx.decode_batches, SHEET_ROWS)
+
+
 def sheet_rows(workbooks: DataFrame) -> DataFrame:
-    """Decode each workbook's first sheet into rows of cells; an unreadable file gives one row with an ``error``.
+    """:func:`decode_sheets` for a table, one of whose row groups may hold thousands of workbooks.
 
     Decoding costs far more than moving the compressed files, so they are first spread evenly over the tasks.
     """
-    return workbooks.select(*FILE, "content").hint("rebalance", "file_idx").mapInArrow(xlsx.decode_batches, SHEET_ROWS)
+    return decode_sheets(workbooks.select(*FILE, "content").hint("rebalance", "file_idx"))
 
 
 def sheet_cells(rows: DataFrame) -> DataFrame:

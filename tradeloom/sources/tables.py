@@ -1,4 +1,4 @@
-"""Parquet input tables, kept side by side in one folder as ``<name>.parquet``."""
+"""Input tables, kept side by side in one folder as ``<name>.parquet``."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.schemas import INPUT_TABLES, column_names
 from tradeloom.session import path_exists
+from tradeloom.sources.folders import FOLDER_SHAPES, stream_files
+
+# The one table of a warehouse whose files are never rewritten. A stream would take a rewritten row for a new one.
+_APPEND_ONLY = "etl_log"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,7 +23,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Read an input table as a stream in which every file counts once, when it lands."""
-    # The file source takes a plain path for a folder. As a pattern, the path may also be a single file.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    """Follow a source as a stream in which every file counts once, when it lands, however old it is.
+
+    The source is the table ``<name>.parquet``, or else the folder ``<name>``: a landing folder of payloads, workbooks
+    or run reports, or a warehouse's audit log. Without either, :class:`FileNotFoundError` is raised.
+    """
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    folder = f"{data_dir}/{name}"
+    if path_exists(spark, f"{folder}.parquet"):
+        # The file source takes a plain path for a folder. As a pattern, the path may also be a single file.
+        return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    if name in FOLDER_SHAPES and path_exists(spark, folder):
+        return FOLDER_SHAPES[name](stream_files(spark, folder, files_per_batch))
+    if name == _APPEND_ONLY and path_exists(spark, folder):
+        return reader.option("recursiveFileLookup", True).parquet(folder)
+    raise FileNotFoundError(f"{data_dir} has no source {name} that a stream can follow")

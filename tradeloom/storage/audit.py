@@ -1,21 +1,27 @@
-"""Runs of a job, and the audit log that records each attempt at each of their steps."""
+"""Runs of a job, and the audit log that records each attempt at each of their steps.
+
+The log has a folder per run date and in it one per run, so a run finds its own rows however long the history is.
+Files are only ever added, which lets a stream follow the log.
+"""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import functools
+import hashlib
 import logging
 import time
 import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 
-from pyspark import inheritable_thread_target
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradeloom import schemas
-from tradeloom.session import scratch_scope
+from tradeloom.session import add_small_file, arrow_table, empty_table, path_exists, scratch_scope, side_by_side
 from tradeloom.storage.table import BY_ENTRY, Table, TableSpec, Written
 from tradeloom.storage.warehouse import Warehouse
 from tradeloom.vocabulary import ERROR, SUCCESS
@@ -24,24 +30,12 @@ logger = logging.getLogger(__name__)
 
 AUDIT_LOG = TableSpec("etl_log", f"{schemas.ETL_LOG}, run_id string, attempt int", BY_ENTRY)
 
-_AUDIT_ROW = """
-    SELECT :etl_date AS etl_date, :source_name AS source_name, CAST(:records AS bigint) AS records_loaded,
-           :status AS status, :message AS message, CAST(:seconds AS double) AS runtime_seconds,
-           current_timestamp() AS executed_at, :run_id AS run_id, CAST(:attempt AS int) AS attempt
-"""
-
-
-def append_to_log(warehouse: Warehouse, rows: DataFrame, entry: str | None = None) -> Written:
-    """Append log rows that no run of this library produced, such as earlier history or another tool's reports."""
-    unattributed = rows.selectExpr("*", "CAST(NULL AS string) AS run_id", "CAST(NULL AS int) AS attempt")
-    return warehouse.table(AUDIT_LOG).append(unattributed, entry)
-
 
 @dataclass
 class Run:
     """One run of a job for one date.
 
-    To restart a run that stopped, use :meth:`resume` with its ``run_id``.
+    To restart a run that stopped, use :meth:`resume` with its date and ``run_id``.
     """
 
     warehouse: Warehouse
@@ -57,7 +51,7 @@ class Run:
         """Continue a run from its audit rows: steps that succeeded are skipped, and attempts count on."""
         run = cls(warehouse, run_date, run_id, **options)
         for step, attempt, status in run.audit_rows().select("source_name", "attempt", "status").collect():
-            run._attempts[step] = max(attempt, run._attempts.get(step, 0))
+            run._attempts[step] = max(attempt, run.attempts(step))
             if status == SUCCESS:
                 run._finished.add(step)
         return run
@@ -88,38 +82,58 @@ class Run:
 
     def steps_together(self, loads: Mapping[str, Callable[[], Written]]) -> None:
         """Run steps that do not depend on one another at the same time. If one fails, the others still finish."""
-        in_session = inheritable_thread_target(self.warehouse.spark)
-        with ThreadPoolExecutor(len(loads)) as pool:
-            started = [pool.submit(in_session(self.step), name, load) for name, load in loads.items()]
-        for step in started:
-            step.result()
+        side_by_side(self.warehouse.spark, [functools.partial(self.step, name, load) for name, load in loads.items()])
 
-    def audit_rows(self) -> DataFrame:
-        """This run's rows of the audit log."""
-        return self.table(AUDIT_LOG).read().where(F.col("run_id") == self.run_id)
-
-    def _attempt(self, source_name: str, load: Callable[[], Written]) -> Written:
-        self._attempts[source_name] = self._attempts.get(source_name, 0) + 1
+    @contextlib.contextmanager
+    def watched(self, source_name: str) -> Iterator[None]:
+        """Log an error that leaves the block, and remove the scratch tables that were made in it."""
         started = time.monotonic()
         try:
             with scratch_scope(self.warehouse.spark):
-                written = load()
+                yield
         except BaseException as error:
-            self._record(source_name, started, ERROR, 0, f"{type(error).__name__}: {error}")
+            self.record(source_name, ERROR, 0, f"{type(error).__name__}: {error}", time.monotonic() - started)
             raise
-        self._record(source_name, started, SUCCESS, written.rows, "")
+
+    def record(self, source_name: str, status: str, records: int, message: str, seconds: float = 0.0) -> None:
+        """Log one attempt. This takes no Spark job, so it works even if the executors are what failed."""
+        attempt = self._attempts[source_name] = self.attempts(source_name) + 1
+        logger.info("%s: %s, %d rows in %.1f s", source_name, status, records, seconds)
+        now = dt.datetime.now(dt.UTC)
+        row = (self.run_date, source_name, records, status, message, seconds, now, self.run_id, attempt)
+        content = pa.BufferOutputStream()
+        pq.write_table(arrow_table([row], AUDIT_LOG.schema), content)
+        path = f"{self._own_folder()}/{uuid.uuid4().hex}.parquet"
+        add_small_file(self.warehouse.spark, path, content.getvalue().to_pybytes())
+
+    def attempts(self, source_name: str) -> int:
+        """How many attempts at a step this run has logged."""
+        return self._attempts.get(source_name, 0)
+
+    def import_log_rows(self, rows: DataFrame, label: str) -> Written:
+        """Log rows from elsewhere, such as history or another tool's reports. The same ``label`` replaces them."""
+        unattributed = rows.selectExpr("*", "CAST(NULL AS string) AS run_id", "CAST(NULL AS int) AS attempt")
+        return self._day().append(unattributed, self._entry(label))
+
+    def audit_rows(self) -> DataFrame:
+        """This run's rows of the audit log."""
+        spark, folder = self.warehouse.spark, self._own_folder()
+        if not path_exists(spark, folder):
+            return empty_table(spark, AUDIT_LOG.schema)
+        return spark.read.schema(AUDIT_LOG.schema).parquet(folder)
+
+    def _attempt(self, source_name: str, load: Callable[[], Written]) -> Written:
+        started = time.monotonic()
+        with self.watched(source_name):
+            written = load()
+        self.record(source_name, SUCCESS, written.rows, "", time.monotonic() - started)
         return written
 
-    def _record(self, source_name: str, started: float, status: str, records: int, message: str) -> None:
-        values = {
-            "etl_date": self.run_date,
-            "source_name": source_name,
-            "records": records,
-            "status": status,
-            "message": message,
-            "seconds": time.monotonic() - started,
-            "run_id": self.run_id,
-            "attempt": self._attempts[source_name],
-        }
-        logger.info("%(source_name)s: %(status)s, %(records)d rows in %(seconds).1f s", values)
-        self.table(AUDIT_LOG).append(self.warehouse.spark.sql(_AUDIT_ROW, values))
+    def _day(self) -> Table:
+        return self.table(replace(AUDIT_LOG, name=f"{AUDIT_LOG.name}/run_date={self.run_date}"))
+
+    def _entry(self, label: str) -> str:
+        return f"{label}-{hashlib.sha256(self.run_id.encode()).hexdigest()[:16]}"
+
+    def _own_folder(self) -> str:
+        return f"{self._day().path}/{BY_ENTRY.column}={self._entry('run')}"

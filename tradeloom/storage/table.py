@@ -7,6 +7,8 @@ that it replaces. Two loads must not write the same partition at the same time.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 from tradeloom.operators.joins import join_null_safe
 from tradeloom.operators.ordered import keep_latest
 from tradeloom.schemas import column_names
-from tradeloom.session import locate, materialize_measured, observe, path_exists
+from tradeloom.session import empty_table, locate, materialize_measured, observe, path_exists
+
+_JOB_ID = re.compile(r"\w{8}(-\w{4}){3}-\w{12}")
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,10 @@ class Partitioning:
     expression: str
     regroup: bool = False
 
+    def parse(self, value: str) -> Any:
+        """A value of the column, from the text in its folder's name."""
+        return {"int": int, "date": dt.date.fromisoformat, "string": str}[self.type](value)
+
 
 BY_YEAR = Partitioning("year", "int", "year")
 
@@ -99,6 +107,19 @@ class Table:
             return []
         return sorted(value for (value,) in self._scan().select(self._partitioning.column).distinct().collect())
 
+    def versions(self) -> dict[str, str]:
+        """For each partition folder, the id of the job that wrote it.
+
+        Spark puts that id into every file name, so this only lists folders.
+        """
+        files, pattern = locate(self.spark, f"{self.path}/{self._partitioning.column}=*")
+        is_data = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")("part-*")
+        versions = {}
+        for folder in (status.getPath() for status in files.globStatus(pattern) or ()):
+            if written := files.listStatus(folder, is_data):
+                versions[folder.getName().partition("=")[2]] = _JOB_ID.search(written[0].getPath().getName())[0]
+        return versions
+
     def replace_partitions(self, batch: DataFrame) -> Written:
         """Replace exactly the partitions that occur in ``batch``. An empty batch changes nothing."""
         rows, observation = observe(self._with_partition(batch), **self._metrics())
@@ -106,9 +127,9 @@ class Table:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         return Written(**observation.get)
 
-    def replace(self, rows: DataFrame) -> Written:
-        """Replace the whole table. Partitions that ``rows`` lacks are emptied after the others are in place."""
-        before = self.partitions()
+    def replace(self, rows: DataFrame, partitions: Collection[Any] | None = None) -> Written:
+        """Replace the whole table, or some partitions. Those that ``rows`` lacks are emptied after the others."""
+        before = [*map(self._partitioning.parse, self.versions())] if partitions is None else partitions
         written = self.replace_partitions(rows)
         for value in set(before).difference(written.partitions):
             nothing = self._empty().drop(self._partitioning.column)
@@ -123,19 +144,23 @@ class Table:
         """The rows of ``batch`` whose partition the table does not hold yet."""
         return batch.where(~F.expr(self._partitioning.expression).isin(*self.partitions()))
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Written:
+    def merge(
+        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], extent: Written | None = None
+    ) -> Written:
         """Rewrite the partitions that ``batch`` touches as ``combine(their stored rows, batch)``.
 
-        The batch is computed once. Other partitions are neither read nor written.
+        Other partitions are neither read nor written. The batch is staged to find its partitions, unless the caller
+        has it stored already and gives its ``extent``.
         """
         self._finish_interrupted_swap()
-        staged, metrics = materialize_measured(batch, **self._metrics())
-        written = Written(**metrics)
-        if written.rows:
-            self.replace_partitions(combine(self.read(written.partitions), staged))
-        return written
-
-    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> Written:
+        if extent is None:
+            batch, metrics = materialize_measured(batch, **self._metrics())
+            extent = Written(**metrics)
+        if extent.rows:
+            self.replace_partitions(combine(self.read(extent.partitions), batch))
+        return extent
+
+    def upsert(self, batch: DataFrame, keys: Sequence[str], extent: Written | None = None) -> Written:
         """Remove the stored rows whose key occurs in ``batch``, and insert all of the batch.
 
         Null keys match each other. A key must determine its partition.
@@ -144,9 +169,11 @@ class Table:
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             return join_null_safe(stored, new.select(*keys).distinct(), keys, "left_anti").unionByName(new)
 
-        return self.merge(batch.select(*self.columns), combine)
+        return self.merge(batch.select(*self.columns), combine, extent)
 
-    def upsert_newer(self, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Written:
+    def upsert_newer(
+        self, batch: DataFrame, keys: Sequence[str], version: Sequence[str], extent: Written | None = None
+    ) -> Written:
         """Keep, per key, the rows of the greatest ``version``, be they stored or in ``batch``.
 
         An equal version leaves the stored rows, so batches may come in any order and more than once.
@@ -156,7 +183,7 @@ class Table:
             both = stored.withColumn("_stored", F.lit(True)).unionByName(new.withColumn("_stored", F.lit(False)))
             return keep_latest(both, keys, [*version, "_stored"])
 
-        return self.merge(batch.select(*self.columns), combine)
+        return self.merge(batch.select(*self.columns), combine, extent)
 
     def _finish_interrupted_swap(self) -> None:
         """Move in a partition that a killed job had written in full, and whose old folder it had already dropped.
@@ -174,7 +201,7 @@ class Table:
         return self.spark.read.schema(self._stored_schema).parquet(self.path) if self.exists() else self._empty()
 
     def _empty(self) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self._stored_schema}>>)) LIMIT 0")
+        return empty_table(self.spark, self._stored_schema)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         column, expression = self._partitioning.column, self._partitioning.expression

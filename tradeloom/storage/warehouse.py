@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
-from tradeloom.session import scratch_folder
+from tradeloom.session import scratch_folder, side_by_side
 from tradeloom.sources.tables import read_table
 from tradeloom.storage.table import BY_YEAR, Table, TableSpec, by_month
 
@@ -52,8 +53,11 @@ class Warehouse:
     def working_copy(cls, spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
         """A scratch warehouse that starts with copies of input tables, to try a load without touching them."""
         warehouse = cls.scratch(spark)
-        for spec in specs:
+
+        def copy(spec: TableSpec) -> None:
             warehouse.table(spec).replace(read_table(spark, data_dir, spec.name))
+
+        side_by_side(spark, [functools.partial(copy, spec) for spec in specs])
         return warehouse
 
     def path(self, name: str) -> str:

@@ -7,10 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tradeloom.defaults import RUN_DATE
+from tradeloom.plans.jobs import refreshed_copy
+from tradeloom.quality.marts import control_totals
 from tradeloom.sources.tables import stream_table
 from tradeloom.storage.table import TableSpec
 from tradeloom.storage.warehouse import Warehouse
-from tradeloom.streaming import monitoring, rates, trade
+from tradeloom.streaming import marts, monitoring, rates, trade
 from tradeloom.streaming.runner import catch_up
 
 
@@ -60,3 +63,12 @@ def stream_etl_retry_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed load with the retry that repaired it, if any."""
     log = stream_table(spark, data_dir, "etl_log")
     return _final_table(log, monitoring.track_repairs, monitoring.FAILURE_REPAIRS)
+
+
+def stream_landing_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of both marts after the landed payloads and workbooks have streamed through every layer."""
+    sources = [stream_table(spark, data_dir, name) for name in ("rate_payloads", "workbooks")]
+    warehouse = refreshed_copy(spark, data_dir, RUN_DATE)
+    catch_up(marts.track_marts(*sources, warehouse))
+    catch_up(monitoring.track_hourly_health(stream_table(spark, warehouse.root, "etl_log"), warehouse))
+    return control_totals(warehouse.read)

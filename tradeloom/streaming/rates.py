@@ -10,8 +10,8 @@ from tradeloom import schemas
 from tradeloom.functions.numbers import is_finite
 from tradeloom.ingest.rates import REJECTED_PAYLOADS, check_payloads, delivered_rates
 from tradeloom.operators.medians import exact_medians
-from tradeloom.session import materialize
-from tradeloom.storage.table import TableSpec, by_day, by_month
+from tradeloom.session import materialize_measured
+from tradeloom.storage.table import TableSpec, Written, by_day, by_month
 from tradeloom.storage.warehouse import Warehouse
 from tradeloom.streaming.runner import maintain
 
@@ -30,14 +30,27 @@ LIVE_MEDIANS = TableSpec(
 )
 
 
+def store_payloads(warehouse: Warehouse, payloads: DataFrame, entry: str) -> Written:
+    """Keep the quotes of each feed's latest valid payload per day, and quarantine the invalid ones as ``entry``.
+
+    Returns the number of quotes in the valid payloads, and their days.
+    """
+    checked, valid = materialize_measured(
+        check_payloads(payloads),
+        rows=F.expr("coalesce(sum(array_size(quotes)), 0)"),
+        partitions=F.expr("collect_set(if(reason IS NULL, run_date, NULL))"),
+    )
+    warehouse.table(REJECTED_PAYLOADS).append(checked.where("reason IS NOT NULL"), entry)
+    return warehouse.table(FEED_RATES).upsert_newer(
+        delivered_rates(checked), ["feed", "date"], version=["landed_at", "payload_id"], extent=Written(**valid)
+    )
+
+
 def ingest_payloads(payloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the quotes of each feed's latest valid payload per day. An invalid or older payload replaces nothing."""
+    """Apply :func:`store_payloads` to each batch. An invalid or older payload replaces nothing."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        checked = materialize(check_payloads(batch))
-        warehouse.table(REJECTED_PAYLOADS).append(checked.where("reason IS NOT NULL"), f"{FEED_RATES.name}-{number}")
-        quotes = delivered_rates(checked)
-        warehouse.table(FEED_RATES).upsert_newer(quotes, keys=["feed", "date"], version=["landed_at", "payload_id"])
+        store_payloads(warehouse, batch, f"{FEED_RATES.name}-{number}")
 
     return maintain(payloads, warehouse, FEED_RATES, handle)
 

@@ -12,7 +12,7 @@ from tradeloom.models.flows import EXPORT_VALUE, IMPORT_VALUE, IS_COUNTRY_LINE,
 from tradeloom.schemas import MONEY
 from tradeloom.session import materialize
 from tradeloom.sources.sheets import sheet_rows
-from tradeloom.storage.table import BY_YEAR, TableSpec, by_month
+from tradeloom.storage.table import BY_YEAR, TableSpec, Written, by_month
 from tradeloom.storage.warehouse import Warehouse
 from tradeloom.streaming.runner import maintain
 from tradeloom.vocabulary import MISCELLANEOUS_LABEL, TOTAL_LABEL
@@ -29,16 +29,20 @@ _MONTH = ["country", "year", "period"]
 _VERSION = ["source_file", "export_runtotal", "import_runtotal"]
 
 
+def store_workbooks(warehouse: Warehouse, workbooks: DataFrame, entry: str) -> Written:
+    """Keep the lines of each file name's latest usable delivery, and quarantine the skipped files as ``entry``."""
+    rows = materialize(sheet_rows(workbooks))
+    outline = materialize(trade_reports.outline_reports(rows))
+    warehouse.table(trade_reports.SKIPPED_FILES).append(trade_reports.skipped_files(outline), entry)
+    lines = trade_reports.accepted_lines(trade_reports.flatten_reports(rows, outline))
+    return warehouse.table(WORKBOOK_LINES).upsert_newer(lines, ["source_file"], ["file_idx"])
+
+
 def ingest_workbooks(workbooks: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the lines of each file name's latest usable delivery. A skipped or older one replaces nothing."""
+    """Apply :func:`store_workbooks` to each batch. A skipped or older delivery replaces nothing."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        rows = materialize(sheet_rows(batch))
-        outline = materialize(trade_reports.outline_reports(rows))
-        quarantine = warehouse.table(trade_reports.SKIPPED_FILES)
-        quarantine.append(trade_reports.skipped_files(outline), f"{WORKBOOK_LINES.name}-{number}")
-        lines = trade_reports.accepted_lines(trade_reports.flatten_reports(rows, outline))
-        warehouse.table(WORKBOOK_LINES).upsert_newer(lines, ["source_file"], ["file_idx"])
+        store_workbooks(warehouse, batch, f"{WORKBOOK_LINES.name}-{number}")
 
     return maintain(workbooks, warehouse, WORKBOOK_LINES, handle)
 
