@@ -5,8 +5,9 @@ All start from one quote per currency and day. However many rows a currency has,
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,24 +98,23 @@ def monthly_volatility(quotes: DataFrame) -> DataFrame:
 def smoothed_trend(quotes: DataFrame, weight: float = 0.2, max_move: float = 0.1) -> DataFrame:
     """Exponential smoothing in which a quote counts as at most ``max_move`` away from the trend so far.
 
-    Each value depends non-linearly on the one before, which no window can express. Spark partitions and sorts the
-    quotes, and one pass over the Arrow batches carries a single number from row to row.
+    Each value depends non-linearly on the one before, which no window can express. Spark gathers each currency's
+    series, which the calendar bounds, and all series of an Arrow batch take each step together.
     """
 
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        currency, level = None, 0.0
-        for batch in batches:
-            levels = []
-            for code, rate in zip(batch["currency_code"].to_pylist(), batch["rate"].to_numpy().tolist()):
-                if code == currency:
-                    limited = min(max(rate, (1 - max_move) * level), (1 + max_move) * level)
-                    level = weight * limited + (1 - weight) * level
-                else:
-                    currency, level = code, rate
-                levels.append(level)
-            yield batch.append_column("smoothed", pa.array(levels, pa.float64()))
-
-    ordered = quotes.select("currency_code", "date", "rate").repartition("currency_code")
-    return ordered.sortWithinPartitions("currency_code", "date").mapInArrow(
-        smooth, "currency_code string, date date, rate double, smoothed double"
+    def smooth(series: pa.Array) -> pa.Array:
+        levels, lengths = series.flatten().to_numpy().copy(), series.value_lengths().to_numpy()
+        firsts = np.cumsum(lengths) - lengths
+        for step in range(1, lengths.max(initial=0)):
+            at = firsts[lengths > step] + step
+            before = levels[at - 1]
+            limited = levels[at].clip((1 - max_move) * before, (1 + max_move) * before)
+            levels[at] = weight * limited + (1 - weight) * before
+        return pa.ListArray.from_arrays(np.append(firsts, len(levels)), levels)
+
+    return (
+        quotes.groupBy("currency_code")
+        .agg(F.sort_array(F.collect_list(F.struct("date", "rate"))).alias("series"))
+        .withColumn("smoothed", F.arrow_udf(smooth, "array<double>")("series.rate"))
+        .selectExpr("currency_code", "inline(arrays_zip(series.date, series.rate, smoothed)) AS (date, rate, smoothed)")
     )
