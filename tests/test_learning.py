@@ -8,15 +8,15 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests import samples
 from tests.brute_force import lowest_segment_cost
 from tests.support import assert_rows, day, run_sql, settings, tuples
 from tradeloom.analytics.expected_sql import BENCHMARK_RATES, COUNTRY_MONTHLY_BALANCE, MACRO_PANEL, YEARLY_FLOWS
-from tradeloom.analytics.queries import country_monthly_balance
+from tradeloom.analytics.queries import country_monthly_balance, macro_panel
 from tradeloom.functions.expected_sql import code, normalized, trimmed
 from tradeloom.learning import export_forecast, labels, queries, regression
 from tradeloom.learning.baskets import export_baskets
@@ -27,6 +27,7 @@ from tradeloom.models.expected_sql import PRODUCT_SUBGROUPS
 from tradeloom.session import local_table, materialize
 
 CUTOFF = day("2025-07-01")
+PANEL = ", ".join(["date date", *(f"{name} double" for name in VARIABLES)])
 YEARLY = "country string, product_id string, exports decimal(38,6)"
 
 
@@ -165,6 +166,25 @@ def test_the_search_widens_until_it_finds_near_best_matches_among_many_baskets(s
     _assert_near_best(nearest_markets(export_baskets(local_table(spark, rows, YEARLY)), block=8), matrix)
 
 
+def test_the_search_keeps_its_recall_on_flat_baskets_and_a_crowd_of_equal_ones(spark):
+    matrix = np.random.default_rng(1).integers(1, 100, (6_000, 30))
+    matrix[:2_000] = matrix[0]
+    baskets = pd.DataFrame(matrix, [f"c{n}" for n in range(6_000)], [f"{n:02}" for n in range(30)])
+    yearly = spark.createDataFrame(pa.Table.from_pandas(baskets.stack().reset_index(name="exports")))
+    found = nearest_markets(export_baskets(yearly.toDF("country", "product_id", "exports")), block=8, shard_rows=1_000)
+    _assert_near_best(found, baskets)
+
+
+def test_the_classifier_keeps_every_piece_of_a_large_vocabulary(spark, warehouse):
+    letters = np.random.default_rng(2).choice(list("бвгджзклмнпрстфхцчшщ"), (10_000, 26))
+    products = [(f"{n % 90 + 10} {''.join(row)}", str(n % 90 + 10)) for n, row in enumerate(letters)]
+    subgroups = local_table(spark, products, "subgroup string, product_id string")
+    labels.train_classifier(subgroups, warehouse)
+    assert warehouse.read(labels.PIECE_COUNTS).select("piece").distinct().count() > 200_000
+    classified = labels.classify_labels(warehouse, subgroups.selectExpr("subgroup AS product_name"))
+    assert_rows(labels.code_agreement(warehouse, classified), [(10_000, 10_000, 1.0)])
+
+
 def test_the_wording_of_a_label_gives_its_code(spark, data_dir):
     classified = queries.classify_product_labels(spark, data_dir)
     wording = trimmed(f"regexp_replace({normalized('product_name')}, '[0-9]', '', 'g')")
@@ -178,14 +198,13 @@ def test_the_wording_of_a_label_gives_its_code(spark, data_dir):
     assert (checkable.predicted_id == checkable.stated_id).mean() >= 0.95
 
 
-def test_a_stored_classifier_repairs_damaged_codes(spark, tmp_path):
+def test_a_stored_classifier_repairs_damaged_codes(spark, warehouse):
     products = [("01 живі коні", "01"), ("27 природний газ", "27"), ("99", "99"), (None, None)]
-    model = labels.train_classifier(local_table(spark, products, "subgroup string, product_id string"))
-    model.save(f"{tmp_path}/model")
+    labels.train_classifier(local_table(spark, products, "subgroup string, product_id string"), warehouse)
     # The damaged labels are made up for the test.
     damaged = ["27 ЖИВI KОНI", "7 природнй газ", "27\xa0"]
     raw = samples.raw_lines(spark, [("2025-01", "A", label, 1, 1) for label in damaged])
-    classified = labels.classify_labels(PipelineModel.load(f"{tmp_path}/model"), raw)
+    classified = labels.classify_labels(warehouse, raw)
     assert_rows(classified.select("stated_id", "predicted_id"), [("27", "01"), ("07", "27")])
 
 
@@ -198,9 +217,8 @@ def _simulated_panel(months: int) -> list[tuple]:
 
 
 def test_the_joint_forecast_recovers_a_known_economy(spark):
-    schema = ", ".join(["date date", *(f"{name} double" for name in VARIABLES)])
     months = _simulated_panel(606)
-    found = forecast_panel(local_table(spark, months[:600], schema), shrinkage=0).toArrow().to_pandas()
+    found = forecast_panel(local_table(spark, months[:600], PANEL), shrinkage=0).toArrow().to_pandas()
     paths = found.set_index(["indicator", "horizon"])
     assert paths.rate_response["policy_rate", 1] == pytest.approx(1)
     assert paths.rate_response["inflation"].tolist() == pytest.approx([0] + [-0.5] * 5, abs=0.06)
@@ -209,7 +227,22 @@ def test_the_joint_forecast_recovers_a_known_economy(spark):
     held_out = {(name, date): value for date, *values in months[600:] for name, value in zip(VARIABLES, values)}
     actual = pd.Series([held_out[key] for key in zip(found.indicator, found.date)])
     assert len(found) == 36 and actual.between(found.lower, found.upper).mean() >= 0.75
-    assert forecast_panel(local_table(spark, months[:5], schema)).isEmpty()
+    with pytest.raises(ValueError, match="a fit needs 6"):
+        forecast_panel(local_table(spark, months[:5], PANEL))
+
+
+def test_after_a_gap_the_joint_forecast_starts_where_it_knows_the_last_change(spark):
+    months = _simulated_panel(44)
+    unbroken = forecast_panel(local_table(spark, months[:40], PANEL))
+    assert_rows(forecast_panel(local_table(spark, months[:40] + months[43:], PANEL)), tuples(unbroken))
+
+
+def test_the_joint_forecast_covers_held_out_months_of_the_input_tables(spark, data_dir):
+    panel = materialize(macro_panel(spark, data_dir).selectExpr("date", *(f"double({name})" for name in VARIABLES)))
+    actual = panel.unpivot("date", list(VARIABLES), "indicator", "actual").dropna()
+    forecasts = forecast_panel(panel.where(F.col("date") < CUTOFF))
+    found = forecasts.join(actual, ["indicator", "date"]).toArrow().to_pandas()
+    assert len(found) >= 30 and found.actual.between(found.lower, found.upper).mean() >= 0.75
 
 
 def test_the_joint_forecast_of_the_input_tables_has_widening_ranges(spark, any_dir):

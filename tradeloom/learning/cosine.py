@@ -1,7 +1,8 @@
-"""Best cosine matches within blocks of baskets. This helper runs on the executors and imports nothing else of ours."""
+"""Cosines between baskets and cell centres. This helper runs on the executors and imports nothing else of ours."""
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,48 +11,71 @@ import pyarrow.compute as pc
 
 MATCHES = "country string, neighbour string, similarity double"
 
-Block = tuple[pa.Array, np.ndarray]
+_VISITORS_AT_ONCE = 2048
 
 
-def unit_vectors(baskets: pa.RecordBatch, codes: list[str]) -> Block:
-    """The countries of a batch, and their baskets as the rows of a matrix, each of length 1."""
-    products = baskets["products"]
-    rows = np.repeat(np.arange(len(baskets)), products.value_lengths())
+def unit_vectors(products: pa.ListArray, shares: pa.ListArray, codes: list[str]) -> np.ndarray:
+    """Baskets as the rows of a matrix, each of length 1."""
+    rows = np.repeat(np.arange(len(products)), products.value_lengths())
     columns = pc.index_in(products.flatten(), pa.array(codes, products.type.value_type))
-    matrix = np.zeros((len(baskets), len(codes)))
-    matrix[rows, columns] = baskets["shares"].flatten()
-    return baskets["country"], matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], codes: list[str], size: int) -> Iterator[Block]:
-    for batch in batches:
-        for start in range(0, len(batch), size):
-            yield unit_vectors(batch.slice(start, size), codes)
-
-
-def _best_matches(first: Block, second: Block) -> Iterator[pa.RecordBatch]:
-    """For each country of either block, the most similar other country in the opposite block."""
-    ids = pa.concat_arrays([first[0], second[0]]).dictionary_encode().indices.to_numpy()
-    cosines = first[1] @ second[1].T
-    cosines[ids[: len(cosines), None] == ids[None, len(cosines) :]] = -1.0
-    for countries, others, scores in ((first[0], second[0], cosines), (second[0], first[0], cosines.T)):
-        best = scores.argmax(axis=1)
-        similarity = scores[np.arange(len(best)), best].clip(max=1.0)
-        matches = pa.record_batch({"country": countries, "neighbour": others.take(best), "similarity": similarity})
-        yield matches.filter(similarity >= 0)
-
-
-def match_nearby(batches: Iterator[pa.RecordBatch], codes: list[str], size: int) -> Iterator[pa.RecordBatch]:
-    """Compare each block of ``size`` consecutive baskets with itself and with the block before it."""
-    before = None
-    for block in _blocks(batches, codes, size):
-        yield next(_best_matches(block, block))
-        if before is not None:
-            yield from _best_matches(block, before)
-        before = block
-
-
-def match_probes(batches: Iterator[pa.RecordBatch], codes: list[str], probes: Block) -> Iterator[pa.RecordBatch]:
-    """Compare every basket with a fixed set of probes."""
-    for batch in batches:
-        yield from _best_matches(unit_vectors(batch, codes), probes)
+    matrix = np.zeros((len(products), len(codes)))
+    matrix[rows, columns] = shares.flatten()
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def fit_centres(sample: np.ndarray, count: int, rounds: int = 4) -> np.ndarray:
+    """Spherical k-means from the sample's first ``count`` baskets. Centres that attract none are dropped."""
+    centres = sample[:count]
+    for _ in range(rounds):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, (sample @ centres.T).argmax(axis=1), sample)
+        sums = sums[sums.any(axis=1)]
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
+
+
+def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> pa.ListArray:
+    """For each basket, the ``count`` cells whose centres are most similar to it, the best first."""
+    parts = np.array_split(vectors, len(vectors) // _VISITORS_AT_ONCE + 1)
+    ranked = np.concatenate([np.argsort(-part @ centres.T, axis=1)[:, :count] for part in parts])
+    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * count, ranked.ravel().astype(np.int32))
+
+
+def best_matches(visitors: pa.RecordBatch, members: pa.RecordBatch, codes: list[str]) -> pa.RecordBatch:
+    """Each visitor's most similar other country among the members of the ``cells`` that it lists."""
+    left, right = (unit_vectors(rows["products"], rows["shares"], codes) for rows in (visitors, members))
+    own = pc.index_in(visitors["country"], members["country"]).fill_null(-1).to_numpy()
+    homes, visited = members["cells"].flatten().to_numpy(), visitors["cells"].flatten().to_numpy()
+    by_cell = np.argsort(visited)
+    guests, visited = np.repeat(np.arange(len(left)), visitors["cells"].value_lengths())[by_cell], visited[by_cell]
+    best, neighbour = np.full(len(left), -1.0), np.zeros(len(left), np.int64)
+    for cell in np.intersect1d(homes, visited):
+        rows, hosts = guests[slice(*np.searchsorted(visited, [cell, cell + 1]))], np.flatnonzero(homes == cell)
+        cosines = np.where(own[rows, None] == hosts, -1.0, left[rows] @ right[hosts].T)
+        better = cosines.max(axis=1) > best[rows]
+        best[rows[better]], neighbour[rows[better]] = cosines[better].max(axis=1), hosts[cosines[better].argmax(axis=1)]
+    found = [visitors["country"], members["country"].take(neighbour), pa.array(best.clip(max=1.0))]
+    return pa.record_batch(found, ["country", "neighbour", "similarity"]).filter(best >= 0)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in filter(len, batches):
+        turns = batch["turn"].to_numpy()
+        cuts = {*(np.flatnonzero(np.diff(turns)) + 1).tolist(), *range(0, len(batch), _VISITORS_AT_ONCE), len(batch)}
+        yield from ((turns[start], batch[start:end]) for start, end in itertools.pairwise(sorted(cuts)))
+
+
+def match_in_shards(batches: Iterator[pa.RecordBatch], codes: list[str]) -> Iterator[pa.RecordBatch]:
+    """Go through rows sorted by ``turn``. Turn 2n holds the members of shard n, and turn 2n + 1 its visitors."""
+    held, members = None, None
+    for turn, runs in itertools.groupby(_runs(batches), key=lambda run: run[0]):
+        if turn % 2 == 0:
+            held, members = turn, pa.concat_batches([rows for _, rows in runs])
+        elif held == turn - 1:
+            yield from (best_matches(visitors, members, codes) for _, visitors in runs)
+
+
+def match_all(batches: Iterator[pa.RecordBatch], codes: list[str], probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Compare a fixed set of probes with every basket. Both must list one and the same cell."""
+    for members in filter(len, batches):
+        yield best_matches(probes, members, codes)

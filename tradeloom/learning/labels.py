@@ -1,19 +1,25 @@
-"""Telling a product's code from its wording, to check or repair report labels whose code is damaged."""
+"""Telling a product's code from its wording, to check or repair report labels whose code is damaged.
+
+The model is naive Bayes over pieces of the wording. It is a table with a count for every piece and code that occur
+together, however many there are, and a label is scored by joining its pieces to that table.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import normalize_label, product_code, trim_space
+from tradeloom.operators.joins import join_salted, join_summary
 from tradeloom.operators.projection import with_evaluated
-from tradeloom.session import materialize_measured
+from tradeloom.session import materialize, materialize_measured
 from tradeloom.storage.table import TableSpec
+from tradeloom.storage.warehouse import Warehouse
 
+PIECE_COUNTS = TableSpec("label_classifier/pieces", "piece string, product_id string, examples bigint")
+CODE_COUNTS = TableSpec("label_classifier/codes", "product_id string, examples bigint, pieces bigint")
 LABEL_AGREEMENT = TableSpec("label_classifier/agreement", "labels bigint, agreeing bigint, agreement double")
 
 # Overlapping pieces of this many characters survive typing errors and changed word endings.
@@ -22,7 +28,7 @@ _PIECES = f"""array_distinct(transform(
     sequence(1, greatest(length(wording) + 3 - {_PIECE}, 1)),
     start -> substr(concat('^', wording, ' '), start, {_PIECE})
 ))"""
-_VOCABULARY_SIZE = 1 << 16
+_SMOOTHING = 0.01
 
 
 def wording(label: Column | str) -> Column:
@@ -30,43 +36,66 @@ def wording(label: Column | str) -> Column:
     return trim_space(F.translate(normalize_label(label), "0123456789", ""))
 
 
-def _with_pieces(rows: DataFrame, label: str) -> DataFrame:
-    return with_evaluated(rows, wording=wording(label)).where("wording != ''").withColumn("pieces", F.expr(_PIECES))
+def _worded(rows: DataFrame, label: str) -> DataFrame:
+    return with_evaluated(rows, wording=wording(label)).where("wording != ''")
 
 
-def train_classifier(subgroups: DataFrame) -> PipelineModel:
-    """Fit a naive Bayes model that predicts ``product_id`` from the wording of the dictionary's products."""
-    distinct = _with_pieces(subgroups, "subgroup").select("pieces", "product_id").distinct()
-    examples, found = materialize_measured(distinct, examples=F.count("*"))
-    if not found["examples"]:
+def train_classifier(subgroups: DataFrame, store: Warehouse) -> None:
+    """Count the pieces of each ``product_id`` in the dictionary's wordings, and keep the counts in ``store``."""
+    distinct = _worded(subgroups, "subgroup").select("wording", "product_id").distinct()
+    examples, found = materialize_measured(distinct.selectExpr("product_id", f"{_PIECES} AS pieces"), rows=F.count("*"))
+    if not found["rows"]:
         raise ValueError("the dictionary has no worded product to learn from")
-    stages = [
-        StringIndexer(inputCol="product_id", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="pieces", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.01),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    count = F.count("*").alias("examples")
+    pieces = examples.select("product_id", F.explode("pieces").alias("piece"))
+    store.table(PIECE_COUNTS).replace(pieces.groupBy("piece", "product_id").agg(count))
+    store.table(CODE_COUNTS).replace(examples.groupBy("product_id").agg(count, F.sum(F.size("pieces")).alias("pieces")))
+
+
+def _evidence(wordings: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each wording, a map from code to the sum of its pieces' weights. The key '' counts its known pieces."""
+    pieces = wordings.selectExpr("wording", f"explode({_PIECES}) AS piece")
+    return (
+        join_salted(pieces, weights, ["piece"])
+        .selectExpr("wording", "inline(array_append(weights, struct('' AS product_id, 1D AS weight)))")
+        .groupBy("wording", "product_id")
+        .agg(F.sum(F.col("weight").cast("decimal(18, 9)")).cast("double").alias("weight"))
+        .groupBy("wording")
+        .agg(F.expr("map_from_entries(collect_list(struct(product_id, weight))) AS evidence"))
+    )
+
 
+def classify_labels(store: Warehouse, trade_raw: DataFrame) -> DataFrame:
+    """For each distinct product label: the code that it states, and the one that its wording suggests.
 
-def known_codes(model: PipelineModel) -> list[str]:
-    """The product codes that the model saw in training, by class number."""
-    return model.stages[0].labels
+    A code's log likelihood is that of never having seen any of the label's known pieces, plus a weight for each that
+    it has seen. Only the codes are collected, and they have two characters.
+    """
+    weight = F.struct("product_id", F.log1p(F.col("examples") / _SMOOTHING).alias("weight"))
+    by_piece = store.read(PIECE_COUNTS).groupBy("piece").agg(F.collect_list(weight).alias("weights"))
+    weights, vocabulary = materialize_measured(by_piece, size=F.count("*"))
+    codes, examples, pieces = map(list, zip(*sorted(store.read(CODE_COUNTS).collect())))
+    priors = F.lit([math.log(count) for count in examples])
+    unseen = F.lit([-math.log(count / _SMOOTHING + vocabulary["size"]) for count in pieces])
 
+    def evidence(key: Column) -> Column:
+        return F.zeroifnull(F.try_element_at("evidence", key))
 
-def classify_labels(model: PipelineModel, trade_raw: DataFrame) -> DataFrame:
-    """For each distinct product label: the code that it states, and the one that its wording suggests."""
-    labels = trade_raw.select("product_name").distinct()
-    return model.transform(_with_pieces(labels, "product_name")).select(
+    scores = F.transform(F.lit(codes), lambda code, at: priors[at] + evidence(F.lit("")) * unseen[at] + evidence(code))
+    labels = materialize(_worded(trade_raw.select("product_name").distinct(), "product_name"))
+    known = join_summary(labels, _evidence(labels.select("wording").distinct(), weights), ["wording"], "left")
+    return with_evaluated(with_evaluated(known, scores=scores), best=F.array_max("scores")).select(
         "product_name",
         product_code("product_name").alias("stated_id"),
-        F.get(F.lit(known_codes(model)), F.col("prediction").cast("int")).alias("predicted_id"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        F.element_at(F.lit(codes), F.expr("int(array_position(scores, best))")).alias("predicted_id"),
+        F.expr("1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best)) AS confidence"),
     )
 
 
-def code_agreement(model: PipelineModel, classified: DataFrame) -> DataFrame:
+def code_agreement(store: Warehouse, classified: DataFrame) -> DataFrame:
     """How often the model agrees with labels that start with a two-digit code that it knows."""
-    checkable = classified.where("product_name RLIKE '^[0-9]{2}'").where(F.col("stated_id").isin(known_codes(model)))
+    known = store.read(CODE_COUNTS).selectExpr("product_id AS stated_id")
+    checkable = classified.where("product_name RLIKE '^[0-9]{2}'").join(known, "stated_id", "left_semi")
     return checkable.selectExpr(
         "count(*) AS labels",
         "count_if(predicted_id = stated_id) AS agreeing",

@@ -23,7 +23,7 @@ _MIN_CHANGES = 6
 
 
 def _consecutive_changes(states: DataFrame) -> DataFrame:
-    """For each month that follows two others: its change (``now_``) and the change before it (``before_``)."""
+    """For each month that follows two others: its ``levels``, its change (``now_``) and the one before it."""
 
     def at(variable: str, lag: int) -> str:
         return f"max({variable}) FILTER (WHERE lag = {lag})"
@@ -33,8 +33,9 @@ def _consecutive_changes(states: DataFrame) -> DataFrame:
         for lag, name in enumerate(("now", "before"))
         for variable in VARIABLES
     )
+    levels = F.array(*(F.expr(at(variable, 0)) for variable in VARIABLES)).alias("levels")
     lagged = states.selectExpr("*", "explode(array(0, 1, 2)) AS lag")
-    return lagged.groupBy(F.add_months("date", "lag").alias("date")).agg(*changes).dropna()
+    return lagged.groupBy(F.add_months("date", "lag").alias("date")).agg(levels, *changes).dropna()
 
 
 def _fit(products: np.ndarray, months: int, shrinkage: float) -> tuple[np.ndarray, np.ndarray]:
@@ -47,11 +48,11 @@ def _fit(products: np.ndarray, months: int, shrinkage: float) -> tuple[np.ndarra
 
 
 def forecast_panel(panel: DataFrame, months: int = 6, coverage: float = 0.9, shrinkage: float = 1.0) -> DataFrame:
-    """Forecast every indicator for ``months`` months after the panel's last complete one.
+    """Forecast every indicator for ``months`` months after the last of three complete ones in a row.
 
     ``lower`` and ``upper`` enclose ``coverage`` of the outcomes, given the fitted model. ``rate_response`` is how far
     the forecast would move if the policy rate rose by one point unexpectedly in the first month; it is null if the
-    rate never varied. A panel too short to fit gives no rows.
+    rate never varied. A panel too short to fit raises :class:`ValueError`.
     """
     scaled = (f"ln({name}) AS {name}" if name in _LOG_SCALED else name for name in VARIABLES)
     states = panel.selectExpr("date", *scaled).dropna()
@@ -60,24 +61,24 @@ def forecast_panel(panel: DataFrame, months: int = 6, coverage: float = 0.9, shr
     moments = changes.agg(
         F.count("*").alias("months"),
         F.array(*map(F.avg, columns)).alias("means"),
-        F.max_by(F.array(*columns[len(VARIABLES) :]), "date").alias("last_change"),
+        F.max(F.struct("date", "levels", F.array(*columns[len(VARIABLES) :]))).alias("last"),
         *(value.alias(name) for name, value in centred_products(columns).items()),
     ).first()
-
-    paths = []
-    if moments["months"] >= _MIN_CHANGES:
-        transition, shocks = _fit(product_matrix(moments, columns), moments["months"], shrinkage)
-        mean_before, mean_now = np.split(np.array(moments["means"]), 2)
-        origin, *level = states.orderBy(F.desc("date")).first()
-        change, variance, reach = np.array(moments["last_change"]), 0.0, np.zeros_like(transition)
-        for horizon in range(1, months + 1):
-            change = mean_now + transition @ (change - mean_before)
-            level = level + change
-            reach = np.eye(len(VARIABLES)) + transition @ reach
-            variance = variance + np.diag(reach @ shocks @ reach.T).clip(min=0)
-            responses = reach @ shocks[0] / shocks[0, 0] if shocks[0, 0] > 0 else [None] * len(VARIABLES)
-            spreads = NormalDist().inv_cdf((1 + coverage) / 2) * np.sqrt(variance)
-            paths += [(name, horizon, origin, *values) for name, *values in zip(VARIABLES, level, spreads, responses)]
+    if moments["months"] < _MIN_CHANGES:
+        raise ValueError(f"only {moments['months']} complete months follow two others; a fit needs {_MIN_CHANGES}")
+
+    transition, shocks = _fit(product_matrix(moments, columns), moments["months"], shrinkage)
+    mean_before, mean_now = np.split(np.array(moments["means"]), 2)
+    origin, level, change = moments["last"]
+    paths, variance, reach = [], 0.0, np.zeros_like(transition)
+    for horizon in range(1, months + 1):
+        change = mean_now + transition @ (change - mean_before)
+        level = level + change
+        reach = np.eye(len(VARIABLES)) + transition @ reach
+        variance = variance + np.diag(reach @ shocks @ reach.T).clip(min=0)
+        responses = reach @ shocks[0] / shocks[0, 0] if shocks[0, 0] > 0 else [None] * len(VARIABLES)
+        spreads = NormalDist().inv_cdf((1 + coverage) / 2) * np.sqrt(variance)
+        paths += [(name, horizon, origin, *values) for name, *values in zip(VARIABLES, level, spreads, responses)]
 
     def unscaled(value: str) -> str:
         return f"if(indicator IN {_LOG_SCALED}, exp({value}), {value})"

@@ -79,9 +79,8 @@ def classify_product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product code that each report label's wording suggests, learnt from the dictionary."""
     warehouse = Warehouse.scratch(spark)
     dictionary = read_table(spark, data_dir, "product_dict_raw")
-    model = labels.train_classifier(list_subgroups(dictionary, number_groups(dictionary)))
-    model.save(warehouse.path("label_classifier/model"))
-    classified = materialize(labels.classify_labels(model, read_table(spark, data_dir, "trade_raw")))
-    agreement = warehouse.publish(labels.LABEL_AGREEMENT, labels.code_agreement(model, classified))
+    labels.train_classifier(list_subgroups(dictionary, number_groups(dictionary)), warehouse)
+    classified = materialize(labels.classify_labels(warehouse, read_table(spark, data_dir, "trade_raw")))
+    agreement = warehouse.publish(labels.LABEL_AGREEMENT, labels.code_agreement(warehouse, classified))
     logger.info("agreement of predicted and stated product codes: %s", agreement.first().asDict())
     return classified

@@ -1,38 +1,68 @@
 """Finding each export market's most similar market without comparing all pairs.
 
-Baskets with a high cosine share their largest products. Sorting by the list of products, largest first, therefore
-brings them close together, and each basket is compared only with those around it. Several orderings, each with the
-products weighted a little differently, catch the pairs that one ordering separates. The work is linear in the number
-of baskets, and range partitioning spreads it evenly even if a third of them look alike.
+Each basket belongs to the cell of its most similar centre, and looks for a match in the few cells most similar to it.
+The cells are laid end to end and cut into shards of equal size, so a crowded cell spreads over several tasks.
 
-The search audits itself: a fixed number of probe countries is compared exactly with all others, and orderings are
-added until the search has found a near-best match for almost all of the probes.
+The search audits itself: a fixed number of probe countries is compared exactly with all others, and more cells are
+visited until almost all probes have a near-best match. With every cell visited the search is exact, so it always gets
+there. A basket whose match is already too close to be beaten by the tolerance visits no further cells, which keeps the
+work linear for a large group of look-alikes.
 """
 
 from __future__ import annotations
 
 import functools
-import logging
+import itertools
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.learning import cosine
 from tradeloom.learning.baskets import Baskets
-from tradeloom.session import local_table, materialize
-
-logger = logging.getLogger(__name__)
+from tradeloom.session import local_table, materialize, materialize_measured
 
 # The helper travels with each job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(cosine)
 
-# The orderings that each pass of the search adds.
-_PASSES = (range(4), range(4, 12), range(12, 28), range(28, 60))
+_WIDENING = 4
+
+
+class _CellIndex:
+    """All baskets, each with its one cell in ``cells`` and its ``shard``."""
+
+    def __init__(self, baskets: Baskets, centres: np.ndarray, shard_rows: int) -> None:
+        self._baskets, self._centres, self._shard_rows = baskets, centres, shard_rows
+        homed = materialize(baskets.rows.withColumn("cells", self._nearest_cells(1)))
+        sizes = dict(homed.groupBy(F.expr("cells[0]")).count().collect())
+        bounds = itertools.accumulate((sizes.get(cell, 1) for cell in range(len(centres))), initial=0)
+        self._bounds = f"array({', '.join(f'{bound}L' for bound in bounds)})"
+        first, after = f"{self._bounds}[cells[0]]", f"{self._bounds}[cells[0] + 1]"
+        place = f"{first} + pmod(xxhash64(country), {after} - {first})"
+        self.members = homed.withColumn("shard", F.expr(f"({place}) DIV {shard_rows}"))
+
+    def search(self, visitors: DataFrame, cells: int, at_home: bool) -> DataFrame:
+        """Matches of some members in their ``cells`` nearest cells; ``at_home``, only within their own shard."""
+        first, last = f"{self._bounds}[cell]", f"({self._bounds}[cell + 1] - 1)"
+        spanned = f"sequence({first} DIV {self._shard_rows}, {last} DIV {self._shard_rows})"
+        shards = "array(shard)" if at_home else f"array_distinct(flatten(transform(cells, cell -> {spanned})))"
+        touring = visitors.withColumn("cells", self._nearest_cells(cells))
+        touring = touring.withColumn("shard", F.explode(F.expr(shards))).withColumn("turn", F.expr("2 * shard + 1"))
+        together = self.members.withColumn("turn", F.expr("2 * shard")).unionByName(touring)
+        match = functools.partial(cosine.match_in_shards, codes=self._baskets.codes)
+        return together.repartition("shard").sortWithinPartitions("turn").mapInArrow(match, cosine.MATCHES)
 
-_PRODUCTS_BY_WEIGHT = """array_join(sort_array(zip_with(products, shares, (product, share) ->
-    struct(-share * pow(4, pmod(xxhash64(product, ordering), 1000) / 1000 * sign(ordering)) AS weight, product)
-)).product, '')"""
+    def _nearest_cells(self, count: int) -> Column:
+        vectors = functools.partial(cosine.unit_vectors, codes=self._baskets.codes)
+        nearest = functools.partial(cosine.nearest_cells, centres=self._centres, count=min(count, len(self._centres)))
+
+        def rank(products: pa.Array, shares: pa.Array) -> pa.Array:
+            return nearest(vectors(products, shares))
+
+        return F.arrow_udf(rank, "array<int>")("products", "shares")
 
 
 def _best(matches: DataFrame) -> DataFrame:
@@ -40,46 +70,38 @@ def _best(matches: DataFrame) -> DataFrame:
     return best.select("country", "best.neighbour", "best.similarity")
 
 
-def _search(baskets: Baskets, orderings: range, block: int) -> DataFrame:
-    order = ["ordering", "largest_first", "country"]
-    return (
-        baskets.rows.selectExpr("*", f"explode(sequence({orderings[0]}, {orderings[-1]})) AS ordering")
-        .withColumn("largest_first", F.expr(_PRODUCTS_BY_WEIGHT))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(*baskets.rows.columns)
-        .mapInArrow(functools.partial(cosine.match_nearby, codes=baskets.codes, size=block), cosine.MATCHES)
-    )
-
-
 def nearest_markets(
-    baskets: Baskets, tolerance: float = 0.02, recall: float = 0.96, probes: int = 400, block: int = 512
+    baskets: Baskets,
+    tolerance: float = 0.02,
+    recall: float = 0.96,
+    probes: int = 400,
+    block: int = 128,
+    shard_rows: int = 4096,
+    sample_rows: int = 8192,
 ) -> DataFrame:
     """For each country a ``neighbour`` and the true cosine ``similarity`` of their baskets.
 
     For about the share ``recall`` of the countries or more, no other country is more similar by over ``tolerance``.
+    A cell holds about ``block`` baskets. The centres are fitted on at most ``sample_rows`` baskets, four or more each.
     """
     if baskets.countries < 2:
         return local_table(baskets.rows.sparkSession, [], cosine.MATCHES)
-    sample = baskets.rows.orderBy(F.xxhash64("country")).limit(probes).toArrow().combine_chunks()
-    vectors = cosine.unit_vectors(sample.to_batches()[0], baskets.codes)
-    compare = functools.partial(cosine.match_probes, codes=baskets.codes, probes=vectors)
-    with_probes = materialize(_best(baskets.rows.mapInArrow(compare, cosine.MATCHES)))
-    if baskets.countries <= probes:
-        return with_probes
-
-    probed = F.broadcast(baskets.rows.sparkSession.createDataFrame(sample.select(["country"])))
-
-    def probe_scores(matches: DataFrame) -> dict[str, float]:
-        return dict(matches.join(probed, "country").select("country", "similarity").collect())
-
-    exact = probe_scores(with_probes)
-    found = with_probes.limit(0)
-    for orderings in _PASSES:
-        found = materialize(_best(found.union(_search(baskets, orderings, block))))
-        reached = sum(exact[name] - score <= tolerance for name, score in probe_scores(found).items()) / len(exact)
-        if reached >= recall:
-            break
-    else:
-        logger.warning("only %.0f%% of the probed countries got a near-best neighbour", 100 * reached)
-    return _best(found.union(with_probes))
+    in_one_cell = baskets.rows.withColumn("cells", F.array(F.lit(0)))
+    drawn = in_one_cell.orderBy(F.xxhash64("country")).limit(max(sample_rows, probes))
+    sample = drawn.toArrow().combine_chunks().to_batches()[0]
+    compare = functools.partial(cosine.match_all, codes=baskets.codes, probes=pa.concat_batches([sample[:probes]]))
+    exact = dict(in_one_cell.mapInArrow(compare, cosine.MATCHES).groupBy("country").max("similarity").collect())
+
+    vectors = cosine.unit_vectors(sample["products"], sample["shares"], baskets.codes)
+    centres = cosine.fit_centres(vectors, math.ceil(min(baskets.countries / block, sample_rows / 4)))
+    index = _CellIndex(baskets, centres, shard_rows)
+    matches, cells, is_exact = index.search(index.members, _WIDENING, at_home=True), _WIDENING, False
+    while True:
+        found, audit = materialize_measured(_best(matches), countries=F.count("*"))
+        scores = found.where(F.col("country").isin(*exact)).select("country", "similarity").collect()
+        near_best = sum(exact[country] - score <= tolerance for country, score in scores)
+        if is_exact or (audit["countries"] == baskets.countries and near_best >= recall * len(exact)):
+            return found
+        cells *= _WIDENING
+        unsettled = index.members.join(found.where(F.col("similarity") >= 1 - tolerance), "country", "left_anti")
+        matches, is_exact = found.union(index.search(unsettled, cells, at_home=False)), cells >= len(centres)
