@@ -26,7 +26,7 @@ from tradeloom.llm.batches import even_slices, offsets_of
 SLICE_BYTES = 6 << 20
 _CALL_BYTES = 1 << 17
 _MEMORY_BYTES = 64 << 20
-_WORDS_PER_SEQUENCE = 256
+_WORDS_PER_RUN = 256
 
 # The first bytes of UTF-8 characters that cannot be white space.
 _STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -61,6 +61,7 @@ class Encoder:
     def __init__(self, definition: str, by_word: bool) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.post_processor = None
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
@@ -88,19 +89,20 @@ class Encoder:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         calls = even_slices(pc.binary_length(new).to_numpy(), _CALL_BYTES)
-        self._ids = pa.concat_arrays([self._ids, *(self._encode_words(new[call].to_pylist()) for call in calls)])
+        self._ids = pa.concat_arrays([self._ids, *(self._encode_words(new[call]) for call in calls)])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
-    def _encode_words(self, new: list[str]) -> pa.ListArray:
-        sequences = list(itertools.batched(new, _WORDS_PER_SEQUENCE))
-        encodings = self._tokenizer.encode_batch(sequences, is_pretokenized=True, add_special_tokens=False)
-        lengths = [
-            np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(sequence))
-            for sequence, encoding in zip(sequences, encodings)
-        ]
-        ids = np.concatenate([np.array(encoding.ids, np.uint32) for encoding in encodings])
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), ids)
+    def _encode_words(self, new: pa.Array) -> pa.ListArray:
+        """Running text encodes twice as fast as single words, so words are joined, and told apart by their offsets."""
+        starts_run = ~pc.match_substring_regex(new, r"^[ \n]\pL").to_numpy(zero_copy_only=False)
+        starts_run[::_WORDS_PER_RUN] = True
+        text, bounds = "".join(new.to_pylist()), offsets_of(pc.utf8_length(new).to_numpy())
+        runs = list(itertools.pairwise([*bounds[:-1][starts_run].tolist(), len(text)]))
+        encodings = self._tokenizer.encode_batch([text[start:end] for start, end in runs], add_special_tokens=False)
+        places = [start + at for (start, _), encoding in zip(runs, encodings) for at, _ in encoding.offsets]
+        ids = np.fromiter(itertools.chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        return pa.ListArray.from_arrays(np.searchsorted(np.array(places, np.int64), bounds), ids)
 
 
 @functools.lru_cache(maxsize=8)
