@@ -32,17 +32,22 @@ def _is_broadcast_size(stored: DataFrame) -> bool:
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sampled: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sampled: DataFrame | None = None,
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left join to a stored ``lookup``, which Spark broadcasts if its files are small enough.
 
-    Otherwise the rows of hot keys are dealt over slices, and the lookup's rows of those keys are copied to each.
-    Spark's own skew join goes by bytes, and misses keys whose many narrow rows compress well. Pass ``sampled`` if the
-    keys can be read more cheaply upstream of ``rows``.
+    Otherwise the rows of hot keys are dealt over slices, by their partition and all columns or those ``dealt_by``, and
+    the lookup's rows of those keys are copied to each slice. Spark's own skew join goes by bytes, and misses keys whose
+    many narrow rows compress well. Pass ``sampled`` if the keys can be read more cheaply upstream of ``rows``.
     """
     if _is_broadcast_size(lookup) or not (hot := find_hot_keys(sampled or rows, keys)).found:
         return rows.join(lookup, list(keys), how)
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(hot.slices)).cast("int")
+    salt = F.pmod(F.xxhash64(*(dealt_by or rows.columns), F.spark_partition_id()), F.lit(hot.slices)).cast("int")
     salted = rows.withColumn("_salt", F.when(hot.is_hot, salt).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(hot.is_hot, hot.slices - 1).otherwise(0))
     return salted.join(lookup.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_salt")
