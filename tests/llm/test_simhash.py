@@ -56,7 +56,7 @@ def test_groups_equal_brute_force_when_crowded_nodes_are_split(spark, bits, dist
     prints = local_table(spark, [(value,) for value in values], "fingerprint long")
     lowest = [values[first] for first in hamming_components(values, distance)]
     expected = [(value, group) for value, group in zip(values, lowest) if value != group]
-    assert_rows(group_fingerprints(prints, distance, cell_rows=60), expected)
+    assert_rows(group_fingerprints(prints, distance, cell_rows=60, node_rows=60), expected)
     assert _route(prints, distance, 60).groupBy("mask", "pattern").count().where("count > 60").isEmpty()
 
 

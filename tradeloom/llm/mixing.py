@@ -2,7 +2,7 @@
 
 Everything here is built-in DataFrame operations. The budgets are worked out on one row per node and the cut-off points
 on a few numbers per document. The texts only meet a table of one row per leaf, which Spark broadcasts if it measures
-small.
+small. If it does not, hot leaves are salted.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.llm.columns import boxed, unboxed, word_count
+from tradeloom.operators.joins import join_salted
 from tradeloom.session import materialize
 
 LEVELS = ("domain", "lang", "source")
@@ -142,7 +143,7 @@ def _last_draws(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     partial = leaves.where("needed > 0").selectExpr(
         *LEVELS, "epochs", "needed", f"div({2**63 - 1}L, ceil(sqrt(documents))) AS width"
     )
-    drawn = sizes.join(partial, list(LEVELS)).withColumn("draw", _draw(seed, "epochs"))
+    drawn = join_salted(sizes, partial, LEVELS).withColumn("draw", _draw(seed, "epochs"))
     drawn = drawn.withColumn("range", F.expr("div(draw, width)"))
     tokens = F.sum("tokens").alias("tokens")
     last_ranges = materialize(_reaching(drawn.groupBy(*LEVELS, "needed", "range").agg(tokens), "range"))
@@ -173,7 +174,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe, tokens: Column | None = No
     plan = materialize(plan.select(*LEVELS, "epochs", "last_draw"))
 
     uses = F.col("epochs") + F.when(_draw(recipe.seed, "epochs") <= F.col("last_draw"), 1).otherwise(0)
-    repeated = rows.join(plan, list(LEVELS)).select(
+    repeated = join_salted(rows, plan, LEVELS, sampled=sizes, dealt_by=["identity"]).select(
         "row", "domain", "identity", F.posexplode(F.array_repeat(F.lit(0), uses.cast("int"))).alias("epoch", "unused")
     )
     return unboxed(repeated.withColumn("draw", _draw(recipe.seed, "epoch")), "domain", "epoch", "draw")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tradeloom.llm.columns import boxed, or_empty, unboxed
+from tradeloom.operators.joins import join_salted
 from tradeloom.operators.ordered import number_rows
 from tradeloom.session import materialize, materialize_measured
 
@@ -99,7 +100,7 @@ def _boxed_with_shard(rows: DataFrame, shards: int, group: Column | None, size:
     size = text_size("text") if size is None else F.greatest(size.cast("long"), F.lit(1))
     keyed = boxed(rows, key=key, size=size, doc_id=F.col("doc_id"))
     placement = place_groups(keyed.groupBy("key").agg(F.sum("size").alias("size")), shards)
-    return keyed.join(placement.drop("size"), "key").select("row", "shard", "doc_id")
+    return join_salted(keyed, placement.drop("size"), ["key"], dealt_by=["doc_id"]).select("row", "shard", "doc_id")
 
 
 def assign_shards(rows: DataFrame, shards: int, group: Column | None = None, size: Column | None = None) -> DataFrame:
@@ -108,6 +109,7 @@ def assign_shards(rows: DataFrame, shards: int, group: Column | None = None, siz
     Rows with the same ``group``, by default those with equal texts, share a shard; so do those whose group is null or
     empty. ``size`` is by default :func:`text_size`, and counts as at least 1. A group larger than a shard's fair share
     overfills that shard, and the other shards are evened out. Repeated rows get neighbouring slots; null ids are first.
+    With fewer groups than shards some shards stay empty, and an empty table gives no rows.
     """
     numbered = number_rows(_boxed_with_shard(rows, shards, group, size), ["shard", "doc_id"], "number")
     firsts = F.broadcast(numbered.groupBy("shard").agg(F.min("number").alias("first")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm.columns import boxed, named_struct, unboxed
 from tradeloom.llm.gray_index import GrayIndex
 from tradeloom.operators.components import connected_components
-from tradeloom.operators.joins import join_summary
+from tradeloom.operators.joins import join_salted
 from tradeloom.operators.ordered import top_rows
 from tradeloom.session import materialize, materialize_measured
 
@@ -86,15 +86,18 @@ def _route(fingerprints: DataFrame, max_distance: int, node_rows: int) -> DataFr
         )
         if not found["nodes"]:
             return functools.reduce(DataFrame.unionByName, settled, rows)
-        marked = materialize(rows.join(crowded, _NODE, "left"))
+        marked = materialize(join_salted(rows, crowded, _NODE, "left"))
         settled.append(marked.where("branches IS NULL").drop("branches"))
         rows = marked.where("branches IS NOT NULL")
 
 
-def group_fingerprints(fingerprints: DataFrame, max_distance: int = 2, cell_rows: int = 8192) -> DataFrame:
-    """Map each distinct ``fingerprint`` to the lowest of its ``group``, which chains of close pairs hold together.
+def group_fingerprints(
+    fingerprints: DataFrame, max_distance: int = 2, cell_rows: int = 8192, node_rows: int = 65_536
+) -> DataFrame:
+    """Map each distinct ``fingerprint`` to its ``root``, the lowest one that a chain of close pairs leads to.
 
-    The lowest ones themselves get no row. ``cell_rows`` is the usual size of one index, and never changes the result.
+    The roots themselves get no row. An index holds about ``cell_rows`` fingerprints, or one node of up to
+    ``node_rows`` besides. Neither changes the result.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be from 0 to 63 bits")
@@ -105,45 +108,41 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = 2, cell_rows
         return pa.table({"a": index.fingerprints, "b": lowest}).filter(index.fingerprints != lowest)
 
     cells = max(1, math.ceil(fingerprints.count() * (max_distance + 1) / cell_rows))
-    routed = _route(fingerprints, max_distance, cell_rows)
+    routed = _route(fingerprints, max_distance, node_rows)
     in_cells = routed.select("fingerprint", F.pmod(F.xxhash64(*_NODE), F.lit(cells)).alias("cell"))
     links = in_cells.groupBy("cell").applyInArrow(link_cell, "a long, b long")
-    return connected_components(links).toDF("fingerprint", "group")
+    return connected_components(links).toDF("fingerprint", "root")
 
 
-def _grouped(rows: DataFrame, member: str, max_distance: int, cell_rows: int) -> DataFrame:
-    """Each distinct ``fingerprint`` of the rows with its ``group``, and the smallest ``member`` that has it."""
+def _grouped(rows: DataFrame, member: str, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` of the rows with its ``root``, and the smallest ``member`` that has it."""
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(member).alias(member)))
-    groups = group_fingerprints(distinct, max_distance, cell_rows)
-    return distinct.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
+    groups = group_fingerprints(distinct, max_distance)
+    return distinct.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, cell_rows: int = 8192
-) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Each row's ``doc_id``, :func:`fingerprint` and ``component_id``, the smallest id that it is linked to.
 
     Texts link if their fingerprints differ in at most ``max_distance`` bits, and links chain. Texts without words
     link like any other. Repeated rows stay repeated, a null id names no group unless the group has no other, and
-    other columns are ignored.
+    other columns are ignored. Texts are read whole, and an empty table gives no rows.
     """
     prints = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
-    grouped = materialize(_grouped(prints, "doc_id", max_distance, cell_rows))
-    names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = join_summary(grouped.drop("doc_id"), names, ["group"])
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped = materialize(_grouped(prints, "doc_id", max_distance))
+    names = materialize(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")))
+    named = materialize(join_salted(grouped.drop("doc_id"), names, ["root"]).drop("root"))
+    return join_salted(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, cell_rows: int = 8192
-) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`, unchanged: that with the smallest id.
 
     Null ids come last, and rows that share an id are told apart by their text. The texts are shuffled once.
     """
     identity = named_struct(unnamed=F.isnull("doc_id"), doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
     prints = documents.select(identity.alias("identity"), fingerprint("text", shingle_words).alias("fingerprint"))
-    grouped = _grouped(prints, "identity", max_distance, cell_rows)
-    survivors = grouped.groupBy("group").agg(F.min("identity").alias("identity"))
+    grouped = _grouped(prints, "identity", max_distance)
+    survivors = grouped.groupBy("root").agg(F.min("identity").alias("identity"))
     once = top_rows(boxed(documents, identity=identity), ["identity"], [F.lit(0)], 1)
     return unboxed(once.join(survivors, "identity", "left_semi"))
