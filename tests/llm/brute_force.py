@@ -54,7 +54,8 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
 def top_k(vectors: dict[int, list[int]], queries: dict[int, list[int]], k: int) -> list[tuple[int, int, int, int]]:
     rows = []
     for query_id, query in queries.items():
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors.items()]
+        products = {vec_id: sum(a * b for a, b in zip(query, vector)) for vec_id, vector in vectors.items()}
+        scores = [(-max(1 - 2**63, min(product, 2**63 - 1)), vec_id) for vec_id, product in products.items()]
         best = sorted(entry for entry in scores if entry[1] != query_id)[:k]
         rows += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best, 1)]
     return rows

@@ -21,6 +21,7 @@ CASES = {
     "lengths far apart": (RNG.integers(-9, 9, (1500, 6)) * RNG.integers(0, 300, (1500, 1))).tolist(),
     "a third equal and many ties": RNG.integers(-1, 2, (1400, 4)).tolist() + [[1, 1, 0, 1]] * 700,
     "beyond exact doubles": (RNG.integers(-2, 3, (200, 3)) + 10**9).tolist(),
+    "beyond 64 bits": [[10**12, 1], [10**12, 2], [3, 1], *([-(10**12) * n, 0] for n in range(9, 0, -1))],
     "fewer than k, ragged and empty": [[3, -1], [], [2], [-5, 1, 9]],
 }
 

@@ -9,7 +9,7 @@ time and streams its visitors past it. Clustered vectors rule out most shelves;
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,11 +32,11 @@ def _squared_length(vector: Column) -> Column:
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Each ``vec_id`` with its ``embedding`` as a ``vector`` of the integers floor(scale * x), whose scores are exact.
 
-    Left out are rows without an id or a vector, with a null or non-finite component, or so long that a score could
-    overflow 64 bits. Other columns are ignored.
+    Left out are rows without an id or a vector, or with a component that is null, not finite, or beyond
+    64 bits once scaled. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda part: part.cast("double") * scale)
-    usable = F.col("vec_id").isNotNull() & (_squared_length(F.transform(scaled, lambda x: F.abs(x) + 1)) < 2.0**63)
+    usable = F.col("vec_id").isNotNull() & F.forall(scaled, lambda part: F.abs(part) < 2.0**63)
     vector = F.transform(scaled, lambda part: F.floor(part))
     return embeddings.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
@@ -45,6 +45,15 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return top_rows(vectors.select("vec_id", "vector"), ["vec_id"], ["vector"], 1).drop("rank")
 
 
+def _with_nearest_pivot(vectors: DataFrame, measure: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    def nearest_pivot(batch: pa.Array) -> pa.Array:
+        distances = measure(batch)
+        return pa.StructArray.from_arrays([distances.argmin(axis=1), distances.min(axis=1)], ["pivot", "distance"])
+
+    key = F.arrow_udf(nearest_pivot, "pivot long, distance double")("vector")
+    return vectors.withColumn("key", key).select("vec_id", "vector", "key.*")
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Cut sorted batches wherever the shelf changes or its entries give way to its probes."""
     for batch in filter(len, batches):
@@ -79,12 +88,7 @@ class PivotIndex:
         pivots = min(max(_FEWEST_PIVOTS, extent["count"] // shelf_rows), _MOST_PIVOTS)
         space = PivotSpace.fit(as_matrix(sample, extent["dimensions"] or 1), pivots, extent["longest"] or 0.0)
 
-        def nearest_pivot(batch: pa.Array) -> pa.Array:
-            distances = space.entry_distances(batch)
-            return pa.StructArray.from_arrays([distances.argmin(axis=1), distances.min(axis=1)], ["pivot", "distance"])
-
-        key = F.arrow_udf(nearest_pivot, "pivot long, distance double")("vector")
-        keyed = materialize(vectors.withColumn("key", key).select("vec_id", "vector", "key.*"))
+        keyed = materialize(_with_nearest_pivot(vectors, space.entry_distances))
         numbered = number_rows(keyed, ["pivot", "distance", "vec_id"], "position")
         entries = numbered.withColumn("shelf", F.expr(f"div(position, {shelf_rows})")).drop("position")
         shelves = entries.groupBy(*_SHELF).agg(F.min("distance").alias("inner"), F.max("distance").alias("outer"))
@@ -94,7 +98,7 @@ class PivotIndex:
         """The ``k`` highest inner products of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         Queries have the columns of the indexed vectors, and never find their own id. Ties go to the smaller id. With
-        fewer than ``k`` other vectors a query gets them all.
+        fewer than ``k`` other vectors a query gets them all. A score beyond 64 bits counts as the nearest that fits.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -113,14 +117,7 @@ class PivotIndex:
 
     def nearest_shelves(self, queries: DataFrame) -> DataFrame:
         """Each query with the shelf of its nearest pivot that lies closest to its own distance."""
-        space = self.space
-
-        def nearest_pivot(batch: pa.Array) -> pa.Array:
-            distances = space.query_distances(batch)
-            return pa.StructArray.from_arrays([distances.argmin(axis=1), distances.min(axis=1)], ["pivot", "distance"])
-
-        key = F.arrow_udf(nearest_pivot, "pivot long, distance double")("vector")
-        keyed = queries.withColumn("key", key).select("vec_id", "vector", "key.*", F.lit(NO_SCORE).alias("floor"))
+        keyed = _with_nearest_pivot(queries, self.space.query_distances).withColumn("floor", F.lit(NO_SCORE))
         return top_rows(self._with_shelves(keyed), ["vec_id"], ["gap", "shelf"], 1)
 
     def shelves_in_reach(self, queries: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 NO_SCORE = np.iinfo(np.int64).min
+_TOP_SCORE = np.iinfo(np.int64).max
 
 _ANNULUS_ROWS = 256
 _REFINEMENTS = 5
@@ -73,13 +74,15 @@ class PivotSpace:
     def radii(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
         """How far from each query a vector can lie whose score reaches that query's floor."""
         extent = _squared_lengths(queries) + self.longest_squared
-        return np.sqrt(np.maximum(extent - 2.0 * floors, 0)) + _SLACK * np.sqrt(extent)
+        radii = np.sqrt(np.maximum(extent - 2.0 * floors, 0)) + _SLACK * np.sqrt(extent)
+        return np.where(floors > -_TOP_SCORE, radii, np.inf)
 
     def scores(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """Exact inner products. Doubles multiply much faster, and are used while they hold every partial sum."""
+        rounded = queries.astype(np.float64) @ vectors.T.astype(np.float64)
         if _squared_lengths(queries).max() * self.longest_squared < 2.0**104:
-            return (queries.astype(np.float64) @ vectors.T.astype(np.float64)).astype(np.int64)
-        return queries @ vectors.T
+            return rounded.astype(np.int64)
+        return np.where(abs(rounded) < _TOP_SCORE, queries @ vectors.T, np.where(rounded > 0, _TOP_SCORE, -_TOP_SCORE))
 
 
 class Shelf:
