@@ -7,18 +7,18 @@ words. That scorer needs none of the heuristics, and also decides where they abs
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.columns import boxed, let, named_struct, unboxed, words
+from tradeloom.llm.columns import let, named_struct, words
 from tradeloom.llm.quality_rules import text_measures
 from tradeloom.session import materialize
 
@@ -109,42 +109,46 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], labellers: int, tol
 
 
 def _terms() -> Column:
-    """A text's words, and for each a mark that rare words have in common: that it is a repeat, or else its ending."""
+    """Hashes of a text's words, and of a mark for each that rare words share: that it is a repeat, or its ending."""
 
     def with_marks(found: Column) -> Column:
         def mark(word: Column, at: Column) -> Column:
-            return F.when(word == F.get(found, at - 1), "the same word").otherwise(F.substring(word, -2, 2))
+            return F.when(word == F.get(found, at - 1), 0).otherwise(F.hash(F.substring(word, -2, 2)))
 
-        return F.concat(found, F.transform(found, mark))
+        return F.concat(F.transform(found, lambda word: F.hash(word)), F.transform(found, mark))
 
     return let(words("text"), with_marks)
 
 
 def _with_features(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add ``features``, the share of the ``terms`` in each bucket."""
     counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=buckets).transform(rows)
-    return Normalizer(inputCol="counts", outputCol="features").transform(counted)
+    return Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counted)
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The label model, and the scorer that it taught. There is no scorer if there was nothing to learn from."""
+    """The label model, and the linear scorer that it taught: an intercept and a weight per bucket."""
 
     label_model: LabelModel
-    scorer: LogisticRegressionModel | None
+    intercept: float
+    weights: Sequence[float]
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``score``, the probability of being good, and ``kept``, replacing any columns of those names.
 
         A text without words, null included, scores 0. A score equal to ``threshold`` is kept. Texts are read whole,
-        and repeated rows score alike. Without a scorer, every other text gets the share of good documents.
+        and repeated rows score alike. Scoring is one projection of built-in expressions.
         """
-        rows = boxed(documents, terms=_terms(), has_words=F.col("text").rlike(r"\S"))
-        probability = F.lit(float(self.label_model.prior[GOOD]))
-        if self.scorer is not None:
-            rows = self.scorer.transform(_with_features(rows, self.scorer.numFeatures))
-            probability = vector_to_array(F.col("probability"))[GOOD]
-        scored = rows.withColumn("score", F.when(F.col("has_words"), probability).otherwise(0.0))
-        return unboxed(scored.withColumn("kept", F.col("score") >= threshold), "score", "kept")
+        weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
+
+        def add_weight(total: Column, term: Column) -> Column:
+            # HashingTF finds an integer's bucket by the same Murmur3 hash.
+            return total + weights[F.pmod(F.hash(term), F.lit(len(self.weights)))]
+
+        mean = let(_terms(), lambda terms: F.try_divide(F.aggregate(terms, F.lit(0.0), add_weight), F.size(terms)))
+        score = F.coalesce(1 / (1 + F.exp(-self.intercept - mean)), F.lit(0.0))
+        return documents.withColumn("score", score).withColumn("kept", F.col("score") >= threshold)
 
 
 def train_quality_classifier(
@@ -152,12 +156,12 @@ def train_quality_classifier(
     labellers: Sequence[Labeller] = DEFAULT_LABELLERS,
     training_texts: int = 10_000,
     buckets: int = 1 << 10,
-    regularization: float = 1e-4,
+    regularization: float = 1e-5,
 ) -> QualityClassifier:
     """Fit the label model on the votes of all documents, and the scorer on at most ``training_texts`` of them.
 
     Those are the distinct texts with the smallest hashes, so the sample depends neither on the partitioning nor on
-    how often a text was copied. Texts without words teach nothing.
+    how often a text was copied. Texts without words teach nothing, and without any other all weights are 0.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"between 1 and {MAX_LABELLERS} labellers are needed")
@@ -168,7 +172,7 @@ def train_quality_classifier(
 
     drawn = materialize(ballots.where("draw IS NOT NULL").distinct().orderBy("draw").limit(training_texts))
     if drawn.isEmpty():
-        return QualityClassifier(label_model, None)
+        return QualityClassifier(label_model, 0.0, [0.0] * buckets)
     labelled = drawn.select("draw", label_model.posterior(F.col("votes")).alias("good"))
     sample = materialize(texts.join(F.broadcast(labelled), "draw").distinct())
     both_labels = F.array(
@@ -177,4 +181,5 @@ def train_quality_classifier(
     )
     features = _with_features(sample.select("good", _terms().alias("terms")), buckets)
     regression = LogisticRegression(weightCol="weight", regParam=regularization, standardization=False, maxIter=30)
-    return QualityClassifier(label_model, regression.fit(features.select("features", F.inline(both_labels))))
+    fitted = regression.fit(features.select("features", F.inline(both_labels)))
+    return QualityClassifier(label_model, fitted.intercept, fitted.coefficients.toArray().tolist())
