@@ -62,7 +62,7 @@ def _at(date: int, hour: int):
 
 
 def _write(spark, folder, lines) -> str:
-    log = [(_at(d, h).date(), "load", records, status, "", seconds, _at(d, h)) for d, h, status, records, seconds in RUNS]
+    log = [(_at(d, h).date(), "load", rows, status, "", seconds, _at(d, h)) for d, h, status, rows, seconds in RUNS]
     tables = {
         "trade_raw": samples.raw_lines(spark, lines),
         "fx_daily": local_table(spark, [(code, "n", rate, day(date)) for code, date, rate in RATES], schemas.FX_DAILY),

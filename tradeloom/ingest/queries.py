@@ -54,9 +54,8 @@ def trade_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of report rows without a numeric export."""
     rows = Landing(spark, data_dir).trade_sheets()
-    flattened = trade_reports.flatten_reports(rows, materialize(trade_reports.outline_reports(rows)))
     quarantine = Warehouse.scratch(spark).table(REJECTED_ROWS)
-    quarantine.append(trade_reports.rejected_lines(flattened))
+    quarantine.append(trade_reports.rejected_lines(rows, materialize(trade_reports.outline_reports(rows))))
     return quarantine.read()
 
 

@@ -166,3 +166,12 @@ def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) ->
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         started = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [action.result() for action in started]
+
+
+@contextlib.contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run ``action`` while the block runs. The block is not left before it has ended, and its error is passed on."""
+    with ThreadPoolExecutor(1) as pool:
+        started = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+        yield
+    started.result()

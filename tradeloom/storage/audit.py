@@ -21,7 +21,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tradeloom import schemas
-from tradeloom.session import add_small_file, arrow_table, empty_table, path_exists, scratch_scope, side_by_side
+from tradeloom.session import (
+    add_small_file,
+    arrow_table,
+    empty_table,
+    meanwhile,
+    path_exists,
+    scratch_scope,
+    side_by_side,
+)
 from tradeloom.storage.table import BY_ENTRY, Table, TableSpec, Written
 from tradeloom.storage.warehouse import Warehouse
 from tradeloom.vocabulary import ERROR, SUCCESS
@@ -64,6 +72,10 @@ class Run:
         """Set rejected input aside for inspection. A retry replaces this run's earlier rejects in that table."""
         return self.table(spec).append(rejects, self.run_id)
 
+    def quarantining(self, spec: TableSpec, rejects: DataFrame) -> contextlib.AbstractContextManager[None]:
+        """:meth:`quarantine` while the block loads the accepted input."""
+        return meanwhile(self.warehouse.spark, lambda: self.quarantine(spec, rejects))
+
     def step(self, source_name: str, load: Callable[[], Written]) -> Written | None:
         """Call ``load`` and log every attempt. After the last retry its error is passed on.
 

@@ -10,7 +10,7 @@ from tradeloom import schemas
 from tradeloom.functions.numbers import is_finite
 from tradeloom.ingest.rates import REJECTED_PAYLOADS, check_payloads, delivered_rates
 from tradeloom.operators.medians import exact_medians
-from tradeloom.session import materialize_measured
+from tradeloom.session import materialize_measured, meanwhile
 from tradeloom.storage.table import TableSpec, Written, by_day, by_month
 from tradeloom.storage.warehouse import Warehouse
 from tradeloom.streaming.runner import maintain
@@ -40,10 +40,10 @@ def store_payloads(warehouse: Warehouse, payloads: DataFrame, entry: str) -> Wri
         rows=F.expr("coalesce(sum(array_size(quotes)), 0)"),
         partitions=F.expr("collect_set(if(reason IS NULL, run_date, NULL))"),
     )
-    warehouse.table(REJECTED_PAYLOADS).append(checked.where("reason IS NOT NULL"), entry)
-    return warehouse.table(FEED_RATES).upsert_newer(
-        delivered_rates(checked), ["feed", "date"], version=["landed_at", "payload_id"], extent=Written(**valid)
-    )
+    rejected, quotes = checked.where("reason IS NOT NULL"), delivered_rates(checked)
+    with meanwhile(warehouse.spark, lambda: warehouse.table(REJECTED_PAYLOADS).append(rejected, entry)):
+        version = ["landed_at", "payload_id"]
+        return warehouse.table(FEED_RATES).upsert_newer(quotes, ["feed", "date"], version, Written(**valid))
 
 
 def ingest_payloads(payloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
