@@ -37,11 +37,8 @@ def hamming_components(fingerprints: Sequence[int], max_distance: int) -> list[i
 
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    patterns = (
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-        ("access", r"AKIA[A-Z0-9]+", 0, 16),
-        ("hex", r"[0-9a-f]+", 0, 32),
-    )
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    patterns = (("assign", assignment, 2, 8), ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]+", 0, 32))
     found = [
         (kind, *match.span())
         for kind, pattern, group, shortest in patterns

@@ -147,7 +147,7 @@ def scan_licenses(documents: DataFrame, index: LicenseIndex | None = None) -> Da
     """Add ``licenses``, the :class:`Match` of every notice in ``text``, replacing any column of that name.
 
     Case, punctuation and line breaks do not matter. A notice that occurs twice is reported twice. A null or empty
-    text has no matches, and every row is scanned whole and on its own, repeated or not.
+    text has no matches, and every row is scanned whole and on its own, repeated or not. An empty table stays empty.
     """
     index = index or LicenseIndex()
     result_type = DataType.fromDDL(_MATCHES)

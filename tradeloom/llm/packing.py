@@ -141,6 +141,7 @@ def pack_examples(examples: DataFrame, tokenizer_file: str, limits: Limits = Lim
     A null text is empty, a null ``learn`` is false, and an example without turns has no pieces. Repeated rows are
     packed as often as they occur. Ties go to the smaller key, so a retried task builds the same sequences. Sequence ids
     are unique but not consecutive. A sequence draws on one input partition; repartition first to blend sources.
+    However long an example is, each of its ids lies in one piece. An empty table gives no pieces.
     """
     tokenizer = share_tokenizer(examples.sparkSession, tokenizer_file)
 

@@ -138,7 +138,7 @@ class QualityClassifier:
         """Add ``score``, the probability of being good, and ``kept``, replacing any columns of those names.
 
         A text without words, null included, scores 0. A score equal to ``threshold`` is kept. Texts are read whole,
-        and repeated rows score alike. Scoring is one projection of built-in expressions.
+        repeated rows score alike, and an empty table stays empty. Scoring is one projection of built-in expressions.
         """
         weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
 

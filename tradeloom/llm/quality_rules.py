@@ -169,7 +169,8 @@ def judge_documents(documents: DataFrame, rules: Iterable[Sequence] = DEFAULT_RU
     """Add ``quality``, the struct of :func:`compile_rules`, replacing any column of that name.
 
     A null text is empty: its counts are 0, and its null ratios break no rule. A value on a bound passes. Rules for
-    certain languages pass a document of another language or of none. Repeated rows are judged alike.
+    certain languages pass a document of another language or of none. Texts of any length are read whole, repeated
+    rows are judged alike, and an empty table stays empty.
     """
     return documents.withColumn("quality", compile_rules(rules))
 

@@ -130,7 +130,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     The kinds of pattern are ``assign`` (a value of 8 or more characters given to a password, secret, token or API
     key), ``access`` (a cloud access key id) and ``hex`` (32 or more hex digits). Confirmed kinds are ``signed_token``,
     ``<format>_key`` and ``wrapped``. Spans of different kinds may overlap. A null or empty text has no spans, and every
-    row is scanned whole and on its own, repeated or not.
+    row is scanned whole and on its own, repeated or not. An empty table stays empty.
     """
     return documents.withColumn("secrets", F.coalesce(_on_suspects(find_secrets, _SPANS), F.array().cast(_SPANS)))
 
