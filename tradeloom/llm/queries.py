@@ -88,8 +88,9 @@ def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     ledger.commit(inserts(counts), "ingest")
     ledger.commit(deletes(counts.join(toxic, "doc_id", "left_semi")), "withdraw-toxic")
     leaking = materialize(scan_secrets(documents).where("size(secrets) > 0")).join(toxic, "doc_id", "left_anti")
-    before, after = (count_tokens(texts, tokenizers) for texts in (leaking, materialize(redact_secrets(leaking))))
-    ledger.commit(revisions(before, after), "redact-secrets")
+    redacted = materialize(redact_secrets(leaking))
+    before = counts.join(redacted, "doc_id", "left_semi")
+    ledger.commit(revisions(before, count_tokens(redacted, tokenizers)), "redact-secrets")
     return ledger.totals()
 
 
@@ -156,4 +157,4 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product."""
     vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"))
     queries = vectors.where(F.col("vec_id") % settings.QUERY_EVERY == 0)
-    return PivotIndex.build(vectors).search(queries, settings.NEIGHBOURS)
+    return PivotIndex.build(vectors, settings.NEIGHBOURS).search(queries, settings.NEIGHBOURS)

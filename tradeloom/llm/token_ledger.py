@@ -6,6 +6,7 @@ and the previous totals, and never the corpus.
 
 from __future__ import annotations
 
+import functools
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.batches import text_slices
 from tradeloom.llm.columns import or_empty
-from tradeloom.llm.tokens import SLICE_BYTES, share_tokenizer
-from tradeloom.session import local_table, locate, observe
+from tradeloom.llm.tokens import SLICE_BYTES, SharedTokenizer, share_tokenizer
+from tradeloom.session import empty_table, locate, observe
 
 GROUP = ("source", "lang", "tokenizer_version")
 MEASURES = ("documents", "tokens", "bytes")
@@ -31,28 +32,27 @@ class UnbalancedBatch(ValueError):
     """A batch takes away what the ledger never held."""
 
 
+def _count_with(texts: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            encode = tokenizer.encoder().encode
+            lengths = [encode(part).value_lengths() for part in text_slices(batch["text"], SLICE_BYTES)]
+            yield batch.drop_columns("text").append_column("tokens", pa.concat_arrays(lengths).cast(pa.int64()))
+
+    schema = texts.drop("text").selectExpr("*", "bigint(null) AS tokens").schema
+    return texts.mapInArrow(count_partition, schema).withColumn("tokenizer_version", F.lit(tokenizer.version))
+
+
 def count_tokens(documents: DataFrame, tokenizer_files: Sequence[str]) -> DataFrame:
     """A row per document and tokenizer: ``doc_id``, the columns of ``GROUP``, ``tokens`` and the text's ``bytes``.
 
-    Texts are encoded whole, and a null one is empty. Repeated rows count each time. Other columns are ignored.
+    Texts are encoded whole, and a null one is empty. Repeated rows count each time. Other columns are ignored. Each
+    tokenizer takes a pass of its own, so that a worker holds one at a time. An empty table gives no rows.
     """
-    tokenizers = [share_tokenizer(documents.sparkSession, path) for path in tokenizer_files]
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for tokenizer in tokenizers:
-                encode = tokenizer.encoder().encode
-                lengths = [encode(texts).value_lengths() for texts in text_slices(batch["text"], SLICE_BYTES)]
-                yield (
-                    batch.drop_columns("text")
-                    .append_column("tokenizer_version", pa.repeat(tokenizer.version, len(batch)))
-                    .append_column("tokens", pa.concat_arrays(lengths).cast(pa.int64()))
-                )
-
     size = F.octet_length(or_empty("text")).cast("long")
     texts = documents.select("doc_id", "source", "lang", size.alias("bytes"), "text")
-    counts = texts.drop("text").selectExpr("*", "string(null) AS tokenizer_version", "bigint(null) AS tokens")
-    return texts.mapInArrow(count_partition, counts.schema)
+    counts = (_count_with(texts, share_tokenizer(documents.sparkSession, path)) for path in tokenizer_files)
+    return functools.reduce(DataFrame.union, counts)
 
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:
@@ -133,5 +133,5 @@ class TokenLedger:
 
     def _totals_after(self, batches: Sequence[str]) -> DataFrame:
         if not batches:
-            return local_table(self.spark, [], TOTALS)
+            return empty_table(self.spark, TOTALS)
         return self.spark.read.schema(TOTALS).parquet(self._folder(batches))

@@ -72,6 +72,7 @@ class Encoder:
         if not self._by_word:
             encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return pa.array([encoding.ids for encoding in encodings], _IDS)
+        pa.default_memory_pool().release_unused()
         found, firsts = _cut_before_words(texts)
         coded = found.dictionary_encode()
         ids = self._recall(coded.dictionary).take(coded.indices)
