@@ -45,7 +45,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of these documents in training sequences, with their ``ids`` and a checksum of those."""
+    """The pieces of these documents in training sequences, with their ``ids``, a checksum and ``loss_mask``."""
     tokenizer = tokenizer_path(settings.TOKENIZER, tokenizer_dir)
     pieces = pack_examples(document_examples(documents), tokenizer, settings.DOCUMENT_LIMITS, settings.END_ID)
     return pieces.selectExpr(
@@ -57,12 +57,13 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
         "sequence_id",
         "`offset`",
         "ids",
+        "loss_mask",
     )
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids", "loss_mask")
 
 
 def packed_conversations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
