@@ -1,44 +1,58 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. Every stage ignores further columns, reads texts of any length whole, and gives
+an empty table for an empty one.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm import settings
 from tradeloom.llm.mixing import mix_sources
+from tradeloom.llm.packing import assemble_sequences
 from tradeloom.llm.quality_rules import keep_good_documents
 from tradeloom.llm.queries import pack_documents, read_corpus_table
 from tradeloom.llm.secret_scan import redact_secrets
 from tradeloom.llm.simhash import drop_near_duplicates
-from tradeloom.session import materialize
+from tradeloom.session import build_session, materialize, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, null and empty ones among them."""
+    """Drop the documents that break a quality rule, null and empty ones among them. Repeated rows fare alike."""
     return keep_good_documents(docs.select(*COLUMNS))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    Null ids come last, and texts without words, null included, form one group.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), settings.SHINGLE_WORDS, settings.MAX_BIT_DISTANCE)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and correct ``n_chars`` by the change in length. Every row stays."""
+    """Replace secrets by a placeholder, and correct ``n_chars`` by the change in length.
+
+    Every row stays, repeated ones too, and a null text or length stays null.
+    """
     length = F.coalesce(F.length("text"), F.lit(0))
     redacted = redact_secrets(docs.select(*COLUMNS, length.alias("length_before")))
     return redacted.withColumn("n_chars", F.col("n_chars") + length - F.col("length_before")).select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select documents so that domains, languages and sources have their target weights. None is repeated."""
+    """Select documents so that domains, languages and sources have their target weights. None is repeated.
+
+    A null language or source counts as unknown, and rows that share an id stay or go together.
+    """
     return mix_sources(docs.select(*COLUMNS), settings.SINGLE_PASS_MIXTURE).select(*COLUMNS)
 
 
@@ -62,3 +76,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one padded row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences as Parquet")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        pieces = run(spark, arguments.tables)
+        assemble_sequences(pieces, settings.DOCUMENT_LIMITS.tokens).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
