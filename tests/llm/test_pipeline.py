@@ -22,7 +22,7 @@ def stage_results(spark, docs) -> list[list[tuple]]:
     return results
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     corpus = read_corpus_table(spark, data_dir, "documents")
     good, distinct, redacted, mixed, pieces = map(sorted, stage_results(spark, corpus))
 
@@ -35,7 +35,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
         assert before == after or pattern_secrets(before[1])
     assert set(mixed) < set(redacted) and len(set(mixed)) == len(mixed) > 0.7 * len(redacted)
     assert {piece[0] for piece in pieces} == {row[0] for row in mixed}
-    assert sorted(piece[:5] for piece in tuples(corpus_pipeline.run(spark, data_dir))) == [row[:5] for row in pieces]
+
+    corpus_pipeline.main(["--tables", data_dir, "--output", f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert_rows(sequences.selectExpr("explode(segment_lengths)"), [(piece[2],) for piece in pieces])
+    assert sum(piece[2] for piece in pieces) > 0.97 * 2048 * sequences.count()
 
 
 def test_redaction_corrects_the_length(spark):
