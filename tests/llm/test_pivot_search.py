@@ -34,14 +34,14 @@ def table(spark, vectors: dict[int, list[int]]):
 def test_search_equals_brute_force(spark, case):
     vectors = dict(enumerate(CASES[case]))
     queries = {**{vec_id: vectors[vec_id] for vec_id in range(0, len(vectors), 40)}, -1: [0], -2: [-4000, 7]}
-    index = PivotIndex.build(table(spark, vectors), shelf_rows=400, sample_rows=100)
+    index = PivotIndex.build(table(spark, vectors), 5, shelf_rows=400, sample_rows=100)
     assert_rows(index.search(table(spark, queries), 5), top_k(vectors, queries, 5))
 
 
 def test_clusters_are_pruned_and_shelves_are_bounded(spark):
     vectors = dict(enumerate(CLUSTERED.tolist()))
     queries = {vec_id: vectors[vec_id] for vec_id in range(50)}
-    index = PivotIndex.build(table(spark, vectors), shelf_rows=100)
+    index = PivotIndex.build(table(spark, vectors), 3, shelf_rows=100)
     expected = top_k(vectors, queries, 3)
     assert_rows(index.search(table(spark, queries), 3), expected)
     floors = local_table(spark, [(row[0], row[3]) for row in expected if row[1] == 3], "vec_id long, floor long")
@@ -60,8 +60,8 @@ def test_odd_rows(spark):
     rows = local_table(spark, usable + unusable, "vec_id long, embedding array<float>")
     vectors = quantize(rows.withColumn("vector", F.lit("extra"))).withColumn("pivot", F.lit("extra"))
     assert_rows(vectors.drop("pivot"), [(1, [128, -1]), (1, [128, -1]), (2, [256, 0])])
-    assert_rows(PivotIndex.build(vectors).search(vectors, 5), [(1, 1, 2, 32768), (2, 1, 1, 32768)])
+    assert_rows(PivotIndex.build(vectors, 5).search(vectors, 5), [(1, 1, 2, 32768), (2, 1, 1, 32768)])
 
 
 def test_empty_table(spark):
-    assert PivotIndex.build(table(spark, {})).search(table(spark, {1: [1, 2]}), 5).collect() == []
+    assert PivotIndex.build(table(spark, {}), 5).search(table(spark, {1: [1, 2]}), 5).collect() == []

@@ -70,16 +70,18 @@ class PivotIndex:
     space: PivotSpace
     entries: DataFrame
     shelves: DataFrame
+    max_k: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, shelf_rows: int = 8192, sample_rows: int = 8192) -> PivotIndex:
-        """Index every ``vec_id`` and integer ``vector``. Pivots are fitted on at most ``sample_rows`` of them.
+    def build(cls, vectors: DataFrame, max_k: int, shelf_rows: int = 8192, sample_rows: int = 8192) -> PivotIndex:
+        """Index each ``vec_id`` and integer ``vector`` for searches of up to ``max_k`` results.
 
-        The sample decides how much is pruned and never the result. Shorter vectors count as filled up with zeros. An
-        id that occurs more than once counts once, with its smallest vector.
+        Pivots are fitted on at most ``sample_rows`` vectors, which decides how much is pruned and never the result.
+        Equal vectors tie, so only their ``max_k`` + 1 smallest ids can be found, and no query has to meet the others.
+        Shorter vectors count as filled up with zeros. An id that occurs twice counts once, with its smallest vector.
         """
         vectors, extent = materialize_measured(
-            _one_per_id(vectors),
+            top_rows(_one_per_id(vectors), ["vector"], ["vec_id"], max_k + 1).drop("rank"),
             count=F.count("*"),
             dimensions=F.max(F.size("vector")),
             longest=F.max(_squared_length(F.col("vector"))),
@@ -92,16 +94,17 @@ class PivotIndex:
         numbered = number_rows(keyed, ["pivot", "distance", "vec_id"], "position")
         entries = numbered.withColumn("shelf", F.expr(f"div(position, {shelf_rows})")).drop("position")
         shelves = entries.groupBy(*_SHELF).agg(F.min("distance").alias("inner"), F.max("distance").alias("outer"))
-        return cls(space, entries, materialize(shelves))
+        return cls(space, entries, materialize(shelves), max_k)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The ``k`` highest inner products of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         Queries have the columns of the indexed vectors, and never find their own id. Ties go to the smaller id. With
-        fewer than ``k`` other vectors a query gets them all. A score beyond 64 bits counts as the nearest that fits.
+        fewer than ``k`` other vectors a query gets them all, and from an empty index none. A score beyond 64 bits
+        counts as the nearest that fits.
         """
-        if k < 1:
-            raise ValueError("k must be at least 1")
+        if not 1 <= k <= self.max_k:
+            raise ValueError(f"k must be from 1 to {self.max_k}")
         queries = materialize(_one_per_id(queries))
         first_probes = materialize(self.nearest_shelves(queries))
         first_found = materialize(self._scan(first_probes, k))
