@@ -88,8 +88,8 @@ def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     counts = materialize(count_tokens(documents, tokenizers))
     ledger.commit(inserts(counts), "ingest")
     ledger.commit(deletes(counts.join(toxic, "doc_id", "left_semi")), "withdraw-toxic")
-    leaking = materialize(scan_secrets(documents).where("size(secrets) > 0")).join(toxic, "doc_id", "left_anti")
-    redacted = materialize(redact_secrets(leaking))
+    leaking = materialize(scan_secrets(documents).where("size(secrets) > 0").drop("secrets"))
+    redacted = materialize(redact_secrets(leaking.join(toxic, "doc_id", "left_anti")))
     before = counts.join(redacted, "doc_id", "left_semi")
     ledger.commit(revisions(before, count_tokens(redacted, tokenizers)), "redact-secrets")
     return ledger.totals()
