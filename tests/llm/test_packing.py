@@ -75,6 +75,11 @@ def test_an_encoder_that_forgets_gives_the_same_ids(encoders, monkeypatch):
         assert encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
 
 
+@pytest.mark.parametrize("name", COUNTED_TOKENIZERS)
+def test_the_production_tokenizers_are_encoded_by_word(name):
+    assert tokens._encodes_by_word(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path(COUNTED_TOKENIZERS[1]))
     tokenizer.normalizer = normalizers.Strip()

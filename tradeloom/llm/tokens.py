@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import itertools
+import json
 import os
 from dataclasses import dataclass
 from pathlib import Path
@@ -108,9 +109,15 @@ class Encoder:
 
 @functools.lru_cache(maxsize=8)
 def _encodes_by_word(definition: str) -> bool:
-    """Whether encoding by word is right for every short text of letters, digits, punctuation and white space."""
-    probes = pa.array(["".join(probe) for probe in itertools.product("s1.' \n\xa0", repeat=4)] + ["of the day"])
-    return Encoder(definition, True).encode(probes).equals(Encoder(definition, False).encode(probes))
+    """Whether the tokenizer cuts texts into words at all, and encoding by word is right for some trying texts.
+
+    These are its added tokens among other words, and every short text of letters, digits, punctuation and white space.
+    """
+    parts = json.loads(definition)
+    probes = [f"of the {token['content']} day" for token in [{"content": ""}, *parts["added_tokens"]]]
+    probes += map("".join, itertools.product("s1.' \n\xa0", repeat=4))
+    by_word, whole = (Encoder(definition, mode).encode(pa.array(probes)) for mode in (True, False))
+    return parts["pre_tokenizer"] is not None and by_word.equals(whole)
 
 
 @dataclass(frozen=True)
