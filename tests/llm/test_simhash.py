@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from tests.llm.brute_force import grouped, hamming_components, simhash
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
-from tests.support import assert_rows, tuples
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, plan_of, prose
+from tests.support import assert_rows, settings, tuples
 from tradeloom.llm.gray_index import GrayIndex, gray_rank
 from tradeloom.llm.queries import near_duplicates, read_corpus_table
 from tradeloom.llm.simhash import _route, drop_near_duplicates, fingerprint, group_fingerprints, near_duplicate_groups
@@ -82,6 +82,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(drop_near_duplicates(odd_documents(spark)), [rows[at] for at in (0, 3, 6, 7, 8)])
 
 
+def test_texts_are_shuffled_once_and_repeated_rows_go_before_that(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(drop_near_duplicates(documents(spark, ["a", "b"])))
+    from_join_to_texts = plan.partition("LeftSemi")[2].partition("LocalTableScan")[0]
+    assert from_join_to_texts.count("Exchange") == 1 and "Partial" in from_join_to_texts.partition("Exchange")[2]
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, [])).collect() == []

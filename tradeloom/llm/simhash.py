@@ -143,6 +143,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     identity = named_struct(unnamed=F.isnull("doc_id"), doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
     prints = documents.select(identity.alias("identity"), fingerprint("text", shingle_words).alias("fingerprint"))
     grouped = _grouped(prints, "identity", max_distance)
-    survivors = grouped.groupBy("root").agg(F.min("identity").alias("identity"))
-    once = top_rows(boxed(documents, identity=identity), ["identity"], [F.lit(0)], 1)
-    return unboxed(once.join(survivors, "identity", "left_semi"))
+    # Both sides get the key as plain text. Spark would cast one of two structs, and shuffle the texts again to join.
+    survivors = grouped.groupBy("root").agg(F.min("identity").cast("string").alias("key"))
+    once = top_rows(boxed(documents, key=identity.cast("string")), ["key"], [F.lit(0)], 1)
+    return unboxed(once.join(survivors, "key", "left_semi"))
