@@ -87,12 +87,13 @@ def nearest_markets(
     if baskets.countries < 2:
         return local_table(baskets.rows.sparkSession, [], cosine.MATCHES)
     in_one_cell = baskets.rows.withColumn("cells", F.array(F.lit(0)))
-    drawn = in_one_cell.orderBy(F.xxhash64("country")).limit(max(sample_rows, probes))
+    drawn = in_one_cell.orderBy(F.xxhash64("country")).limit(sample_rows + probes)
     sample = drawn.toArrow().combine_chunks().to_batches()[0]
-    compare = functools.partial(cosine.match_all, codes=baskets.codes, probes=pa.concat_batches([sample[:probes]]))
+    compare = functools.partial(cosine.match_all, codes=baskets.codes, probes=pa.concat_batches([sample[-probes:]]))
     exact = dict(in_one_cell.mapInArrow(compare, cosine.MATCHES).groupBy("country").max("similarity").collect())
 
-    vectors = cosine.unit_vectors(sample["products"], sample["shares"], baskets.codes)
+    # The centres start from the front of the sample, so probes from there would overstate the recall.
+    vectors = cosine.unit_vectors(sample["products"], sample["shares"], baskets.codes)[:sample_rows]
     centres = cosine.fit_centres(vectors, math.ceil(min(baskets.countries / block, sample_rows / 4)))
     index = _CellIndex(baskets, centres, shard_rows)
     matches, cells, is_exact = index.search(index.members, _WIDENING, at_home=True), _WIDENING, False
