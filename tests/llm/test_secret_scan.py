@@ -7,6 +7,7 @@ import hashlib
 import json
 import random
 import textwrap
+import time
 
 import pytest
 from hypothesis import given
@@ -52,6 +53,25 @@ def armoured(data: bytes, label: str = "PRIVATE KEY", headers: str = "") -> str:
     return f"-----BEGIN {label}-----\n{headers}{textwrap.fill(encoded(data), 64)}\n-----END {label}-----"
 
 
+def in_lines(data: bytes) -> str:
+    return base64.encodebytes(data).decode().strip()
+
+
+def openpgp_key(first_header: bytes = b"\xc5\xc0\x6c") -> bytes:
+    """A key packet of 300 bytes, a user id and a signature."""
+    return first_header + b"\4\0\0\0\0\1" + NOISE[:294] + b"\xb4\6nobody" + b"\xc2\xff\0\0\0\x40" + NOISE[:64]
+
+
+def key_store(bag: str) -> bytes:
+    bags = der(0xA0, der(4, algorithm(bag), NOISE[:64]))
+    return der(0x30, integer(3), der(0x30, der(6, bytes.fromhex("2a864886f70d010701")), bags))
+
+
+def web_key(kind: str, curve: str | None = None, **lengths: int) -> str:
+    parts = {name: base64.urlsafe_b64encode(NOISE[:length]).decode().rstrip("=") for name, length in lengths.items()}
+    return json.dumps({"kty": kind, "crv": curve, **parts}, indent=1)
+
+
 def web_token(header: object, signature_bytes: int) -> str:
     parts = json.dumps(header).encode(), b'{"sub": "nobody"}', NOISE[:signature_bytes]
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
@@ -64,14 +84,26 @@ KEYS = {
     "pkcs8": der(0x30, integer(0), algorithm("2b6570"), der(4, der(4, NOISE[:32]))),
     "encrypted": der(0x30, algorithm("2a864886f70d01050d"), der(4, NOISE[:64])),
     "openssh": b"openssh-key-v1\0" + prefixed(b"none", b"none", b"") + b"\0\0\0\1" + prefixed(NOISE[:51], NOISE[:136]),
+    "openpgp": openpgp_key(),
+    "pkcs12": key_store("2a864886f70d010c0a0102"),
 }
 TOKEN = web_token({"alg": "HS256", "typ": "JWT"}, 32)
 ENCRYPTION = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "A1" * 16 + "\n\n"
+OPENPGP_BLOCK = armoured(openpgp_key(b"\x95\1\x2c"), "PGP PRIVATE KEY BLOCK", "Version: 1\nComment: made-up key\n\n")
 
 CONFIRMED = [
-    *((f"{name}_key", form(key)) for name, key in KEYS.items() for form in (armoured, encoded, bytes.hex)),
+    *((f"{name}_key", form(key)) for name, key in KEYS.items() for form in (armoured, encoded, in_lines, bytes.hex)),
     ("rsa_key", armoured(KEYS["rsa"], "RSA PRIVATE KEY").replace("\n", "\\n")),
     ("rsa_key", armoured(KEYS["rsa"], "RSA PRIVATE KEY").replace("\n", "\r\n    ")),
+    ("rsa_key", armoured(KEYS["rsa"]).replace("\n", "\\n").replace("/", "\\/")),
+    ("rsa_key", armoured(KEYS["rsa"]).replace("\n", '\\n" +\n    "')),
+    *(("rsa_key", armoured(KEYS["rsa"]).replace("\n", f"\n{mark} ")) for mark in ("#", "> >", " *", "//")),
+    ("openpgp_key", OPENPGP_BLOCK),
+    ("openpgp_key", OPENPGP_BLOCK.replace("\n-----END", "\n=AbC1\n-----END")),
+    ("web_key", web_key("RSA", n=256, d=255)),
+    ("web_key", web_key("EC", "P-384", x=48, y=48, d=48)),
+    ("web_key", web_key("oct", k=16)),
+    ("wrapped", in_lines(armoured(KEYS["ec"]).encode()).replace("\n", "\r\n  ")),
     ("encrypted_key", armoured(NOISE, "RSA PRIVATE KEY", ENCRYPTION)),
     ("signed_token", TOKEN),
     ("signed_token", web_token({"kid": "k", "alg": "RS256"}, 256)),
@@ -82,6 +114,12 @@ CONFIRMED = [
 LOOK_ALIKES = [
     encoded(NOISE),
     armoured(NOISE),
+    in_lines(NOISE),
+    in_lines(openpgp_key(b"\xc6\xc0\x6c")),
+    in_lines(key_store("2a864886f70d010c0a0103")),
+    web_key("RSA", n=256),
+    web_key("EC", "P-384", x=48, y=48, d=47),
+    web_key("oct", k=4),
     armoured(NOISE[:100], "RSA PRIVATE KEY", ENCRYPTION),
     armoured(rsa_key(error=2)),
     "-----BEGIN PRIVATE KEY-----\nYOUR KEY GOES HERE\n-----END PRIVATE KEY-----",
@@ -102,6 +140,20 @@ def test_sound_structures_are_confirmed_and_look_alikes_are_not(spark):
     assert found == [[(kind, 4, 4 + len(secret))] for kind, secret in CONFIRMED] + [[]] * len(LOOK_ALIKES)
 
 
+@pytest.mark.parametrize("length", range(60, 120, 3))
+def test_the_word_after_a_key_in_lines_is_not_part_of_it(length):
+    lines = in_lines(der(0x30, algorithm("2a864886f70d01050d"), der(4, NOISE[: length + 1])))
+    assert [span[:3] for span in find_secrets(f"{lines}\nThen more")] == [("encrypted_key", 0, len(lines))]
+
+
+@pytest.mark.parametrize("filling", ["Z" * 64 + "\n", "{", '{"kty"', '"kty"', " ", "\n", '" ', "\\", "# "])
+def test_long_runs_of_near_misses_take_linear_time(filling):
+    started = time.process_time()
+    body = filling * (400_000 // len(filling))
+    assert find_secrets(f"{{-----BEGIN PRIVATE KEY-----x{body}x-----END PRIVATE KEY-----") == []
+    assert time.process_time() - started < 10
+
+
 FRAGMENTS = ["token", "API_KEY", "paſſword", "toKen", "AKIA", "=", ":", " ", '"', "abcdef12" * 2, "XY12" * 2, "é"]
 
 

@@ -11,6 +11,27 @@ _OPENSSH_MAGIC = b"openssh-key-v1\0"
 # The encoded object identifiers 1.2.840.113549.1.5 and 1.2.840.113549.1.12, under which password encryption is named.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 
+# The identifiers by which a PKCS #12 store marks its content (1.2.840.113549.1.7.1) and the bags that hold a key.
+_STORE_CONTENT = bytes.fromhex("2a864886f70d010701")
+_KEY_BAGS = (bytes.fromhex("2a864886f70d010c0a0101"), bytes.fromhex("2a864886f70d010c0a0102"))
+
+# OpenPGP's packet tag for a secret key, its key versions and its public-key algorithms (RFC 9580).
+_SECRET_KEY_PACKET = 5
+_OPENPGP_VERSIONS = (4, 5, 6)
+_OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+
+# The length, in bytes, of a private JSON Web Key on each curve (RFC 7518, 8037 and 8812).
+_CURVE_LENGTHS = {
+    "P-256": 32,
+    "P-384": 48,
+    "P-521": 66,
+    "secp256k1": 32,
+    "Ed25519": 32,
+    "Ed448": 57,
+    "X25519": 32,
+    "X448": 56,
+}
+
 # The possible signature lengths, in bytes, of the JSON Web Signature algorithms (RFC 7518, 8037 and 8812).
 _RSA_LENGTHS = range(128, 1025, 64)
 _SIGNATURE_LENGTHS = {
@@ -73,6 +94,8 @@ def _der_key_format(data: bytes) -> str | None:
         return "pkcs8" if _algorithm(values[1]) and len(_der_elements(values[2])) == 1 else None
     if tags == [_SEQUENCE, _OCTETS] and _algorithm(values[0]).startswith(_PASSWORD_SCHEMES):
         return "encrypted"
+    if tags[:2] == [_INTEGER, _SEQUENCE] and values[0] == b"\3" and _algorithm(values[1]) == _STORE_CONTENT:
+        return "pkcs12" if any(bag in values[1] for bag in _KEY_BAGS) else None
     return None
 
 
@@ -88,21 +111,66 @@ def _is_openssh_key(data: bytes) -> bool:
     return data[count_at : count_at + 4] == b"\0\0\0\1" and after_strings(count_at + 4, 2) == len(data)
 
 
+def _packet_header(head: bytes) -> tuple[int, int, int]:
+    """The tag of the OpenPGP packet that starts with these bytes, the length of its header and that of its body."""
+    if not head[0] & 0x40:
+        size = 1 + (1 << (head[0] & 3))
+        return head[0] >> 2 & 0x0F, size, int.from_bytes(head[1:size])
+    tag = head[0] & 0x3F
+    if head[1] < 192:
+        return tag, 2, head[1]
+    if head[1] < 224:
+        return tag, 3, int.from_bytes(head[1:3]) - (192 << 8) + 192
+    return tag, 6, int.from_bytes(head[2:6])
+
+
+def _is_openpgp_key(data: bytes) -> bool:
+    """A secret-key packet of a known version and algorithm, and the packets that go with it, must fill ``data``."""
+    packets, at = [], 0
+    while at + 2 <= len(data) and data[at] & 0x80:
+        tag, header, body = _packet_header(data[at : at + 6])
+        packets.append((tag, data[at + header : at + header + body]))
+        at += header + body
+    if at != len(data) or len(packets) < 2:
+        return False
+    tag, key = packets[0]
+    return tag == _SECRET_KEY_PACKET and len(key) > 6 and key[0] in _OPENPGP_VERSIONS and key[5] in _OPENPGP_ALGORITHMS
+
+
 def private_key_format(data: bytes) -> str | None:
-    """Which private key ``data`` is, if any: rsa, dsa, ec, pkcs8, encrypted or openssh.
+    """Which private key ``data`` is, if any: rsa, dsa, ec, pkcs8, pkcs12, encrypted, openssh or openpgp.
 
     Public keys, certificates, signatures and keys that are cut short are none of them.
     """
     if data.startswith(_OPENSSH_MAGIC):
         return "openssh" if _is_openssh_key(data) else None
-    return _der_key_format(data)
+    return "openpgp" if _is_openpgp_key(data) else _der_key_format(data)
 
 
-def is_signed_token(header: str, signature: str) -> bool:
-    """Whether a token's header is a JSON object that names a signing algorithm, and its signature has that length."""
+def _json_fields(document: str | bytes) -> dict:
+    """The fields of a JSON object; none for anything else."""
     try:
-        fields = json.loads(from_base64(header))
+        fields = json.loads(document)
     except (ValueError, RecursionError):
-        return False
-    algorithm = fields.get("alg") if isinstance(fields, dict) else None
+        return {}
+    return fields if isinstance(fields, dict) else {}
+
+
+def is_private_web_key(document: str) -> bool:
+    """Whether a JSON object is a Web Key with a private part, of the length that its type and curve call for."""
+    fields = _json_fields(document)
+    modulus, private, shared = (from_base64(str(fields.get(name, ""))) for name in ("n", "d", "k"))
+    match fields.get("kty"):
+        case "RSA":
+            return len(modulus) >= 64 and len(modulus) // 2 < len(private) <= len(modulus)
+        case "EC" | "OKP":
+            return len(private) == _CURVE_LENGTHS.get(str(fields.get("crv")))
+        case "oct":
+            return len(shared) >= 16
+    return False
+
+
+def is_signed_token(header: str, signature: str) -> bool:
+    """Whether a token's header is a JSON object that names a signing algorithm, and its signature has that length."""
+    algorithm = _json_fields(from_base64(header)).get("alg")
     return len(from_base64(signature)) in _SIGNATURE_LENGTHS.get(str(algorithm), ())

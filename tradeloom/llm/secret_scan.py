@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tradeloom.llm.key_formats import from_base64, is_signed_token, private_key_format
+from tradeloom.llm.key_formats import from_base64, is_private_web_key, is_signed_token, private_key_format
 
 PATTERN_KINDS = ("assign", "access", "hex")
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint, confirmed: boolean>>"
@@ -30,16 +30,25 @@ _SHORTEST_VALUE = 8
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[^-]++|-(?!-))*+)-----END \1-----")
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----((?:[^-]++|-(?!-))*+)-----END \1-----")
 _ENCRYPTION_HEADERS = re.compile(r"Proc-Type: ?4,ENCRYPTED\s+DEK-Info: ?[A-Z0-9-]+,((?:[0-9A-F]{16}){1,2})\s")
-_ESCAPED_LINE_END = re.compile(r"\\[nr]")
+_OPENPGP_FRAME = re.compile(r"^[ \t]*+(?:[A-Z][A-Za-z]++: .*|=[A-Za-z0-9+/]{4}\s*+\Z)", re.MULTILINE)
+# What comes between a key's lines in source code and mail: escapes, the seams of string literals and comment marks.
+_LINE_SEAM = re.compile(r"""\\{1,2}[nr]|\\(?=/)|["'][\s+,.\\]*+["']|^[ \t]*+(?:[#>*][#>* ]*+|// )""", re.MULTILINE)
+_WEB_KEY = re.compile(r'\{(?=[^{}]*"kty")[^{}]*+\}')
 _SIGNED_TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{14,}+)\.[\w-]*+\.([\w-]{43,})", re.ASCII)
 _HEX_RUN = re.compile(r"(?:[0-9A-Fa-f]{2}){32,}")
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{43,}={0,2}")
 _WRAPPINGS = 2
 
+# Base64 as tools print it, in lines. A short line after the full ones may be its end, or a word of the next sentence.
+_FULL_LINE = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{60,76}+(?![A-Za-z0-9+/])"
+_LINE_BREAK = r"\r?\n[ \t]*+"
+_FULL_LINES = re.compile(rf"{_FULL_LINE}(?:{_LINE_BREAK}{_FULL_LINE})*+=?=?")
+_LINES_AND_REST = re.compile(rf"{_FULL_LINES.pattern}(?:{_LINE_BREAK}(?:[A-Za-z0-9+/=]{{4}})++(?![A-Za-z0-9+/=]))?")
+
 # Every text in which one of the patterns above can match, matches this.
-_SCREEN = "|".join([_ASSIGNED_NAME, "AKIA", "PRIVATE KEY-", "[A-Za-z0-9+/_-]{32}"])
+_SCREEN = "|".join([_ASSIGNED_NAME, "AKIA", "PRIVATE KEY", '"kty"', "[A-Za-z0-9+/_-]{32}"])
 
 
 class Span(NamedTuple):
@@ -69,11 +78,15 @@ def _decoded_kind(data: bytes, wrappings: int) -> str | None:
     return None
 
 
+def _from_lines(lines: str) -> bytes:
+    return from_base64("".join(lines.split()))
+
+
 def _armoured_kind(body: str) -> str | None:
     """A body that is encrypted whole has no structure but that of its cipher: full blocks as long as the salt."""
-    lines = _ESCAPED_LINE_END.sub("\n", body).strip()
+    lines = _LINE_SEAM.sub("\n", body).strip()
     headers = _ENCRYPTION_HEADERS.match(lines)
-    data = from_base64("".join(lines[headers.end() if headers else 0 :].split()))
+    data = _from_lines(lines[headers.end() :] if headers else _OPENPGP_FRAME.sub("", lines))
     if headers:
         return "encrypted_key" if data and len(data) % (len(headers[1]) // 2) == 0 else None
     return _decoded_kind(data, 0)
@@ -84,6 +97,9 @@ def _confirmed_spans(text: str, wrappings: int = _WRAPPINGS) -> Iterator[Span]:
     parsers = (
         (_ARMOURED, lambda match: _armoured_kind(match[2])),
         (_SIGNED_TOKEN, lambda match: "signed_token" if is_signed_token(match[1], match[2]) else None),
+        (_WEB_KEY, lambda match: "web_key" if is_private_web_key(match[0]) else None),
+        (_LINES_AND_REST, lambda match: _decoded_kind(_from_lines(match[0]), wrappings)),
+        (_FULL_LINES, lambda match: _decoded_kind(_from_lines(match[0]), wrappings)),
         (_HEX_RUN, lambda match: _decoded_kind(bytes.fromhex(match[0]), wrappings)),
         (_BASE64_RUN, lambda match: _decoded_kind(from_base64(match[0]), wrappings)),
     )
@@ -129,8 +145,9 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
     The kinds of pattern are ``assign`` (a value of 8 or more characters given to a password, secret, token or API
     key), ``access`` (a cloud access key id) and ``hex`` (32 or more hex digits). Confirmed kinds are ``signed_token``,
-    ``<format>_key`` and ``wrapped``. Spans of different kinds may overlap. A null or empty text has no spans, and every
-    row is scanned whole and on its own, repeated or not. An empty table stays empty.
+    ``web_key``, ``<format>_key`` and ``wrapped``. A key is found on one line or many, and an armoured one also inside
+    string literals, comments and quoted mail. Spans of different kinds may overlap. A null or empty text has no spans,
+    and every row is scanned whole and on its own, repeated or not. An empty table stays empty.
     """
     return documents.withColumn("secrets", F.coalesce(_on_suspects(find_secrets, _SPANS), F.array().cast(_SPANS)))
 
