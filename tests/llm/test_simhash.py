@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import settings as search_settings
+from hypothesis import strategies as st
 
 from tests.llm.brute_force import grouped, hamming_components, simhash
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, plan_of, prose
 from tests.support import assert_rows, settings, tuples
 from tradeloom.llm.gray_index import GrayIndex, gray_rank
 from tradeloom.llm.queries import near_duplicates, read_corpus_table
-from tradeloom.llm.simhash import _route, drop_near_duplicates, fingerprint, group_fingerprints, near_duplicate_groups
+from tradeloom.llm.simhash import (
+    _fingerprint_of,
+    _route,
+    drop_near_duplicates,
+    fingerprint,
+    group_fingerprints,
+    near_duplicate_groups,
+)
 from tradeloom.session import local_table
 
 
@@ -67,6 +79,22 @@ def test_fingerprints_equal_brute_force(spark, width):
     assert [value % (1 << 64) for (value,) in found] == [simhash(text, width) for text in texts]
 
 
+@search_settings(deadline=None)
+@given(st.text("aBé \n\x0b", max_size=60), st.integers(1, 5), st.integers(1, 20))
+def test_fingerprints_do_not_depend_on_where_stretches_end(text, width, stretch):
+    with mock.patch("tradeloom.llm.simhash._BYTES_AT_ONCE", stretch):
+        assert int.from_bytes(_fingerprint_of(text.encode(), width), "little") == simhash(text, width)
+
+
+def test_a_long_text_is_fingerprinted_in_bounded_memory():
+    text = b"again " * 300_000
+    tracemalloc.start()
+    found = _fingerprint_of(text, 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert int.from_bytes(found, "little") == simhash("again again again") and peak < len(text)
+
+
 def test_query_equals_brute_force(spark, data_dir):
     expected = expected_groups(tuples(read_corpus_table(spark, data_dir, "documents")))
     assert_rows(near_duplicates(spark, data_dir), [(a, f"{value:016x}", b) for a, value, b in expected])

@@ -8,7 +8,10 @@ per fingerprint rather than all pairs, and connected components join the cells'
 from __future__ import annotations
 
 import functools
+import itertools
 import math
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +27,35 @@ from tradeloom.operators.ordered import top_rows
 from tradeloom.session import materialize, materialize_measured
 
 _SEED = 42
-_SHINGLES_AT_ONCE = (1 << 16) - 1
 _NODE = ["mask", "pattern"]
 
+# So many bytes hold few enough words for 16-bit counters.
+_BYTES_AT_ONCE = 1 << 16
+_WORD_END = re.compile(rb"\s|\Z")
+
+
+def _shingle_runs(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a stretch at a time, so that memory does not grow with the number of its words.
+
+    Lower-casing and splitting bytes touches only A to Z and ASCII white space.
+    """
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        end = _WORD_END.search(text, start + _BYTES_AT_ONCE).start()
+        words, start = words + text[start:end].lower().split(), end
+        if len(words) >= width:
+            yield map(b" ".join, zip(*(words[offset:] for offset in range(width))))
+            words, is_short = words[len(words) - width + 1 :], False
+    if words and is_short:
+        yield [b" ".join(words)]
+
 
 def _fingerprint_of(text: bytes, shingle_words: int) -> bytes:
-    """Lower-casing and splitting bytes touches only A to Z and ASCII white space."""
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    count = len(words) - width + 1 if words else 0
-    shingles = map(b" ".join, zip(*(words[offset:] for offset in range(width))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, [_SEED] * count), np.uint64, count)
-    ones = np.zeros(64, np.int64)
-    for at in range(0, count, _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[at : at + _SHINGLES_AT_ONCE].view(np.uint8))
-        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    ones, count = np.zeros(64, np.int64), 0
+    for shingles in _shingle_runs(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_SEED)), np.uint64)
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
     return np.packbits(2 * ones > count).tobytes()
 
 
