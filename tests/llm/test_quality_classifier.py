@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_documents
-from tradeloom.llm.quality_classifier import ABSTAIN, GOOD, fit_label_model, train_quality_classifier
+from tests.llm.corpus import documents, odd_documents, prose
+from tradeloom.llm.quality_classifier import ABSTAIN, GOOD, QualityClassifier, fit_label_model, train_quality_classifier
 from tradeloom.llm.queries import quality_scores, read_corpus_table
 
 
@@ -44,6 +44,16 @@ def test_query_scores_every_document(spark, tiny_dir):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_a_saved_model_scores_as_before(spark, tmp_path):
+    weights = np.random.default_rng(1).normal(size=64).tolist()
+    model = QualityClassifier(fit_label_model({(1, 1): 9, (0, 2): 3}, 2), 0.3, weights)
+    model.save(spark, f"{tmp_path}/model.json")
+    loaded = QualityClassifier.load(spark, f"{tmp_path}/model.json")
+    batch = documents(spark, map(prose, range(3)))
+    assert loaded.score(batch).collect() == model.score(batch).collect()
+    assert (loaded.label_model.accuracies == model.label_model.accuracies).all()
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark)
     scored = train_quality_classifier(odd).score(odd).collect()

@@ -15,12 +15,12 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm.columns import let, named_struct, words
 from tradeloom.llm.quality_rules import text_measures
-from tradeloom.session import materialize
+from tradeloom.session import materialize, read_small_file, write_small_file
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 
@@ -134,6 +134,23 @@ class QualityClassifier:
     intercept: float
     weights: Sequence[float]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, so that later batches can be scored by the same weights."""
+        fields = {
+            "prior": self.label_model.prior.tolist(),
+            "confusion": self.label_model.confusion.tolist(),
+            "intercept": self.intercept,
+            "weights": list(self.weights),
+        }
+        write_small_file(spark, path, json.dumps(fields).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """The model that :meth:`save` wrote."""
+        fields = json.loads(read_small_file(spark, path))
+        label_model = LabelModel(np.array(fields["prior"]), np.array(fields["confusion"]))
+        return cls(label_model, fields["intercept"], fields["weights"])
+
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``score``, the probability of being good, and ``kept``, replacing any columns of those names.
 
