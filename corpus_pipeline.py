@@ -8,6 +8,7 @@ an empty table for an empty one.
 from __future__ import annotations
 
 import argparse
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from tradeloom.llm import settings
 from tradeloom.llm.mixing import mix_sources
 from tradeloom.llm.packing import assemble_sequences
-from tradeloom.llm.quality_rules import keep_good_documents
+from tradeloom.llm.quality_rules import DEFAULT_RULES, keep_good_documents
 from tradeloom.llm.queries import pack_documents, read_corpus_table
+from tradeloom.llm.resuming import stored_once, version_of
 from tradeloom.llm.secret_scan import redact_secrets
 from tradeloom.llm.simhash import drop_near_duplicates
 from tradeloom.session import build_session, materialize, scratch_scope
@@ -78,15 +80,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result under ``work_dir`` and skip the stages that finished before.
+
+    Other input files, settings or rules get a subfolder of their own and start afresh. A change to the code or to the
+    content of the tokenizer file is not noticed, and needs a new ``work_dir``.
+    """
+    parameters = {name: value for name, value in vars(settings).items() if name.isupper()}
+    folder = f"{work_dir}/{version_of(spark, f'{sf_dir}/documents.parquet', (parameters, DEFAULT_RULES))}"
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        with scratch_scope(spark):
+            docs = stored_once(spark, f"{folder}/{number}-{name}", functools.partial(stage, spark, docs, sf_dir))
+    return docs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline and write one padded row per training sequence."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="new folder for the sequences as Parquet")
+    parser.add_argument("--work", help="shared folder that keeps the stages' results, so that a stopped run can go on")
     arguments = parser.parse_args(argv)
     spark = build_session("corpus-pipeline")
     with scratch_scope(spark):
-        pieces = run(spark, arguments.tables)
+        pieces = resume(spark, arguments.tables, arguments.work) if arguments.work else run(spark, arguments.tables)
         assemble_sequences(pieces, settings.DOCUMENT_LIMITS.tokens).write.parquet(arguments.output)
 
 
