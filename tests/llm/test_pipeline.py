@@ -8,6 +8,7 @@ import corpus_pipeline
 from tests.llm.brute_force import hamming_components, pattern_secrets, simhash
 from tests.llm.corpus import documents, odd_documents
 from tests.support import assert_rows, run_sql, tuples
+from tradeloom.llm import settings
 from tradeloom.llm.expected_sql import QUALITY_VERDICTS
 from tradeloom.llm.queries import read_corpus_table
 from tradeloom.session import materialize
@@ -42,6 +43,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     assert sum(piece[2] for piece in pieces) > 0.97 * 2048 * sequences.count()
 
 
+def test_a_stopped_run_goes_on_and_other_input_or_settings_start_afresh(spark, tmp_path, monkeypatch):
+    started = []
+
+    def resumed(last_text: str) -> tuple[list[str], list[str]]:
+        def stage(text: str):
+            def rewrite(spark, docs, sf_dir):
+                started.append(text)
+                return docs.selectExpr(f"{text} AS text")
+
+            return rewrite
+
+        started.clear()
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage("upper(text)")), ("last", stage(last_text))])
+        return sorted(row.text for row in corpus_pipeline.resume(spark, tmp_path, work).collect()), started
+
+    work = tmp_path / "work"
+    documents(spark, ["ab"]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="lost"):
+        resumed("text || raise_error('lost')")
+    assert [path.name for path in work.glob("*/*")] == ["1-first"]
+    assert resumed("reverse(text)") == (["BA"], ["reverse(text)"])
+    assert resumed("reverse(text)") == (["BA"], [])
+
+    documents(spark, ["cd"]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert resumed("reverse(text)") == (["BA", "DC"], ["upper(text)", "reverse(text)"])
+    monkeypatch.setattr(settings, "MAX_BIT_DISTANCE", 3)
+    assert resumed("reverse(text)") == (["BA", "DC"], ["upper(text)", "reverse(text)"])
+
+
 def test_redaction_corrects_the_length(spark):
     redacted = corpus_pipeline.redact(spark, documents(spark, ["passwd=made-up-value-1 x"]), "")
     assert_rows(redacted, [(0, "passwd=[REDACTED] x", "en", "web", 19)])
