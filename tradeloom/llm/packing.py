@@ -61,23 +61,37 @@ def conversation_examples(
     )
 
 
+def _queues(demands: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct demands, the first item with each, and for every item the next with its demand, or else -1."""
+    order = np.lexsort(demands)
+    is_first = np.diff(demands[:, order], prepend=-1).any(axis=0)
+    following = np.full(len(order), -1)
+    following[order[:-1]] = np.where(is_first[1:], -1, order[1:])
+    return demands.take(order[is_first], axis=1).astype(np.float64), order[is_first], following
+
+
 def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item, and how much of the first dimension that bin held before it.
 
     ``demands`` has a row per dimension and a column per item. One bin is filled at a time. Among the items that still
-    fit it takes the one whose demand has the greatest dot product with the room left, both as shares of ``capacity``.
+    fit it takes the one whose demand has the greatest dot product with the room left, both as shares of ``capacity``,
+    and of equals the first. Items with the same demand wait in one queue, so a step scores each demand only once.
     """
     bins, offsets = np.full(demands.shape[1], -1), np.zeros(demands.shape[1], np.int64)
-    sizes, scale = demands.astype(np.float64), 1.0 / np.square(capacity)
+    shapes, heads, following = _queues(demands)
+    scale = 1.0 / np.square(capacity)
     opened = 0
-    while len(fitting := np.flatnonzero(bins < 0)):
-        room, candidates = capacity.astype(np.float64), sizes.take(fitting, axis=1)
+    while len(fitting := np.flatnonzero(heads >= 0)):
+        room, candidates = capacity.astype(np.float64), shapes.take(fitting, axis=1)
         while len(fitting):
-            best = (room * scale).dot(candidates).argmax()
-            bins[fitting[best]], offsets[fitting[best]] = opened, capacity[0] - room[0]
+            scores = (room * scale).dot(candidates)
+            tied = (scores == scores[scores.argmax()]).nonzero()[0]
+            best = tied[0] if len(tied) == 1 else tied[heads[fitting[tied]].argmin()]
+            item = heads[fitting[best]]
+            bins[item], offsets[item], heads[fitting[best]] = opened, capacity[0] - room[0], following[item]
             room -= candidates[:, best]
             fits = (candidates <= room[:, None]).all(axis=0)
-            fits[best] = False
+            fits[best] &= following[item] >= 0
             fitting, candidates = fitting[fits], candidates.compress(fits, axis=1)
         opened += 1
     return bins, offsets
