@@ -45,9 +45,14 @@ def in_year(rows: DataFrame, year: int | None) -> DataFrame:
 
 
 def with_previous_totals(lines: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Keep what a series of running totals needs, and add the totals of its ``previous`` row as a struct."""
+    """Keep what a series of running totals needs, and add the totals of its ``previous`` row as a struct.
+
+    A country's products repeat its label and its reports' names, so they are shuffled together.
+    """
     needed = lines.select(*series, "period", "date", *REPORT_VERSION)
-    return with_previous(needed, series, ["period", *REPORT_VERSION], F.struct(EXPORT_VALUE, IMPORT_VALUE), "previous")
+    country = [key for key in series if key != "product_name"] if "product_name" in series else []
+    totals = F.struct(EXPORT_VALUE, IMPORT_VALUE)
+    return with_previous(needed, series, ["period", *REPORT_VERSION], totals, "previous", together=country)
 
 
 def decumulate(lines: DataFrame, labels: Sequence[str]) -> DataFrame:

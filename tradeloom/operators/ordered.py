@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import join_null_safe
-from tradeloom.operators.skew import HotKeys, find_hot_keys
+from tradeloom.operators.skew import HotKeys, find_hot_keys, gather
 from tradeloom.session import checkpoint, materialize
 
 _SLICE = "_slice"
+_PLACE = "_place"
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -49,13 +50,29 @@ def _with_carry(
     return join_null_safe(sliced, F.broadcast(carry), [*keys, _SLICE], "left")
 
 
+def _place(rows: DataFrame, keys: Sequence[str], together: Sequence[str]) -> Column:
+    """A hash that is equal for the groups that agree in ``together``, unless they would be too much for one task."""
+    if not together:
+        return F.xxhash64(*keys)
+    crowded = find_hot_keys(rows, together)
+    shared = F.xxhash64(*together)
+    return F.when(crowded.is_hot, F.xxhash64(*keys)).otherwise(shared) if crowded.found else shared
+
+
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, hot: HotKeys | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    hot: HotKeys | None = None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: the latest non-null ``value`` among the earlier rows of the group.
 
     Rows are ordered by the columns ``order``, ascending with nulls first. A struct is never null, so with one as
     ``value`` this is ``lag``. Pass ``hot`` if the keys can be sampled more cheaply upstream of ``rows``.
+    Groups that agree in the keys ``together`` go to the same task, so that what they repeat compresses in the shuffle.
     """
     hot = hot or find_hot_keys(rows, keys)
 
@@ -64,7 +81,8 @@ def with_previous(
         return F.last(column, ignorenulls=True).over(earlier)
 
     def plain(frame: DataFrame) -> DataFrame:
-        return frame.withColumn(name, latest_before(value, keys, order))
+        placed = gather(frame.withColumn(_PLACE, _place(frame, keys, together)), [_PLACE], hot.row_count)
+        return placed.withColumn(name, latest_before(value, [*keys, _PLACE], order)).drop(_PLACE)
 
     def sliced(frame: DataFrame) -> DataFrame:
         slices = materialize(_partition_by_range(frame, [*keys, *order], hot.slices))

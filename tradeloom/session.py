@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,7 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    OPEN_WRITERS_SETTING: "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Row counts of writes arrive through this queue, which a large cluster's task events must not overflow.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
@@ -42,6 +43,15 @@ def build_session(name: str = "tradeloom", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def allow_open_writers(spark: SparkSession) -> None:
+    """Let a task write to several partitions at once. By default Spark first sorts all its rows, and spills them.
+
+    The setting stays, because a write that was planned with it would fail if it then ran without it.
+    """
+    if spark.conf.get(OPEN_WRITERS_SETTING) == "0":
+        spark.conf.set(OPEN_WRITERS_SETTING, RECOMMENDED_SETTINGS[OPEN_WRITERS_SETTING])
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     """A few rows as an Arrow table with the types that Spark uses for ``schema``."""
     return pa.Table.from_struct_array(pa.array(list(rows), pa.struct(to_arrow_schema(StructType.fromDDL(schema)))))

@@ -19,8 +19,17 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import join_null_safe
 from tradeloom.operators.ordered import keep_latest
+from tradeloom.operators.skew import tasks_for
 from tradeloom.schemas import column_names
-from tradeloom.session import empty_table, locate, materialize_measured, observe, path_exists
+from tradeloom.session import (
+    allow_open_writers,
+    empty_table,
+    locate,
+    materialize,
+    materialize_measured,
+    observe,
+    path_exists,
+)
 
 _JOB_ID = re.compile(r"\w{8}(-\w{4}){3}-\w{12}")
 
@@ -77,6 +86,27 @@ class Written(NamedTuple):
     partitions: list[Any]
 
 
+def _without_keys(stored: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The rows of a file scan whose key is not among ``replaced``, found without shuffling their other columns.
+
+    Few keys are broadcast. Many meet only the stored keys, and the answer returns to the scan as one bit per row.
+    """
+    keys = replaced.columns
+    (key_count,) = replaced.select(F.approx_count_distinct(F.xxhash64(*keys))).first()
+    if tasks_for(stored.sparkSession, key_count) <= 1:
+        return join_null_safe(stored, F.broadcast(replaced.distinct()), keys, "left_anti")
+    word = ["_file", "_word"]
+    placed = stored.selectExpr(
+        "*",
+        "xxhash64(_metadata.file_path) AS _file",
+        "_metadata.row_index DIV 64 AS _word",
+        "shiftleft(1L, int(_metadata.row_index % 64)) AS _bit",
+    )
+    kept = join_null_safe(placed.select(*keys, *word, "_bit"), replaced.distinct().hint("merge"), keys, "left_anti")
+    masks = materialize(kept.groupBy(*word).agg(F.bit_or("_bit").alias("_kept")))
+    return placed.join(masks, word, "left").where("nvl(_kept, 0) & _bit != 0").select(*stored.columns)
+
+
 class Table:
     """A stored table. Columns that its schema lacks are dropped on writing."""
 
@@ -123,6 +153,7 @@ class Table:
     def replace_partitions(self, batch: DataFrame) -> Written:
         """Replace exactly the partitions that occur in ``batch``. An empty batch changes nothing."""
         rows, observation = observe(self._with_partition(batch), **self._metrics())
+        allow_open_writers(rows.sparkSession)
         writer = rows.write.partitionBy(self._partitioning.column)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         return Written(**observation.get)
@@ -167,7 +198,7 @@ class Table:
         """
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return join_null_safe(stored, new.select(*keys).distinct(), keys, "left_anti").unionByName(new)
+            return _without_keys(stored, new.select(*keys)).unionByName(new) if self.exists() else new
 
         return self.merge(batch.select(*self.columns), combine, extent)
 
