@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, settings, slices_of, tuples
 from tradeloom import schemas
 from tradeloom.models.flows import product_flows
+from tradeloom.operators.joins import join_salted
+from tradeloom.session import materialize
 from tradeloom.storage.table import BY_YEAR, TableSpec
 from tradeloom.storage.warehouse import TRADE_RAW
 
@@ -82,3 +84,10 @@ def test_an_upsert_of_many_keys_shuffles_no_other_column(spark, warehouse):
     assert_rows(table.read(), [*tuples(stored.where("key % 3 = 0")), *tuples(batch)])
     assert "key#" in _inputs_of("Exchange", plans) and "note#" not in _inputs_of("Exchange", plans)
     assert "key#" not in _inputs_of("BroadcastExchange", plans)
+
+
+def test_a_lookup_too_large_to_broadcast_takes_more_tasks(spark):
+    lookup = materialize(spark.range(20_000).selectExpr("id", "-id AS found"))
+    with settings(spark, {**_SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": -1}), slices_of(spark, 500):
+        sizes = _rows_per_task(join_salted(spark.range(20_000), lookup, ["id"], "left"))
+    assert sum(sizes) == 20_000 and max(sizes) < 1_000

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.skew import find_hot_keys
+from tradeloom.operators.skew import find_hot_keys, gather, tasks_for
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,9 +45,17 @@ def join_salted(
     the lookup's rows of those keys are copied to each slice. Spark's own skew join goes by bytes, and misses keys whose
     many narrow rows compress well. Pass ``sampled`` if the keys can be read more cheaply upstream of ``rows``.
     """
-    if _is_broadcast_size(lookup) or not (hot := find_hot_keys(sampled or rows, keys)).found:
+    if _is_broadcast_size(lookup):
         return rows.join(lookup, list(keys), how)
+    hot = find_hot_keys(sampled or rows, keys)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        is_large = tasks_for(rows.sparkSession, hot.row_count) > 1
+        return (gather(left, on, hot.row_count) if is_large else left).join(right, on, how)
+
+    if not hot.found:
+        return join(rows, lookup, list(keys))
     salt = F.pmod(F.xxhash64(*(dealt_by or rows.columns), F.spark_partition_id()), F.lit(hot.slices)).cast("int")
     salted = rows.withColumn("_salt", F.when(hot.is_hot, salt).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(hot.is_hot, hot.slices - 1).otherwise(0))
-    return salted.join(lookup.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_salt")
+    return join(salted, lookup.withColumn("_salt", F.explode(salts)), [*keys, "_salt"]).drop("_salt")
