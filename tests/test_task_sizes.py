@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, settings, slices_of, tuples
+from tests.support import assert_rows, settings, slices_of, stored_files, tuples
 from tradeloom import schemas
 from tradeloom.models.flows import product_flows
 from tradeloom.operators.joins import join_salted
@@ -91,3 +91,12 @@ def test_a_lookup_too_large_to_broadcast_takes_more_tasks(spark):
     with settings(spark, {**_SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": -1}), slices_of(spark, 500):
         sizes = _rows_per_task(join_salted(spark.range(20_000), lookup, ["id"], "left"))
     assert sum(sizes) == 20_000 and max(sizes) < 1_000
+
+
+def test_replacing_the_lines_of_few_files_shuffles_no_line_and_writes_compactly(spark, warehouse):
+    table = warehouse.table(TRADE_RAW)
+    table.replace(_product_lines(spark, 100))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), _plans_run(spark) as plans:
+        table.upsert(_product_lines(spark, 2_000), ["source_file"])
+    assert table.read().count() == 2_000 and "product_name#" not in _inputs_of("Exchange", plans)
+    assert {file.suffixes[-2] for file in stored_files(table.path)} == {".zstd"}

@@ -154,7 +154,7 @@ class Table:
         """Replace exactly the partitions that occur in ``batch``. An empty batch changes nothing."""
         rows, observation = observe(self._with_partition(batch), **self._metrics())
         allow_open_writers(rows.sparkSession)
-        writer = rows.write.partitionBy(self._partitioning.column)
+        writer = rows.write.partitionBy(self._partitioning.column).option("compression", "zstd")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         return Written(**observation.get)
 
