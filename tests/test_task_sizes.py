@@ -14,6 +14,7 @@ from tests.support import assert_rows, settings, slices_of, stored_files, tuples
 from tradeloom import schemas
 from tradeloom.models.flows import product_flows
 from tradeloom.operators.joins import join_salted
+from tradeloom.operators.spelling import similar_spellings
 from tradeloom.session import materialize
 from tradeloom.storage.table import BY_YEAR, TableSpec
 from tradeloom.storage.warehouse import TRADE_RAW
@@ -100,3 +101,11 @@ def test_replacing_the_lines_of_few_files_shuffles_no_line_and_writes_compactly(
         table.upsert(_product_lines(spark, 2_000), ["source_file"])
     assert table.read().count() == 2_000 and "product_name#" not in _inputs_of("Exchange", plans)
     assert {file.suffixes[-2] for file in stored_files(table.path)} == {".zstd"}
+
+
+def test_the_many_keys_of_a_short_spelling_list_are_not_broadcast(spark):
+    known = materialize(spark.range(500, numPartitions=1).selectExpr("md5(string(id)) AS known"))
+    wanted = known.selectExpr("concat(known, 'x') AS wanted")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}), _plans_run(spark) as plans:
+        assert_rows(similar_spellings(wanted, known), [(f"{text}x", text, 1) for (text,) in tuples(known)])
+    assert plans and "key#" not in _inputs_of("BroadcastExchange", plans)

@@ -49,10 +49,12 @@ def similar_spellings(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
     Each argument has one string column, named like the argument. Only hashes meet in the join on keys, which splits
     crowded ones. The texts are fetched for the candidates alone, so a collision costs a comparison and no pair.
+    Both sides' keys are written first: the planner would take them to be as few as their texts, and broadcast them.
     """
     wanted, known = wanted.distinct(), known.distinct()
     probes = materialize(spelling_keys(wanted, "wanted", edited=True))
-    candidates = join_salted(spelling_keys(known, "known", edited=False), probes, ["key"]).drop("key").distinct()
+    index = materialize(spelling_keys(known, "known", edited=False))
+    candidates = join_salted(index, probes, ["key"]).drop("key").distinct()
     return (
         candidates.join(wanted.withColumn("wanted_id", F.xxhash64("wanted")), "wanted_id")
         .join(known.withColumn("known_id", F.xxhash64("known")), "known_id")
