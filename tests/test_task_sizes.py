@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, settings, slices_of, stored_files, tuples
 from tradeloom import schemas
+from tradeloom.ingest.trade_reports import report_lines
 from tradeloom.models.flows import product_flows
 from tradeloom.operators.joins import join_salted
 from tradeloom.operators.spelling import similar_spellings
 from tradeloom.session import materialize
 from tradeloom.storage.table import BY_YEAR, TableSpec
 from tradeloom.storage.warehouse import TRADE_RAW
+from tradeloom.vocabulary import TOTAL_MARKER
 
 _SMALL_TASKS = {"spark.tradeloom.taskRows": 500, "spark.sql.shuffle.partitions": 2}
 
@@ -36,6 +38,16 @@ def _product_lines(spark: SparkSession, count: int, country: str = "id DIV 5") -
     return lines.to(spark.createDataFrame([], schemas.TRADE_RAW).schema)
 
 
+def _sheet_rows(spark: SparkSession, count: int) -> DataFrame:
+    return spark.range(count, numPartitions=2).selectExpr(
+        "'trade_01_2025.xlsx' AS source_file",
+        "id DIV 10 AS file_idx",
+        "int(id % 10) AS row_idx",
+        f"array(if(id % 10 = 0, '{TOTAL_MARKER}', '01 product'), string(id), '1', '1', '1', '1', '1') AS cells",
+        "string(NULL) AS error",
+    )
+
+
 def _rows_per_task(rows: DataFrame) -> list[int]:
     return [*collections.Counter(row[0] for row in tuples(rows.select(F.spark_partition_id(), "*"))).values()]
 
@@ -109,3 +121,9 @@ def test_the_many_keys_of_a_short_spelling_list_are_not_broadcast(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}), _plans_run(spark) as plans:
         assert_rows(similar_spellings(wanted, known), [(f"{text}x", text, 1) for (text,) in tuples(known)])
     assert plans and "key#" not in _inputs_of("BroadcastExchange", plans)
+
+
+def test_more_report_rows_are_flattened_by_more_tasks(spark):
+    with settings(spark, _SMALL_TASKS):
+        sizes = _rows_per_task(report_lines(materialize(_sheet_rows(spark, 20_000))))
+    assert sum(sizes) == 20_000 and max(sizes) < 1_000
