@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, settings, slices_of, stored_files, tuples
 from tradeloom import schemas
-from tradeloom.ingest.trade_reports import report_lines
+from tradeloom.ingest.trade_reports import outline_reports, report_lines
 from tradeloom.models.flows import product_flows
 from tradeloom.operators.joins import join_salted
 from tradeloom.operators.spelling import similar_spellings
@@ -127,3 +127,11 @@ def test_more_report_rows_are_flattened_by_more_tasks(spark):
     with settings(spark, _SMALL_TASKS):
         sizes = _rows_per_task(report_lines(materialize(_sheet_rows(spark, 20_000))))
     assert sum(sizes) == 20_000 and max(sizes) < 1_000
+
+
+def test_outlining_reports_sorts_no_cells(spark):
+    rows = materialize(_sheet_rows(spark, 20))
+    with _plans_run(spark) as plans:
+        outline = materialize(outline_reports(rows))
+    assert_rows(outline.select("file_idx", "width", "marker_row", "verdict"), [(0, 7, 0, "ok"), (1, 7, 0, "ok")])
+    assert "header#" in _inputs_of("Sort", plans) and "cells#" not in _inputs_of("Sort", plans)
