@@ -16,6 +16,7 @@ from tradeloom.ingest.trade_reports import outline_reports, report_lines
 from tradeloom.models.flows import product_flows
 from tradeloom.operators.joins import join_salted
 from tradeloom.operators.spelling import similar_spellings
+from tradeloom.quality.reconciliation import country_product_gaps
 from tradeloom.session import materialize
 from tradeloom.storage.table import BY_YEAR, TableSpec
 from tradeloom.storage.warehouse import TRADE_RAW
@@ -135,3 +136,10 @@ def test_outlining_reports_sorts_no_cells(spark):
         outline = materialize(outline_reports(rows))
     assert_rows(outline.select("file_idx", "width", "marker_row", "verdict"), [(0, 7, 0, "ok"), (1, 7, 0, "ok")])
     assert "header#" in _inputs_of("Sort", plans) and "cells#" not in _inputs_of("Sort", plans)
+
+
+def test_more_countries_are_reconciled_by_more_tasks(spark):
+    lines = _product_lines(spark, 10_000)
+    with settings(spark, _SMALL_TASKS), slices_of(spark, 500):
+        sizes = _rows_per_task(country_product_gaps(lines.union(lines)).where("product_rows = 5"))
+    assert sum(sizes) == 2_000 and max(sizes) < 100

@@ -102,4 +102,5 @@ def in_one_shuffle(rows: DataFrame, keys: Sequence[str], plan: Plan) -> DataFram
 
     Hot groups are not gathered like that. They take a shuffle per step, each after a partial aggregation.
     """
-    return find_hot_keys(rows, keys).route(rows, lambda ordinary: plan(ordinary.repartition(*keys)), plan)
+    hot = find_hot_keys(rows, keys)
+    return hot.route(rows, lambda ordinary: plan(gather(ordinary, keys, hot.row_count)), plan)

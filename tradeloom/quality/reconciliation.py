@@ -20,6 +20,7 @@ from tradeloom.models.flows import (
     last_of_series,
     with_previous_totals,
 )
+from tradeloom.operators.skew import in_one_shuffle
 from tradeloom.schemas import MONEY_SUM
 from tradeloom.session import materialize_measured
 from tradeloom.vocabulary import MISCELLANEOUS_LABEL, TOTAL_LABEL
@@ -47,12 +48,13 @@ def _gap_measures(is_total: str, part: str) -> list[Column]:
 
 def country_product_gaps(trade_raw: DataFrame) -> DataFrame:
     """Per file and country, the reported total against the sum of its products. A file loaded twice counts once."""
-    lines = (
-        trade_raw.distinct()
-        .withColumn("country", trim_space(F.expr(COUNTRY_LABEL)))
-        .where(~F.col("country").isin(TOTAL_LABEL, MISCELLANEOUS_LABEL))
-    )
-    return lines.groupBy("source_file", "country").agg(*_gap_measures("product_name IS NULL", "product"))
+    section = ["source_file", "country"]
+
+    def gaps(lines: DataFrame) -> DataFrame:
+        return lines.distinct().groupBy(*section).agg(*_gap_measures("product_name IS NULL", "product"))
+
+    labelled = trade_raw.withColumn("country", trim_space(F.expr(COUNTRY_LABEL)))
+    return in_one_shuffle(labelled.where(~F.col("country").isin(TOTAL_LABEL, MISCELLANEOUS_LABEL)), section, gaps)
 
 
 def file_total_gaps(trade_raw: DataFrame) -> DataFrame:
