@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, settings, slices_of, stored_files, tuples
 from tradeloom import schemas
-from tradeloom.ingest.trade_reports import outline_reports, report_lines
+from tradeloom.ingest.trade_reports import load_reports, outline_reports, report_lines
 from tradeloom.models.flows import product_flows
 from tradeloom.operators.joins import join_salted
 from tradeloom.operators.spelling import similar_spellings
@@ -143,3 +143,12 @@ def test_more_countries_are_reconciled_by_more_tasks(spark):
     with settings(spark, _SMALL_TASKS), slices_of(spark, 500):
         sizes = _rows_per_task(country_product_gaps(lines.union(lines)).where("product_rows = 5"))
     assert sum(sizes) == 2_000 and max(sizes) < 100
+
+
+def test_a_larger_year_is_replaced_by_more_tasks(spark, run):
+    table = run.table(TRADE_RAW)
+    table.replace(_product_lines(spark, 100))
+    with settings(spark, _SMALL_TASKS):
+        load_reports(run, materialize(_sheet_rows(spark, 10_000)))
+    sizes = [count for _, count in tuples(table.read().groupBy("_metadata.file_path").count())]
+    assert sum(sizes) == 10_000 and max(sizes) < 1_000
