@@ -16,7 +16,7 @@ from tradeloom.ingest.trade_reports import load_reports, outline_reports, report
 from tradeloom.models.flows import product_flows
 from tradeloom.operators.joins import join_salted
 from tradeloom.operators.spelling import similar_spellings
-from tradeloom.quality.reconciliation import country_product_gaps
+from tradeloom.quality.reconciliation import country_product_gaps, revised_lines
 from tradeloom.session import materialize
 from tradeloom.storage.table import BY_YEAR, TableSpec
 from tradeloom.storage.warehouse import TRADE_RAW
@@ -152,3 +152,11 @@ def test_a_larger_year_is_replaced_by_more_tasks(spark, run):
         load_reports(run, materialize(_sheet_rows(spark, 10_000)))
     sizes = [count for _, count in tuples(table.read().groupBy("_metadata.file_path").count())]
     assert sum(sizes) == 10_000 and max(sizes) < 1_000
+
+
+def test_more_revised_lines_are_compared_by_more_tasks(spark):
+    stored = _product_lines(spark, 10_000)
+    reissued = stored.withColumn("import_value_th_dol_usa", F.col("export_value_th_dol_usa"))
+    with settings(spark, _SMALL_TASKS), slices_of(spark, 500):
+        sizes = _rows_per_task(revised_lines(stored, reissued).where("change = 'revised'"))
+    assert sum(sizes) == 10_000 and max(sizes) < 500

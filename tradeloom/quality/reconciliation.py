@@ -133,12 +133,13 @@ def revised_lines(stored: DataFrame, reissued: DataFrame) -> DataFrame:
     both = stored.selectExpr("*", "false AS is_new").unionByName(
         reissued.where(F.col("period").isin(shared_periods)).selectExpr("*", "true AS is_new")
     )
-    values = both.groupBy(*line).agg(
+    greatest = [
         F.expr(f"max({EXPORT_VALUE}) FILTER (WHERE NOT is_new) AS old_export"),
         F.expr(f"max({EXPORT_VALUE}) FILTER (WHERE is_new) AS new_export"),
         F.expr(f"max({IMPORT_VALUE}) FILTER (WHERE NOT is_new) AS old_import"),
         F.expr(f"max({IMPORT_VALUE}) FILTER (WHERE is_new) AS new_import"),
-    )
+    ]
+    values = in_one_shuffle(both, line, lambda lines: lines.groupBy(*line).agg(*greatest))
     return values.where("NOT (old_export <=> new_export AND old_import <=> new_import)").selectExpr(
         *line,
         "CASE WHEN old_export IS NULL THEN 'added' WHEN new_export IS NULL THEN 'removed' ELSE 'revised' END AS change",
