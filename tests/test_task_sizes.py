@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, settings, slices_of, stored_files, tuples
 from tradeloom import schemas
-from tradeloom.ingest.trade_reports import load_reports, outline_reports, report_lines
+from tradeloom.ingest.trade_reports import load_reports, outline_reports, rejected_lines, report_lines
 from tradeloom.models.flows import product_flows
 from tradeloom.operators.joins import join_salted
 from tradeloom.operators.spelling import similar_spellings
@@ -138,6 +138,31 @@ def test_outlining_reports_sorts_no_cells(spark):
     assert "header#" in _inputs_of("Sort", plans) and "cells#" not in _inputs_of("Sort", plans)
 
 
+def test_outlining_reports_sorts_only_one_row_per_block(spark):
+    rows = materialize(_sheet_rows(spark, 20))
+    with slices_of(spark, 4), _plans_run(spark) as plans:
+        outline = materialize(outline_reports(rows))
+    assert "block#" in _inputs_of("Sort", plans) and "row_idx#" not in _inputs_of("Sort", plans)
+    assert_rows(outline.select("block", "row_count", "open_row"), [(0, 10, None), (1, 10, 0), (2, 10, 0)] * 2)
+
+
+def test_a_header_reaches_the_later_blocks_of_its_own_file_once(spark):
+    labels = {0: "Preamble", 4: f"1 {TOTAL_MARKER}", 6: " North {} ", 17: "South {}"}
+    sheets = [
+        ("t_01_25.xlsx", file, row, [labels.get(row, "01 x").format(file), "-" if row in (6, 13) else "1", *"11111"])
+        for file in (1, 2)
+        for row in [*range(22), 6]
+    ]
+    rows = spark.createDataFrame([(*row, None) for row in sheets], schemas.INPUT_TABLES["trade_sheet_rows"])
+    with slices_of(spark, 4):
+        lines, rejected = report_lines(rows), rejected_lines(rows, materialize(outline_reports(rows)))
+        products = lines.unionByName(rejected.select(*lines.columns)).where("product_name = '01 x'")
+    for file in (1, 2):
+        sections = {None: [5], f"North {file}": range(7, 17), f"South {file}": range(18, 22)}
+        expected = [(row, header) for header, below in sections.items() for row in below]
+        assert_rows(products.where(f"file_idx = {file}").select("row_idx", "group_label"), expected)
+
+
 def test_more_countries_are_reconciled_by_more_tasks(spark):
     lines = _product_lines(spark, 10_000)
     with settings(spark, _SMALL_TASKS), slices_of(spark, 500):
