@@ -68,6 +68,12 @@ def test_encoding_by_word_equals_the_tokenizer(encoders, texts):
     assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == expected
 
 
+def test_white_space_before_an_added_token_stays_whole(encoders):
+    encoder, tokenizer = encoders
+    text = "The end.\n\n<|endoftext|>"
+    assert encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_an_encoder_that_forgets_gives_the_same_ids(encoders, monkeypatch):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 100)
     encoder, tokenizer = encoders

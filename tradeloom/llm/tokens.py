@@ -40,7 +40,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_before_words(texts: pa.Array, starts_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The texts' words, each with the blank before it, and the index of each text's first word. Copies no text."""
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -50,7 +50,7 @@ def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = np.zeros(len(content) + 1, bool)
     cuts[starts] = True
     blanks = np.flatnonzero(((content == 0x20) | (content == 0x0A)) & ~cuts[1:])
-    cuts[blanks[_STARTS_WORD[content[blanks + 1]]]] = True
+    cuts[blanks[starts_word[content[blanks + 1]]]] = True
     edges = np.flatnonzero(cuts)
     found = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges + bounds[0]), data)
     return found, np.searchsorted(edges, starts)
@@ -66,6 +66,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        # An added token takes no blank with it, so the white space before one must stay in one piece.
+        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = _STARTS_WORD & ~np.isin(np.arange(256), added)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -74,7 +77,7 @@ class Encoder:
             encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return pa.array([encoding.ids for encoding in encodings], _IDS)
         pa.default_memory_pool().release_unused()
-        found, firsts = _cut_before_words(texts)
+        found, firsts = _cut_before_words(texts, self._starts_word)
         coded = found.dictionary_encode()
         ids = self._recall(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
